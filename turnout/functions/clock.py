@@ -59,11 +59,6 @@ def to_timestamp(seconds: str) -> Column:
     return F.expr(f"{_EPOCH} + CAST({seconds} AS INTERVAL SECOND)")
 
 
-def to_microseconds(timestamp: str) -> Column:
-    """A `timestamp_ntz` as microseconds since 1970 on the same clock."""
-    return F.expr(f"CAST(CAST({timestamp} - {_EPOCH} AS DECIMAL(20, 6)) * 1000000 AS BIGINT)")
-
-
 def floor_to(seconds: str, step: int) -> Column:
     """The start of the `step` seconds long period that holds a time."""
     return F.expr(f"({seconds}) - pmod({seconds}, {step})")

@@ -21,6 +21,41 @@ def join_null_safe(
     return _join(left, right, keys, how, "<=>")
 
 
+class Lookup:
+    """A table of flat columns with a few rows per key at most, to be joined to a large one.
+
+    It is computed once and measured. If it is small enough it is broadcast, and the facts are not
+    shuffled. Otherwise both sides are shuffled, with each hot key of the facts salted over as many
+    tasks as its rows need.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        self.rows = materialize(rows)
+        self.fits_in_memory = _size_in_bytes(self.rows) <= int(limit)
+
+    def join_to(
+        self, facts: DataFrame, keys: Sequence[str], how: str = "left", condition: str = "true"
+    ) -> DataFrame:
+        """Join on `keys` and a further SQL `condition`. Null keys match nothing.
+
+        `how` is `inner`, `left`, `left_semi` or `left_anti`, with the facts on the left.
+        """
+        if self.fits_in_memory:
+            return _join(facts, F.broadcast(self.rows), keys, how, "=", condition)
+
+        hot = F.broadcast(hot_keys(facts, keys).withColumnRenamed("tasks", "_tasks"))
+        # The partition number also spreads exact copies, and is the same when a task is retried.
+        salted = join_null_safe(facts, hot, keys, "left").selectExpr(
+            "* EXCEPT (_tasks)", "spark_partition_id() % coalesce(_tasks, 1) AS _salt"
+        )
+        copies = join_null_safe(self.rows, hot, keys, "left").selectExpr(
+            "* EXCEPT (_tasks)", "explode(sequence(0, coalesce(_tasks, 1) - 1)) AS _salt"
+        )
+        joined = _join(salted, copies.hint("merge"), [*keys, "_salt"], how, "=", condition)
+        return joined.drop("_salt")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -28,27 +63,8 @@ def lookup_join(
     how: str = "left",
     condition: str = "true",
 ) -> DataFrame:
-    """Join facts to a lookup table of flat columns that has a few rows per key at most.
-
-    The lookup is computed once and measured. If it is small enough it is broadcast, and the facts
-    are not shuffled. Otherwise both sides are shuffled, with each hot key salted over as many
-    tasks as its rows need. `condition` is a further SQL predicate on both sides; `how` is `inner`,
-    `left`, `left_semi` or `left_anti`. Null keys match nothing.
-    """
-    lookup = materialize(lookup)
-    limit = int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(lookup) <= limit:
-        return _join(facts, F.broadcast(lookup), keys, how, "=", condition)
-
-    hot = F.broadcast(hot_keys(facts, keys).withColumnRenamed("tasks", "_tasks"))
-    # The partition number also spreads exact copies, and is the same when a task is retried.
-    facts = join_null_safe(facts, hot, keys, "left").selectExpr(
-        "* EXCEPT (_tasks)", "spark_partition_id() % coalesce(_tasks, 1) AS _salt"
-    )
-    lookup = join_null_safe(lookup, hot, keys, "left").selectExpr(
-        "* EXCEPT (_tasks)", "explode(sequence(0, coalesce(_tasks, 1) - 1)) AS _salt"
-    )
-    return _join(facts, lookup.hint("merge"), [*keys, "_salt"], how, "=", condition).drop("_salt")
+    """Join to a `Lookup` that is used only once."""
+    return Lookup(lookup).join_to(facts, keys, how, condition)
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from turnout.operators.joins import join_null_safe
+from turnout.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -21,12 +22,14 @@ class Ordering:
     """Rows grouped by `keys` and sorted by `order`.
 
     `block` must never fall as `order` rises. Leave it out for groups known to be small, which get
-    plain windows. With it, the input is read twice: pass an aggregate or materialized rows.
+    plain windows. With it, the input is read twice. Spark shares the shuffle of a plain tally
+    between the two reads; for other costly input, set `checkpoint`.
     """
 
     keys: Sequence[str]
     order: str
     block: Column | None = None
+    checkpoint: bool = False
 
     def running_total(self, rows: DataFrame, column: str) -> DataFrame:
         """Add `running`, the sum of `column` up to and including each row, and the group `total`."""
@@ -78,7 +81,7 @@ class Ordering:
         self, rows: DataFrame, summary: Column, carried: Mapping[str, Column]
     ) -> DataFrame:
         """Add `_block` and the `carried` columns, which are computed from each block's summary."""
-        rows = rows.withColumn("_block", self.block)
+        rows = (materialize(rows) if self.checkpoint else rows).withColumn("_block", self.block)
         blocks = rows.groupBy(*self.keys, "_block").agg(summary.alias("_summary"))
         blocks = blocks.withColumns(carried).drop("_summary")
         return join_null_safe(rows, blocks, [*self.keys, "_block"])

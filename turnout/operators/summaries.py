@@ -31,6 +31,12 @@ def merge_tally(counts: DataFrame, *columns: str | Column) -> DataFrame:
     return counts.groupBy(*columns).agg(F.expr(f"sum({WEIGHT}) AS {WEIGHT}"))
 
 
+def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row whose `order` columns are greatest, compared in turn with null lowest."""
+    greatest = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("greatest"))
+    return greatest.select(*keys, "greatest.*")
+
+
 def mean_and_stddev(column: str, weight: str | None = None) -> list[Column]:
     """The aggregates `mean_<column>` and `stddev_<column>`, the sample deviation."""
     if weight is None:

@@ -2,15 +2,24 @@
 
 from turnout.plans.quality.sources import PROFILED_TABLES
 from turnout.plans.sql import DURATION_STATISTICS, WITH_SOURCES, fences, trimmed
+from turnout.sources.layouts import Layout
+
+
+def column_profile(table: str, layout: Layout) -> str:
+    """A subquery for the type and the counts of each of a table's columns."""
+    columns = []
+    for field in layout.fields:
+        value = f"nullif({field.stored}::TEXT, 'nan')" if field.type == "double" else field.stored
+        columns.append(
+            f"""SELECT '{field.stored}' AS column_name, '{field.type}' AS data_type,
+                count(*) AS row_count, count({value}) AS non_null_count FROM {table}"""
+        )
+    return f"({' UNION ALL '.join(columns)})"
+
 
 SOURCE_COLUMN_PROFILE = " UNION ALL ".join(
-    f"""SELECT '{table.name}' AS table_name, '{field.stored}' AS column_name,
-        '{field.type}' AS data_type, count(*) AS row_count,
-        count({field.stored}) FILTER ({f"NOT isnan({field.stored})" if field.type == "double" else "true"})
-            AS non_null_count
-    FROM {table.name}"""
+    f"SELECT '{table.name}' AS table_name, * FROM {column_profile(table.name, table)}"
     for table in PROFILED_TABLES
-    for field in table.fields
 )
 
 ALARM_LEVEL_CENSUS = f"""{WITH_SOURCES}

@@ -23,6 +23,14 @@ from turnout.workspace import materialize
 _PLAUSIBLE_LENGTH = f"cleared_at > alarm_at AND cleared_at <= alarm_at + {clock.DAY}"
 
 
+def calls_per_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every station and its ZIP, with the number of incident rows in its area."""
+    areas = incidents.groupBy(F.col("station_area").alias("fire_station"))
+    calls = areas.agg(F.count("*").alias("incident_count"))
+    listed = stations.select("fire_station", "zipcode").join(calls, "fire_station", "left")
+    return listed.fillna({"incident_count": 0})
+
+
 def response_by_load(incidents: DataFrame) -> DataFrame:
     """Per ZIP, the mean response by the number of incidents already open there at the alarm."""
     calls = incidents.where(

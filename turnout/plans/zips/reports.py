@@ -170,3 +170,17 @@ def sf_incidents_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
 def sf_zip_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the mean response differs between San Francisco's reported ZIPs."""
     return dispersion(trimmed_statistics(city_incidents(spark, data_dir, SF, with_durations)))
+
+
+@job
+def nyc_zip_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New York's ZIP report as it would be under San Francisco's rules."""
+    incidents = city_incidents(spark, data_dir, NYC, with_durations)
+    return trimmed_summary(incidents, read_table(spark, data_dir, NYC.stations))
+
+
+@job
+def sf_zip_untrimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """San Francisco's ZIP report as it would be under New York's rules."""
+    incidents = city_incidents(spark, data_dir, SF, with_durations)
+    return untrimmed_summary(incidents, read_table(spark, data_dir, SF.stations))

@@ -5,20 +5,37 @@ from turnout.plans.sql import DURATION_STATISTICS, USABLE, WITH_SOURCES, at_rank
 CENTROID = f"""avg(longitude) FILTER (zipcode IS NOT NULL AND {USABLE}) AS longitude,
     avg(latitude) FILTER (zipcode IS NOT NULL AND {USABLE}) AS latitude"""
 
-WITH_SUMMARIES = f"""{WITH_SOURCES},
-nyc_summary AS (
+
+def _untrimmed_summary(city: str) -> str:
+    return f"""(
     FROM (SELECT zipcode, {DURATION_STATISTICS}, count(incident_id) AS incident_count
-          FROM nyc WHERE zipcode IS NOT NULL AND response_s IS NOT NULL AND handling_s IS NOT NULL
+          FROM {city} WHERE zipcode IS NOT NULL AND response_s + handling_s IS NOT NULL
           GROUP BY zipcode HAVING count(incident_id) >= 1000)
     FULL JOIN (SELECT zipcode, count(zipcode) AS station_count, {CENTROID}
-               FROM stations WHERE city = 'nyc' GROUP BY zipcode) USING (zipcode)),
-sf_summary AS (
+               FROM stations WHERE city = '{city}' GROUP BY zipcode) USING (zipcode))"""
+
+
+def _trimmed_summary(city: str) -> str:
+    return f"""(
     SELECT * EXCLUDE (longitude, latitude), longitude, latitude
     FROM (SELECT zipcode, {DURATION_STATISTICS}, count(*) AS incident_count, {CENTROID}
-          FROM twice_trimmed WHERE city = 'sf' AND zipcode IS NOT NULL
+          FROM twice_trimmed WHERE city = '{city}' AND zipcode IS NOT NULL
           GROUP BY zipcode HAVING count(*) > 1000)
-    FULL JOIN (SELECT zipcode, count(*) AS station_count FROM sf_stations GROUP BY zipcode)
-        USING (zipcode))"""
+    FULL JOIN (SELECT zipcode, count(zipcode) AS station_count
+               FROM stations WHERE city = '{city}' GROUP BY zipcode) USING (zipcode))"""
+
+
+WITH_SUMMARIES = f"""{WITH_SOURCES},
+nyc_summary AS {_untrimmed_summary("nyc")},
+sf_summary AS {_trimmed_summary("sf")}"""
+
+NYC_ZIP_TRIMMED = f"""{WITH_SOURCES}
+SELECT * EXCLUDE (longitude, latitude) FROM {_trimmed_summary("nyc")}
+"""
+
+SF_ZIP_UNTRIMMED = f"""{WITH_SOURCES}
+SELECT * EXCLUDE (longitude, latitude) FROM {_untrimmed_summary("sf")}
+"""
 
 NYC_ZIP_LOCATED = f"{WITH_SUMMARIES} SELECT * FROM nyc_summary"
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.operators.joins import lookup_join
+from turnout.operators.summaries import greatest_row
 from turnout.sources.folders import matching_paths
 from turnout.sources.tables import literal_table
 
@@ -105,9 +106,7 @@ class KeyedTable:
             versions = lookup_join(versions, matching, matching.columns, "left_semi")
         if len(snapshot) + len(changes) > 1:
             order = dict.fromkeys([*self.precedence, "batch", *versions.columns])
-            version = F.struct(*(name for name in order if name not in self.keys))
-            current = versions.groupBy(*self.keys).agg(F.max(version).alias("version"))
-            versions = current.select(*self.keys, "version.*")
+            versions = greatest_row(versions, self.keys, [c for c in order if c not in self.keys])
         return versions.where("deleted IS NULL").select(*columns)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:

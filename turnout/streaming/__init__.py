@@ -1 +1,6 @@
-"""Structured Streaming jobs."""
+"""Structured Streaming jobs that keep stored tables current as files arrive.
+
+Records arrive up to years late and still count, so no job sets a watermark. Each job has one
+output folder that holds its tables and its stream checkpoint; run it again with the same folder
+to resume. By default a job works off the files that are there and returns; see `feeds.Pace`.
+"""
