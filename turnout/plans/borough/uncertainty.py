@@ -129,7 +129,7 @@ def response_within_approximate_fences(
                 *mean_and_stddev("response_s"),
             )
         )
-        return materialize(report)
+        return materialize(report.where("incident_count > 0"))
 
 
 @job
