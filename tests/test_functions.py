@@ -21,7 +21,9 @@ def evaluate(spark, column, texts, **steps) -> dict:
     return dict(rows.select("text", column).collect())
 
 
-def test_only_whole_valid_time_texts_parse(spark):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Europe/London"])
+def test_only_whole_valid_time_texts_parse(spark, configure, zone):
+    configure("spark.sql.session.timeZone", zone)
     # The invalid texts are made up to probe the parser.
     expected = {
         "01/02/2020 12:00:05 AM": datetime(2020, 1, 2, 0, 0, 5),

@@ -12,7 +12,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from turnout.functions.geo import flat_km
 from turnout.operators.cleaning import keep_years, min_support, require_positive, require_present
 from turnout.operators.distribution import BINS, Distribution
 from turnout.operators.joins import Lookup
@@ -118,7 +117,7 @@ def test_nearest_site_is_the_same_in_several_passes(spark):
         for x, y in points
     ]
     rows = literal_table(spark, points, "longitude double, latitude double")
-    found = with_nearest_site(rows, sites, flat_km, per_pass=3)
+    found = with_nearest_site(rows, sites, per_pass=3)
     assert rows_of(found, "longitude", "latitude", "site") == expected
 
 

@@ -18,6 +18,7 @@ HOUR = 3600
 DAY = 86400
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_SESSION_IS_UTC = "date_format(timestamp_seconds(0), 'VV') IN ('UTC', 'Etc/UTC', 'GMT', 'Z')"
 
 
 def parse(text: str, pattern: str) -> Column:
@@ -26,15 +27,25 @@ def parse(text: str, pattern: str) -> Column:
     Any text that has another form, or is no real time in the years 1-9999, gives null.
     """
     width = len(pattern) + pattern.count("a")
-    # The width rules out signed years. Reading the text as UTC keeps the session's zone out of it.
+    # The width rules out signed years. Spark parses in the session's zone, so any session that is
+    # not in UTC has to be told the zone in the text, which is slower. The choice is made once.
     return F.expr(
         f"""
         CASE WHEN octet_length({text}) = {width} AND NOT contains({text}, '0000')
-        THEN unix_seconds(try_to_timestamp(concat({text}, 'Z'), '{pattern}X'))
+        THEN unix_seconds(IF(
+            {_SESSION_IS_UTC},
+            try_to_timestamp({text}, '{pattern}'),
+            try_to_timestamp(concat({text}, 'Z'), '{pattern}X')
+        ))
         END"""
     )
 
 
+def written_year(text: str, pattern: str) -> Column:
+    """The four characters of a time text that are its year, if the text is valid."""
+    return F.substring(text, pattern.index("yyyy") + 1, 4)
+
+
 def from_fields(year: str, month: str, day: str, hour: str, minute: str) -> Column:
     """Clock seconds of calendar fields; null unless they are a real time in the years 1-9999."""
     # Spark may evaluate make_date ahead of the checks, so its arguments are clamped.

@@ -39,14 +39,6 @@ def flat_km(longitude: Column, latitude: Column) -> Column:
     return F.sqrt(east * east + north * north)
 
 
-def great_circle_km(longitude: Column, latitude: Column) -> Column:
-    """The distance on the globe from a row's point to another, by the haversine formula."""
-    east = F.pow(F.sin(F.radians(F.col("longitude") - longitude) / 2), 2)
-    north = F.pow(F.sin(F.radians(F.col("latitude") - latitude) / 2), 2)
-    haversine = north + F.cos(F.radians("latitude")) * F.cos(F.radians(latitude)) * east
-    return F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))) * (2 * EARTH_RADIUS_KM)
-
-
 def grid_cell() -> list[Column]:
     """`cell_x` and `cell_y` of a row's point."""
     return [

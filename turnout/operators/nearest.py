@@ -6,17 +6,18 @@ from collections.abc import Callable, Iterable
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.functions.constants import constant
+from turnout.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE_EAST, KM_PER_DEGREE_NORTH, POINT
 from turnout.workspace import materialize
 
 # The most sites that travel to the tasks at once.
 SITES_PER_PASS = 5000
 
-# The distance from a row's point to a given longitude and latitude, as in `functions.geo`.
-Distance = Callable[[Column, Column], Column]
+_NEAREST = "struct<distance_km: double, site: bigint>"
 
 
 class Site(NamedTuple):
@@ -26,28 +27,44 @@ class Site(NamedTuple):
 
 
 def with_nearest_site(
-    points: DataFrame, sites: Iterable[Site], distance: Distance, per_pass: int = SITES_PER_PASS
+    points: DataFrame, sites: Iterable[Site], on_globe: bool = False, per_pass: int = SITES_PER_PASS
 ) -> DataFrame:
-    """Add the nearest `site` and its `distance_km`; ties go to the smaller site number.
+    """Add to usable points the nearest `site` and its `distance_km`; null without sites.
 
-    Each row scans a constant array of sites, so nothing is shuffled. A list longer than
-    `per_pass` takes several passes, each keeping the best site so far. Without sites both columns
-    are null. The scan is the cost, so pass distinct points.
+    Distances are on the flat city map, or along great circles if `on_globe`. Ties go to the smaller
+    site number. The sites travel to the rows, so nothing is shuffled. A list longer than `per_pass`
+    takes several passes, each keeping the best site so far.
     """
     remaining = iter(sites)
-    best = points.withColumn("nearest", F.lit(None).cast("struct<distance_km:double,site:bigint>"))
-    while page := list(islice(remaining, per_pass)):
-        candidates = F.transform(
-            constant(
-                [site._asdict() for site in page],
-                "array<struct<number:bigint,longitude:double,latitude:double>>",
-            ),
-            lambda site: F.struct(
-                distance(site.longitude, site.latitude).alias("distance_km"),
-                site.number.alias("site"),
-            ),
-        )
-        best = best.withColumn("nearest", F.least("nearest", F.array_min(candidates)))
+    best = points.withColumn("nearest", F.lit(None).cast(_NEAREST))
+    while page := sorted(islice(remaining, per_pass)):
+        best = best.withColumn("nearest", F.least("nearest", _search(page, on_globe)(*POINT)))
         if len(page) == per_pass:
             best = materialize(best)
     return best.selectExpr("* EXCEPT (nearest)", "inline(array(nearest))")
+
+
+def _search(sites: list[Site], on_globe: bool) -> Callable:
+    """The search as a vectorized UDF. Spark's array lambdas are interpreted, and far slower."""
+    numbers, longitudes, latitudes = map(np.array, zip(*sites))
+
+    def distances(x: np.ndarray, y: np.ndarray, site: int) -> np.ndarray:
+        east, north = x - longitudes[site], y - latitudes[site]
+        if not on_globe:
+            return np.sqrt((east * KM_PER_DEGREE_EAST) ** 2 + (north * KM_PER_DEGREE_NORTH) ** 2)
+        narrowing = np.cos(np.radians(y)) * np.cos(np.radians(latitudes[site]))
+        half_east, half_north = np.sin(np.radians(east) / 2), np.sin(np.radians(north) / 2)
+        haversine = np.minimum(half_north**2 + narrowing * half_east**2, 1)
+        return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(haversine))
+
+    @F.pandas_udf(_NEAREST)
+    def nearest(longitude: pd.Series, latitude: pd.Series) -> pd.DataFrame:
+        x, y = longitude.to_numpy(), latitude.to_numpy()
+        least, winner = np.full(len(x), np.inf), np.zeros(len(x), dtype=int)
+        for site in range(len(numbers)):
+            distance = distances(x, y, site)
+            winner[distance < least] = site
+            least = np.minimum(least, distance)
+        return pd.DataFrame({"distance_km": least, "site": numbers[winner]})
+
+    return nearest

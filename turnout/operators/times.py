@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from turnout.functions import clock
 from turnout.sources.layouts import City
 
+MEASURES = ("response", "handling")
 DURATIONS = ("response_s", "handling_s")
 
 
@@ -22,7 +23,8 @@ def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
 
 def _with_instants(incidents: DataFrame, city: City, *instants: str) -> DataFrame:
     times = {f"{name}_at": clock.parse(f"{name}_text", city.time_pattern) for name in instants}
-    timed = evaluate_once(incidents.withColumns(times), *times)
+    unparsed = {"written_year": clock.written_year("alarm_text", city.time_pattern)}
+    timed = evaluate_once(incidents.withColumns(times | unparsed), *times)
     return timed.withColumn("year", clock.year_of("alarm_at"))
 
 
@@ -47,6 +49,15 @@ def with_durations(incidents: DataFrame, city: City) -> DataFrame:
     )
 
 
+def split_at_year(incidents: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
+    """The incidents with an alarm before `year`, and those with one in it or later.
+
+    The split is made on the text, so each part parses only its own rows.
+    """
+    dated = incidents.where("alarm_at IS NOT NULL")
+    return dated.where(f"written_year < '{year:04}'"), dated.where(f"written_year >= '{year:04}'")
+
+
 def with_timestamps(rows: DataFrame, *instants: str) -> DataFrame:
     """Add `<instant>_ts`, the `timestamp_ntz` of each column `<instant>_at`."""
     return rows.withColumns({f"{name}_ts": clock.to_timestamp(f"{name}_at") for name in instants})

@@ -14,7 +14,7 @@ from turnout.operators.cleaning import require_present
 from turnout.operators.effects import Hierarchy, fit_effects, logit
 from turnout.operators.joins import lookup_join
 from turnout.operators.summaries import merge_tally, tally
-from turnout.operators.times import with_alarm, with_response, with_timestamps
+from turnout.operators.times import split_at_year, with_alarm, with_response, with_timestamps
 from turnout.plans.inputs import city_incidents
 from turnout.sources.layouts import NYC, SF
 
@@ -35,9 +35,12 @@ CRITICAL_HIERARCHIES = (
 # Responses are clipped to this range for training, so mistyped times cannot pull the means.
 PLAUSIBLE_RESPONSE_S = (60, 1200)
 
-# The grids in which points vote for a ZIP, in cells per degree: from one cell for the whole globe
-# down to single addresses. Each counts four times as much as the one before.
-VOTING_GRIDS = (0, 4, 64, 256, 1024, 4096, 65536)
+# Points are snapped to spots of about 3 m, which bounds the work by the area they cover.
+SPOTS_PER_DEGREE = 2**15
+
+# The cell sides of the grids that vote for a ZIP, in spots and as powers of two: from one cell for
+# the whole globe down to single buildings. Each counts four times as much as the one before.
+VOTING_GRIDS = (25, 13, 9, 7, 5, 3, 1)
 
 
 def predict_response(incidents: DataFrame, first_scored: int = FIRST_SCORED_YEAR) -> DataFrame:
@@ -45,16 +48,15 @@ def predict_response(incidents: DataFrame, first_scored: int = FIRST_SCORED_YEAR
 
     Effects multiply, so they are fitted on the logarithm; its mean is close to the median.
     """
-    calls = _with_calendar(incidents.where("response_s > 0"))
+    earlier, later = split_at_year(_with_calendar(incidents.where("response_s > 0")), first_scored)
     shortest, longest = PLAUSIBLE_RESPONSE_S
     model = fit_effects(
-        calls.where(f"year < {first_scored}"),
+        earlier,
         f"ln(least(greatest(response_s, {shortest}), {longest}))",
         RESPONSE_HIERARCHIES,
         trend=f"year - {first_scored}",
     )
-    scored = model.score(calls.where(f"year >= {first_scored}"))
-    return with_timestamps(scored, "alarm").selectExpr(
+    return with_timestamps(model.score(later), "alarm").selectExpr(
         "incident_id", "zipcode", "alarm_ts", "response_s", "exp(score) AS predicted_response_s"
     )
 
@@ -62,12 +64,10 @@ def predict_response(incidents: DataFrame, first_scored: int = FIRST_SCORED_YEAR
 def predict_critical(incidents: DataFrame, first_scored: int = FIRST_SCORED_YEAR) -> DataFrame:
     """Give each call the probability of a critical alarm, from type, premises, hour and ZIP."""
     calls = _with_calendar(require_present(incidents, ["alarm_at", "alarm_level"]))
-    calls = calls.withColumn("is_critical", is_critical("alarm_level"))
-    model = fit_effects(
-        calls.where(f"year < {first_scored}"), "is_critical", CRITICAL_HIERARCHIES, logit
-    )
-    scored = model.score(calls.where(f"year >= {first_scored}"))
-    return with_timestamps(scored, "alarm").selectExpr(
+    labelled = calls.withColumn("is_critical", is_critical("alarm_level"))
+    earlier, later = split_at_year(labelled, first_scored)
+    model = fit_effects(earlier, "is_critical", CRITICAL_HIERARCHIES, logit)
+    return with_timestamps(model.score(later), "alarm").selectExpr(
         "incident_id", "alarm_ts", "is_critical", "1 / (1 + exp(-score)) AS critical_probability"
     )
 
@@ -84,10 +84,14 @@ def predict_zip(incidents: DataFrame, first_scored: int = FIRST_SCORED_YEAR) ->
     Every grid cell around a point votes for its commonest ZIP, by that ZIP's share of the cell.
     This acts like a nearest-neighbour vote but needs only equi-joins, on the distinct points.
     """
-    located = incidents.where(has_usable_point())
+    spot = {
+        "spot_x": F.floor((F.col("longitude") + 180) * SPOTS_PER_DEGREE),
+        "spot_y": F.floor((F.col("latitude") + 90) * SPOTS_PER_DEGREE),
+    }
+    located = incidents.where(has_usable_point()).withColumns(spot)
     teaches = is_proper_zip("zipcode") & F.expr(f"coalesce(year < {first_scored}, false)")
     cell = ["grid", "shift", "x", "y"]
-    known = _in_voting_cells(tally(located.where(teaches), *POINT, "zipcode"))
+    known = _in_voting_cells(tally(located.where(teaches), *spot, "zipcode"))
     votes = (
         merge_tally(known, *cell, "zipcode")
         .groupBy(*cell)
@@ -99,26 +103,25 @@ def predict_zip(incidents: DataFrame, first_scored: int = FIRST_SCORED_YEAR) ->
     )
     unplaced = located.where(~teaches)
     winners = (
-        lookup_join(_in_voting_cells(unplaced.select(*POINT).distinct()), votes, cell, "inner")
-        .groupBy(*POINT, "candidate")
+        lookup_join(_in_voting_cells(unplaced.select(*spot).distinct()), votes, cell, "inner")
+        .groupBy(*spot, "candidate")
         .agg(F.sum("vote").alias("votes"))
-        .groupBy(*POINT)
+        .groupBy(*spot)
         .agg(F.expr("min(struct(-votes, candidate)).candidate AS predicted_zipcode"))
     )
-    return lookup_join(unplaced, winners, POINT).selectExpr(
+    return lookup_join(unplaced, winners, list(spot)).selectExpr(
         "incident_id", *POINT, "zipcode AS recorded_zipcode", "predicted_zipcode"
     )
 
 
-def _in_voting_cells(points: DataFrame) -> DataFrame:
+def _in_voting_cells(spots: DataFrame) -> DataFrame:
     """A row for each grid, laid out twice half a cell apart so that no point is only at an edge."""
     cells = [
-        f"{grid}, {shift}, "
-        + ", ".join(f"floor({axis} * {per_degree} + {shift / 2})" for axis in POINT)
-        for grid, per_degree in enumerate(VOTING_GRIDS)
-        for shift in (0, 1)
+        f"{grid}, {shift}, (spot_x + {shift}) >> {bits}, (spot_y + {shift}) >> {bits}"
+        for grid, bits in enumerate(VOTING_GRIDS)
+        for shift in (0, 2 ** (bits - 1))
     ]
-    return points.selectExpr("*", f"stack({len(cells)}, {', '.join(cells)}) AS (grid, shift, x, y)")
+    return spots.selectExpr("*", f"stack({len(cells)}, {', '.join(cells)}) AS (grid, shift, x, y)")
 
 
 @job

@@ -11,25 +11,17 @@ from turnout.functions.moments import WEIGHT
 from turnout.operators.cleaning import require_present
 from turnout.operators.quantiles import TAIL_PERCENTILES, cumulative_counts
 from turnout.operators.summaries import tally
-from turnout.operators.times import DURATIONS, with_durations, with_response
+from turnout.operators.times import DURATIONS, MEASURES, with_durations, with_response
 from turnout.plans.inputs import all_incidents
 from turnout.sources.tables import write_table
 from turnout.workspace import output_folder
 
-MEASURES = ("response", "handling")
 BIN_SECONDS = 30
 
 # A KLL sketch of this size keeps about 6,000 values, and misplaces a rank by about 0.15% at most.
 SKETCH_SIZE = 2048
 
 
-def positive_measures(incidents: DataFrame, *keys: str) -> DataFrame:
-    """One row per positive duration, with `keys`, its `measure` and its `seconds`."""
-    cells = ", ".join(f"'{measure}', {measure}_s" for measure in MEASURES)
-    stacked = incidents.selectExpr(*keys, f"stack({len(MEASURES)}, {cells}) AS (measure, seconds)")
-    return stacked.where("seconds > 0")
-
-
 def histogram(incidents: DataFrame, bin_seconds: int = BIN_SECONDS) -> DataFrame:
     """Responses per city, year and bin, with the share reached by the end of each bin."""
     bin_end = F.expr(f"response_s + pmod(-response_s, {bin_seconds}) AS bin_end_s")
@@ -47,15 +39,13 @@ def monthly_sketches(incidents: DataFrame, size: int = SKETCH_SIZE) -> DataFrame
     timed = require_present(incidents, DURATIONS).withColumn(
         "month_start", F.trunc(clock.date_of("alarm_at"), "month")
     )
-    keys = ["city", "zipcode", "month_start"]
-    return (
-        positive_measures(timed, *keys)
-        .groupBy(*keys, "measure")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.kll_sketch_agg_double(F.col("seconds").cast("double"), size).alias("sketch"),
-        )
+    summaries = ", ".join(
+        f"'{measure}', count_if({measure}_s > 0),"
+        f" kll_sketch_agg_double(IF({measure}_s > 0, double({measure}_s), NULL), {size})"
+        for measure in MEASURES
     )
+    per_measure = F.expr(f"stack({len(MEASURES)}, {summaries}) AS (measure, value_count, sketch)")
+    return timed.groupBy("city", "zipcode", "month_start").agg(per_measure).where("value_count > 0")
 
 
 def percentiles_from_sketches(sketches: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.catalog import job
+from turnout.functions.moments import WEIGHT
 from turnout.operators.cleaning import require_positive, require_present
 from turnout.operators.distribution import Distribution
 from turnout.operators.outliers import QUARTILES, Fences, fit_fences, fit_trims, within
-from turnout.operators.summaries import duration_statistics
-from turnout.operators.times import DURATIONS, with_durations
+from turnout.operators.summaries import duration_statistics, tally
+from turnout.operators.times import DURATIONS, MEASURES, with_durations
 from turnout.plans.borough.cleaning import borough_incidents, eligible_incidents
 from turnout.plans.inputs import all_incidents, city_incidents
-from turnout.plans.quality.distributions import MEASURES, positive_measures
 from turnout.sources.layouts import CITY_NAMES, SF
 from turnout.sources.tables import literal_table
 from turnout.workspace import cached, materialize
@@ -78,9 +78,10 @@ def trim_until_stable(incidents: DataFrame, cities: Sequence[str] = CITY_NAMES)
     What survives a trim is a range of ranks, so all trims share one distribution of the values.
     """
     series = {f"{city} {measure}": (city, measure) for city in cities for measure in MEASURES}
-    values = positive_measures(incidents, "city").groupBy("city", "measure", "seconds").count()
-    counts = materialize(values.withColumn("series", F.concat_ws(" ", "city", "measure")))
-    distributions = Distribution.per_group(counts, "seconds", "series", list(series), "count")
+    cells = ", ".join(f"concat(city, ' {measure}'), {measure}_s" for measure in MEASURES)
+    values = incidents.selectExpr(f"stack({len(MEASURES)}, {cells}) AS (series, seconds)")
+    counts = materialize(tally(values.where("seconds > 0"), "series", "seconds"))
+    distributions = Distribution.per_group(counts, "seconds", "series", list(series), WEIGHT)
     trims = [
         (*series[name], number, *trim)
         for name, distribution in distributions.items()

@@ -17,12 +17,10 @@ from turnout.functions.geo import (
     KM_PER_DEGREE_NORTH,
     POINT,
     flat_km,
-    great_circle_km,
     grid_cell,
     has_usable_point,
 )
 from turnout.functions.moments import WEIGHT
-from turnout.operators.joins import lookup_join
 from turnout.operators.nearest import Site, with_nearest_site
 from turnout.operators.quantiles import MEDIAN, group_quantiles
 from turnout.operators.summaries import tally
@@ -54,33 +52,28 @@ def response_by_distance(
     `other_area_count` counts the incidents that another station was responsible for.
     """
     keys = ["fire_station", "band"]
-    located = incidents.where(has_usable_point()).where("response_s > 0")
-    with cached(located.select(*POINT, "station_area", "response_s")) as calls:
-        places = calls.select(*POINT).distinct()
-        nearest = with_nearest_site(places, _sites(stations), great_circle_km).selectExpr(
-            *POINT, "site AS fire_station", "distance_km", f"int(distance_km / {band_km}) AS band"
+    calls = incidents.where(has_usable_point()).where("response_s > 0")
+    counts = materialize(
+        with_nearest_site(calls, _sites(stations), on_globe=True)
+        .where("site IS NOT NULL")
+        .selectExpr("*", "site AS fire_station", f"int(distance_km / {band_km}) AS band")
+        .groupBy(*keys, "response_s")
+        .agg(
+            F.count("*").alias(WEIGHT),
+            F.sum("distance_km").alias("total_km"),
+            F.expr("count_if(station_area != fire_station) AS elsewhere"),
         )
-        counts = materialize(
-            lookup_join(calls, nearest.where("fire_station IS NOT NULL"), POINT, "inner")
-            .groupBy(*keys, "response_s")
-            .agg(
-                F.count("*").alias(WEIGHT),
-                F.sum("distance_km").alias("total_km"),
-                F.expr("count_if(station_area != fire_station) AS elsewhere"),
-            )
-        )
-    totals = counts.groupBy(*keys).agg(
+    )
+    bands = group_quantiles(
+        counts,
+        keys,
+        "response_s",
+        {"median_response_s": MEDIAN},
         F.expr(f"sum(total_km) / sum({WEIGHT}) AS mean_distance_km"),
         F.sum("elsewhere").alias("other_area_count"),
     )
-    medians = group_quantiles(counts, keys, "response_s", {"median_response_s": MEDIAN})
-    return medians.join(totals, keys).selectExpr(
-        *keys,
-        "value_count AS incident_count",
-        "mean_distance_km",
-        "median_response_s",
-        "other_area_count",
-    )
+    figures = ["mean_distance_km", "median_response_s", "other_area_count"]
+    return bands.selectExpr(*keys, "value_count AS incident_count", *figures)
 
 
 def relocate_stations(
@@ -96,15 +89,15 @@ def relocate_stations(
     """
     start = list(_sites(stations))
     places = tally(incidents.where(has_usable_point()), *POINT)
-    in_range = with_nearest_site(places, start, flat_km).where(f"distance_km <= {radius_km}")
+    in_range = with_nearest_site(places, start).where(f"distance_km <= {radius_km}")
     current = {site.number: site for site in start}
     with cached(in_range.select(*places.columns)) as demand:
         for _ in range(steps):
-            served = with_nearest_site(demand, current.values(), flat_km).groupBy("site")
+            served = with_nearest_site(demand, current.values()).groupBy("site")
             moved = {row.site: Site(*row) for row in served.agg(*map(_centre, POINT)).collect()}
             current.update(moved)
         loads = materialize(
-            with_nearest_site(demand, current.values(), flat_km)
+            with_nearest_site(demand, current.values())
             .groupBy(F.col("site").alias("fire_station"))
             .agg(
                 F.sum(WEIGHT).alias("incident_count"),

@@ -11,7 +11,7 @@ from turnout.functions.clock import HOUR
 from turnout.functions.labels import BOROUGHS
 from turnout.functions.moments import WEIGHT, Moments
 from turnout.operators.cleaning import in_known_borough, keep_values, keep_years, require_present
-from turnout.operators.joins import lookup_join
+from turnout.operators.joins import Lookup
 from turnout.operators.summaries import union_sources
 from turnout.operators.times import sound_readings, with_response, with_timestamps
 from turnout.plans.borough.cleaning import borough_incidents, clean_tally
@@ -19,6 +19,7 @@ from turnout.plans.borough.trends import yearly_response
 from turnout.plans.inputs import city_incidents
 from turnout.sources.layouts import NYC, TRAFFIC_COUNTS
 from turnout.sources.tables import literal_table, read_table
+from turnout.workspace import materialize
 
 MIN_PAIRED_YEARS = 3
 
@@ -89,8 +90,11 @@ def traffic_at_alarm(incidents: DataFrame, traffic: DataFrame) -> DataFrame:
         .select("incident_id", "borough", "alarm_at", "response_s")
         .withColumn("hour_at", clock.floor_to("alarm_at", HOUR))
     )
+    periods = Lookup(_reading_periods(traffic))
+    if not periods.fits_in_memory:
+        calls = materialize(calls)  # the search for hot hours would parse them a second time
     current = "alarm_at >= reading_at AND alarm_at <= current_until"
-    joined = lookup_join(calls, _reading_periods(traffic), ["borough", "hour_at"], "left", current)
+    joined = periods.join_to(calls, ["borough", "hour_at"], "left", current)
     return with_timestamps(joined, "alarm", "reading").selectExpr(
         "incident_id",
         "borough",

@@ -12,7 +12,7 @@ from turnout.operators.distribution import Distribution
 from turnout.operators.joins import Lookup, join_null_safe, lookup_join
 from turnout.operators.outliers import fit_fences, group_fences
 from turnout.operators.summaries import tally
-from turnout.operators.times import with_response, with_timestamps
+from turnout.operators.times import split_at_year, with_response, with_timestamps
 from turnout.plans.inputs import city_incidents
 from turnout.sources.layouts import NYC, SF
 from turnout.sources.stored import BatchTable
@@ -111,7 +111,8 @@ def stream_slow_response_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Alert on each New York response from 2023 on that is an outlier against its ZIP's history."""
-    history = city_incidents(spark, data_dir, NYC, with_response).where(f"year < {FIRST_ALERT_YEAR}")
+    stored = city_incidents(spark, data_dir, NYC, with_response)
     arriving = with_response(stream_table(spark, data_dir, NYC.incidents, pace), NYC)
-    recent = arriving.where(f"year >= {FIRST_ALERT_YEAR}")
+    history, _ = split_at_year(stored, FIRST_ALERT_YEAR)
+    _, recent = split_at_year(arriving, FIRST_ALERT_YEAR)
     return store_alerts(recent, ResponseFences(history), output_folder(spark, output_dir), pace)
