@@ -125,7 +125,7 @@ _ODD_CLOCKS = (
     "01:00:00",
 )
 _ODD_DAYS = (("2021", "02", "29"), ("2020", "02", "29"), ("0000", "01", "01"), ("-202", "01", "01"))
-_ODD_ZIPS = (None, "", "99999", "99999-1", " 01234 ", "01234-12", "1234", "01234\n", "٠١٢٣٤", 'a,"b')
+_ODD_ZIPS = (None, "", "99999", "99999-1", " 01234 ", "01234-12", "1234", "01234\n", "٠١٢٣٤", '",')
 _BUSY_DAYS = (
     datetime(2012, 12, 31, 22),
     datetime(2015, 1, 31, 21),
@@ -134,7 +134,22 @@ _BUSY_DAYS = (
     datetime(2021, 12, 31, 22),
     datetime(2023, 12, 31, 22),
 )
-_FAR_DAYS = (datetime(1, 6, 1), datetime(1582, 10, 10), datetime(1969, 12, 31, 23), datetime(9990, 1, 1))
+_FAR_DAYS = (
+    datetime(1, 6, 1),
+    datetime(1582, 10, 10),
+    datetime(1969, 12, 31, 23),
+    datetime(9990, 1, 1),
+)
+_ODD_POINTS = (
+    (None, 1.0),
+    (nan, nan),
+    (0.0, -0.0),
+    (0.0, 5.0),
+    (180.0, 85.0),
+    (-180.0, -90.0),
+    (inf, 1.0),
+)
+_ODD_TYPES = (None, "", "1 - ")
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -154,20 +169,20 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             handling=mostly(rng.randrange(1, 50) * 60, (0, -5, 1, 80_000, 86_400, 90_000_000)),
             alarm=moment(60),
             incident_id=mostly(rng.randrange(1500), (None, -1, 7, 7, 7, 2**63 - 1), 0.15),
-            incident_type=mostly(f"{rng.randrange(3)} - Type {rng.randrange(3)}", (None, "", "1 - ")),
+            incident_type=mostly(f"{rng.randrange(3)} - Type {rng.randrange(3)}", _ODD_TYPES),
             loaded_at=rng.choice(_BUSY_DAYS) + timedelta(days=31, microseconds=rng.randrange(3)),
             **columns,
         )
         for name in ("alarm_text", "arrival_text", "cleared_text"):
             day = odd_date.format(*rng.choice(_ODD_DAYS))
-            texts = (None, "", "n/a", f"{day} 01:00:00 AM", f"{row[name][:11]}{rng.choice(_ODD_CLOCKS)}")
+            odd_clock = row[name][:11] + rng.choice(_ODD_CLOCKS)
+            texts = (None, "", "n/a", f"{day} 01:00:00 AM", odd_clock)
             row[name] = mostly(row[name], texts, 0.04)
         return row
 
     def point(longitude: float, latitude: float) -> dict:
         usual = (longitude + rng.randrange(40) * 0.0013, latitude + rng.randrange(25) * 0.0017)
-        odd = ((None, 1.0), (nan, nan), (0.0, -0.0), (0.0, 5.0), (180.0, 85.0), (-180.0, -90.0), (inf, 1.0))
-        return dict(zip(("longitude", "latitude"), mostly(usual, odd, 0.05)))
+        return dict(zip(("longitude", "latitude"), mostly(usual, _ODD_POINTS, 0.05)))
 
     def zipcode(*usual: str) -> str | None:
         return mostly(mostly(usual[0], usual[1:], 0.25), _ODD_ZIPS)
@@ -218,7 +233,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         resent = [{**row, "loaded_at": datetime(2024, 3, 1)} for row in rng.sample(rows, 40)]
         return rng.sample(rows + rng.sample(rows, 60) + resent, len(rows) + 100)
 
-    stations = [(3, -122.381, 37.711), (2, -122.381, 37.711), (1, -122.3502, 37.7303), (4, None, 37.7)]
+    sites = [(3, -122.381, 37.711), (2, -122.381, 37.711), (1, -122.3502, 37.7303), (4, None, 37.7)]
     return {
         "nyc_incidents": with_copies(nyc_rows),
         "sf_incidents": with_copies(sf_rows),
@@ -229,8 +244,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for code in ("01234", "01234", "01234", "10001", "10009", None, None, "", " 01234 ")
         ],
         "sf_stations": [
-            {"fire_station": number, "zipcode": f"9400{number % 3 * 2}", "longitude": x, "latitude": y}
-            for number, x, y in stations
+            {"fire_station": n, "zipcode": f"9400{n % 3 * 2}", "longitude": x, "latitude": y}
+            for n, x, y in sites
         ],
     }
 
@@ -263,7 +278,7 @@ def _awkward_exports() -> list[dict]:
             '"""",,,03/14/2021 02:30:00 AM,',
         ),
         *file_lines("header only.csv", header),
-        *file_lines("broken header.csv", '"IM_INCIDENT_KEY,ZIP_CODE', "1,2", '"IM_INCIDENT_KEY,ZIP_CODE'),
+        *file_lines("broken header.csv", f'"{header}', "1,2,3", f'"{header}'),
         *file_lines("blank header.csv", "", "1", "", "1,2"),
         *file_lines(
             "types.csv",

@@ -36,9 +36,11 @@ def least_mean_distance(points: np.ndarray) -> float:
 
     places, counts = np.unique(points * KM, axis=0, return_counts=True)
     x, y = places.T
-    return search(
-        lambda a: search(lambda b: counts @ np.hypot(x - a, y - b), y.min(), y.max()), x.min(), x.max()
-    ) / len(points)
+
+    def best_on_meridian(east: float) -> float:
+        return search(lambda north: counts @ np.hypot(x - east, y - north), y.min(), y.max())
+
+    return search(best_on_meridian, x.min(), x.max()) / len(points)
 
 
 def check_medians(spark, data_dir: str) -> None:
@@ -68,7 +70,7 @@ def test_geometric_medians_of_degenerate_shapes(spark, tables):
         "far strays": [(-122.4, 37.7), (-122.400001, 37.7), (37.7, -89.0), (179.0, 1.0)],
         "three towns": (np.repeat(corners, 150, axis=0) + rng.normal(0, 0.02, (450, 2))).tolist(),
     }
-    rows = [sf(zipcode=name, longitude=x, latitude=y) for name, shape in shapes.items() for x, y in shape]
+    rows = [sf(zipcode=name, longitude=x, latitude=y) for name in shapes for x, y in shapes[name]]
     check_medians(spark, tables(sf_incidents=rows))
 
 
@@ -98,7 +100,8 @@ def test_a_station_without_demand_stays(spark, tables):
         {"fire_station": 1, "zipcode": "1", "longitude": -122.41, "latitude": 37.7},
         {"fire_station": 2, "zipcode": "1", "longitude": -120.0, "latitude": 37.0},
     ]
-    folder = tables(sf_incidents=[sf(longitude=-122.41)] * 7 + [sf(latitude=10.0)], sf_stations=stations)
+    incidents = [sf(longitude=-122.41)] * 7 + [sf(latitude=10.0)]
+    folder = tables(sf_incidents=incidents, sf_stations=stations)
     expected = [(1, -122.41, 37.7, 0, 7, 0), (2, -120, 37, 0, 0, None)]
     assert rows_of(station_relocation(spark, folder)) == expected
 
@@ -114,7 +117,8 @@ def check_new_sites(spark, data_dir: str) -> int:
         gains = reaches @ (counts * ~covered)
         best = gains.argmax()
         covered |= reaches[best]
-        expected.append((len(expected) + 1, *cells[best], gains[best], counts @ covered / len(points)))
+        share = counts @ covered / len(points)
+        expected.append((len(expected) + 1, *cells[best], gains[best], share))
     assert rows_of(new_station_sites(spark, data_dir)) == expected
     return len(expected)
 

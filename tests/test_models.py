@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from math import log
 
 import numpy as np
@@ -42,7 +42,8 @@ def test_regression_matches_least_squares_on_rows(spark, request, folder):
     coefficients = inverse @ response
     variance = ((response - terms @ coefficients) ** 2).sum() / (len(rows) - 6)
 
-    fitted = frame_of(response_driver_regression(spark, data_dir)).set_index("term").loc[rows.columns]
+    fitted = frame_of(response_driver_regression(spark, data_dir))
+    fitted = fitted.set_index("term").loc[rows.columns]
     np.testing.assert_allclose(fitted.coefficient, coefficients, rtol=1e-8)
     np.testing.assert_allclose(fitted.standard_error**2, variance * (inverse**2).sum(1), rtol=1e-8)
     assert set(fitted.incident_count) == {len(rows)}
@@ -57,8 +58,9 @@ def test_dependent_terms_give_no_estimates(spark, tables):
         for n, level in enumerate(("0 - Initial alarm", "7 - Signal 7-5", "other"))
         for zipcode in ("1", "2")
     ]
-    traffic = [reading(years[0], 10), reading(years[0], 11), reading(years[0], 13), reading(years[1], 7)]
-    folder = tables(nyc_incidents=incidents, traffic_counts=traffic, nyc_firehouses=[{"zipcode": "1"}])
+    traffic = [*(reading(years[0], volume) for volume in (10, 11, 13)), reading(years[1], 7)]
+    firehouses = [{"zipcode": "1"}]
+    folder = tables(nyc_incidents=incidents, traffic_counts=traffic, nyc_firehouses=firehouses)
     found = response_driver_regression(spark, folder).drop("term")
     assert rows_of(found) == [(None, None, 12)] * 6
 
@@ -67,7 +69,8 @@ def test_dependent_terms_give_no_estimates(spark, tables):
 def test_adjusted_response_matches_dense_ridge_regression(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     rows = source_rows("FROM kept WHERE zipcode IS NOT NULL", data_dir)
-    factors = [pd.get_dummies(rows[name], dtype=float) for name in ("zipcode", "incident_type", "year")]
+    names = ("zipcode", "incident_type", "year")
+    factors = [pd.get_dummies(rows[name], dtype=float) for name in names]
     design, mean = np.hstack(factors), rows.response_s.mean()
     penalty = 10 * np.eye(design.shape[1])
     effects = np.linalg.solve(design.T @ design + penalty, design.T @ (rows.response_s - mean))
@@ -83,7 +86,8 @@ def test_adjusted_response_matches_dense_ridge_regression(spark, request, folder
 
 
 def test_a_single_incident_is_not_adjusted(spark, tables):
-    assert rows_of(zip_adjusted_response(spark, tables(nyc_incidents=[nyc()]))) == [("01234", 1, 300, 300)]
+    adjusted = zip_adjusted_response(spark, tables(nyc_incidents=[nyc()]))
+    assert rows_of(adjusted) == [("01234", 1, 300, 300)]
 
 
 def test_response_prediction_beats_the_median_on_later_years(spark, delivered_dir):
@@ -107,7 +111,9 @@ def test_critical_probabilities_rank_well_and_are_calibrated(spark, delivered_di
 
 @pytest.mark.parametrize("predict", [response_time_prediction, critical_alarm_prediction])
 def test_predictions_ignore_later_outcomes_and_cover_unseen_values(spark, tables, predict):
-    history = [nyc(100 + 40 * n, alarm=NOON.replace(year=2013 + n), zipcode=f"{n % 2}") for n in range(8)]
+    history = [
+        nyc(100 + 40 * n, alarm=NOON.replace(year=2013 + n), zipcode=f"{n % 2}") for n in range(8)
+    ]
     unseen = {"zipcode": "new", "fire_box": None, "incident_type": None, "borough_label": None}
 
     def predictions(history: list[dict], **outcome) -> list[float]:
@@ -120,7 +126,8 @@ def test_predictions_ignore_later_outcomes_and_cover_unseen_values(spark, tables
 
     trained = predictions(history)
     assert trained[0] == trained[1]
-    assert predictions(history, response=9000, alarm_level="7 - Signal 7-5") == pytest.approx(trained)
+    other_outcome = predictions(history, response=9000, alarm_level="7 - Signal 7-5")
+    assert other_outcome == pytest.approx(trained)
     assert all(0 < value < 10_000 for value in trained + predictions([]))
 
 
@@ -141,7 +148,8 @@ def test_only_earlier_rows_with_a_proper_zip_teach(spark, tables):
     ]
     for teachers, zipcode in (([sf()], "94000"), ([], None)):
         placed = sf_zip_from_point(spark, tables(sf_incidents=teachers + others))
-        assert rows_of(placed, "incident_id", "predicted_zipcode") == [(n, zipcode) for n in (1, 2, 3)]
+        expected = [(key, zipcode) for key in (1, 2, 3)]
+        assert rows_of(placed, "incident_id", "predicted_zipcode") == expected
 
 
 def test_forecast_beats_last_year(spark, delivered_dir):
@@ -149,7 +157,7 @@ def test_forecast_beats_last_year(spark, delivered_dir):
         "SELECT borough, year, month(alarm_ts) AS month FROM nyc WHERE year IN (2022, 2023)",
         delivered_dir,
     ).value_counts()
-    actual, repeated = (counts.xs(year, level="year").sort_index().to_numpy() for year in (2023, 2022))
+    repeated, actual = counts.unstack("year").sort_index()[[2022, 2023]].to_numpy().T
     forecast = frame_of(monthly_incident_forecast(spark, delivered_dir))
     forecast = forecast.sort_values(["borough", "month_start"])
     assert list(forecast.incident_count) == list(actual)
@@ -158,20 +166,25 @@ def test_forecast_beats_last_year(spark, delivered_dir):
 
 def test_forecast_extends_trend_and_season_from_the_past_alone(spark, tables):
     past = [nyc(alarm=datetime(2013 + n, 3, 1)) for n in range(10) for _ in range(n + 1)]
-    forecast = monthly_incident_forecast(spark, tables(nyc_incidents=past + [nyc(alarm=datetime(2023, 7, 1))]))
+    folder = tables(nyc_incidents=[*past, nyc(alarm=datetime(2023, 7, 1))])
+    forecast = monthly_incident_forecast(spark, folder)
     nonzero = forecast.where("incident_count > 0 OR forecast_count > 0")
-    found = nonzero.selectExpr("borough", "month(month_start)", "incident_count", "forecast_count")
-    assert sorted(map(tuple, found.collect())) == [("Bronx", 3, 0, pytest.approx(11)), ("Bronx", 7, 1, 0)]
+    assert rows_of(nonzero) == [
+        ("Bronx", date(2023, 3, 1), 0, pytest.approx(11)),
+        ("Bronx", date(2023, 7, 1), 1, 0),
+    ]
 
 
 def check_clusters(spark, data_dir: str, clusters: int) -> None:
     rows = source_rows(
-        "SELECT city, zipcode, hour(alarm_ts) AS hour FROM incidents WHERE zipcode != '99999'", data_dir
+        "SELECT city, zipcode, hour(alarm_ts) AS hour FROM incidents WHERE zipcode != '99999'",
+        data_dir,
     )
     counts = rows.value_counts().unstack(fill_value=0).sort_index()
     counts = counts[counts.sum(axis=1) >= 30]
     profiles = counts.div(counts.sum(axis=1), axis=0)
-    found = frame_of(zip_demand_clusters(spark, data_dir)).set_index(["city", "zipcode"]).sort_index()
+    found = frame_of(zip_demand_clusters(spark, data_dir))
+    found = found.set_index(["city", "zipcode"]).sort_index()
     assert found.incident_count.to_dict() == counts.sum(axis=1).to_dict()
     assert list(found.cluster_no.unique()) == list(range(1, clusters + 1))
     means = profiles.groupby(found.cluster_no).mean().to_numpy()
@@ -187,7 +200,11 @@ def test_clusters_are_stable(spark, delivered_dir):
 
 def test_equal_profiles_share_a_cluster(spark, tables):
     hours = {"a": 3, "b": 15, "c": 3, "d": 3, "e": 15, "99999": 8}
-    rows = [nyc(alarm=NOON.replace(hour=hour + n % 3), zipcode=z) for z, hour in hours.items() for n in range(30)]
+    rows = [
+        nyc(alarm=NOON.replace(hour=hour + n % 3), zipcode=zipcode)
+        for zipcode, hour in hours.items()
+        for n in range(30)
+    ]
     check_clusters(spark, tables(nyc_incidents=rows, sf_incidents=[sf()] * 29), 2)
 
 

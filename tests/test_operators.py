@@ -32,7 +32,7 @@ def values_of(rows) -> list:
 
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.integers(-3, BINS + 3) | st.integers(-(10**12), 10**12), min_size=1, max_size=12))
+@given(st.lists(st.integers(-3, BINS + 3) | st.integers(-(2**40), 2**40), min_size=1, max_size=12))
 def test_distribution_is_exact_for_any_values(spark, values):
     distribution = Distribution.of(numbers(spark, [*values, None]), "value")
     median = sorted(values)[ceil(len(values) / 2) - 1]
@@ -78,7 +78,8 @@ def test_nan_is_present_but_not_profiled_as_a_value(spark):
 
 def test_blocked_ordering_equals_plain_windows(spark):
     rng = random.Random(2)
-    cells = [(key, at, rng.randrange(9)) for key in ("a", None) for at in rng.sample(range(-60, 60), 30)]
+    times = range(-60, 60)
+    cells = [(key, at, rng.randrange(9)) for key in ("a", None) for at in rng.sample(times, 30)]
     rows = literal_table(spark, cells, "key string, at bigint, size bigint")
 
     def everything(ordering: Ordering):
@@ -92,8 +93,10 @@ def test_blocked_ordering_equals_plain_windows(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
-    facts = spark.range(300, numPartitions=6).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id % 50, 1)) AS key")
-    lookup = literal_table(spark, [(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key bigint, name string")
+    key = "IF(id % 3 = 0, 0, nullif(id % 50, 1)) AS key"
+    facts = spark.range(300, numPartitions=6).selectExpr("id", key)
+    names = [(0, "a"), (0, "b"), (2, "c"), (None, "d")]
+    lookup = literal_table(spark, names, "key bigint, name string")
     measured = Lookup(lookup)
     assert not measured.fits_in_memory
     joined = measured.join_to(facts, ["key"], how)
@@ -103,7 +106,8 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
 def test_salting_spreads_copies_of_one_row(spark, as_if_huge, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     copies = spark.range(800, numPartitions=16).selectExpr("id div 1000 AS key")
-    joined = Lookup(literal_table(spark, [(0, "a")], "key bigint, name string")).join_to(copies, ["key"])
+    lookup = Lookup(literal_table(spark, [(0, "a")], "key bigint, name string"))
+    joined = lookup.join_to(copies, ["key"])
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 800 and max(sizes) < 400
 
@@ -113,7 +117,7 @@ def test_nearest_site_is_the_same_in_several_passes(spark):
     sites = [Site(9 - n, rng.randrange(4) / 4, rng.randrange(4) / 4) for n in range(8)]
     points = [(x / 8, y / 8) for x in range(8) for y in range(8)]
     expected = [
-        (x, y, min((hypot(88 * (x - s.longitude), 111 * (y - s.latitude)), s.number) for s in sites)[1])
+        (x, y, min((hypot(88 * (x - east), 111 * (y - north)), n) for n, east, north in sites)[1])
         for x, y in points
     ]
     rows = literal_table(spark, points, "longitude double, latitude double")
@@ -122,9 +126,12 @@ def test_nearest_site_is_the_same_in_several_passes(spark):
 
 
 def test_regions_follow_chains_across_tiles_of_every_size(spark):
-    hairpin = [(x, y) for x in range(-300, 4200) for y in (-2, 2)] + [(4200, -1), (4201, 0), (4200, 1)]
+    bend = [(4200, -1), (4201, 0), (4200, 1)]
+    hairpin = [(x, y) for x in range(-300, 4200) for y in (-2, 2)] + bend
     corner = [(32767, 32767), (32768, 32768)]
     lone = [(0, 0), (-90000, 45000)]
-    expected = [(*cell, *min(region)) for region in (hairpin, corner, lone[:1], lone[1:]) for cell in region]
+    regions = (hairpin, corner, lone[:1], lone[1:])
+    names = [min(region) for region in regions]
+    expected = [(*cell, *name) for region, name in zip(regions, names) for cell in region]
     cells = literal_table(spark, hairpin + corner + lone, "cell_x int, cell_y int")
     assert rows_of(with_regions(cells)) == sorted(expected)

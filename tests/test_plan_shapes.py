@@ -27,7 +27,7 @@ def executed_plan(spark, data_dir: str, name: str, capsys, mode: str = "simple")
         ("traffic_counter_gaps", 1),
     ],
 )
-def test_sources_are_scanned_once_without_python_or_pairing(spark, awkward_dir, capsys, name, tables):
+def test_one_scan_per_source_and_no_python_or_pairing(spark, awkward_dir, capsys, name, tables):
     plan = executed_plan(spark, awkward_dir, name, capsys).split("== Initial Plan ==")[0]
     assert plan.count("FileScan") == tables
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", plan)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,7 +17,9 @@ from turnout.plans.borough.cleaning import borough_cleaning_funnel, borough_inci
 from turnout.plans.borough.reports import borough_year_traffic_report, run_borough_analysis
 from turnout.plans.loads.conformed import incidents_conformed, replace_partitions
 from turnout.plans.loads.csv_ingest import incident_csv_ingest
+from turnout.plans.maps import sql as map_sql
 from turnout.plans.maps.density import incident_map_tiles
+from turnout.plans.maps.markers import zip_map_geojson
 from turnout.plans.zips import sql as zip_sql
 from turnout.plans.zips.reports import (
     nyc_zip_located,
@@ -60,7 +63,8 @@ def test_borough_analysis_from_csv(spark, awkward_dir, awkward_csv, tmp_path):
 
 
 def test_nyc_zip_report_from_csv_is_ordered_and_shown(spark, awkward_dir, awkward_csv, capsys):
-    report = run_nyc_zip_report(spark, awkward_csv["nyc_incidents"], awkward_csv["nyc_firehouses"], LOSSLESS)
+    sources = awkward_csv["nyc_incidents"], awkward_csv["nyc_firehouses"]
+    report = run_nyc_zip_report(spark, *sources, LOSSLESS)
     assert_same_rows(report, run_sql(zip_sql.NYC_ZIP_REPORT, awkward_dir))
     assert [(row.zipcode,) for row in report.collect()] == rows_of(report, "zipcode")
     assert "01234" in capsys.readouterr().out
@@ -79,7 +83,11 @@ def test_borough_command_replaces_its_reports(spark, tmp_path):
     traffic = csv_file(tmp_path, "traffic_counts", [reading(), reading(volume=-1)])
     runs = (
         [nyc(alarm=NOON.replace(year=2014), borough_label="1 - Manhattan")],
-        [nyc(borough_label="5 - Queens"), nyc(alarm=NOON.replace(year=2013)), nyc(arrival_text="n/a")],
+        [
+            nyc(borough_label="5 - Queens"),
+            nyc(alarm=NOON.replace(year=2013)),
+            nyc(arrival_text="n/a"),
+        ],
     )
     for rows in runs:
         incidents = csv_file(tmp_path, "nyc_incidents", rows)
@@ -112,7 +120,8 @@ def test_csv_round_trip_keeps_every_text(spark, tmp_path):
     rows = literal_table(spark, enumerate(texts), "number int, text string")
     path = write_csv(rows, str(tmp_path), "texts")
     types = {"text": "string", "number": "int"}
-    assert rows_of(read_csv(spark, path, types, options=LOSSLESS), "number", "text") == rows_of(rows)
+    typed = read_csv(spark, path, types, options=LOSSLESS)
+    assert rows_of(typed, "number", "text") == rows_of(rows)
     assert read_csv(spark, path, infer=True, options=LOSSLESS).dtypes == rows.dtypes
 
 
@@ -166,12 +175,26 @@ def test_map_command_starts_from_summaries_in_their_own_layouts(spark, tables, t
 
     assert main(["map", *map(str, saved), str(tmp_path)]) == 0
     shown = ("zipcode", "marker_size", "color_value")
-    markers = sorted([marker[name] for name in shown] for marker in csv_records(tmp_path / "map_markers"))
+    records = csv_records(tmp_path / "map_markers")
+    markers = sorted([record[name] for name in shown] for record in records)
     assert markers == [["01234", "25.0", "1.0"], ["94000", "50.0", "0.0"]]
     profile = [list(record.values()) for record in csv_records(tmp_path / "summary_profile")]
     assert len(profile) == 18 and ["nyc", "longitude", "double", "2", "1"] in profile
 
 
+def test_geojson_features_hold_the_markers(spark, awkward_dir, tmp_path):
+    zip_map_geojson(spark, awkward_dir, str(tmp_path))
+    parts = (tmp_path / "map_features").glob("part-*")
+    features = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+    markers = run_sql(f"{map_sql.ZIP_MAP_MARKERS} ORDER BY city", awkward_dir).to_pylist()
+    features.sort(key=lambda feature: feature["properties"]["city"])
+    assert len(markers) == 2
+    for feature, marker in zip(features, markers, strict=True):
+        point = pytest.approx([marker.pop("longitude"), marker.pop("latitude")])
+        assert feature["geometry"] == {"type": "Point", "coordinates": point}
+        assert feature["properties"] == pytest.approx(marker)
+
+
 def test_ingest_rerun_replaces_records_and_quarantine(spark, tables, tmp_path):
     # The broken lines are made up.
     for name in ("old.csv", "new.csv"):
@@ -203,7 +226,8 @@ def test_one_zoom_level_can_be_read_alone(spark, tables, tmp_path):
 def test_run_command_stores_a_result_and_list_describes_it(spark, tables, tmp_path, capsys):
     folder = tables(nyc_incidents=[nyc()])
     assert main(["run", "alarm_level_census", folder, "--output", str(tmp_path)]) == 0
-    assert pq.read_table(tmp_path / "alarm_level_census")["severity"].to_pylist() == ["Standard Alarm"]
+    census = pq.read_table(tmp_path / "alarm_level_census")
+    assert census["severity"].to_pylist() == ["Standard Alarm"]
     assert main(["list"]) == 0
     assert "An audit of the severity mapping" in capsys.readouterr().out
 
@@ -211,8 +235,10 @@ def test_run_command_stores_a_result_and_list_describes_it(spark, tables, tmp_pa
 def test_zip_commands_write_their_reports(spark, tmp_path):
     output = ["--output", str(tmp_path)]
     firehouses = csv_file(tmp_path, "nyc_firehouses", [{"zipcode": "00123"}])
-    assert main(["nyc-zips", csv_file(tmp_path, "nyc_incidents", [nyc()]), firehouses, *output]) == 0
-    assert main(["sf-zips", csv_file(tmp_path, "sf_incidents", [sf()]), "--station", "1=00123", *output]) == 0
+    nyc_incidents = csv_file(tmp_path, "nyc_incidents", [nyc()])
+    sf_incidents = csv_file(tmp_path, "sf_incidents", [sf()])
+    assert main(["nyc-zips", nyc_incidents, firehouses, *output]) == 0
+    assert main(["sf-zips", sf_incidents, "--station", "1=00123", *output]) == 0
     for report in ("nyc_zip_report", "sf_zip_report"):
         (record,) = csv_records(tmp_path / report)
-        assert (record["zipcode"], record["incident_count"], record["station_count"]) == ("00123", "", "1")
+        assert list(record.values()) == ["00123", "", "", "", "", "", "1"]

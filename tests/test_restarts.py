@@ -42,7 +42,7 @@ def stopped_at(table: str, write: int = 2, complete: bool = True):
                     Path(self.path, f"batch={batch_id}", "_SUCCESS").unlink()
                 raise RuntimeError("stopped for the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="for the test"):
         patch.setattr(BatchTable, "append", append_then_stop)
         yield
 
@@ -53,7 +53,8 @@ def parted_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("parted")
     for table, rows in samples.awkward_tables().items():
         for part in range(3):
-            samples.write_file(folder / f"{table}.parquet" / f"{part}.parquet", table, rows[part::3])
+            path = folder / f"{table}.parquet" / f"{part}.parquet"
+            samples.write_file(path, table, rows[part::3])
     return str(folder)
 
 
@@ -133,7 +134,8 @@ def test_upsert_stays_readable_after_a_stop_and_then_finishes(spark, awkward_dir
     for _ in range(2):
         assert_same_rows(upsert_loads(incidents, NYC, folder, batches=2), expected)
     keyless = spark.read.parquet(f"{folder}/keyless_incidents").drop("batch")
-    assert_same_rows(keyless, run_sql("FROM nyc_incidents WHERE im_incident_key IS NULL", awkward_dir))
+    without_key = run_sql("FROM nyc_incidents WHERE im_incident_key IS NULL", awkward_dir)
+    assert_same_rows(keyless, without_key)
 
 
 def test_upsert_ignores_batch_order_and_repeats(spark, parted_dir, tmp_path):

@@ -32,7 +32,8 @@ def test_approximate_quartiles_are_close_and_the_rest_exact(spark, delivered_dir
         responses = rows.response_s[rows.borough == row.borough]
         kept = responses[inside_fences(responses, q1, q3)]
         assert (row.eligible_count, row.incident_count) == (len(responses), len(kept))
-        assert (row.mean_response_s, row.stddev_response_s) == pytest.approx((kept.mean(), kept.std()))
+        assert row.mean_response_s == pytest.approx(kept.mean())
+        assert row.stddev_response_s == pytest.approx(kept.std())
 
 
 def test_a_borough_outside_the_approximate_fences_has_no_row(spark, tables):
@@ -128,7 +129,8 @@ def test_clock_changes_match_the_zone_database(spark, awkward_dir):
         response = row["response_s"], elapsed(row["city"], row["alarm_ts"], row["arrival_ts"])
         handling = row["handling_s"], elapsed(row["city"], row["arrival_ts"], row["cleared_ts"])
         if response[0] != response[1] or handling[0] != handling[1]:
-            expected.append((row["city"], row["incident_id"], row["alarm_ts"], *response, *handling))
+            incident = row["city"], row["incident_id"], row["alarm_ts"]
+            expected.append((*incident, *response, *handling))
     assert len(expected) > 100
     assert rows_of(clock_change_durations(spark, awkward_dir)) == in_order(expected)
 
@@ -166,6 +168,7 @@ def test_distinct_estimates_are_within_five_percent(spark, request, folder):
         data_dir,
     )
     expected = in_order(tuple(row.values()) for row in exact.to_pylist())
-    for found, true in zip(rows_of(approx_distinct_incidents(spark, data_dir)), expected, strict=True):
+    estimates = rows_of(approx_distinct_incidents(spark, data_dir))
+    for found, true in zip(estimates, expected, strict=True):
         assert found[:3] == true[:3]
         assert found[3:] == pytest.approx(true[3:], rel=0.05)

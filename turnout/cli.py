@@ -56,7 +56,8 @@ def _parser() -> ArgumentParser:
     commands.add_parser("list", help="List the jobs that `run` accepts.")
 
     def command(name: str, run, *positional: str, parents: Sequence = ()) -> ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        purpose = run.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(run=run)
         for argument in positional:
             added.add_argument(argument)

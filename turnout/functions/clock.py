@@ -8,8 +8,6 @@ columns are converted to `timestamp_ntz` and named `*_ts`.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,11 +58,6 @@ def from_fields(year: str, month: str, day: str, hour: str, minute: str) -> Colu
     )
 
 
-def start_of(day: date) -> int:
-    """Clock seconds at the start of a date."""
-    return (day - date(1970, 1, 1)).days * DAY
-
-
 def to_timestamp(seconds: str) -> Column:
     """Clock seconds as a `timestamp_ntz`."""
     return F.expr(f"{_EPOCH} + CAST({seconds} AS INTERVAL SECOND)")

@@ -1,14 +1,28 @@
-"""The tail of the F distribution, for tests whose statistics Spark has already computed."""
+"""Confidence intervals and tail probabilities that Spark has no function for."""
 
 from __future__ import annotations
 
 from itertools import count
 from math import exp, lgamma, log, log1p
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The half-width of a 95% interval, in standard errors.
+Z_95 = 1.96
+
 # Beyond this many residual degrees of freedom the tail no longer changes, but rounding would.
 _LARGE_SAMPLE = 10**8
 
 
+def wilson_interval(share: str, trials: str) -> tuple[Column, Column]:
+    """The ends of a share's 95% interval. It stays sound for few trials and shares near 0 or 1."""
+    pull = f"({Z_95**2}D / {trials})"
+    reach = f"sqrt({pull} * {share} * (1 - {share}) + {pull} * {pull} / 4)"
+    low, high = (F.expr(f"({share} + {pull} / 2 {sign} {reach}) / (1 + {pull})") for sign in "-+")
+    return low, high
+
+
 def f_tail(statistic: float, between: int, within: int) -> float:
     """The chance that F with `between` and `within` degrees of freedom exceeds `statistic`."""
     within = min(within, _LARGE_SAMPLE)

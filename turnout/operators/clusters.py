@@ -50,7 +50,9 @@ def _assign(rows: DataFrame, vector: str, centres: Centres) -> DataFrame:
     )
 
 
-def _next_seed(rows: DataFrame, vector: str, importance: str, centres: Centres) -> list[float] | None:
+def _next_seed(
+    rows: DataFrame, vector: str, importance: str, centres: Centres
+) -> list[float] | None:
     apart = _assign(rows, vector, centres).where(f"distance IS NULL OR distance > {_NEGLIGIBLE}")
     need = F.expr(f"{importance} * coalesce(distance * distance, 1)")
     seed = apart.orderBy(need.desc(), vector).first()

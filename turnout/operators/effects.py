@@ -96,7 +96,8 @@ def fit_effects(
         .agg(F.sum("n").alias("n"), F.sum("y").alias("y"))
     )
     shrunk = F.expr("(y + prior * parent_mean) / (n + prior)")
-    effects = nodes.join(nodes.selectExpr("node AS parent", "y / n AS parent_mean"), "parent").select(
+    parents = nodes.selectExpr("node AS parent", "y / n AS parent_mean")
+    effects = nodes.join(parents, "parent").select(
         "node", (link(shrunk) - link(F.col("parent_mean"))).alias("effect")
     )
     return EffectsModel(hierarchies, link(_trend_line(leaves, trend)), Lookup(effects))

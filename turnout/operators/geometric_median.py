@@ -27,7 +27,7 @@ TOLERANCE = 5e-5
 # Seen from its centre, a grid of this many sectors shortens distances by less than 2e-5.
 _SECTORS = 512
 _RINGS_PER_DOUBLING = 4
-_INNERMOST_RING_KM = 1e-12
+_INNERMOST_RING_KM = 1e-11
 _MAX_PASSES = 50
 
 
@@ -63,9 +63,9 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
         finished.append(measured.where(proven))
         centres = measured.where(f"NOT ({proven})").select(key, "centre_x", "centre_y")
         if centres.isEmpty():
-            return union_sources(finished).selectExpr(
-                key, "point_count", "centre_x AS longitude", "centre_y AS latitude", "mean_distance_km"
-            )
+            position = ["centre_x AS longitude", "centre_y AS latitude"]
+            medians = union_sources(finished)
+            return medians.selectExpr(key, "point_count", *position, "mean_distance_km")
     raise RuntimeError(f"Geometric medians not settled after {_MAX_PASSES} passes")
 
 
@@ -79,12 +79,13 @@ def _offsets(places: DataFrame, centres: DataFrame, key: str) -> DataFrame:
 
 
 def _polar_cells(offsets: DataFrame, key: str) -> DataFrame:
-    """The centroid and weight of each cell. The globe holds about 115,000 cells per group."""
+    """The centroid and weight of each cell. The globe holds about 110,000 cells per group."""
     radius = f"greatest(hypot(east, north), {_INNERMOST_RING_KM})"
     ring = F.expr(f"floor(log2({radius}) * {_RINGS_PER_DOUBLING}) AS ring")
     sector = F.expr(f"floor(atan2(north, east) / (2 * pi()) * {_SECTORS}) AS sector")
     return offsets.groupBy(key, "centre_x", "centre_y", ring, sector).agg(
-        *(F.expr(f"sum({WEIGHT} * {axis}) / sum({WEIGHT}) AS {axis}") for axis in ("east", "north")),
+        F.expr(f"sum({WEIGHT} * east) / sum({WEIGHT}) AS east"),
+        F.expr(f"sum({WEIGHT} * north) / sum({WEIGHT}) AS north"),
         F.sum(WEIGHT).alias(WEIGHT),
     )
 

@@ -84,5 +84,5 @@ def _join(
 ) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
     matches = " AND ".join(f"{key} {equals} {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(f"{matches} AND ({condition})"), how)
-    return joined.drop(*renamed.values())
+    on = F.expr(f"{matches} AND ({condition})")
+    return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())

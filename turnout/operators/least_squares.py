@@ -46,4 +46,5 @@ def solve(equations: Sequence[Sequence[float | None]]) -> Fit | None:
 
 def linear_combination(terms: Sequence[str], factors: Sequence[float]) -> Column:
     """The sum of each term times its factor."""
-    return F.expr(" + ".join(f"{float(factor)!r}D * {term}" for term, factor in zip(terms, factors)))
+    products = (f"{float(factor)!r}D * {term}" for term, factor in zip(terms, factors))
+    return F.expr(" + ".join(products))

@@ -32,7 +32,7 @@ class Ordering:
     checkpoint: bool = False
 
     def running_total(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add `running`, the sum of `column` up to and including each row, and the group `total`."""
+        """Add `running`, the sum of `column` through each row, and the group's `total`."""
         running = F.sum(column).over(self._inside_block())
         whole_group = Window.partitionBy(*self.keys)
         if self.block is None:

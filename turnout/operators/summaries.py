@@ -103,7 +103,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     entries = []
     for name, kind in rows.dtypes:
         value = f"nanvl(`{name}`, NULL)" if kind in ("float", "double") else f"`{name}`"
-        entries.append(f"'{name}', '{kind}', count(*), count({value})")
+        entries.append(f"{name!r}, {kind!r}, count(*), count({value})")
     return rows.selectExpr(
         f"stack({len(entries)}, {', '.join(entries)})"
         " AS (column_name, data_type, row_count, non_null_count)"

@@ -80,7 +80,7 @@ def run_borough_analysis(
         "severity": _one_row_per_severity(_publish_severities(counts, output_dir)),
         "traffic": _publish_traffic(traffic, output_dir),
     }
-    stacked = union_sources(rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
+    stacked = union_sources(reports[name].withColumn("report", F.lit(name)) for name in reports)
     figures = ["mean_response_s", "stddev_response_s", "station_count", "traffic_volume"]
     return stacked.select("report", "borough", "year", "severity", *figures)
 
@@ -103,10 +103,8 @@ def _one_row_per_severity(report: DataFrame) -> DataFrame:
         f"'{severity}', {prefix}_mean_response_s, {prefix}_stddev_response_s"
         for severity, prefix in SEVERITY_PREFIXES.items()
     ]
-    return report.selectExpr(
-        "year",
-        f"stack({len(cells)}, {', '.join(cells)}) AS (severity, mean_response_s, stddev_response_s)",
-    )
+    columns = "severity, mean_response_s, stddev_response_s"
+    return report.selectExpr("year", f"stack({len(cells)}, {', '.join(cells)}) AS ({columns})")
 
 
 @job

@@ -98,7 +98,7 @@ def _resample(counts: DataFrame, resamples: int) -> DataFrame:
 
     draws = poisson_draws(F.xxhash64("borough", "response_s"), WEIGHT)
     tasks = counts.sparkSession.sparkContext.defaultParallelism
-    cells = counts.repartition(tasks, "response_s").select("borough", "response_s", draws.alias("draws"))
+    cells = counts.repartition(tasks, "response_s").withColumn("draws", draws)
     return (
         materialize(cells)
         .select("borough", "response_s", F.posexplode("draws").alias("resample", WEIGHT))

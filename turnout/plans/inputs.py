@@ -11,7 +11,7 @@ from turnout.operators.summaries import union_sources
 from turnout.sources.layouts import CITIES, City
 from turnout.sources.tables import read_source, read_table, spread, table_location
 
-# One of `times.with_alarm`, `with_response` and `with_durations`: a job parses no more than it uses.
+# `times.with_alarm`, `with_response` or `with_durations`: a job parses no more than it uses.
 Timing = Callable[[DataFrame, City], DataFrame]
 
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from turnout.catalog import job
 from turnout.functions import clock
-from turnout.functions.csv_text import VALUE_TYPES, is_well_formed, leading_fields, type_rank, unquote
+from turnout.functions.csv_text import (
+    VALUE_TYPES,
+    is_well_formed,
+    leading_fields,
+    type_rank,
+    unquote,
+)
 from turnout.operators.joins import lookup_join
 from turnout.operators.summaries import union_sources
 from turnout.operators.times import evaluate_once, with_timestamps
@@ -73,14 +79,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.expr(f"int(array_position(names, '{header}')) - 1 AS {name}")
         for name, header in _HEADERS.items()
     )
-    quoted = {
-        name: F.expr(
-            f"""IF({ACCEPTED} AND get(fields, {name}) NOT IN ('', '""'), get(fields, {name}), NULL)"""
-        )
-        for name in _HEADERS
-    }
+    quoted = {name: F.expr(f"IF({ACCEPTED}, get(fields, {name}), NULL)") for name in _HEADERS}
+    is_key = r"incident_id RLIKE r'^[0-9]{1,18}\z'"
     typed = {
-        "incident_id": F.expr(r"IF(incident_id RLIKE r'^[0-9]{1,18}\z', bigint(incident_id), NULL)"),
+        "incident_id": F.expr(f"bigint(IF({is_key}, incident_id, NULL))"),
         "line_text": F.expr(f"IF({ACCEPTED}, NULL, line_text)"),
         **{f"{name}_at": clock.parse(f"{name}_text", NYC.time_pattern) for name in _INSTANTS},
     }
@@ -88,6 +90,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         classify_lines(lines, *places)
         .withColumns(quoted)
         .withColumns({name: unquote(F.col(name)) for name in _HEADERS})
+        .replace("", None, subset=list(_HEADERS))
         .withColumns(typed)
     )
     return with_timestamps(records, *_INSTANTS).select(*lines.columns, "status", *RECORD_COLUMNS)
@@ -105,7 +108,7 @@ def ingest_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
-    """Per file and header field, the narrowest type that fits all its accepted, non-empty values."""
+    """Per file and header field, the narrowest type that fits all accepted, non-empty values."""
     column = ["file_name", "place"]
     values = (
         classify_lines(lines)

@@ -83,7 +83,8 @@ class IncrementalZipSummary:
         )
 
     def _advance_sums(self) -> None:
-        for batch_id in sorted(set(self.counted.batch_ids()) - set(self.sums.batch_ids())):
+        last = max(self.sums.batch_ids(), default=-1)
+        for batch_id in [number for number in self.counted.batch_ids() if number > last]:
             changes = _contributions(self.counted.changes.read_batches([batch_id]))
             updated = (
                 changes.unionByName(self.sums.read(), allowMissingColumns=True)

@@ -36,7 +36,8 @@ def pending_batches(
     """The rows loaded after the `applied` batches, as up to `count` batches in load order.
 
     A batch's number is the last `loaded_at` it covers, in microseconds. The stored tables thus
-    record how far they have come, and a later run takes up the loads that are new since.
+    record how far they have come, and a later run takes up the loads that are new since. That
+    relies on rows being stamped as they land, and on loads becoming visible whole.
     """
 
     def loaded_by(batch_id: int) -> str:
@@ -68,7 +69,9 @@ def upsert_batch(table: KeyedTable, incidents: DataFrame, city: City, batch_id:
     table.upsert(latest, batch_id)
 
 
-def upsert_loads(incidents: DataFrame, city: City, folder: str, batches: int = BATCHES) -> DataFrame:
+def upsert_loads(
+    incidents: DataFrame, city: City, folder: str, batches: int = BATCHES
+) -> DataFrame:
     """Merge the loads not yet applied into `current_incidents`, and return that table.
 
     Rows without a key go to the table `keyless_incidents`. After a stop, run it again.
@@ -111,7 +114,8 @@ def _versions(incidents: DataFrame, city: City, by_load: Ordering) -> DataFrame:
         .groupBy("incident_id", "loaded_at")
         .agg(F.max(F.struct(*STATE)).alias("state"))
     )
-    changes = by_load.previous(states, "state", "before").where("NOT state <=> before").drop("before")
+    compared = by_load.previous(states, "state", "before")
+    changes = compared.where("NOT state <=> before").drop("before")
     versions = by_load.following(by_load.rank(changes, "version"), "loaded_at", "valid_to")
     return versions.selectExpr(
         "incident_id",

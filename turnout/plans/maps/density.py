@@ -94,4 +94,5 @@ def incident_hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def zip_geometric_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marker positions for San Francisco's ZIPs that bad geocodes cannot drag away."""
-    return geometric_medians(city_incidents(spark, data_dir, SF).where(has_usable_point()), "zipcode")
+    located = city_incidents(spark, data_dir, SF).where(has_usable_point())
+    return geometric_medians(located, "zipcode")

@@ -13,7 +13,7 @@ from turnout.operators.summaries import overall, profile_columns, union_sources
 from turnout.plans.zips.reports import nyc_located_summary, sf_located_summary
 from turnout.sources.csv_files import publish_csv, read_summary, write_csv, write_summary
 from turnout.sources.layouts import NYC, NYC_SUMMARY, SF, City
-from turnout.workspace import output_folder
+from turnout.workspace import materialize, output_folder
 
 MAX_MARKER_SIZE = 50
 
@@ -58,6 +58,33 @@ def map_markers(stacked: DataFrame, max_size: float = MAX_MARKER_SIZE) -> DataFr
     )
 
 
+def omissions(stacked: DataFrame) -> DataFrame:
+    """The reported ZIPs that the map drops for lack of a position, and the incidents lost so."""
+    reported = stacked.where("incident_count IS NOT NULL")
+    totals = reported.groupBy("city").agg(F.sum("incident_count").alias("reported_count"))
+    unplaced = reported.where("longitude IS NULL OR latitude IS NULL").join(totals, "city")
+    return unplaced.selectExpr(
+        "city",
+        "zipcode",
+        "incident_count",
+        "incident_count / reported_count AS incident_share",
+        "mean_response_s",
+        "station_count",
+    )
+
+
+def as_geojson(markers: DataFrame) -> DataFrame:
+    """Each marker as a GeoJSON point `feature`, with its other columns as properties."""
+    properties = [column for column in markers.columns if column not in POINT]
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.expr("struct('Point' AS type, array(longitude, latitude) AS coordinates) AS geometry"),
+        F.struct(*properties).alias("properties"),
+    )
+    text = F.to_json(feature, {"ignoreNullFields": "false"})
+    return markers.select("city", "zipcode", text.alias("feature"))
+
+
 def read_summaries(spark: SparkSession, paths: Mapping[City, str]) -> dict[City, DataFrame]:
     """Each city's saved summary, bound by the headers of its own layout."""
     return {city: read_summary(spark, path, city.summary) for city, path in paths.items()}
@@ -108,3 +135,19 @@ def zip_map_markers(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The whole map job, from incidents to one sized and coloured marker per ZIP."""
     folder = output_folder(spark, output_dir)
     return run_map(spark, save_summaries(spark, data_dir, folder), folder)
+
+
+@job
+def zip_map_omissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ZIPs that have statistics but no marker, mostly New York's ZIPs without a firehouse."""
+    return omissions(materialize(stack_summaries(located_summaries(spark, data_dir))))
+
+
+@job
+def zip_map_geojson(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the map's markers as newline-delimited GeoJSON, for a GIS or web map to draw."""
+    markers = map_markers(materialize(stack_summaries(located_summaries(spark, data_dir))))
+    features = materialize(as_geojson(markers))
+    path = f"{output_folder(spark, output_dir)}/map_features"
+    features.select("feature").write.mode("overwrite").text(path)
+    return features

@@ -22,6 +22,13 @@ SELECT city, zipcode, longitude, latitude, incident_count, mean_response_s, mean
 FROM mappable
 """
 
+ZIP_MAP_OMISSIONS = f"""{WITH_STACKED}
+SELECT city, zipcode, incident_count,
+    incident_count / sum(incident_count) OVER (PARTITION BY city) AS incident_share,
+    mean_response_s, station_count
+FROM stacked WHERE incident_count IS NOT NULL QUALIFY longitude IS NULL
+"""
+
 INCIDENT_MAP_TILES = f"""{WITH_SOURCES},
 zoomed AS (
     SELECT *, unnest(range(3, 17))::INT AS zoom FROM sf WHERE usable AND abs(latitude) <= 85)

@@ -56,9 +56,8 @@ def forecast_months(
         monthly.withColumn("in_month", F.sum("past").over(month))
         .withColumn("forecast_count", level * F.coalesce(season, F.lit(1.0)))
         .where(f"year = {year}")
-        .selectExpr(
-            "borough", "make_date(year, month, 1) AS month_start", "incident_count", "forecast_count"
-        )
+        .withColumn("month_start", F.expr("make_date(year, month, 1)"))
+        .select("borough", "month_start", "incident_count", "forecast_count")
     )
 
 
@@ -79,9 +78,9 @@ def cluster_by_hour(
     profiles = materialize(min_support(profiles, minimum=minimum))
     assigned = k_means(profiles, "profile", "incident_count", clusters)
     firsts = assigned.groupBy("cluster").agg(F.min(F.struct("city", "zipcode")).alias("first"))
-    in_order = firsts.selectExpr("sort_array(collect_list(struct(first, cluster))).cluster").scalar()
-    number = F.array_position(in_order, F.col("cluster")).cast("int")
-    return assigned.select("city", "zipcode", "incident_count", number.alias("cluster_no"), "distance")
+    in_order = [cluster for cluster, _ in sorted(firsts.collect(), key=lambda row: row.first)]
+    number = F.array_position(F.lit(in_order), F.col("cluster")).cast("int").alias("cluster_no")
+    return assigned.select("city", "zipcode", "incident_count", number, "distance")
 
 
 @job

@@ -1,4 +1,4 @@
-"""Whole distributions of durations: exact histograms, and sketches that can be stored and merged."""
+"""Distributions of durations: exact histograms, and sketches that can be stored and merged."""
 
 from __future__ import annotations
 
@@ -26,9 +26,9 @@ def histogram(incidents: DataFrame, bin_seconds: int = BIN_SECONDS) -> DataFrame
     """Responses per city, year and bin, with the share reached by the end of each bin."""
     bin_end = F.expr(f"response_s + pmod(-response_s, {bin_seconds}) AS bin_end_s")
     bins = tally(require_present(incidents, ["response_s"]), "city", "year", bin_end)
-    return cumulative_counts(bins, ["city", "year"], "bin_end_s").selectExpr(
-        "city", "year", "bin_end_s", f"{WEIGHT} AS incident_count", "running / total AS share_within"
-    )
+    cumulative = cumulative_counts(bins, ["city", "year"], "bin_end_s")
+    figures = [f"{WEIGHT} AS incident_count", "running / total AS share_within"]
+    return cumulative.selectExpr("city", "year", "bin_end_s", *figures)
 
 
 def monthly_sketches(incidents: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:

@@ -14,7 +14,7 @@ from turnout.operators.summaries import overall, profile_columns, tally, union_s
 from turnout.operators.times import evaluate_once, with_alarm, with_durations
 from turnout.plans.inputs import city_incidents
 from turnout.sources.layouts import CITIES, NYC, SF, TRAFFIC_COUNTS, City
-from turnout.sources.tables import read_table
+from turnout.sources.tables import read_as_stored, table_location
 
 PROFILED_TABLES = (NYC.incidents, SF.incidents, TRAFFIC_COUNTS, NYC.stations, SF.stations)
 
@@ -101,12 +101,12 @@ def busiest_fire_boxes(incidents: DataFrame, share: float = BUSY_BOX_SHARE) -> D
 @job
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and completeness of every source column."""
-    return union_sources(
-        profile_columns(layout.with_stored_names(read_table(spark, data_dir, layout))).select(
-            F.lit(layout.name).alias("table_name"), "*"
-        )
-        for layout in PROFILED_TABLES
-    )
+    profiles = []
+    for layout in PROFILED_TABLES:
+        location = table_location(spark, data_dir, layout)
+        profile = profile_columns(read_as_stored(spark, location, {"inferSchema": "true"}))
+        profiles.append(profile.select(F.lit(layout.name).alias("table_name"), "*"))
+    return union_sources(profiles)
 
 
 @job

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from math import ceil, hypot
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,7 @@ from turnout.plans.inputs import city_incidents
 from turnout.plans.maps.density import incidents_per_cell
 from turnout.sources.layouts import SF
 from turnout.sources.tables import literal_table, read_table
-from turnout.workspace import cached, materialize
+from turnout.workspace import materialize
 
 BAND_KM = 0.5
 
@@ -37,6 +38,9 @@ BAND_KM = 0.5
 DEMAND_RADIUS_KM = 10
 RELOCATION_STEPS = 10
 
+# The positions are the state of the relocation, and are held in memory between its steps.
+MAX_RELOCATED_STATIONS = 1_000_000
+
 REACH_KM = 1.0
 NEW_SITES = 5
 
@@ -87,23 +91,24 @@ def relocate_stations(
     This is k-means started from today's positions. Each step is one aggregation over the distinct
     incident points, and returns one row per station.
     """
-    start = list(_sites(stations))
+    start = list(islice(_sites(stations), MAX_RELOCATED_STATIONS + 1))
+    if len(start) > MAX_RELOCATED_STATIONS:
+        raise ValueError(f"Cannot relocate more than {MAX_RELOCATED_STATIONS} stations at once")
     places = tally(incidents.where(has_usable_point()), *POINT)
     in_range = with_nearest_site(places, start).where(f"distance_km <= {radius_km}")
+    demand = materialize(in_range.select(*places.columns))
     current = {site.number: site for site in start}
-    with cached(in_range.select(*places.columns)) as demand:
-        for _ in range(steps):
-            served = with_nearest_site(demand, current.values()).groupBy("site")
-            moved = {row.site: Site(*row) for row in served.agg(*map(_centre, POINT)).collect()}
-            current.update(moved)
-        loads = materialize(
-            with_nearest_site(demand, current.values())
-            .groupBy(F.col("site").alias("fire_station"))
-            .agg(
-                F.sum(WEIGHT).alias("incident_count"),
-                F.expr(f"sum({WEIGHT} * distance_km) / sum({WEIGHT}) AS mean_distance_km"),
-            )
+    for _ in range(steps):
+        served = with_nearest_site(demand, current.values()).groupBy("site")
+        current |= {row.site: Site(*row) for row in served.agg(*map(_centre, POINT)).collect()}
+    loads = (
+        with_nearest_site(demand, current.values())
+        .groupBy(F.col("site").alias("fire_station"))
+        .agg(
+            F.sum(WEIGHT).alias("incident_count"),
+            F.expr(f"sum({WEIGHT} * distance_km) / sum({WEIGHT}) AS mean_distance_km"),
         )
+    )
     positions = literal_table(
         stations.sparkSession,
         ((*current[site.number], site.longitude, site.latitude) for site in start),

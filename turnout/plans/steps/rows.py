@@ -14,7 +14,6 @@ from turnout.operators.times import (
     sound_readings,
     with_alarm,
     with_durations,
-    with_response,
     with_timestamps,
 )
 from turnout.plans.borough.cleaning import NEEDED_COLUMNS, REQUIRED_FIELDS

@@ -10,18 +10,19 @@ The answer is causal only as far as nothing else, such as weather, moves both fr
 
 from __future__ import annotations
 
-from math import log
+from math import log, sqrt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.catalog import job
 from turnout.functions import clock
 from turnout.functions.labels import BOROUGHS
+from turnout.functions.significance import Z_95
 from turnout.operators.cleaning import keep_values, require_present
 from turnout.operators.effects import Hierarchy, fit_effects
 from turnout.operators.joins import lookup_join
-from turnout.operators.least_squares import Fit, linear_combination, normal_equations, solve
+from turnout.operators.least_squares import linear_combination, normal_equations, solve
 from turnout.operators.outliers import trim_outliers
 from turnout.operators.summaries import count_stations
 from turnout.operators.times import sound_readings
@@ -49,11 +50,13 @@ CALENDAR_TERMS = {
         for cycles in (1, 2)
     },
 }
-TERMS = ("traffic", *CALENDAR_TERMS)
 
 # Delay is measured against quiet days: those at this quantile of traffic.
 QUIET_QUANTILE = 0.1
-Z_95 = 1.96
+
+# A counter's first day only sets its level. With fewer further counter days than this, a
+# borough's clustered error would be far too confident.
+MIN_COMPARISONS = 20
 
 
 def causal_delay(incidents: DataFrame, traffic: DataFrame, firehouses: DataFrame) -> DataFrame:
@@ -65,50 +68,59 @@ def causal_delay(incidents: DataFrame, traffic: DataFrame, firehouses: DataFrame
     its 95% interval.
     """
     panel = _within_counters(_counter_days(traffic), _excess_response(incidents, firehouses))
-    evidence = panel.groupBy("borough").agg(
-        normal_equations(TERMS, "excess_s", "weight").alias("equations"),
+    per_borough = panel.groupBy("borough").agg(
+        F.count("*").alias("counter_days"),
+        F.expr("count(*) - count(DISTINCT segment_id) AS comparisons"),
+        F.count_distinct("day").alias("days"),
+        F.expr("bigint(round(sum(weight))) AS incidents"),
         F.expr(f"avg(traffic) - percentile_approx(traffic, {QUIET_QUANTILE}) AS above_quiet"),
     )
-    boroughs = {row.borough: row for row in evidence.collect()}
-    fits = {name: fit for name, row in boroughs.items() if (fit := solve(row.equations))}
-    slopes = literal_table(
+    evidence = {row.borough: row for row in per_borough.collect()}
+    slopes = _traffic_slopes(panel, evidence)
+    report = []
+    for borough in BOROUGHS:
+        seen = evidence.get(borough)
+        counts = (seen.days, seen.incidents) if seen else (0, 0)
+        estimates = _estimates(seen, *slopes[borough]) if borough in slopes else [None] * 5
+        report.append((borough, *counts, *estimates))
+    return literal_table(
         incidents.sparkSession,
-        [
-            (name, fits[name].coefficients[0], boroughs[name].above_quiet)
-            if name in fits
-            else (name, None, None)
-            for name in BOROUGHS
-        ],
-        "borough string, slope double, above_quiet double",
-    )
-    errors = (
-        panel.groupBy("borough", "day")
-        .agg(F.sum(_influence(fits)).alias("influence"), F.max("incidents").alias("incidents"))
-        .groupBy("borough")
-        .agg(
-            F.count("*").alias("days"),
-            F.sum("incidents").alias("incidents"),
-            F.expr("sum(influence * influence) AS variance"),
-        )
+        report,
+        "borough string, day_count bigint, incident_count bigint, seconds_per_doubling double,"
+        " standard_error_s double, delay_s double, delay_low_s double, delay_high_s double",
     )
-    freedom = panel.groupBy("borough").agg(
-        F.expr(f"1 - (count(DISTINCT segment_id) + {len(TERMS)}) / count(*) AS free_share")
-    )
-    return (
-        slopes.join(errors.join(freedom, "borough"), "borough", "left")
-        .withColumn("slope", F.expr("IF(free_share > 0, slope, NULL)"))
-        .withColumn("error", F.expr("IF(free_share > 0, sqrt(variance / free_share), NULL)"))
-        .selectExpr(
-            "borough",
-            "coalesce(days, 0) AS day_count",
-            "coalesce(incidents, 0) AS incident_count",
-            f"slope * {log(2)}D AS seconds_per_doubling",
-            f"error * {log(2)}D AS standard_error_s",
-            "slope * above_quiet AS delay_s",
-            f"(slope - {Z_95} * error) * above_quiet AS delay_low_s",
-            f"(slope + {Z_95} * error) * above_quiet AS delay_high_s",
-        )
+
+
+def _traffic_slopes(panel: DataFrame, evidence: dict[str, Row]) -> dict[str, tuple[float, float]]:
+    """Each borough's seconds per unit of log traffic, and their error, from one joint fit."""
+    boroughs = [
+        name
+        for name, seen in evidence.items()
+        if seen.comparisons >= MIN_COMPARISONS and seen.above_quiet > 0
+    ]
+    terms = [*(f"IF(borough = '{name}', traffic, 0)" for name in boroughs), *CALENDAR_TERMS]
+    freedom = sum(seen.comparisons for seen in evidence.values()) - len(terms)
+    fit = solve(panel.agg(normal_equations(terms, "excess_s", "weight")).first()[0])
+    if fit is None or freedom <= 0 or not boroughs:
+        return {}
+
+    miss = F.col("weight") * (F.col("excess_s") - linear_combination(terms, fit.coefficients))
+    pulls = (
+        F.sum(miss * linear_combination(terms, line)).alias(name)
+        for name, line in zip(boroughs, fit.inverse)
     )
+    daily = panel.groupBy("day").agg(*pulls)
+    variances = daily.agg(*(F.sum(F.pow(name, 2)) for name in boroughs)).first()
+    inflation = sum(seen.counter_days for seen in evidence.values()) / freedom
+    errors = (sqrt(variance * inflation) for variance in variances)
+    return dict(zip(boroughs, zip(fit.coefficients, errors)))
+
+
+def _estimates(seen: Row, slope: float, error: float) -> list[float]:
+    # Differences from the mean of a counter's few days understate how much traffic varies.
+    above_quiet = seen.above_quiet * sqrt(seen.counter_days / seen.comparisons)
+    delays = ((slope + z * error) * above_quiet for z in (0, -Z_95, Z_95))
+    return [slope * log(2), error * log(2), *delays]
 
 
 def _day_and_hour(seconds: str) -> list[Column]:
@@ -166,28 +178,18 @@ def _within_counters(counter_days: DataFrame, excess: DataFrame) -> DataFrame:
     panel = lookup_join(counter_days, shared, day, "inner").selectExpr(
         "*", "incidents / count AS weight", *(f"{sql} AS {n}" for n, sql in CALENDAR_TERMS.items())
     )
-    measured = ["excess_s", *TERMS]
+    measured = ["excess_s", "traffic", *CALENDAR_TERMS]
     means = panel.groupBy(*counter).agg(
         *(F.expr(f"sum(weight * {name}) / sum(weight) AS mean_{name}") for name in measured)
     )
     differences = (f"round({name} - mean_{name}, 10) AS {name}" for name in measured)
     return materialize(
         lookup_join(panel, means, counter).selectExpr(
-            *counter, "day", "incidents", "weight", *differences
+            *counter, "day", "weight", *differences
         )
     )
 
 
-def _influence(fits: dict[str, Fit]) -> Column:
-    """How far a row's residual moves its borough's traffic coefficient."""
-    influence = F.lit(None).cast("double")
-    for borough, fit in fits.items():
-        residual = F.col("excess_s") - linear_combination(TERMS, fit.coefficients)
-        pull = F.col("weight") * linear_combination(TERMS, fit.inverse[0]) * residual
-        influence = F.when(F.col("borough") == borough, pull).otherwise(influence)
-    return influence
-
-
 @job
 def traffic_causal_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds of response time that traffic causes in each borough, other things equal."""

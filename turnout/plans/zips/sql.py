@@ -88,6 +88,19 @@ SELECT city, zipcode, year, count(*) AS incident_count, {at_rank("response_s", 1
 FROM incidents WHERE zipcode IS NOT NULL AND response_s > 0 GROUP BY city, zipcode, year
 """
 
+ZIP_TARGET_COMPLIANCE = f"""{WITH_SOURCES},
+shares AS (
+    SELECT city, zipcode, year, count(*) AS n, avg((response_s <= 360)::INT) AS p,
+        1.96 * sqrt(p * (1 - p) / n + 1.96 ** 2 / (4 * n * n)) AS reach
+    FROM incidents WHERE zipcode IS NOT NULL AND response_s > 0 GROUP BY city, zipcode, year)
+SELECT city, zipcode, year, n AS incident_count, p AS share_within,
+    (p + 1.96 ** 2 / (2 * n) - reach) / (1 + 1.96 ** 2 / n) AS share_low,
+    (p + 1.96 ** 2 / (2 * n) + reach) / (1 + 1.96 ** 2 / n) AS share_high,
+    CASE WHEN share_low >= 0.9 THEN 'met' WHEN share_high < 0.9 THEN 'missed'
+         ELSE 'unclear' END AS verdict
+FROM shares
+"""
+
 SLOWEST_INCIDENTS_PER_ZIP = f"""{WITH_SOURCES},
 slowest_records AS (
     FROM incidents WHERE incident_id IS NOT NULL AND zipcode IS NOT NULL AND response_s > 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from turnout.catalog import job
 from turnout.functions.moments import WEIGHT
+from turnout.functions.significance import wilson_interval
 from turnout.operators.cleaning import require_present
 from turnout.operators.distribution import Distribution
 from turnout.operators.joins import lookup_join
@@ -18,6 +19,10 @@ from turnout.plans.inputs import all_incidents, city_incidents
 from turnout.sources.layouts import NYC
 from turnout.workspace import cached, materialize
 
+# A common service goal: nine calls in ten are reached within six minutes of the alarm.
+TARGET_SECONDS = 360
+TARGET_SHARE = 0.9
+
 _AREA = ["city", "zipcode"]
 
 
@@ -29,6 +34,27 @@ def percentiles_by_zip(incidents: DataFrame) -> DataFrame:
     return percentiles.withColumnRenamed("value_count", "incident_count")
 
 
+def target_compliance(
+    incidents: DataFrame, seconds: int = TARGET_SECONDS, share: float = TARGET_SHARE
+) -> DataFrame:
+    """Per city, ZIP and year, the share of positive responses within `seconds`, with its interval.
+
+    The `verdict` is `met` or `missed` only if the whole 95% interval lies on one side of `share`,
+    and `unclear` otherwise, so that small ZIPs are not judged by chance.
+    """
+    low, high = wilson_interval("share_within", "incident_count")
+    verdict = F.when(low >= share, "met").when(high < share, "missed").otherwise("unclear")
+    return (
+        incidents.where("zipcode IS NOT NULL AND response_s > 0")
+        .groupBy(*_AREA, "year")
+        .agg(
+            F.count("*").alias("incident_count"),
+            F.expr(f"count_if(response_s <= {seconds}) / count(*) AS share_within"),
+        )
+        .withColumns({"share_low": low, "share_high": high, "verdict": verdict})
+    )
+
+
 def slowest_incidents(incidents: DataFrame, top: int = 10) -> DataFrame:
     """The `top` slowest incidents of each city and ZIP, each by its slowest record."""
     calls = require_present(incidents, ["incident_id", "zipcode"]).where("response_s > 0")
@@ -93,6 +119,12 @@ def zip_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return percentiles_by_zip(all_incidents(spark, data_dir, with_response))
 
 
+@job
+def zip_target_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ZIPs of both cities meet the response-time goal in each year, beyond chance."""
+    return target_compliance(all_incidents(spark, data_dir, with_response))
+
+
 @job
 def slowest_incidents_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten slowest responses of every ZIP in both cities."""

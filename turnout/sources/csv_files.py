@@ -35,14 +35,15 @@ def read_csv(
     fit become null. Files whose headers disagree fail the job instead of mixing up columns.
     Pass the option `multiLine` if fields hold line breaks; it stops Spark from splitting files.
     """
-    settings = {**_DIALECT, "enforceSchema": "false", **(options or {})}
-    rows = spark.read.options(**settings).csv(path, inferSchema=infer)
+    settings = {**_DIALECT, "enforceSchema": False, "inferSchema": infer, **(options or {})}
+    rows = spark.read.options(**settings).csv(path)
     if types is None:
         return rows
     missing = [header for header in types if header not in rows.columns]
     if missing:
         raise MissingColumnsError(path, missing, rows.columns)
-    return rows.selectExpr(*(f"try_cast(`{name}` AS {to}) AS `{name}`" for name, to in types.items()))
+    casts = (f"try_cast(`{header}` AS {kind}) AS `{header}`" for header, kind in types.items())
+    return rows.selectExpr(*casts)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> str:

@@ -51,9 +51,8 @@ class Layout:
         missing = [f.header for f, column in bound.items() if not column and f.name in needed]
         if missing:
             raise MissingColumnsError(origin or self.name, missing, rows.columns)
-        return rows.selectExpr(
-            *(f"try_cast(`{column}` AS {f.type}) AS {f.name}" for f, column in bound.items() if column)
-        )
+        casts = (f"try_cast(`{bound[f]}` AS {f.type}) AS {f.name}" for f in self.fields if bound[f])
+        return rows.selectExpr(*casts)
 
     def with_stored_names(self, rows: DataFrame) -> DataFrame:
         """Give conformed rows back the names they have in Parquet."""

@@ -57,7 +57,7 @@ class KeyedTable:
     Among the stored versions of a key, the one with the greatest `precedence` columns is current;
     without `precedence`, or between equals, it is that of the latest batch. After every
     `snapshot_every` batches the changes are folded into a new snapshot, which keeps reads short.
-    Nothing is ever deleted here: older snapshots and changes are left to a retention policy.
+    Nothing is ever deleted here: what is older than the snapshot is left to a retention policy.
     """
 
     def __init__(
@@ -77,7 +77,7 @@ class KeyedTable:
 
     def batch_ids(self) -> list[int]:
         """The batches applied so far, oldest first."""
-        return self.changes.batch_ids()
+        return sorted({*self.snapshots.batch_ids(), *self.changes.batch_ids()})
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Insert or update `rows` and remove the keys in `deleted`, all or nothing.

@@ -23,6 +23,17 @@ def table_location(spark: SparkSession, data_dir: str, layout: Layout) -> str:
     raise FileNotFoundError(f"{data_dir} holds neither {layout.name}.parquet nor {layout.name}.csv")
 
 
+def read_as_stored(
+    spark: SparkSession, location: str, csv_options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read a file or folder: as Parquet if its name ends in `.parquet`, else as headered CSV."""
+    if not matching_paths(spark, location):
+        raise FileNotFoundError(f"Nothing found at {location}")
+    if location.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(location)
+    return read_csv(spark, location, options=csv_options)
+
+
 def read_source(
     spark: SparkSession,
     location: str,
@@ -30,15 +41,8 @@ def read_source(
     needed: Iterable[str] = (),
     csv_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a file or folder: as Parquet if its name ends in `.parquet`, else as headered CSV.
-
-    Columns are bound by name. Raises `MissingColumnsError` if a `needed` one is absent.
-    """
-    if location.rstrip("/").endswith(".parquet"):
-        rows = spark.read.parquet(location)
-    else:
-        rows = read_csv(spark, location, options=csv_options)
-    return layout.conform(rows, needed, origin=location)
+    """Read a source and bind its columns by name; fails if a `needed` one is absent."""
+    return layout.conform(read_as_stored(spark, location, csv_options), needed, origin=location)
 
 
 def read_table(

@@ -83,7 +83,8 @@ def store_episodes(incidents: DataFrame, folder: str, pace: Pace = Pace()) -> Da
             episodes.upsert(episodes_of(new), batch_id)
             return
         reopened = materialize(_episodes_near(episodes.read(before=batch_id), new))
-        old = _calls_of(calls.read_batches([i for i in calls.batch_ids() if i < batch_id]), reopened)
+        earlier = calls.read_batches([number for number in calls.batch_ids() if number < batch_id])
+        old = _calls_of(earlier, reopened)
         rebuilt = materialize(episodes_of(materialize(old).unionByName(new)))
         episodes.upsert(rebuilt, batch_id, deleted=reopened.join(rebuilt, _EPISODE, "left_anti"))
 

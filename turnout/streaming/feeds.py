@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import DataStreamReader
 from turnout.sources.layouts import Layout
 from turnout.sources.stored import KeyedTable
 
+_MIN_STATE_PARTITIONS = 16
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,7 +29,7 @@ class Pace:
 
 
 def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
-    """A reader of arriving files that, unlike Spark's default, doesn't skip those with old dates."""
+    """A reader of arriving files that, unlike Spark's default, also takes those with old dates."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     if pace.files_per_batch:
         return reader.option("maxFilesPerTrigger", pace.files_per_batch)
@@ -46,23 +49,44 @@ def run_stream(
     store_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     pace: Pace,
-    output_mode: str = "append",
+    aggregated: bool = False,
 ) -> None:
-    """Hand each batch to `store_batch`, which must tolerate the replay of its last one."""
+    """Hand each batch to `store_batch`, which must tolerate the replay of its last one.
+
+    A batch of an `aggregated` stream holds the groups that changed.
+    """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(store_batch)
-        .outputMode(output_mode)
+        .outputMode("update" if aggregated else "append")
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .start()
     )
+    with _state_store_per_core(stream.sparkSession) if aggregated else nullcontext():
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Limit the partitions of a stream started in the block.
+
+    Every shuffle partition has a state store that commits files in every batch, and Spark never
+    coalesces them. The large number that suits batch jobs would dwarf the work on a small state.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    spark.conf.set(setting, min(int(configured), cores))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def keep_current(
     aggregate: DataFrame, keys: list[str], folder: str, name: str, pace: Pace
 ) -> DataFrame:
@@ -79,5 +103,5 @@ def keep_current(
         else:
             table.upsert(changed, batch_id)
 
-    run_stream(aggregate, store_batch, f"{folder}/{name}_checkpoint", pace, output_mode="update")
+    run_stream(aggregate, store_batch, f"{folder}/{name}_checkpoint", pace, aggregated=True)
     return table.read()

@@ -29,7 +29,9 @@ class LandingIngest:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.records = BatchTable(spark, f"{folder}/landed_records", f"{_LINE_SCHEMA}, {RECORD_SCHEMA}")
+        self.records = BatchTable(
+            spark, f"{folder}/landed_records", f"{_LINE_SCHEMA}, {RECORD_SCHEMA}"
+        )
         self.quarantine = BatchTable(
             spark, f"{folder}/landed_rejects", f"{_LINE_SCHEMA}, status string, line_text string"
         )

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.catalog import job
-from turnout.functions.moments import WEIGHT
-from turnout.operators.cleaning import min_support, require_present
-from turnout.operators.distribution import Distribution
+from turnout.operators.cleaning import require_present
 from turnout.operators.joins import Lookup, join_null_safe, lookup_join
-from turnout.operators.outliers import fit_fences, group_fences
-from turnout.operators.summaries import tally
+from turnout.operators.outliers import group_fences
+from turnout.operators.summaries import merge_tally, tally
 from turnout.operators.times import split_at_year, with_response, with_timestamps
 from turnout.plans.inputs import city_incidents
 from turnout.sources.layouts import NYC, SF
@@ -49,46 +47,49 @@ def store_distinct_records(deliveries: DataFrame, folder: str, pace: Pace = Pace
     return table.read().drop("record_hash")
 
 
-class ResponseFences:
-    """The upper response fences of a fixed history: per ZIP where it suffices, and citywide."""
-
-    def __init__(self, history: DataFrame, minimum: int = MIN_HISTORY) -> None:
-        counts = materialize(tally(require_present(history, ["response_s"]), "zipcode", "response_s"))
-        self.city = fit_fences(Distribution.of(counts, "response_s", WEIGHT))
-        local = group_fences(require_present(counts, ["zipcode"]), ["zipcode"], "response_s")
-        self.local = Lookup(min_support(local, "value_count", minimum).select("zipcode", "upper_s"))
-
-    def alerts(self, incidents: DataFrame) -> DataFrame:
-        """The incidents above their fence, `upper_s`; none if there was no history."""
-        city_upper = F.lit(self.city.upper if self.city else None)
-        judged = with_timestamps(self.local.join_to(incidents, ["zipcode"]), "alarm").select(
-            "incident_id",
-            "zipcode",
-            "alarm_ts",
-            "response_s",
-            F.coalesce("upper_s", city_upper).alias("upper_s"),
-            F.expr("IF(upper_s IS NULL, 'city', 'zip') AS fence_source"),
-        )
-        return judged.where("response_s > upper_s")
+def upper_fences(history: DataFrame, minimum: int = MIN_HISTORY) -> DataFrame:
+    """The fence `upper_s` of each ZIP with `minimum` responses, and the city's under a null ZIP."""
+    counts = materialize(tally(require_present(history, ["response_s"]), "zipcode", "response_s"))
+    areas = require_present(counts, ["zipcode"]).unionByName(
+        merge_tally(counts, "response_s"), allowMissingColumns=True
+    )
+    fences = group_fences(areas, ["zipcode"], "response_s")
+    return fences.where(f"zipcode IS NULL OR value_count >= {minimum}").select("zipcode", "upper_s")
 
 
 def store_alerts(
-    incidents: DataFrame, fences: ResponseFences, folder: str, pace: Pace = Pace()
+    incidents: DataFrame, history: DataFrame, folder: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append a stream's slow responses to `folder/slow_response_alerts`, and return that table."""
-    table = BatchTable(
-        incidents.sparkSession,
+    """Append a stream's slow responses to `folder/slow_response_alerts`, and return that table.
+
+    The first run fits the fences on `history` and stores them, so a restart judges by the same
+    ones. Without history there are no alerts.
+    """
+    spark = incidents.sparkSession
+    stored = BatchTable(spark, f"{folder}/alert_fences", "zipcode string, upper_s double")
+    if not stored.batch_ids():
+        stored.append(upper_fences(history), 0)
+    fences = Lookup(stored.read())
+    city = fences.rows.where("zipcode IS NULL").first()
+    alerts = BatchTable(
+        spark,
         f"{folder}/slow_response_alerts",
         "incident_id bigint, zipcode string, alarm_ts timestamp_ntz, response_s bigint,"
         " upper_s double, fence_source string",
     )
+    own = ["incident_id", "zipcode", "alarm_ts", "response_s"]
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        table.append(fences.alerts(batch), batch_id)
+        judged = fences.join_to(batch, ["zipcode"]).select(
+            *own,
+            F.coalesce("upper_s", F.lit(city.upper_s if city else None)).alias("upper_s"),
+            F.expr("IF(upper_s IS NULL, 'city', 'zip') AS fence_source"),
+        )
+        alerts.append(judged.where("response_s > upper_s"), batch_id)
 
-    arriving = incidents.select("incident_id", "zipcode", "alarm_at", "response_s")
-    run_stream(arriving, store_batch, f"{table.path}_checkpoint", pace)
-    return table.read()
+    arriving = with_timestamps(incidents, "alarm").select(*own)
+    run_stream(arriving, store_batch, f"{alerts.path}_checkpoint", pace)
+    return alerts.read()
 
 
 @job
@@ -115,4 +116,4 @@ def stream_slow_response_alerts(
     arriving = with_response(stream_table(spark, data_dir, NYC.incidents, pace), NYC)
     history, _ = split_at_year(stored, FIRST_ALERT_YEAR)
     _, recent = split_at_year(arriving, FIRST_ALERT_YEAR)
-    return store_alerts(recent, ResponseFences(history), output_folder(spark, output_dir), pace)
+    return store_alerts(recent, history, output_folder(spark, output_dir), pace)

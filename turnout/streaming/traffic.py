@@ -31,8 +31,9 @@ def store_daily_totals(traffic: DataFrame, folder: str, pace: Pace = Pace()) ->
         .withColumn("reading_date", clock.date_of("reading_at"))
         .select(*_READING, "volume")
     )
+    schema = arriving.schema.toDDL()
     readings = KeyedTable(
-        spark, f"{folder}/traffic_readings", arriving.schema.toDDL(), _READING, precedence=["volume"]
+        spark, f"{folder}/traffic_readings", schema, _READING, precedence=["volume"]
     )
     totals = KeyedTable(
         spark,
