@@ -25,7 +25,7 @@ def read_incidents(
 ) -> DataFrame:
     """A city's incidents from CSV or Parquet, with the times that `timing` adds."""
     incidents = read_source(spark, location, city.incidents, needed, csv_options)
-    return timing(spread(incidents, "alarm_text"), city) if timing else incidents
+    return timing(spread(incidents), city) if timing else incidents
 
 
 def city_incidents(

@@ -131,7 +131,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 
 def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, EXPORT_LINES, EXPORT_LINES.columns), "line_no")
+    return spread(read_table(spark, data_dir, EXPORT_LINES, EXPORT_LINES.columns))
 
 
 @job

@@ -85,6 +85,8 @@ def upsert_loads(
     current = current_incidents(spark, folder)
     for batch_id, batch in pending_batches(incidents, current.batch_ids(), batches):
         upsert_batch(current, batch, city, batch_id)
+    if not current.snapshots.batch_ids():
+        current.take_snapshot()  # after a backfill, which would otherwise be merged on every read
     return current.read()
 
 
@@ -144,5 +146,5 @@ def incident_revision_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every version of New York's incidents, so that past reports can be reproduced."""
-    history = revision_history(spread(city_incidents(spark, data_dir, NYC), "loaded_at"), NYC)
+    history = revision_history(spread(city_incidents(spark, data_dir, NYC)), NYC)
     return write_table(history, output_folder(spark, output_dir), "incident_history")

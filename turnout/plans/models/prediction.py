@@ -17,6 +17,7 @@ from turnout.operators.summaries import merge_tally, tally
 from turnout.operators.times import split_at_year, with_alarm, with_response, with_timestamps
 from turnout.plans.inputs import city_incidents
 from turnout.sources.layouts import NYC, SF
+from turnout.workspace import materialize
 
 FIRST_SCORED_YEAR = 2022
 
@@ -91,7 +92,9 @@ def predict_zip(incidents: DataFrame, first_scored: int = FIRST_SCORED_YEAR) ->
     located = incidents.where(has_usable_point()).withColumns(spot)
     teaches = is_proper_zip("zipcode") & F.expr(f"coalesce(year < {first_scored}, false)")
     cell = ["grid", "shift", "x", "y"]
-    known = _in_voting_cells(tally(located.where(teaches), *spot, "zipcode"))
+    spots = materialize(tally(located, *spot, F.when(teaches, F.col("zipcode")).alias("zipcode")))
+    known = _in_voting_cells(spots.where("zipcode IS NOT NULL"))
+    asked = _in_voting_cells(spots.where("zipcode IS NULL").select(*spot))
     votes = (
         merge_tally(known, *cell, "zipcode")
         .groupBy(*cell)
@@ -101,15 +104,14 @@ def predict_zip(incidents: DataFrame, first_scored: int = FIRST_SCORED_YEAR) ->
             F.expr(f"bigint(1e6 * pow(4, grid) * max({WEIGHT}) / (sum({WEIGHT}) + 1)) AS vote"),
         )
     )
-    unplaced = located.where(~teaches)
     winners = (
-        lookup_join(_in_voting_cells(unplaced.select(*spot).distinct()), votes, cell, "inner")
+        lookup_join(asked, votes, cell, "inner")
         .groupBy(*spot, "candidate")
         .agg(F.sum("vote").alias("votes"))
         .groupBy(*spot)
         .agg(F.expr("min(struct(-votes, candidate)).candidate AS predicted_zipcode"))
     )
-    return lookup_join(unplaced, winners, list(spot)).selectExpr(
+    return lookup_join(located.where(~teaches), winners, list(spot)).selectExpr(
         "incident_id", *POINT, "zipcode AS recorded_zipcode", "predicted_zipcode"
     )
 

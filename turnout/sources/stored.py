@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators.joins import lookup_join
+from turnout.operators.joins import Lookup
 from turnout.operators.summaries import greatest_row
 from turnout.sources.folders import matching_paths
 from turnout.sources.tables import literal_table
@@ -88,8 +88,12 @@ class KeyedTable:
             removals = deleted.select(*self.keys, F.lit(True).alias("deleted"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
         self.changes.append(rows, batch_id)
-        _, unfolded = self._parts(before=None)
-        if len(unfolded) >= self.snapshot_every:
+        if len(self._parts()[1]) >= self.snapshot_every:
+            self.take_snapshot()
+
+    def take_snapshot(self) -> None:
+        """Store the current rows as one plain Parquet folder, which later reads start from."""
+        if unfolded := self._parts()[1]:
             self.snapshots.append(self.read(), unfolded[-1])
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -97,19 +101,41 @@ class KeyedTable:
 
         `matching` holds distinct values of some key columns; other rows are dropped at the scan.
         """
-        snapshot, changes = self._parts(before)
-        versions = self.changes.read_batches(changes)
-        if snapshot:
-            versions = versions.unionByName(self.snapshots.read_batches(snapshot))
-        columns = [name for name in versions.columns if name not in ("deleted", "batch")]
-        if matching is not None and (snapshot or changes):
-            versions = lookup_join(versions, matching, matching.columns, "left_semi")
-        if len(snapshot) + len(changes) > 1:
-            order = dict.fromkeys([*self.precedence, "batch", *versions.columns])
-            versions = greatest_row(versions, self.keys, [c for c in order if c not in self.keys])
-        return versions.where("deleted IS NULL").select(*columns)
-
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
+        snapshot_ids, change_ids = self._parts(before)
+        snapshot = self.snapshots.read_batches(snapshot_ids)
+        changes = self.changes.read_batches(change_ids)
+        if matching is not None and (snapshot_ids or change_ids):
+            wanted = Lookup(matching)
+            snapshot, changes = (
+                wanted.join_to(part, matching.columns, "left_semi") for part in (snapshot, changes)
+            )
+        if len(snapshot_ids) + len(change_ids) <= 1:
+            current = snapshot.unionByName(changes)
+        elif snapshot_ids and matching is None:
+            current = self._apply(changes, snapshot)
+        else:
+            current = self._resolve(snapshot.unionByName(changes))
+        return current.where("deleted IS NULL").drop("deleted", "batch")
+
+    def _apply(self, changes: DataFrame, snapshot: DataFrame) -> DataFrame:
+        """Merge changes into a snapshot. If they are few, its other rows are not shuffled."""
+        key_hash = F.xxhash64(*self.keys).alias("key_hash")
+        changed = Lookup(changes.select(key_hash).distinct())
+        if not changed.fits_in_memory:
+            return self._resolve(snapshot.unionByName(changes))
+        contested, untouched = (
+            changed.join_to(snapshot.select("*", key_hash), ["key_hash"], how).drop("key_hash")
+            for how in ("left_semi", "left_anti")
+        )
+        return untouched.unionByName(self._resolve(contested.unionByName(changes)))
+
+    def _resolve(self, versions: DataFrame) -> DataFrame:
+        """The winning version of each key."""
+        order = dict.fromkeys([*self.precedence, "batch", *versions.columns])
+        compared = [column for column in order if column not in self.keys]
+        return greatest_row(versions, self.keys, compared).select(*versions.columns)
+
+    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if any, and the batches of changes that follow it."""
         snapshots, changes = (
             [batch_id for batch_id in part.batch_ids() if before is None or batch_id < before]

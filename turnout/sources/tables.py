@@ -52,15 +52,15 @@ def read_table(
     return read_source(spark, table_location(spark, data_dir, layout), layout, needed)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a file scan's rows among all cores, by `key`, if most of them would idle otherwise.
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a file scan's rows among all cores if most of them would idle otherwise.
 
     That pays ahead of parsing, for small or unsplittable files. Large inputs are left as they are.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.select().rdd.getNumPartitions() * 2 >= cores:
         return scan
-    return scan.repartition(cores, key)
+    return scan.repartition(cores)
 
 
 def write_table(
