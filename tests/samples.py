@@ -229,6 +229,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         field = rng.choice(("year", "month", "day", "hour", "minute"))
         readings.append({**row, field: mostly(row[field], (None, -1, 0, 24, 31, 60, 2**31 - 1))})
 
+    for step in range(7):
+        across_midnight = datetime(2016, 2, 29, 23, 15) + timedelta(minutes=15 * step)
+        readings.append(reading(across_midnight, 9 if step == 5 else 0, request_id=5))
+
     def with_copies(rows: list[dict]) -> list[dict]:
         resent = [{**row, "loaded_at": datetime(2024, 3, 1)} for row in rng.sample(rows, 40)]
         return rng.sample(rows + rng.sample(rows, 60) + resent, len(rows) + 100)

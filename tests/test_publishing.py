@@ -77,6 +77,12 @@ def test_sf_zip_report_from_csv_with_either_kind_of_stations(spark, awkward_dir,
         assert_same_rows(report, run_sql(zip_sql.SF_ZIP_REPORT, awkward_dir))
 
 
+def test_sf_zip_report_defaults_to_the_citys_stations(spark, tmp_path):
+    report = run_sf_zip_report(spark, csv_file(tmp_path, "sf_incidents", [sf()]))
+    counts = dict(rows_of(report, "zipcode", "station_count"))
+    assert (len(counts), sum(counts.values()), counts["94124"]) == (25, 45, 4)
+
+
 def test_borough_command_replaces_its_reports(spark, tmp_path):
     output = tmp_path / "out"
     firehouses = csv_file(tmp_path, "nyc_firehouses", [{"borough": "Bronx"}] * 2)

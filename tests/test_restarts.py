@@ -16,7 +16,13 @@ from turnout.catalog import all_jobs
 from turnout.plans.inputs import city_incidents
 from turnout.plans.loads import sql as loads_sql
 from turnout.plans.loads.incremental import IncrementalZipSummary, zip_summary_incremental
-from turnout.plans.loads.revisions import current_incidents, upsert_batch, upsert_loads
+from turnout.plans.loads.revisions import (
+    as_of,
+    current_incidents,
+    revision_history,
+    upsert_batch,
+    upsert_loads,
+)
 from turnout.sources.layouts import NYC, SF
 from turnout.sources.stored import BatchTable, KeyedTable
 from turnout.sources.tables import literal_table
@@ -146,6 +152,13 @@ def test_upsert_ignores_batch_order_and_repeats(spark, parted_dir, tmp_path):
     assert_same_rows(table.read(), run_sql(loads_sql.INCIDENT_UPSERT_LATEST, parted_dir))
 
 
+def test_history_reproduces_an_earlier_current_table(spark, awkward_dir, tmp_path):
+    incidents, moment = city_incidents(spark, awkward_dir, NYC), datetime(2018, 12, 5)
+    loaded = incidents.where(f"loaded_at <= TIMESTAMP_NTZ '{moment}'")
+    then = upsert_loads(loaded, NYC, str(tmp_path), batches=1).drop("loaded_at")
+    assert rows_of(as_of(revision_history(incidents, NYC), moment), *then.columns) == rows_of(then)
+
+
 def test_summary_catches_up_after_a_stop_between_its_tables(spark, awkward_dir, tmp_path):
     with stopped_at("counted_incidents"):
         zip_summary_incremental(spark, awkward_dir, str(tmp_path))

@@ -16,6 +16,7 @@ from turnout.plans.zips.reports import dispersion, run_nyc_zip_report, run_sf_zi
 from turnout.session import build_session
 from turnout.sources.csv_files import write_csv
 from turnout.sources.layouts import NYC, SF, MissingColumnsError
+from turnout.sources.sf_stations import STATION_ZIPS
 from turnout.sources.tables import write_table
 from turnout.streaming.feeds import Pace
 from turnout.streaming.landing import ingest_landing_folder
@@ -69,8 +70,8 @@ def _parser() -> ArgumentParser:
     command("boroughs", _boroughs, "incidents", "firehouses", "traffic", "output", parents=[csv])
     nyc = command("nyc-zips", _nyc_zips, "incidents", "firehouses", parents=[csv])
     sf = command("sf-zips", _sf_zips, "incidents", parents=[csv])
-    stations = sf.add_mutually_exclusive_group(required=True)
-    stations.add_argument("--stations", metavar="PATH", help="station table")
+    stations = sf.add_mutually_exclusive_group()
+    stations.add_argument("--stations", metavar="PATH", help="table to use for the built-in list")
     stations.add_argument("--station", action="append", type=_pair, metavar="NUMBER=ZIP")
     command("map", _map, "nyc_summary", "sf_summary", "output")
     command("ingest", _ingest, "landing_dir", "output", parents=[pace])
@@ -120,7 +121,8 @@ def _nyc_zips(spark: SparkSession, arguments: Namespace) -> None:
 
 def _sf_zips(spark: SparkSession, arguments: Namespace) -> None:
     """Show San Francisco's ZIP report and how much its ZIPs differ."""
-    stations = arguments.stations or [(int(number), code) for number, code in arguments.station]
+    listed = [(int(number), code) for number, code in arguments.station or ()]
+    stations = arguments.stations or listed or STATION_ZIPS.items()
     report = run_sf_zip_report(spark, arguments.incidents, stations, dict(arguments.csv_option))
     _show(report.orderBy("zipcode"))
     _show(dispersion(report))

@@ -21,7 +21,7 @@ from turnout.plans.inputs import read_incidents
 from turnout.sources.csv_files import publish_csv
 from turnout.sources.layouts import NYC, NYC_FIREHOUSES, TRAFFIC_COUNTS
 from turnout.sources.tables import read_source, read_table
-from turnout.workspace import output_folder
+from turnout.workspace import output_folder, side_by_side
 
 # The severities that get columns of their own, and the prefixes of those columns.
 SEVERITY_PREFIXES = {INITIAL: "initial", STANDARD: "standard", CRITICAL: "critical"}
@@ -75,11 +75,13 @@ def run_borough_analysis(
     traffic = read_source(spark, traffic_path, TRAFFIC_COUNTS, TRAFFIC_COLUMNS, csv_options)
 
     counts = clean_tally(incidents, "borough", "year", "severity")
-    reports = {
-        "borough": _publish_boroughs(counts, firehouses, output_dir),
-        "severity": _one_row_per_severity(_publish_severities(counts, output_dir)),
-        "traffic": _publish_traffic(traffic, output_dir),
-    }
+    boroughs, years, volumes = side_by_side(
+        spark,
+        lambda: _publish_boroughs(counts, firehouses, output_dir),
+        lambda: _publish_severities(counts, output_dir),
+        lambda: _publish_traffic(traffic, output_dir),
+    )
+    reports = {"borough": boroughs, "severity": _one_row_per_severity(years), "traffic": volumes}
     stacked = union_sources(reports[name].withColumn("report", F.lit(name)) for name in reports)
     figures = ["mean_response_s", "stddev_response_s", "station_count", "traffic_volume"]
     return stacked.select("report", "borough", "year", "severity", *figures)

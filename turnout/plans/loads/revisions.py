@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.catalog import job
+from turnout.functions.labels import classify_alarm
 from turnout.operators.cleaning import require_present
 from turnout.operators.ordering import Ordering
 from turnout.operators.skew import hot_keys
@@ -97,15 +98,15 @@ def revision_history(incidents: DataFrame, city: City) -> DataFrame:
     cut into blocks of load time. All other keys take a plain window.
     """
     key = ["incident_id"]
-    hot = F.broadcast(hot_keys(require_present(incidents, key), key))
+    hot = hot_keys(require_present(incidents, key), key)
     if hot.isEmpty():
         return _versions(incidents, city, Ordering(key, "loaded_at"))
 
-    crowded = incidents.join(hot, key, "left_semi")
+    crowded, rest = (incidents.join(F.broadcast(hot), key, how) for how in ("semi", "anti"))
     first, last = crowded.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     width = (last - first) // _LOAD_BLOCKS + _TICK
     block = F.call_function("div", F.expr(f"loaded_at - TIMESTAMP_NTZ '{first}'"), F.lit(width))
-    ordinary = _versions(incidents.join(hot, key, "left_anti"), city, Ordering(key, "loaded_at"))
+    ordinary = _versions(rest, city, Ordering(key, "loaded_at"))
     blocked = _versions(crowded, city, Ordering(key, "loaded_at", block, checkpoint=True))
     return ordinary.unionByName(blocked)
 
@@ -128,6 +129,45 @@ def _versions(incidents: DataFrame, city: City, by_load: Ordering) -> DataFrame:
     )
 
 
+def as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The versions in a `revision_history` that were current at a load time."""
+    at = f"TIMESTAMP_NTZ '{moment}'"
+    return history.where(f"valid_from <= {at} AND (valid_to IS NULL OR valid_to > {at})")
+
+
+def correction_impact(incidents: DataFrame, city: City) -> DataFrame:
+    """Per alarm year, how many incidents differ between their first and their latest record.
+
+    Records are ordered as in `current_incidents`, and the year is that of the latest one.
+    """
+    record = F.struct(
+        "loaded_at",
+        F.struct(*STATE).alias("state"),
+        "year",
+        "response_s",
+        classify_alarm("alarm_level").alias("severity"),
+    )
+    compared = {
+        "corrected_count": "state",
+        "response_changed_count": "response_s",
+        "severity_changed_count": "severity",
+        "zip_changed_count": "state.zipcode",
+    }
+    return (
+        _with_state(incidents, city)
+        .groupBy("incident_id")
+        .agg(F.min(record).alias("first"), F.max(record).alias("latest"))
+        .groupBy("latest.year")
+        .agg(
+            F.count("*").alias("incident_count"),
+            *(
+                F.expr(f"count_if(NOT first.{part} <=> latest.{part}) AS {name}")
+                for name, part in compared.items()
+            ),
+        )
+    )
+
+
 def _with_state(incidents: DataFrame, city: City) -> DataFrame:
     timed = with_durations(require_present(incidents, ["incident_id"]), city)
     return with_timestamps(timed, "alarm", "arrival", "cleared")
@@ -148,3 +188,9 @@ def incident_revision_history(
     """Store every version of New York's incidents, so that past reports can be reproduced."""
     history = revision_history(spread(city_incidents(spark, data_dir, NYC)), NYC)
     return write_table(history, output_folder(spark, output_dir), "incident_history")
+
+
+@job
+def incident_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often corrections change a New York incident's response, severity or ZIP, per year."""
+    return correction_impact(spread(city_incidents(spark, data_dir, NYC)), NYC)

@@ -87,6 +87,22 @@ SELECT incident_id, (row_number() OVER by_load)::INT AS version, alarm_ts, arriv
 FROM changes WINDOW by_load AS (PARTITION BY incident_id ORDER BY loaded_at)
 """
 
+INCIDENT_CORRECTION_IMPACT = f"""{WITH_SOURCES},
+records AS (
+    SELECT *, (cleared_ts, arrival_ts, alarm_ts, alarm_level, zipcode) AS state,
+        row_number() OVER (PARTITION BY incident_id ORDER BY loaded_at DESC, {_GREATEST_STATE})
+            AS age,
+        count(*) OVER (PARTITION BY incident_id) AS oldest
+    FROM nyc)
+SELECT l.year, count(*) AS incident_count,
+    count(*) FILTER (f.state IS DISTINCT FROM l.state) AS corrected_count,
+    count(*) FILTER (f.response_s IS DISTINCT FROM l.response_s) AS response_changed_count,
+    count(*) FILTER (f.severity != l.severity) AS severity_changed_count,
+    count(*) FILTER (f.zipcode IS DISTINCT FROM l.zipcode) AS zip_changed_count
+FROM records f JOIN records l USING (incident_id) WHERE f.age = f.oldest AND l.age = 1
+GROUP BY l.year
+"""
+
 ZIP_SUMMARY_INCREMENTAL = f"""{WITH_SOURCES},
 winners AS (
     FROM sf WHERE incident_id IS NOT NULL

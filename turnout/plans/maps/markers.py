@@ -13,7 +13,7 @@ from turnout.operators.summaries import overall, profile_columns, union_sources
 from turnout.plans.zips.reports import nyc_located_summary, sf_located_summary
 from turnout.sources.csv_files import publish_csv, read_summary, write_csv, write_summary
 from turnout.sources.layouts import NYC, NYC_SUMMARY, SF, City
-from turnout.workspace import materialize, output_folder
+from turnout.workspace import materialize, output_folder, side_by_side
 
 MAX_MARKER_SIZE = 50
 
@@ -111,8 +111,12 @@ def located_summaries(spark: SparkSession, data_dir: str) -> dict[City, DataFram
 
 def save_summaries(spark: SparkSession, data_dir: str, folder: str) -> dict[City, str]:
     """Save the `located_summaries`, each in its city's layout, and return where they are."""
-    summaries = located_summaries(spark, data_dir)
-    return {city: write_summary(rows, folder, city.summary) for city, rows in summaries.items()}
+    nyc, sf = side_by_side(
+        spark,
+        lambda: write_summary(nyc_located_summary(spark, data_dir), folder, NYC.summary),
+        lambda: write_summary(sf_located_summary(spark, data_dir), folder, SF.summary),
+    )
+    return {NYC: nyc, SF: sf}
 
 
 @job

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from math import sqrt
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +32,9 @@ TERMS = {
 
 RIDGE_PENALTY = 10
 
+# The direct solver's cost is cubic in the number of effects; with more, the iterative one is used.
+_MAX_DIRECT_EFFECTS = 1200
+
 
 def regress_response(incidents: DataFrame, firehouses: DataFrame, traffic: DataFrame) -> DataFrame:
     """Ordinary least squares of response on the `TERMS`, with classical standard errors.
@@ -102,11 +104,14 @@ def adjust_for_call_mix(incidents: DataFrame, penalty: float = RIDGE_PENALTY) ->
         .distinct()
         .selectExpr("array(level) AS levels", "0D AS label", f"{penalty} AS n")
     )
-    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**31 - 1)
+    training = materialize(observed.unionByName(priors))
+    one_hot = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**31 - 1)
+    encoder = one_hot.fit(training)
     ridge = LinearRegression(weightCol="n", fitIntercept=False, tol=1e-15, maxIter=10_000)
-    model = Pipeline(stages=[encoder, ridge]).fit(materialize(observed.unionByName(priors)))
+    ridge.setSolver("normal" if priors.count() <= _MAX_DIRECT_EFFECTS else "l-bfgs")
+    model = ridge.fit(encoder.transform(training))
 
-    effects = model.transform(zips.selectExpr("*", _levels("zipcode")))
+    effects = model.transform(encoder.transform(zips.selectExpr("*", _levels("zipcode"))))
     average = overall(effects, F.expr("sum(incident_count * prediction) / sum(incident_count)"))
     adjusted = F.col("prediction") - average + mean
     return effects.select(*zips.columns, adjusted.alias("adjusted_response_s"))

@@ -15,16 +15,52 @@ from turnout.sources.tables import read_table
 
 READING_MINUTES = 15
 
+# No road in the city is empty for this long.
+DEAD_MINUTES = 60
+
 _SERIES = ["request_id", "segment_id", "direction"]
+_STEP = READING_MINUTES * clock.MINUTE
+
+
+def counter_gaps(traffic: DataFrame) -> DataFrame:
+    """The successive sound readings of a counter that are more than one interval apart."""
+    return (
+        _daily_runs(traffic)
+        .where(f"first_at - previous_at > {_STEP}")
+        .select(
+            *_SERIES,
+            clock.to_timestamp("previous_at").alias("last_before"),
+            clock.to_timestamp("first_at").alias("first_after"),
+            F.expr(f"(first_at - previous_at - {_STEP}) div {clock.MINUTE} AS missing_minutes"),
+        )
+    )
+
+
+def dead_spells(traffic: DataFrame, min_minutes: int = DEAD_MINUTES) -> DataFrame:
+    """The unbroken runs of zero readings of a counter that cover at least `min_minutes`."""
+    opening = F.expr(f"IF(first_at - previous_at <= {_STEP}, NULL, first_at)")
+    in_order = Window.partitionBy(*_SERIES).orderBy("first_at")
+    return (
+        _daily_runs(traffic.where("volume = 0"))
+        .withColumn("start_at", F.max(opening).over(in_order))
+        .groupBy(*_SERIES, "start_at")
+        .agg((F.max("last_at") + _STEP).alias("end_at"))
+        .select(
+            *_SERIES,
+            clock.to_timestamp("start_at").alias("start_ts"),
+            clock.to_timestamp("end_at").alias("end_ts"),
+            F.expr(f"(end_at - start_at) div {clock.MINUTE} AS dead_minutes"),
+        )
+        .where(f"dead_minutes >= {min_minutes}")
+    )
 
 
-def counter_gaps(traffic: DataFrame, interval_minutes: int = READING_MINUTES) -> DataFrame:
-    """The successive sound readings of a counter that are more than one interval apart.
+def _daily_runs(traffic: DataFrame) -> DataFrame:
+    """Each day's unbroken runs of readings, `first_at` to `last_at`, with `previous_at` before.
 
-    Each day of a series, at most 1,440 distinct times, is reduced in place to its unbroken runs.
-    Only those runs are then ordered per series, so a hot series costs a window very few rows.
+    A day of a series, at most 1,440 distinct times, is reduced to its runs in place. Only the runs
+    are put in order per series, so a hot series costs the window very few rows.
     """
-    step = interval_minutes * clock.MINUTE
     runs = (
         sound_readings(require_present(traffic, _SERIES))
         .groupBy(*_SERIES, "year", "month", "day")
@@ -32,22 +68,13 @@ def counter_gaps(traffic: DataFrame, interval_minutes: int = READING_MINUTES) ->
         .selectExpr(
             *_SERIES,
             f"""inline(arrays_zip(
-                filter(times, (at, i) -> coalesce(at - get(times, i - 1) > {step}, true)),
-                filter(times, (at, i) -> coalesce(get(times, i + 1) - at > {step}, true))
+                filter(times, (at, i) -> coalesce(at - get(times, i - 1) > {_STEP}, true)),
+                filter(times, (at, i) -> coalesce(get(times, i + 1) - at > {_STEP}, true))
             )) AS (first_at, last_at)""",
         )
     )
     in_order = Window.partitionBy(*_SERIES).orderBy("first_at")
-    return (
-        runs.withColumn("previous_at", F.lag("last_at").over(in_order))
-        .where(f"first_at - previous_at > {step}")
-        .select(
-            *_SERIES,
-            clock.to_timestamp("previous_at").alias("last_before"),
-            clock.to_timestamp("first_at").alias("first_after"),
-            F.expr(f"(first_at - previous_at - {step}) div {clock.MINUTE} AS missing_minutes"),
-        )
-    )
+    return runs.withColumn("previous_at", F.lag("last_at").over(in_order))
 
 
 def normalised_trend(traffic: DataFrame) -> DataFrame:
@@ -79,6 +106,12 @@ def traffic_counter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return counter_gaps(read_table(spark, data_dir, TRAFFIC_COUNTS))
 
 
+@job
+def traffic_counter_dead_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a counter ran but saw nothing, which make mean volumes too low."""
+    return dead_spells(read_table(spark, data_dir, TRAFFIC_COUNTS))
+
+
 @job
 def traffic_normalised_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A yearly traffic level per borough that doesn't depend on how much was counted, or where."""

@@ -11,6 +11,23 @@ FROM readings WHERE request_id IS NOT NULL AND segment_id IS NOT NULL AND direct
 QUALIFY missing_minutes > 0
 """
 
+TRAFFIC_COUNTER_DEAD_SPELLS = f"""{WITH_SOURCES},
+zeros AS (
+    SELECT request_id, segment_id, direction, reading_ts,
+        reading_ts - lag(reading_ts) OVER (
+            PARTITION BY request_id, segment_id, direction ORDER BY reading_ts) AS pause
+    FROM readings
+    WHERE vol = 0 AND request_id IS NOT NULL AND segment_id IS NOT NULL AND direction IS NOT NULL),
+numbered AS (
+    SELECT *, count(*) FILTER (pause > INTERVAL 15 MINUTE) OVER (
+        PARTITION BY request_id, segment_id, direction ORDER BY reading_ts) AS spell
+    FROM zeros)
+SELECT request_id, segment_id, direction, min(reading_ts) AS start_ts,
+    max(reading_ts) + INTERVAL 15 MINUTE AS end_ts,
+    date_diff('minute', start_ts, end_ts) AS dead_minutes
+FROM numbered GROUP BY request_id, segment_id, direction, spell HAVING dead_minutes >= 60
+"""
+
 TRAFFIC_NORMALISED_TREND = f"""{WITH_SOURCES},
 once AS (
     SELECT borough, year, segment_id, direction, reading_ts, max(vol) AS vol

@@ -11,7 +11,7 @@ from turnout.catalog import job
 from turnout.functions.labels import PLACEHOLDER_ZIP
 from turnout.functions.moments import Moments
 from turnout.functions.significance import f_tail
-from turnout.operators.cleaning import MIN_INCIDENTS, min_support, require_present
+from turnout.operators.cleaning import MIN_INCIDENTS, require_present
 from turnout.operators.ordering import Ordering
 from turnout.operators.outliers import twice_trimmed
 from turnout.operators.summaries import duration_statistics, tally
@@ -34,10 +34,10 @@ def comparable_zips(
     with twice_trimmed(incidents, "city", "zipcode", cities=cities) as kept:
         per_zip = require_present(kept, ["zipcode"]).groupBy("city", "zipcode")
         statistics = materialize(per_zip.agg(*duration_statistics()))
-    by_speed = Ordering([], "mean_response_s", block=F.floor(F.col("mean_response_s") / 10))
-    ranked = by_speed.rank(min_support(statistics, minimum=minimum, strict=True), "speed_rank")
-    unranked = statistics.where(F.col("incident_count") <= minimum)
-    return ranked.unionByName(unranked, allowMissingColumns=True)
+    by_speed = Ordering(["large"], "mean_response_s", block=F.floor(F.col("mean_response_s") / 10))
+    sized = statistics.withColumn("large", F.col("incident_count") > minimum)
+    ranked = by_speed.rank(sized, "place")
+    return ranked.selectExpr(*statistics.columns, "IF(large, place, NULL) AS speed_rank")
 
 
 def response_against_stations(

@@ -20,6 +20,7 @@ from turnout.operators.times import DURATIONS, with_durations, with_timestamps
 from turnout.plans.inputs import city_incidents, read_incidents
 from turnout.sources.csv_files import write_summary
 from turnout.sources.layouts import NYC, SF
+from turnout.sources.sf_stations import STATION_ZIPS
 from turnout.sources.tables import literal_table, read_source, read_table
 from turnout.workspace import cached, materialize, output_folder
 
@@ -107,12 +108,12 @@ def run_nyc_zip_report(
 def run_sf_zip_report(
     spark: SparkSession,
     incidents_path: str,
-    stations: str | Iterable[tuple[int, int | str]],
+    stations: str | Iterable[tuple[int, int | str]] = STATION_ZIPS.items(),
     csv_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """San Francisco's ZIP report from CSV or Parquet incidents.
 
-    `stations` is a location, or a list of (station number, ZIP) pairs.
+    `stations` is a location, or a list of (station number, ZIP) pairs; by default the city's own.
     """
     incidents = read_incidents(
         spark, incidents_path, SF, with_durations, NEEDED_COLUMNS, csv_options
