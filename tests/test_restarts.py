@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -99,7 +99,15 @@ def test_a_late_call_joins_two_stored_episodes(spark, tmp_path):
     assert deliver("1.parquet", (3, late)) == [(before, last, 3)]
 
 
-def test_landing_folder_loads_each_file_once(spark, awkward_dir, tmp_path, configure):
+def test_an_episode_may_last_for_months(spark, tables):
+    alarms = [samples.NOON + timedelta(seconds=1800 * n + (n >= 3500)) for n in range(5000)]
+    calls = [samples.nyc(alarm=alarm, incident_id=n % 7) for n, alarm in enumerate(alarms)]
+    episodes = stream_fire_box_episodes(spark, tables(nyc_incidents=calls))
+    expected = [(alarms[0], alarms[3499], 7), (alarms[3500], alarms[-1], 7)]
+    assert rows_of(episodes, "first_alarm_ts", "last_alarm_ts", "incident_count") == expected
+
+
+def test_landing_folder_loads_each_file_once(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 8192)
     landing, output = tmp_path / "landing zone", str(tmp_path / "out")
     landing.mkdir()

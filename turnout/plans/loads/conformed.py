@@ -66,6 +66,5 @@ def incidents_conformed(
 ) -> DataFrame:
     """Rebuild the typed table of both cities' incidents; those without a year are stored too."""
     conformed = conform_incidents(all_incidents(spark, data_dir, with_durations))
-    # Gives each partition few, evenly sized files; a large partition is split over several tasks.
-    balanced = conformed.hint("rebalance", *PARTITIONS)
-    return write_table(balanced, output_folder(spark, output_dir), TABLE, PARTITIONS)
+    # Deliveries are close to time order, so each task writes to few years without any shuffle.
+    return write_table(conformed, output_folder(spark, output_dir), TABLE, PARTITIONS)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.catalog import job
 from turnout.functions import clock
 from turnout.functions.labels import BOROUGHS
 from turnout.operators.cleaning import keep_values, keep_years, require_present
+from turnout.operators.ordering import Ordering
 from turnout.operators.times import sound_readings
 from turnout.sources.layouts import TRAFFIC_COUNTS
 from turnout.sources.tables import read_table
@@ -21,6 +22,9 @@ DEAD_MINUTES = 60
 _SERIES = ["request_id", "segment_id", "direction"]
 _STEP = READING_MINUTES * clock.MINUTE
 
+# A window sorts at most 2 ** 21 seconds of one series, about 24 days.
+_BLOCK_BITS = 21
+
 
 def counter_gaps(traffic: DataFrame) -> DataFrame:
     """The successive sound readings of a counter that are more than one interval apart."""
@@ -38,13 +42,13 @@ def counter_gaps(traffic: DataFrame) -> DataFrame:
 
 def dead_spells(traffic: DataFrame, min_minutes: int = DEAD_MINUTES) -> DataFrame:
     """The unbroken runs of zero readings of a counter that cover at least `min_minutes`."""
-    opening = F.expr(f"IF(first_at - previous_at <= {_STEP}, NULL, first_at)")
-    in_order = Window.partitionBy(*_SERIES).orderBy("first_at")
+    opens_spell = F.expr(f"IF(first_at - previous_at <= {_STEP}, 0, 1)")
+    runs = _daily_runs(traffic.where("volume = 0")).withColumn("opens_spell", opens_spell)
     return (
-        _daily_runs(traffic.where("volume = 0"))
-        .withColumn("start_at", F.max(opening).over(in_order))
-        .groupBy(*_SERIES, "start_at")
-        .agg((F.max("last_at") + _STEP).alias("end_at"))
+        _by_time(checkpoint=True)
+        .running_total(runs, "opens_spell")
+        .groupBy(*_SERIES, "running")
+        .agg(F.min("first_at").alias("start_at"), (F.max("last_at") + _STEP).alias("end_at"))
         .select(
             *_SERIES,
             clock.to_timestamp("start_at").alias("start_ts"),
@@ -58,8 +62,8 @@ def dead_spells(traffic: DataFrame, min_minutes: int = DEAD_MINUTES) -> DataFram
 def _daily_runs(traffic: DataFrame) -> DataFrame:
     """Each day's unbroken runs of readings, `first_at` to `last_at`, with `previous_at` before.
 
-    A day of a series, at most 1,440 distinct times, is reduced to its runs in place. Only the runs
-    are put in order per series, so a hot series costs the window very few rows.
+    A day of a series, at most 1,440 distinct times, is reduced to its runs in place, so only the
+    runs have to be put in order.
     """
     runs = (
         sound_readings(require_present(traffic, _SERIES))
@@ -73,8 +77,11 @@ def _daily_runs(traffic: DataFrame) -> DataFrame:
             )) AS (first_at, last_at)""",
         )
     )
-    in_order = Window.partitionBy(*_SERIES).orderBy("first_at")
-    return runs.withColumn("previous_at", F.lag("last_at").over(in_order))
+    return _by_time().previous(runs, "last_at", "previous_at")
+
+
+def _by_time(checkpoint: bool = False) -> Ordering:
+    return Ordering(_SERIES, "first_at", F.shiftright("first_at", _BLOCK_BITS), checkpoint)
 
 
 def normalised_trend(traffic: DataFrame) -> DataFrame:

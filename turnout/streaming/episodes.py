@@ -7,14 +7,14 @@ episodes that its calls come near.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from turnout.catalog import job
 from turnout.functions import clock
 from turnout.functions.labels import is_critical
 from turnout.operators.cleaning import require_present
-from turnout.operators.joins import lookup_join
+from turnout.operators.joins import Lookup, lookup_join
 from turnout.operators.times import with_alarm
 from turnout.sources.layouts import NYC
 from turnout.sources.stored import BatchTable, KeyedTable
@@ -24,6 +24,7 @@ from turnout.workspace import materialize, output_folder
 MAX_GAP_SECONDS = 1800
 
 _MAX_GAP = f"INTERVAL {MAX_GAP_SECONDS} SECONDS"
+_BLOCK_SECONDS = 1024 * MAX_GAP_SECONDS
 _EPISODE = ["fire_box", "first_alarm_ts"]
 
 
@@ -41,19 +42,23 @@ def box_calls(incidents: DataFrame) -> DataFrame:
 def episodes_of(calls: DataFrame) -> DataFrame:
     """All episodes of some `box_calls`, including those of a single incident.
 
-    Calls in one slot, which is as long as the largest gap, always share an episode. Only the
-    occupied slots are put in order: 48 a day at most, however many calls a box has.
+    Calls in one slot, which is as long as the largest gap, always share an episode, so only the
+    occupied slots are put in order. That happens in blocks of three weeks, however many calls a
+    box has; the few episodes that cross the edge of a block are then stitched together.
     """
-    in_order = Window.partitionBy("fire_box").orderBy("slot")
-    continues = F.col("first_ts") - F.lag("last_ts").over(in_order) <= F.expr(_MAX_GAP)
-    slots = (
+    in_block = Window.partitionBy("fire_box", "block").orderBy("slot")
+    slots = Lookup(
         calls.groupBy("fire_box", "slot")
         .agg(F.min("alarm_ts").alias("first_ts"), F.max("alarm_ts").alias("last_ts"))
-        .withColumn("start_ts", F.when(continues, None).otherwise(F.col("first_ts")))
-        .select("fire_box", "slot", F.max("start_ts").over(in_order).alias("first_alarm_ts"))
+        .withColumn("block", clock.floor_to("slot", _BLOCK_SECONDS))
+        .withColumn("continues", _follows_closely(in_block))
+        .withColumn("piece_ts", F.expr("max(IF(continues, NULL, first_ts))").over(in_block))
+        .drop("block", "continues")
     )
+    pieces = slots.join_to(calls, ["fire_box", "slot"], "inner")
     return (
-        lookup_join(calls, slots, ["fire_box", "slot"], "inner")
+        lookup_join(pieces, _stitches(slots.rows), ["fire_box", "piece_ts"])
+        .withColumn("first_alarm_ts", F.coalesce("start_ts", "piece_ts"))
         .groupBy(*_EPISODE)
         .agg(
             F.max("alarm_ts").alias("last_alarm_ts"),
@@ -63,6 +68,25 @@ def episodes_of(calls: DataFrame) -> DataFrame:
     )
 
 
+def _follows_closely(in_order: WindowSpec) -> Column:
+    return F.col("first_ts") - F.lag("last_ts").over(in_order) <= F.expr(_MAX_GAP)
+
+
+def _stitches(slots: DataFrame) -> DataFrame:
+    """For each piece that continues an episode of an earlier block, that episode's `start_ts`."""
+    last_slot = _BLOCK_SECONDS - MAX_GAP_SECONDS
+    in_box = Window.partitionBy("fire_box").orderBy("slot")
+    same_piece = F.col("piece_ts") == F.lag("piece_ts").over(in_box)
+    return (
+        slots.where(f"pmod(slot, {_BLOCK_SECONDS}) IN (0, {last_slot})")
+        .withColumn("continues", same_piece | _follows_closely(in_box))
+        .withColumn("start_ts", F.expr("max(IF(continues, NULL, piece_ts))").over(in_box))
+        .where("start_ts < piece_ts")
+        .select("fire_box", "piece_ts", "start_ts")
+        .distinct()
+    )
+
+
 def store_episodes(incidents: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
     """Keep `folder/episodes` current from a stream; returns those with two incidents or more."""
     spark = incidents.sparkSession
