@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -28,19 +29,30 @@ def check(spark, name: str, data_dir: str) -> None:
     assert_same_rows(JOBS[name](spark, data_dir), run_sql(statement_of(name), data_dir))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
-
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> dict[tuple[str, str], Future]:
+    """The outcomes of the selected comparisons. Tiny jobs mostly wait, so several run at once."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            (name, folder): pool.submit(check, spark, name, request.getfixturevalue(folder))
+            for name, folder in selected
+        }
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_on_delivered_tables(spark, delivered_dir, name):
-    check(spark, name, delivered_dir)
 
-
-@pytest.mark.parametrize("name", REPORTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(
+    ("name", "folder"),
+    [
+        *((name, "awkward_dir") for name in STATED),
+        *((name, folder) for name in REPORTS for folder in ("delivered_dir", "empty_dir")),
+    ],
+)
+def test_job_gives_the_rows_of_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize(

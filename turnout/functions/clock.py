@@ -3,7 +3,8 @@
 Dispatch systems write local times without a zone. The library holds them as *clock seconds*:
 seconds since 1970-01-01 00:00:00 on that same clock, in columns named `*_at`. Durations and time
 buckets are then integer arithmetic, and no result depends on the session's time zone. Published
-columns are converted to `timestamp_ntz` and named `*_ts`.
+columns are converted to `timestamp_ntz` and named `*_ts`. The sources' `loaded_at` is already
+a timestamp, and stays one.
 """
 
 from __future__ import annotations

@@ -22,6 +22,9 @@ Link = Callable[[Column], Column]
 
 _SMALLEST_SHARE = 1e-6
 
+# Targets are rounded to binary fractions, whose sums don't depend on the order of the rows.
+_TARGET_STEPS = 2**12
+
 
 def identity(mean: Column) -> Column:
     """The link for a measurement."""
@@ -80,7 +83,7 @@ def fit_effects(
     )
     leaves = materialize(
         rows.selectExpr(
-            f"double({target}) AS y",
+            f"rint(double({target}) * {_TARGET_STEPS}) / {_TARGET_STEPS} AS y",
             f"double({trend}) AS x",
             f"stack({len(hierarchies)}, {paths}) AS (prior, path)",
         )

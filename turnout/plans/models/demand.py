@@ -48,12 +48,17 @@ def forecast_months(
         .agg(F.count("alarm_at").alias("incident_count"))
         .withColumn("past", F.expr(f"IF(year < {year}, incident_count, NULL)"))
     )
-    borough, month = Window.partitionBy("borough"), Window.partitionBy("month")
+    # Summing in a fixed order makes the forecast repeat to the last digit.
+    borough = (
+        Window.partitionBy("borough")
+        .orderBy("year", "month")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     line = F.regr_intercept("past", F.col("year") - year).over(borough)
     level = F.greatest(F.coalesce(line, F.avg("past").over(borough)), F.lit(0.0))
     season = F.try_divide("in_month", F.avg("in_month").over(borough))
     return (
-        monthly.withColumn("in_month", F.sum("past").over(month))
+        monthly.withColumn("in_month", F.sum("past").over(Window.partitionBy("month")))
         .withColumn("forecast_count", level * F.coalesce(season, F.lit(1.0)))
         .where(f"year = {year}")
         .withColumn("month_start", F.expr("make_date(year, month, 1)"))

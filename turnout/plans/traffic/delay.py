@@ -183,11 +183,8 @@ def _within_counters(counter_days: DataFrame, excess: DataFrame) -> DataFrame:
         *(F.expr(f"sum(weight * {name}) / sum(weight) AS mean_{name}") for name in measured)
     )
     differences = (f"round({name} - mean_{name}, 10) AS {name}" for name in measured)
-    return materialize(
-        lookup_join(panel, means, counter).selectExpr(
-            *counter, "day", "weight", *differences
-        )
-    )
+    centred = lookup_join(panel, means, counter).selectExpr(*counter, "day", "weight", *differences)
+    return materialize(centred)
 
 
 @job

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.sources.folders import require_path
 from turnout.sources.layouts import Layout, MissingColumnsError
 from turnout.workspace import materialize
 
@@ -73,5 +74,6 @@ def write_summary(summary: DataFrame, folder: str, layout: Layout) -> str:
 
 def read_summary(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Reload a saved ZIP summary by header name, with empty fields as null."""
+    require_path(spark, path)
     rows = read_csv(spark, path, options={**KEEP_EMPTY_TEXT, "multiLine": "true"})
     return layout.conform(rows, needed=layout.columns, origin=path)

@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def require_path(spark: SparkSession, location: str) -> str:
+    """The full URI of a location's first match; raises `FileNotFoundError` if it has none."""
+    found = matching_paths(spark, location)
+    if not found:
+        raise FileNotFoundError(f"Nothing found at {location}")
+    return found[0]
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing files and folders that a path or glob pattern names."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from turnout.functions.constants import constant
 from turnout.sources.csv_files import read_csv
-from turnout.sources.folders import matching_paths
+from turnout.sources.folders import matching_paths, require_path
 from turnout.sources.layouts import Layout
 
 
@@ -27,8 +27,7 @@ def read_as_stored(
     spark: SparkSession, location: str, csv_options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read a file or folder: as Parquet if its name ends in `.parquet`, else as headered CSV."""
-    if not matching_paths(spark, location):
-        raise FileNotFoundError(f"Nothing found at {location}")
+    require_path(spark, location)
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(location)
     return read_csv(spark, location, options=csv_options)

@@ -1,7 +1,8 @@
 """Ingesting incident CSV files as they land in a folder.
 
 A delivery is an entry of the landing folder: a headered CSV file, or a folder of such parts. Move
-files in once they are complete, since each is read only once.
+files in once they are complete, since each is read only once. Spark skips names that start with a
+dot or an underscore, so those serve for uploads in progress.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from turnout.operators.joins import Lookup
 from turnout.operators.summaries import union_sources
 from turnout.plans.loads.csv_ingest import ACCEPTED, RECORD_COLUMNS, RECORD_SCHEMA, parse_lines
-from turnout.sources.folders import matching_paths
+from turnout.sources.folders import require_path
 from turnout.sources.stored import BatchTable
 from turnout.streaming.feeds import Pace, file_reader, run_stream
 from turnout.workspace import cached
@@ -95,10 +96,7 @@ def ingest_landing_folder(
 
 def _stream_lines(spark: SparkSession, landing_dir: str, pace: Pace) -> DataFrame:
     """The lines of the arriving files, with the file's `path` below the landing folder."""
-    found = matching_paths(spark, landing_dir)
-    if len(found) != 1:
-        raise FileNotFoundError(f"No landing folder at {landing_dir}")
-    depth = len(re.findall("[^/]+", found[0]))
+    depth = len(re.findall("[^/]+", require_path(spark, landing_dir)))
     reader = file_reader(spark, pace).options(recursiveFileLookup="true", lineSep="\n")
     return reader.text(landing_dir).selectExpr(
         f"regexp_replace(_metadata.file_path, '^(?:[^/]++/++){{{depth}}}', '') AS path",
