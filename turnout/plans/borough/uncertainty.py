@@ -19,7 +19,8 @@ from turnout.workspace import cached, materialize
 # The two-sided 5% limit of the normal distribution, corrected for the ten pairs of boroughs.
 CRITICAL_T = 2.807
 
-RESAMPLES = 300
+# With this many resamples, a standard error is itself uncertain by about 3%.
+RESAMPLES = 500
 MIN_BOOTSTRAP_INCIDENTS = 100
 
 # Approximate quartiles are off by at most one part in this many of the ranks.
