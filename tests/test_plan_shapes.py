@@ -7,6 +7,8 @@ import re
 import pytest
 
 from turnout.catalog import all_jobs
+from turnout.sources.stored import KeyedTable
+from turnout.sources.tables import literal_table
 
 
 def executed_plan(spark, data_dir: str, name: str, capsys, mode: str = "simple") -> str:
@@ -44,6 +46,16 @@ def test_filters_do_not_parse_a_time_again(spark, awkward_dir, capsys):
     assert not re.search(r"Filter .*(_text|_dttm)", plan)
 
 
+def test_a_stored_table_is_read_only_for_the_days_asked_for(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), "day date", ["day"])
+    for batch_id, day in enumerate(["0001-01-01", "2020-01-02"]):
+        table.upsert(literal_table(spark, [(day,)], "day date"), batch_id)
+    found = table.read(matching=literal_table(spark, [("0001-01-01",)], "day date"))
+    found.explain("formatted")
+    assert "EqualTo(day,0001-01-01)" in capsys.readouterr().out
+    assert found.count() == 1
+
+
 def test_jobs_leave_nothing_cached(spark, awkward_dir):
     all_jobs()["cleaning_rule_comparison"](spark, awkward_dir).collect()
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

@@ -66,12 +66,12 @@ def to_timestamp(seconds: str) -> Column:
 
 def floor_to(seconds: str, step: int) -> Column:
     """The start of the `step` seconds long period that holds a time."""
-    return F.expr(f"({seconds}) - pmod({seconds}, {step})")
+    return F.expr(f"{seconds} - pmod({seconds}, {step})")
 
 
 def date_of(seconds: str) -> Column:
     """The calendar date of a time."""
-    return F.expr(f"date_from_unix_date(int(({seconds} - pmod({seconds}, {DAY})) div {DAY}))")
+    return F.expr(f"date_from_unix_date(int(floor({seconds} / {DAY})))")
 
 
 def year_of(seconds: str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.skew import hot_keys
@@ -13,6 +13,8 @@ from turnout.workspace import materialize
 BROADCAST_BYTES_SETTING = "spark.turnout.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
+_MAX_LISTED_DAYS = 1000
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -55,6 +57,17 @@ class Lookup:
         joined = _join(salted, copies.hint("merge"), [*keys, "_salt"], how, "=", condition)
         return joined.drop("_salt")
 
+    def on_its_days(self, column: str) -> Column:
+        """A filter that keeps at least the facts whose date `column` occurs in the lookup.
+
+        Unlike a join, it reaches a Parquet scan, which can then skip the row groups of other days.
+        """
+        days = self.rows.select(column).dropna().distinct().take(_MAX_LISTED_DAYS + 1)
+        if len(days) > _MAX_LISTED_DAYS:
+            return F.lit(True)
+        listed = ", ".join(f"DATE '{day}'" for (day,) in days)
+        return F.expr(f"{column} IN ({listed})") if days else F.lit(False)
+
 
 def lookup_join(
     facts: DataFrame,

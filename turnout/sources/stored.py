@@ -106,6 +106,9 @@ class KeyedTable:
         changes = self.changes.read_batches(change_ids)
         if matching is not None and (snapshot_ids or change_ids):
             wanted = Lookup(matching)
+            for column in (name for name, kind in matching.dtypes if kind == "date"):
+                days = wanted.on_its_days(column)
+                snapshot, changes = snapshot.where(days), changes.where(days)
             snapshot, changes = (
                 wanted.join_to(part, matching.columns, "left_semi") for part in (snapshot, changes)
             )

@@ -32,6 +32,7 @@ def box_calls(incidents: DataFrame) -> DataFrame:
     """The incidents with a key, a box and an alarm, in the columns that episodes are built from."""
     return require_present(incidents, ["incident_id", "fire_box", "alarm_at"]).select(
         "fire_box",
+        clock.date_of("alarm_at").alias("day"),
         clock.floor_to("alarm_at", MAX_GAP_SECONDS).alias("slot"),
         clock.to_timestamp("alarm_at").alias("alarm_ts"),
         "incident_id",
@@ -53,7 +54,7 @@ def episodes_of(calls: DataFrame) -> DataFrame:
         .withColumn("block", clock.floor_to("slot", _BLOCK_SECONDS))
         .withColumn("continues", _follows_closely(in_block))
         .withColumn("piece_ts", F.expr("max(IF(continues, NULL, first_ts))").over(in_block))
-        .drop("block", "continues")
+        .drop("continues")
     )
     pieces = slots.join_to(calls, ["fire_box", "slot"], "inner")
     return (
@@ -78,7 +79,7 @@ def _stitches(slots: DataFrame) -> DataFrame:
     in_box = Window.partitionBy("fire_box").orderBy("slot")
     same_piece = F.col("piece_ts") == F.lag("piece_ts").over(in_box)
     return (
-        slots.where(f"pmod(slot, {_BLOCK_SECONDS}) IN (0, {last_slot})")
+        slots.where(f"slot - block IN (0, {last_slot})")
         .withColumn("continues", same_piece | _follows_closely(in_box))
         .withColumn("start_ts", F.expr("max(IF(continues, NULL, piece_ts))").over(in_box))
         .where("start_ts < piece_ts")
@@ -123,7 +124,7 @@ def _by_day(rows: DataFrame, start: str, end: str) -> DataFrame:
 
 def _episodes_near(episodes: DataFrame, calls: DataFrame) -> DataFrame:
     """The episodes that share a box and a day with the time in reach of some call."""
-    reach = _by_day(calls, f"alarm_ts - {_MAX_GAP}", f"alarm_ts + {_MAX_GAP}")
+    reach = _by_day(calls.drop("day"), f"alarm_ts - {_MAX_GAP}", f"alarm_ts + {_MAX_GAP}")
     days = reach.select("fire_box", "day").distinct()
     spans = _by_day(episodes, "first_alarm_ts", "last_alarm_ts")
     near = lookup_join(spans, days, days.columns, "left_semi")
@@ -132,10 +133,10 @@ def _episodes_near(episodes: DataFrame, calls: DataFrame) -> DataFrame:
 
 def _calls_of(calls: DataFrame, episodes: DataFrame) -> DataFrame:
     """The calls that make up some episodes. A box has at most 49 episodes on any day."""
-    spans = _by_day(episodes, "first_alarm_ts", "last_alarm_ts")
+    spans = Lookup(_by_day(episodes, "first_alarm_ts", "last_alarm_ts"))
     inside = "alarm_ts >= first_alarm_ts AND alarm_ts <= last_alarm_ts"
-    dated = calls.selectExpr("*", "date(alarm_ts) AS day")
-    return lookup_join(dated, spans, ["fire_box", "day"], "left_semi", inside).drop("day")
+    nearby = calls.where(spans.on_its_days("day"))
+    return spans.join_to(nearby, ["fire_box", "day"], "left_semi", inside)
 
 
 @job

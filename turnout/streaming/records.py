@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.catalog import job
+from turnout.functions import clock
 from turnout.operators.cleaning import require_present
-from turnout.operators.joins import Lookup, join_null_safe, lookup_join
+from turnout.operators.joins import Lookup, join_null_safe
 from turnout.operators.outliers import group_fences
 from turnout.operators.summaries import merge_tally, tally
-from turnout.operators.times import split_at_year, with_response, with_timestamps
+from turnout.operators.times import split_at_year, with_alarm, with_response, with_timestamps
 from turnout.plans.inputs import city_incidents
-from turnout.sources.layouts import NYC, SF
+from turnout.sources.layouts import NYC, SF, City
 from turnout.sources.stored import BatchTable
 from turnout.streaming.feeds import Pace, run_stream, stream_table
 from turnout.workspace import cached, materialize, output_folder
@@ -23,28 +24,35 @@ FIRST_ALERT_YEAR = 2023
 MIN_HISTORY = 30
 
 
-def store_distinct_records(deliveries: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
+def store_distinct_records(
+    deliveries: DataFrame, city: City, folder: str, pace: Pace = Pace()
+) -> DataFrame:
     """Append each record of a stream to `folder/distinct_records` once, and return that table.
 
     Rows are the same record if they agree in all but `loaded_at`. The table is its own memory, so
-    there is no state store that grows for ever. A hash narrows the stored records to those a batch
-    might repeat; all columns are then compared.
+    there is no state store that grows for ever. A record's alarm day and hash narrow the table to
+    the records that a batch might repeat; all columns are then compared.
     """
     records = deliveries.drop("loaded_at")
-    hashed = records.withColumn("record_hash", F.xxhash64(*records.columns))
-    table = BatchTable(records.sparkSession, f"{folder}/distinct_records", hashed.schema.toDDL())
+    index = {
+        "record_day": F.coalesce(clock.date_of("alarm_at"), F.expr("DATE '1970-01-01'")),
+        "record_hash": F.xxhash64(*records.columns),
+    }
+    indexed = with_alarm(records, city).withColumns(index).select(*records.columns, *index)
+    table = BatchTable(records.sparkSession, f"{folder}/distinct_records", indexed.schema.toDDL())
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         if not table.batch_ids():
             table.append(batch.distinct(), batch_id)
             return
         with cached(batch.distinct()) as arrived:
-            hashes = arrived.select("record_hash")
-            seen = lookup_join(table.read(), hashes, hashes.columns, "left_semi")
+            wanted = Lookup(arrived.select(*index))
+            same_days = table.read().where(wanted.on_its_days("record_day"))
+            seen = wanted.join_to(same_days, list(index), "left_semi")
             table.append(join_null_safe(arrived, seen, arrived.columns, "left_anti"), batch_id)
 
-    run_stream(hashed, store_batch, f"{table.path}_checkpoint", pace)
-    return table.read().drop("record_hash")
+    run_stream(indexed, store_batch, f"{table.path}_checkpoint", pace)
+    return table.read().drop(*index)
 
 
 def upper_fences(history: DataFrame, minimum: int = MIN_HISTORY) -> DataFrame:
@@ -98,7 +106,8 @@ def stream_incident_dedup(
 ) -> DataFrame:
     """Pass each San Francisco record on once, dropping re-sent rows but keeping corrections."""
     deliveries = stream_table(spark, data_dir, SF.incidents, pace)
-    return store_distinct_records(deliveries, output_folder(spark, output_dir), pace).selectExpr(
+    records = store_distinct_records(deliveries, SF, output_folder(spark, output_dir), pace)
+    return records.selectExpr(
         "incident_id",
         "alarm_text AS alarm_dttm",
         "arrival_text AS arrival_dttm",
