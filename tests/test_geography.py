@@ -9,7 +9,11 @@ from tests.samples import sf
 from tests.support import rows_of, source_rows
 from turnout.plans.maps.density import zip_geometric_median
 from turnout.plans.sql import USABLE
-from turnout.plans.stations.siting import new_station_sites, station_relocation
+from turnout.plans.stations.siting import (
+    new_station_sites,
+    station_closure_impact,
+    station_relocation,
+)
 
 KM = np.array([88.0, 111.0])
 POINT = ["longitude", "latitude"]
@@ -106,6 +110,12 @@ def test_a_station_without_demand_stays(spark, tables):
     assert rows_of(station_relocation(spark, folder)) == expected
 
 
+def test_the_only_station_has_no_backup(spark, tables):
+    station = {"fire_station": 1, "zipcode": "1", "longitude": -122.4, "latitude": 37.7}
+    folder = tables(sf_incidents=[sf()], sf_stations=[station])
+    assert rows_of(station_closure_impact(spark, folder)) == [(1, None, 1, 0, None)]
+
+
 def check_new_sites(spark, data_dir: str) -> int:
     points, stations = demand_and_stations(data_dir)
     cells, counts = np.unique(np.floor(points * 500), axis=0, return_counts=True)

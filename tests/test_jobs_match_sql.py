@@ -70,6 +70,17 @@ def test_without_broadcasts_and_with_hot_keys(spark, awkward_dir, as_if_huge, na
     check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["response_cube", "sf_zip_dispersion", "zip_local_outlier_trim"])
+def test_after_losing_all_shuffle_files_and_caches(spark, awkward_dir, name):
+    result = JOBS[name](spark, awkward_dir)
+    result.collect()
+    executor = spark._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for held in spark._jsc.getPersistentRDDs().values():
+        held.unpersist(True)
+    assert_same_rows(result, run_sql(statement_of(name), awkward_dir))
+
+
 ROWS_WITHOUT_INPUT = {
     "monthly_incident_forecast": 60,
     "response_driver_regression": 6,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +30,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:33}{inspect.getdoc(function).splitlines()[0]}")
         return 0
     try:
-        arguments.run(SparkSession.getActiveSession() or build_session(arguments.master), arguments)
+        spark = SparkSession.getActiveSession() or build_session(arguments.master)
+        for result in arguments.run(spark, arguments):
+            result.show(arguments.rows, truncate=False)
     except (MissingColumnsError, FileNotFoundError) as error:
         print(f"turnout: {error}", file=sys.stderr)
         return 1
@@ -53,15 +55,16 @@ def _parser() -> ArgumentParser:
 
     parser = ArgumentParser(prog="turnout", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument("--rows", type=int, default=20, help="how many result rows to show")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs that `run` accepts.")
 
-    def command(name: str, run, *positional: str, parents: Sequence = ()) -> ArgumentParser:
+    def command(name: str, run: Callable, *paths: str, parents: Sequence = ()) -> ArgumentParser:
         purpose = run.__doc__
         added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(run=run)
-        for argument in positional:
-            added.add_argument(argument)
+        for path in paths:
+            added.add_argument(path)
         return added
 
     job = command("run", _run_job, parents=[pace])
@@ -89,11 +92,7 @@ def _pace(arguments: Namespace) -> Pace:
     return Pace(files_per_batch=arguments.files_per_batch, interval=arguments.every)
 
 
-def _show(result: DataFrame) -> None:
-    result.show(truncate=False)
-
-
-def _run_job(spark: SparkSession, arguments: Namespace) -> None:
+def _run_job(spark: SparkSession, arguments: Namespace) -> list[DataFrame]:
     """Run a listed job on the tables of a data folder."""
     function = all_jobs()[arguments.job]
     accepted = inspect.signature(function).parameters
@@ -102,39 +101,40 @@ def _run_job(spark: SparkSession, arguments: Namespace) -> None:
     result = function(spark, arguments.data_dir, **options)
     if arguments.output and "output_dir" not in accepted:
         result = write_table(result, arguments.output, arguments.job)
-    _show(result)
+    return [result]
 
 
-def _boroughs(spark: SparkSession, arguments: Namespace) -> None:
+def _boroughs(spark: SparkSession, arguments: Namespace) -> list[DataFrame]:
     """Publish the borough, severity and traffic reports as CSV."""
     sources = arguments.incidents, arguments.firehouses, arguments.traffic
-    _show(run_borough_analysis(spark, *sources, arguments.output, dict(arguments.csv_option)))
+    return [run_borough_analysis(spark, *sources, arguments.output, dict(arguments.csv_option))]
 
 
-def _nyc_zips(spark: SparkSession, arguments: Namespace) -> None:
+def _nyc_zips(spark: SparkSession, arguments: Namespace) -> list[DataFrame]:
     """Show New York's ZIP report."""
     sources = arguments.incidents, arguments.firehouses
     report = run_nyc_zip_report(spark, *sources, dict(arguments.csv_option))
     if arguments.output:
         write_csv(report, arguments.output, "nyc_zip_report")
+    return []  # the job shows its own first rows
 
 
-def _sf_zips(spark: SparkSession, arguments: Namespace) -> None:
+def _sf_zips(spark: SparkSession, arguments: Namespace) -> list[DataFrame]:
     """Show San Francisco's ZIP report and how much its ZIPs differ."""
     listed = [(int(number), code) for number, code in arguments.station or ()]
     stations = arguments.stations or listed or STATION_ZIPS.items()
     report = run_sf_zip_report(spark, arguments.incidents, stations, dict(arguments.csv_option))
-    _show(report.orderBy("zipcode"))
-    _show(dispersion(report))
     if arguments.output:
         write_csv(report, arguments.output, "sf_zip_report")
+    return [report.orderBy("zipcode"), dispersion(report)]
 
 
-def _map(spark: SparkSession, arguments: Namespace) -> None:
+def _map(spark: SparkSession, arguments: Namespace) -> list[DataFrame]:
     """Build the map's markers from the two saved ZIP summaries."""
-    _show(run_map(spark, {NYC: arguments.nyc_summary, SF: arguments.sf_summary}, arguments.output))
+    summaries = {NYC: arguments.nyc_summary, SF: arguments.sf_summary}
+    return [run_map(spark, summaries, arguments.output)]
 
 
-def _ingest(spark: SparkSession, arguments: Namespace) -> None:
+def _ingest(spark: SparkSession, arguments: Namespace) -> list[DataFrame]:
     """Load the new CSV files of a landing folder, each exactly once."""
-    _show(ingest_landing_folder(spark, arguments.landing_dir, arguments.output, _pace(arguments)))
+    return [ingest_landing_folder(spark, arguments.landing_dir, arguments.output, _pace(arguments))]

@@ -1 +1 @@
-"""Column expressions. Each takes column names and returns a Column made of Spark built-ins."""
+"""Column expressions made of Spark built-ins, and the constants behind them."""

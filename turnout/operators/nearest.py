@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from itertools import islice
 from typing import NamedTuple
 
@@ -27,21 +27,29 @@ class Site(NamedTuple):
 
 
 def with_nearest_site(
-    points: DataFrame, sites: Iterable[Site], on_globe: bool = False, per_pass: int = SITES_PER_PASS
+    points: DataFrame,
+    sites: Iterable[Site],
+    on_globe: bool = False,
+    other_than: Sequence[str] = (),
+    per_pass: int = SITES_PER_PASS,
 ) -> DataFrame:
-    """Add to usable points the nearest `site` and its `distance_km`; null without sites.
+    """Add to usable points the nearest `site` and its `distance_km`; null if there is none.
 
     Distances are on the flat city map, or along great circles if `on_globe`. Ties go to the smaller
-    site number. The sites travel to the rows, so nothing is shuffled. A list longer than `per_pass`
-    takes several passes, each keeping the best site so far.
+    site number. The columns `other_than` hold site numbers that a row may not take.
+
+    The sites travel to the rows, so nothing is shuffled. A list longer than `per_pass` takes
+    several passes, each keeping the best site so far.
     """
     remaining = iter(sites)
     best = points.withColumn("nearest", F.lit(None).cast(_NEAREST))
     while page := sorted(islice(remaining, per_pass)):
-        best = best.withColumn("nearest", F.least("nearest", _search(page, on_globe)(*POINT)))
+        found = _search(page, on_globe)(*POINT, *other_than)
+        best = best.withColumn("nearest", F.least("nearest", found))
         if len(page) == per_pass:
             best = materialize(best)
-    return best.selectExpr("* EXCEPT (nearest)", "inline(array(nearest))")
+    reached = "IF(nearest.distance_km < double('inf'), nearest, NULL)"
+    return best.selectExpr("* EXCEPT (nearest)", f"inline(array({reached}))")
 
 
 def _search(sites: list[Site], on_globe: bool) -> Callable:
@@ -58,11 +66,13 @@ def _search(sites: list[Site], on_globe: bool) -> Callable:
         return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(haversine))
 
     @F.pandas_udf(_NEAREST)
-    def nearest(longitude: pd.Series, latitude: pd.Series) -> pd.DataFrame:
+    def nearest(longitude: pd.Series, latitude: pd.Series, *barred: pd.Series) -> pd.DataFrame:
         x, y = longitude.to_numpy(), latitude.to_numpy()
         least, winner = np.full(len(x), np.inf), np.zeros(len(x), dtype=int)
         for site in range(len(numbers)):
             distance = distances(x, y, site)
+            for column in barred:
+                distance[column.to_numpy() == numbers[site]] = np.inf
             winner[distance < least] = site
             least = np.minimum(least, distance)
         return pd.DataFrame({"distance_km": least, "site": numbers[winner]})

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.geo import CELL
+from turnout.operators.joins import Lookup
 from turnout.workspace import materialize
 
 # Cell indexes are shifted by _ORIGIN to be positive, and then take _INDEX_BITS bits.
@@ -31,7 +32,7 @@ def with_regions(cells: DataFrame) -> DataFrame:
     nodes = cells.withColumn("region", F.expr(_cell_number(*CELL)))
     links = materialize(_links(nodes))
     for bits in sorted(row.bits for row in links.select("bits").distinct().collect()):
-        merged = materialize(_merge_inside_tiles(links.where(f"bits = {bits}")))
+        merged = Lookup(_merge_inside_tiles(links.where(f"bits = {bits}")))
         nodes = _relabel(nodes, merged, "region")
         links = _relabel(_relabel(links.where(f"bits > {bits}"), merged, "a"), merged, "b")
     return nodes.selectExpr(
@@ -50,8 +51,9 @@ def _links(nodes: DataFrame) -> DataFrame:
     """Touching cells `a` and `b`, with the size `bits` and the number of their smallest `tile`."""
 
     def tile(node: str, bits: int) -> str:
-        inside = (2**bits - 1) * (2**_INDEX_BITS + 1)
-        return f"({node} | {inside})"
+        """The last cell of the tile: the low bits of both indexes are all set."""
+        low_bits = 2**bits - 1
+        return f"({node} | {low_bits << _INDEX_BITS | low_bits})"
 
     cases = " ".join(
         f"WHEN {tile('a', bits)} = {tile('b', bits)}"
@@ -89,6 +91,6 @@ def _merge_inside_tiles(links: DataFrame) -> DataFrame:
     return links.groupBy("tile").applyInPandas(union_find, "label bigint, root bigint")
 
 
-def _relabel(rows: DataFrame, merged: DataFrame, column: str) -> DataFrame:
-    joined = rows.join(merged.toDF(column, "root"), column, "left")
-    return joined.withColumn(column, F.coalesce("root", column)).drop("root")
+def _relabel(rows: DataFrame, merged: Lookup, column: str) -> DataFrame:
+    joined = merged.join_to(rows.withColumnRenamed(column, "label"), ["label"])
+    return joined.withColumn(column, F.coalesce("root", "label")).drop("root", "label")

@@ -50,7 +50,7 @@ def pending_batches(
         return
     first, last = ((moment - datetime.min) // _TICK for moment in span)
     for batch_id in sorted({first + (last - first) * (n + 1) // count for n in range(count)}):
-        yield batch_id, pending.where(loaded_by(batch_id))
+        yield batch_id, spread(pending.where(loaded_by(batch_id)))
         pending = rows.where(f"NOT {loaded_by(batch_id)}")
 
 

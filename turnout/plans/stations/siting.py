@@ -80,6 +80,28 @@ def response_by_distance(
     return bands.selectExpr(*keys, "value_count AS incident_count", *figures)
 
 
+def closure_impact(
+    incidents: DataFrame, stations: DataFrame, radius_km: float = DEMAND_RADIUS_KM
+) -> DataFrame:
+    """If a station closed: which others would take its incidents, and from how much farther away.
+
+    One row per station and `backup_station`, which is null if there is no other station.
+    """
+    served = with_nearest_site(_places(incidents), _sites(stations))
+    today = served.where(f"distance_km <= {radius_km}").withColumnsRenamed(
+        {"site": "fire_station", "distance_km": "today_km"}
+    )
+    return (
+        with_nearest_site(today, _sites(stations), other_than=["fire_station"])
+        .groupBy("fire_station", F.col("site").alias("backup_station"))
+        .agg(
+            F.sum(WEIGHT).alias("incident_count"),
+            F.expr(f"sum({WEIGHT} * today_km) / sum({WEIGHT}) AS mean_distance_km"),
+            F.expr(f"sum({WEIGHT} * (distance_km - today_km)) / sum({WEIGHT}) AS mean_extra_km"),
+        )
+    )
+
+
 def relocate_stations(
     incidents: DataFrame,
     stations: DataFrame,
@@ -94,7 +116,7 @@ def relocate_stations(
     start = list(islice(_sites(stations), MAX_RELOCATED_STATIONS + 1))
     if len(start) > MAX_RELOCATED_STATIONS:
         raise ValueError(f"Cannot relocate more than {MAX_RELOCATED_STATIONS} stations at once")
-    places = tally(incidents.where(has_usable_point()), *POINT)
+    places = _places(incidents)
     in_range = with_nearest_site(places, start).where(f"distance_km <= {radius_km}")
     demand = materialize(in_range.select(*places.columns))
     current = {site.number: site for site in start}
@@ -123,6 +145,10 @@ def _centre(axis: str) -> Column:
     return F.expr(f"least(greatest({mean}, min({axis})), max({axis}))")
 
 
+def _places(incidents: DataFrame) -> DataFrame:
+    return tally(incidents.where(has_usable_point()), *POINT)
+
+
 def _sites(stations: DataFrame) -> Iterator[Site]:
     located = stations.where(has_usable_point()).select("fire_station", *POINT)
     return (Site(*row) for row in located.toLocalIterator())
@@ -197,6 +223,13 @@ def nearest_station_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return response_by_distance(incidents, read_table(spark, data_dir, SF.stations))
 
 
+@job
+def station_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much farther help would have to come if each San Francisco station closed."""
+    incidents = city_incidents(spark, data_dir, SF)
+    return closure_impact(incidents, read_table(spark, data_dir, SF.stations))
+
+
 @job
 def station_relocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where San Francisco's stations would stand at the centre of the demand they serve."""

@@ -17,6 +17,20 @@ SELECT fire_station, floor(km / 0.5)::INT AS band, count(*) AS incident_count,
 FROM assigned GROUP BY fire_station, band
 """
 
+STATION_CLOSURE_IMPACT = f"""{WITH_SOURCES},
+sites AS (SELECT fire_station, longitude AS x, latitude AS y FROM sf_stations WHERE {USABLE}),
+ranked AS (
+    SELECT (SELECT list_sort(list(struct_pack(
+                km := sqrt((88 * (longitude - x)) ** 2 + (111 * (latitude - y)) ** 2),
+                number := fire_station)))
+            FROM sites) AS near
+    FROM sf WHERE usable)
+SELECT near[1].number AS fire_station, near[2].number AS backup_station,
+    count(*) AS incident_count, avg(near[1].km) AS mean_distance_km,
+    avg(near[2].km - near[1].km) AS mean_extra_km
+FROM ranked WHERE near[1].km <= 10 GROUP BY ALL
+"""
+
 CONCURRENT_LOAD_RESPONSE = f"""{WITH_SOURCES},
 used AS (
     FROM nyc WHERE zipcode != '99999' AND response_s > 0 AND handling_s >= 0
