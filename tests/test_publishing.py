@@ -17,6 +17,7 @@ from turnout.plans.borough.cleaning import borough_cleaning_funnel, borough_inci
 from turnout.plans.borough.reports import borough_year_traffic_report, run_borough_analysis
 from turnout.plans.loads.conformed import incidents_conformed, replace_partitions
 from turnout.plans.loads.csv_ingest import incident_csv_ingest
+from turnout.plans.loads.revisions import incident_upsert_latest
 from turnout.plans.maps import sql as map_sql
 from turnout.plans.maps.density import incident_map_tiles
 from turnout.plans.maps.markers import zip_map_geojson
@@ -121,6 +122,13 @@ def test_an_absent_column_stops_the_job_before_it_writes(spark, tmp_path, capsys
         run_sf_zip_report(spark, incidents, [])
 
 
+def test_loads_cannot_be_merged_without_a_load_time(spark, tmp_path):
+    unstamped = {name: value for name, value in nyc().items() if name != "loaded_at"}
+    csv_file(tmp_path, "nyc_incidents", [unstamped])
+    with pytest.raises(MissingColumnsError, match="LOADED_AT"):
+        incident_upsert_latest(spark, str(tmp_path))
+
+
 def test_csv_round_trip_keeps_every_text(spark, tmp_path):
     texts = [None, "", " 007 ", 'a,"b"', "back\\slash\\", "two\nlines", "#hash", "ünï"]
     rows = literal_table(spark, enumerate(texts), "number int, text string")

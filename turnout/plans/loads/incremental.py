@@ -17,7 +17,7 @@ from turnout.functions.moments import EXACT, Moments
 from turnout.operators.cleaning import require_positive, require_present
 from turnout.operators.times import DURATIONS, with_durations
 from turnout.plans.inputs import city_incidents
-from turnout.plans.loads.revisions import BATCHES, pending_batches
+from turnout.plans.loads.revisions import BATCHES, VERSIONED_COLUMNS, pending_batches
 from turnout.sources.layouts import SF, City
 from turnout.sources.stored import KeyedTable
 from turnout.workspace import output_folder
@@ -121,5 +121,5 @@ def zip_summary_incremental(
 ) -> DataFrame:
     """Bring San Francisco's stored ZIP and year summary up to date with its loads."""
     summary = IncrementalZipSummary(spark, output_folder(spark, output_dir), SF)
-    summary.apply_loads(city_incidents(spark, data_dir, SF))
+    summary.apply_loads(city_incidents(spark, data_dir, SF, needed=VERSIONED_COLUMNS))
     return summary.read()

@@ -23,6 +23,16 @@ from turnout.workspace import output_folder
 
 BATCHES = 3
 
+# What a source must have for its records to be versioned.
+VERSIONED_COLUMNS = (
+    "incident_id",
+    "loaded_at",
+    "alarm_text",
+    "arrival_text",
+    "cleared_text",
+    "zipcode",
+)
+
 # What a correction can change, in the order that breaks ties between rows of one load.
 STATE = ("cleared_ts", "arrival_ts", "alarm_ts", "alarm_level", "zipcode")
 
@@ -173,12 +183,16 @@ def _with_state(incidents: DataFrame, city: City) -> DataFrame:
     return with_timestamps(timed, "alarm", "arrival", "cleared")
 
 
+def _nyc_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return city_incidents(spark, data_dir, NYC, needed=[*VERSIONED_COLUMNS, "alarm_level"])
+
+
 @job
 def incident_upsert_latest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge New York's loads, batch by batch, into a table of each incident's latest version."""
-    return upsert_loads(city_incidents(spark, data_dir, NYC), NYC, output_folder(spark, output_dir))
+    return upsert_loads(_nyc_records(spark, data_dir), NYC, output_folder(spark, output_dir))
 
 
 @job
@@ -186,11 +200,11 @@ def incident_revision_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every version of New York's incidents, so that past reports can be reproduced."""
-    history = revision_history(spread(city_incidents(spark, data_dir, NYC)), NYC)
+    history = revision_history(spread(_nyc_records(spark, data_dir)), NYC)
     return write_table(history, output_folder(spark, output_dir), "incident_history")
 
 
 @job
 def incident_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often corrections change a New York incident's response, severity or ZIP, per year."""
-    return correction_impact(spread(city_incidents(spark, data_dir, NYC)), NYC)
+    return correction_impact(spread(_nyc_records(spark, data_dir)), NYC)
