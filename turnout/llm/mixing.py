@@ -171,9 +171,10 @@ def _with_spans(docs: DataFrame, size: Column, weight: Column, recipe: Recipe) -
 
 def _selected_runs(targets: DataFrame, recipe: Recipe) -> DataFrame:
     """Add `runs`: the token ranges of a source's shuffled sequence that each shard takes."""
-    quotas = join_null_safe(targets, shard_quotas(targets, recipe), ["source"], "left")
     return (
-        quotas.selectExpr("*", f"explode(sequence(0, {recipe.max_epochs - 1})) AS epoch")
+        join_null_safe(targets, shard_quotas(targets, recipe), ["source"], "left")
+        .fillna(0, ["quota", "first_block", "block_tokens"])
+        .selectExpr("*", f"explode(sequence(0, {recipe.max_epochs - 1})) AS epoch")
         .selectExpr(
             "*",
             "greatest(first_block * block_tokens - epoch * source_size, 0) AS start",
