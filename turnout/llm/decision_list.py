@@ -126,13 +126,8 @@ def _round_between(low: float, high: float) -> float:
 
 
 def _prune(thresholds: list[Threshold], features: pd.DataFrame, wanted: pd.Series) -> Rule:
-    """The shortest start of a rule that does best on unseen examples, if some are wanted."""
+    """The shortest start of a rule that errs least on unseen examples, if some are wanted."""
     starts = [Rule(tuple(thresholds[: length + 1])) for length in range(len(thresholds))]
     if not wanted.any():
         return starts[-1]
-
-    def worth(rule: Rule) -> float:
-        covered = wanted[rule.holds(features)]
-        return (covered.sum() + 1) / (len(covered) + 2)
-
-    return max(starts, key=worth)
+    return max(starts, key=lambda rule: (rule.holds(features) == wanted).sum())
