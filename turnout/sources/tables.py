@@ -69,7 +69,8 @@ def write_table(
     path = f"{folder}/{name}"
     writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
