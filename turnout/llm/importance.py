@@ -30,7 +30,8 @@ from turnout.workspace import materialize
 BUCKETS = 2**15
 
 # The target model starts from the raw one, as if it had seen this many n-grams in each bucket.
-PRIOR_COUNT = 10.0
+# That keeps a small target from favouring its own documents over others like them.
+PRIOR_COUNT = 100.0
 
 _HISTOGRAM_BINS = 4096
 
@@ -161,6 +162,7 @@ def _estimate_good(keys: DataFrame) -> int:
     numbers, rows, good, bad = np.array(sorted(bins), np.int64).reshape(-1, 4).T
     if not good.any() or not bad.any():
         return int(rows.sum())
+    rows, good, bad = (np.bincount(numbers - numbers[0], counts) for counts in (rows, good, bad))
     errors = np.cumsum(good) - good + np.cumsum(bad[::-1])[::-1]
-    best = numbers[errors == errors.min()]
-    return int(rows[numbers >= best[np.searchsorted(best, (best[0] + best[-1]) / 2)]].sum())
+    best_cuts = np.flatnonzero(errors == errors.min())
+    return int(rows[best_cuts[len(best_cuts) // 2] :].sum())
