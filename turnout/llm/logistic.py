@@ -37,7 +37,8 @@ def fit_logistic(
     for _ in range(_MAX_STEPS):
         chances = sigmoid(margins(weights))
         gradient = totals(chances - labels) + penalties * weights
-        step = _solve(lambda v: totals(chances * (1 - chances) * margins(v)) + penalties * v, gradient)
+        variances = chances * (1 - chances)
+        step = _solve(lambda v: totals(variances * margins(v)) + penalties * v, gradient)
         current = loss(weights)
         if gradient @ step <= _TOLERANCE * current:
             return weights[:-1], float(weights[-1])

@@ -98,7 +98,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(docs, valid_text(), score, "score double, predicted int")
 
 
-def ngrams_present(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def ngrams_present(
+    texts: pa.Array, wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Sorted, distinct pairs of a text and the bucket of one of its n-grams.
 
     `wanted` is a mask over all buckets that leaves some out.
