@@ -38,6 +38,11 @@ def test_phrases_equal_a_greedy_substring_search(seed):
     assert np.flatnonzero(starts).tolist() == expected
 
 
+def test_a_long_periodic_text_is_parsed_in_linear_time():
+    starts = SuffixAutomaton.build(b"aaa").phrase_starts(np.full(3_000_000, ord("a"), np.uint8))
+    assert starts[::3].all() and starts.sum() == 1_000_000
+
+
 def test_held_out_accuracy_without_looking_at_held_out_labels(spark, delivered_dir, tmp_path):
     predicted, docs = document_languages(spark, delivered_dir), read(spark, delivered_dir, "documents")
     joined = predicted.join(docs, "doc_id")

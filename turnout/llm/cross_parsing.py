@@ -60,15 +60,7 @@ class SuffixAutomaton(NamedTuple):
         for step, column in enumerate(lanes):
             states[step] = current = table.take(current + column)
         states = states.T.ravel()
-
-        # Each lane began with a new phrase. Redo its start from the state in which the lane before
-        # it really ended, for as long as that changes anything; usually a few phrases.
-        places = np.arange(_LANE_BYTES, len(stream), _LANE_BYTES)
-        while len(places):
-            true = table[states[places - 1] + symbols[places]]
-            changed = true != states[places]
-            states[places] = true
-            places = places[changed & (places + 1 < len(stream))] + 1
+        _mend_seams(states[: len(stream)], symbols, table)
         return states[: len(stream)] < width * width
 
     def _table(self) -> tuple[np.ndarray, np.ndarray, int]:
@@ -88,3 +80,25 @@ class SuffixAutomaton(NamedTuple):
         from_root = self.sources == 0
         table[symbols[from_root]] = table[width + self.targets[from_root]]
         return symbols_of, table.ravel(), width
+
+
+def _mend_seams(states: np.ndarray, symbols: np.ndarray, table: np.ndarray) -> None:
+    """Redo the start of each lane from the state in which the lane before it really ended.
+
+    Both parses usually agree again within a few phrases. In periodic text they may never, and
+    what is then left is redone byte by byte, so the time stays linear.
+    """
+    places = np.arange(_LANE_BYTES, len(states), _LANE_BYTES)
+    for _ in range(_LANE_BYTES):
+        true = table[states[places - 1] + symbols[places]]
+        changed = true != states[places]
+        states[places] = true
+        places = places[changed & (places + 1 < len(states))] + 1
+
+    states, symbols, table = map(memoryview, (states, symbols, table))
+    for start in places.tolist():
+        for place in range(start, len(states)):
+            true = table[states[place - 1] + symbols[place]]
+            if true == states[place]:
+                break
+            states[place] = true
