@@ -47,13 +47,13 @@ def test_filters_do_not_parse_a_time_again(spark, awkward_dir, capsys):
 
 
 def test_a_stored_table_is_read_only_for_the_days_asked_for(spark, tmp_path, capsys):
-    table = KeyedTable(spark, str(tmp_path), "day date", ["day"])
+    table = KeyedTable(spark, str(tmp_path), "day date", ["day"], zone="unix_date(day)")
     for batch_id, day in enumerate(["0001-01-01", "2020-01-02"]):
         table.upsert(literal_table(spark, [(day,)], "day date"), batch_id)
     found = table.read(matching=literal_table(spark, [("0001-01-01",)], "day date"))
     found.explain("formatted")
-    assert "EqualTo(day,0001-01-01)" in capsys.readouterr().out
-    assert found.count() == 1
+    assert "EqualTo(zone,-719162)" in capsys.readouterr().out
+    assert found.count() == len(found.inputFiles()) == 1
 
 
 def test_jobs_leave_nothing_cached(spark, awkward_dir):

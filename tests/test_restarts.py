@@ -19,8 +19,9 @@ from turnout.plans.loads.incremental import IncrementalZipSummary, zip_summary_i
 from turnout.plans.loads.revisions import (
     as_of,
     current_incidents,
+    incident_upsert_latest,
+    keyless_incidents,
     revision_history,
-    upsert_batch,
     upsert_loads,
 )
 from turnout.sources.layouts import NYC, SF
@@ -87,7 +88,7 @@ def test_stream_resumes_after_a_stop(spark, parted_dir, tmp_path, name, table, c
 
 
 def test_a_late_call_joins_two_stored_episodes(spark, tmp_path):
-    def deliver(name: str, *calls: tuple[int, datetime]) -> list[tuple]:
+    def arrive(name: str, *calls: tuple[int, datetime]) -> list[tuple]:
         rows = [samples.nyc(alarm=alarm, incident_id=key) for key, alarm in calls]
         samples.write_file(tmp_path / "nyc_incidents.parquet" / name, "nyc_incidents", rows)
         episodes = stream_fire_box_episodes(spark, str(tmp_path), str(tmp_path / "out"))
@@ -95,8 +96,8 @@ def test_a_late_call_joins_two_stored_episodes(spark, tmp_path):
 
     before, late = datetime(2020, 1, 1, 23, 40), datetime(2020, 1, 2, 0, 10)
     after, last = datetime(2020, 1, 2, 0, 40), datetime(2020, 1, 2, 1)
-    assert deliver("0.parquet", (1, before), (1, after), (2, last)) == [(after, last, 2)]
-    assert deliver("1.parquet", (3, late)) == [(before, last, 3)]
+    assert arrive("0.parquet", (1, before), (1, after), (2, last)) == [(after, last, 2)]
+    assert arrive("1.parquet", (3, late)) == [(before, last, 3)]
 
 
 def test_an_episode_may_last_for_months(spark, tables):
@@ -137,33 +138,87 @@ def test_landing_folder_loads_each_file_once(spark, tmp_path, configure):
     assert_same_rows(stored.quarantine.read().drop("path"), run_sql(rejected, delivered))
 
 
-def test_upsert_stays_readable_after_a_stop_and_then_finishes(spark, awkward_dir, tmp_path):
-    incidents, folder = city_incidents(spark, awkward_dir, NYC), str(tmp_path)
-    early = rows_of(upsert_loads(incidents.where("year(loaded_at) < 2016"), NYC, folder, batches=1))
-    with stopped_at("current_incidents", write=1, complete=False):
-        upsert_loads(incidents, NYC, folder)
-    assert rows_of(current_incidents(spark, folder).read()) == early
+def test_an_empty_file_gets_a_ledger_row(spark, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    for name in ("first.csv", "second.csv"):
+        (landing / name).touch()
+        (landing / f"_{name}").touch()
+        ledger = ingest_landing_folder(spark, str(landing), str(tmp_path / "out"))
+    assert rows_of(ledger) == [(name, 0, 0, None, None) for name in ("first.csv", "second.csv")]
 
-    expected = run_sql(loads_sql.INCIDENT_UPSERT_LATEST, awkward_dir)
+
+def deliver(folder: Path, table: str, name: str, rows: list[dict]) -> str:
+    """Add a file to a table of a data folder, and return the table's location."""
+    samples.write_file(folder / f"{table}.parquet" / f"{name}.parquet", table, rows)
+    return str(folder / f"{table}.parquet")
+
+
+def assert_merged_like_one_run(spark, current, data_dir: Path, folder: str) -> None:
+    assert_same_rows(current, run_sql(loads_sql.INCIDENT_UPSERT_LATEST, str(data_dir)))
+    without_key = run_sql("FROM nyc_incidents WHERE im_incident_key IS NULL", str(data_dir))
+    assert_same_rows(keyless_incidents(spark, folder, NYC), without_key)
+
+
+@pytest.fixture
+def inbox(tmp_path_factory) -> Path:
+    """A data folder whose tables are folders, still without rows."""
+    folder = tmp_path_factory.mktemp("inbox")
+    for table in samples.LAYOUTS:
+        deliver(folder, table, "empty", [])
+    return folder
+
+
+@pytest.mark.parametrize("write", [1, 2])
+def test_upsert_stays_readable_after_a_stop_and_then_finishes(spark, inbox, tmp_path, write):
+    rows, folder = samples.awkward_tables()["nyc_incidents"], str(tmp_path)
+    location = deliver(inbox, "nyc_incidents", "a", rows[0::3])
+    early = rows_of(upsert_loads(spark, location, NYC, folder, batches=1))
+    deliver(inbox, "nyc_incidents", "b", rows[1::3])
+    with stopped_at("current_incidents", write, complete=False):
+        upsert_loads(spark, location, NYC, folder)
+    assert (rows_of(current_incidents(spark, folder).read()) == early) == (write == 1)
+
+    deliver(inbox, "nyc_incidents", "c", rows[2::3])
     for _ in range(2):
-        assert_same_rows(upsert_loads(incidents, NYC, folder, batches=2), expected)
-    keyless = spark.read.parquet(f"{folder}/keyless_incidents").drop("batch")
-    without_key = run_sql("FROM nyc_incidents WHERE im_incident_key IS NULL", awkward_dir)
-    assert_same_rows(keyless, without_key)
+        current = upsert_loads(spark, location, NYC, folder, batches=2)
+        assert_merged_like_one_run(spark, current, inbox, folder)
+
+
+def deliveries(table: str) -> list[tuple[str, list[dict]]]:
+    """Late loads split over two files, then older ones, a file sent again and a file replaced."""
+    rows = sorted(samples.awkward_tables()[table], key=lambda row: row["loaded_at"])
+    older, newer = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+    contents = [newer[::2], newer[1::2], older[::2], newer[::2], older]
+    return list(zip(["a", "b", "c", "a again", "c"], contents))
+
+
+def test_upsert_over_several_runs_equals_one_run(spark, inbox, tmp_path):
+    for name, rows in deliveries("nyc_incidents"):
+        deliver(inbox, "nyc_incidents", name, rows)
+        current = incident_upsert_latest(spark, str(inbox), str(tmp_path))
+        assert_merged_like_one_run(spark, current, inbox, str(tmp_path))
+
+
+def test_summary_over_several_runs_equals_one_run(spark, inbox, tmp_path):
+    for name, rows in deliveries("sf_incidents"):
+        deliver(inbox, "sf_incidents", name, rows)
+        summary = zip_summary_incremental(spark, str(inbox), str(tmp_path))
+        assert_same_rows(summary, run_sql(loads_sql.ZIP_SUMMARY_INCREMENTAL, str(inbox)))
 
 
-def test_upsert_ignores_batch_order_and_repeats(spark, parted_dir, tmp_path):
-    table = current_incidents(spark, str(tmp_path))
-    for batch_id, part in enumerate([2, 0, 1, 2]):
-        rows = spark.read.parquet(f"{parted_dir}/nyc_incidents.parquet/{part}.parquet")
-        upsert_batch(table, NYC.incidents.conform(rows), NYC, batch_id)
-    assert_same_rows(table.read(), run_sql(loads_sql.INCIDENT_UPSERT_LATEST, parted_dir))
+def test_a_version_that_arrives_late_withdraws_nothing(spark, inbox, tmp_path):
+    older = samples.sf(900, loaded_at=samples.NOON - timedelta(days=1))
+    for name, rows in ("a", [samples.sf(100)]), ("b", [samples.sf(300, incident_id=2), older]):
+        deliver(inbox, "sf_incidents", name, rows)
+        summary = zip_summary_incremental(spark, str(inbox), str(tmp_path))
+    assert rows_of(summary, "incident_count", "mean_response_s") == [(2, 200.0)]
 
 
-def test_history_reproduces_an_earlier_current_table(spark, awkward_dir, tmp_path):
+def test_history_reproduces_an_earlier_current_table(spark, awkward_dir, tables):
     incidents, moment = city_incidents(spark, awkward_dir, NYC), datetime(2018, 12, 5)
-    loaded = incidents.where(f"loaded_at <= TIMESTAMP_NTZ '{moment}'")
-    then = upsert_loads(loaded, NYC, str(tmp_path), batches=1).drop("loaded_at")
+    rows = samples.awkward_tables()["nyc_incidents"]
+    loaded = tables(nyc_incidents=[row for row in rows if row["loaded_at"] <= moment])
+    then = incident_upsert_latest(spark, loaded).drop("loaded_at")
     assert rows_of(as_of(revision_history(incidents, NYC), moment), *then.columns) == rows_of(then)
 
 
@@ -172,7 +227,7 @@ def test_summary_catches_up_after_a_stop_between_its_tables(spark, awkward_dir,
         zip_summary_incremental(spark, awkward_dir, str(tmp_path))
     summary = IncrementalZipSummary(spark, str(tmp_path), SF)
     for _ in range(2):
-        summary.apply_loads(city_incidents(spark, awkward_dir, SF), batches=2)
+        summary.apply_loads(f"{awkward_dir}/sf_incidents.parquet", batches=2)
         assert_same_rows(summary.read(), run_sql(loads_sql.ZIP_SUMMARY_INCREMENTAL, awkward_dir))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +16,8 @@ def constant(values: list, data_type: str | ArrayType) -> Column:
     `lit` would make a call to the JVM for every element; this makes a single one.
     """
     return F.from_json(F.lit(json.dumps(values)), data_type, {"mode": "FAILFAST"})
+
+
+def is_among(expression: str, numbers: Collection[int]) -> Column:
+    """Whether a SQL expression is one of some whole numbers, in a form that reaches a scan."""
+    return F.expr(f"{expression} IN ({', '.join(map(str, numbers))})" if numbers else "false")

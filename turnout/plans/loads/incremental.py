@@ -16,10 +16,11 @@ from turnout.functions import clock
 from turnout.functions.moments import EXACT, Moments
 from turnout.operators.cleaning import require_positive, require_present
 from turnout.operators.times import DURATIONS, with_durations
-from turnout.plans.inputs import city_incidents
-from turnout.plans.loads.revisions import BATCHES, VERSIONED_COLUMNS, pending_batches
+from turnout.plans.loads.revisions import VERSIONED_COLUMNS
+from turnout.sources.intake import BATCHES, Intake
 from turnout.sources.layouts import SF, City
-from turnout.sources.stored import KeyedTable
+from turnout.sources.stored import KeyedTable, key_range
+from turnout.sources.tables import read_source, table_location
 from turnout.workspace import output_folder
 
 # The fields of a version, in the order in which two versions are compared.
@@ -38,13 +39,16 @@ class IncrementalZipSummary:
     """The summary stored in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str, city: City) -> None:
+        self.spark = spark
         self.city = city
+        self.intake = Intake(spark, f"{folder}/counted_files")
         version = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _VERSION.items())}>"
         self.counted = KeyedTable(
             spark,
             f"{folder}/counted_incidents",
             f"incident_id bigint, version {version}, replaced {version}",
             ["incident_id"],
+            zone=key_range("incident_id"),
         )
         sums = ", ".join(f"{name} {EXACT}" for name in _SUMS)
         self.sums = KeyedTable(
@@ -54,11 +58,20 @@ class IncrementalZipSummary:
             _GROUP,
         )
 
-    def apply_loads(self, incidents: DataFrame, batches: int = BATCHES) -> None:
-        """Apply the loads that are new since the last run, in load order."""
+    def apply_loads(self, location: str, batches: int = BATCHES) -> None:
+        """Apply the files at `location` that are new since the last run, in load order.
+
+        Files may split a load, repeat one, or hold an older one than those already applied.
+        """
+
+        def parse(rows: DataFrame) -> DataFrame:
+            timed = with_durations(require_present(rows, ["incident_id"]), self.city)
+            return timed.select("incident_id", *_VERSION)
+
         self._advance_sums()
-        keyed = require_present(incidents, ["incident_id"])
-        for batch_id, batch in pending_batches(keyed, self.counted.batch_ids(), batches):
+        source = read_source(self.spark, location, self.city.incidents, VERSIONED_COLUMNS)
+        done = self.counted.batch_ids()
+        for batch_id, batch in self.intake.pending_batches(location, source, parse, done, batches):
             self.counted.upsert(self._newer_versions(batch), batch_id)
             self._advance_sums()
 
@@ -73,13 +86,13 @@ class IncrementalZipSummary:
         return groups.select(*_GROUP, *statistics, "incident_count")
 
     def _newer_versions(self, batch: DataFrame) -> DataFrame:
-        """Each incident's latest version in a batch. Earlier batches hold only older loads."""
+        """Each incident's latest version in a batch, if it beats the one that counts so far."""
         stored = self.counted.read(matching=batch.select("incident_id").distinct())
         return (
-            with_durations(batch, self.city)
-            .groupBy("incident_id")
+            batch.groupBy("incident_id")
             .agg(F.max(F.struct(*_VERSION)).alias("version"))
             .join(stored.selectExpr("incident_id", "version AS replaced"), "incident_id", "left")
+            .where("replaced IS NULL OR version > replaced")
         )
 
     def _advance_sums(self) -> None:
@@ -121,5 +134,5 @@ def zip_summary_incremental(
 ) -> DataFrame:
     """Bring San Francisco's stored ZIP and year summary up to date with its loads."""
     summary = IncrementalZipSummary(spark, output_folder(spark, output_dir), SF)
-    summary.apply_loads(city_incidents(spark, data_dir, SF, needed=VERSIONED_COLUMNS))
+    summary.apply_loads(table_location(spark, data_dir, SF.incidents))
     return summary.read()

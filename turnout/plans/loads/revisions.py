@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +15,12 @@ from turnout.operators.skew import hot_keys
 from turnout.operators.summaries import greatest_row
 from turnout.operators.times import with_durations, with_timestamps
 from turnout.plans.inputs import city_incidents
+from turnout.sources.intake import BATCHES, Intake
 from turnout.sources.layouts import NYC, City
-from turnout.sources.stored import BatchTable, KeyedTable
-from turnout.sources.tables import spread, write_table
+from turnout.sources.stored import BatchTable, KeyedTable, key_range
+from turnout.sources.tables import read_source, spread, table_location, write_table
 from turnout.workspace import output_folder
 
-BATCHES = 3
-
 # What a source must have for its records to be versioned.
 VERSIONED_COLUMNS = (
     "incident_id",
@@ -41,66 +39,53 @@ _TICK = timedelta(microseconds=1)
 _LOAD_BLOCKS = 2**16
 
 
-def pending_batches(
-    rows: DataFrame, applied: Sequence[int], count: int = BATCHES
-) -> Iterator[tuple[int, DataFrame]]:
-    """The rows loaded after the `applied` batches, as up to `count` batches in load order.
-
-    A batch's number is the last `loaded_at` it covers, in microseconds. The stored tables thus
-    record how far they have come, and a later run takes up the loads that are new since. That
-    relies on rows being stamped as they land, and on loads becoming visible whole.
-    """
-
-    def loaded_by(batch_id: int) -> str:
-        return f"loaded_at <= TIMESTAMP_NTZ '{datetime.min + batch_id * _TICK}'"
-
-    pending = rows.where(f"NOT {loaded_by(max(applied))}") if applied else rows
-    span = pending.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if span[0] is None:
-        return
-    first, last = ((moment - datetime.min) // _TICK for moment in span)
-    for batch_id in sorted({first + (last - first) * (n + 1) // count for n in range(count)}):
-        yield batch_id, spread(pending.where(loaded_by(batch_id)))
-        pending = rows.where(f"NOT {loaded_by(batch_id)}")
-
-
 def current_incidents(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of each incident's latest version. An older version never replaces a newer one."""
     schema = (
         "incident_id bigint, alarm_ts timestamp_ntz, arrival_ts timestamp_ntz,"
         " cleared_ts timestamp_ntz, alarm_level string, zipcode string, loaded_at timestamp_ntz"
     )
-    path = f"{folder}/current_incidents"
-    return KeyedTable(spark, path, schema, ["incident_id"], precedence=["loaded_at", *STATE])
+    path, precedence = f"{folder}/current_incidents", ["loaded_at", *STATE]
+    return KeyedTable(spark, path, schema, ["incident_id"], precedence, key_range("incident_id"))
 
 
-def upsert_batch(table: KeyedTable, incidents: DataFrame, city: City, batch_id: int) -> None:
-    """Insert a batch's new incidents and update its known ones. Batches may come in any order."""
-    latest = greatest_row(_with_state(incidents, city), table.keys, table.precedence)
-    table.upsert(latest, batch_id)
+def keyless_incidents(spark: SparkSession, folder: str, city: City) -> DataFrame:
+    """The rows that were set aside for lack of a key; of a replaced file, only its latest."""
+    latest = Intake(spark, f"{folder}/merged_files").latest_files()
+    rows = _quarantine(spark, folder, city).read().join(latest, "file_id", "left_semi")
+    return rows.drop("file_id")
 
 
 def upsert_loads(
-    incidents: DataFrame, city: City, folder: str, batches: int = BATCHES
+    spark: SparkSession, location: str, city: City, folder: str, batches: int = BATCHES
 ) -> DataFrame:
-    """Merge the loads not yet applied into `current_incidents`, and return that table.
+    """Merge the files at `location` that are new into `current_incidents`, and return that table.
 
-    Rows without a key go to the table `keyless_incidents`. After a stop, run it again.
+    Files may come in any order, split a load or repeat one. Rows without a key go to
+    `keyless_incidents`. After a stop, run it again.
     """
-    spark = incidents.sparkSession
-    keyless = city.incidents.with_stored_names(incidents.where("incident_id IS NULL"))
-    quarantine = BatchTable(spark, f"{folder}/keyless_incidents", keyless.schema.toDDL())
-    for batch_id, batch in pending_batches(keyless, quarantine.batch_ids(), count=1):
-        quarantine.append(batch, batch_id)
-
-    current = current_incidents(spark, folder)
-    for batch_id, batch in pending_batches(incidents, current.batch_ids(), batches):
-        upsert_batch(current, batch, city, batch_id)
-    if not current.snapshots.batch_ids():
-        current.take_snapshot()  # after a backfill, which would otherwise be merged on every read
+    source = read_source(spark, location, city.incidents, [*VERSIONED_COLUMNS, "alarm_level"])
+    current, quarantine = current_incidents(spark, folder), _quarantine(spark, folder, city)
+
+    def parse(rows: DataFrame) -> DataFrame:
+        keyless = F.when(F.isnull("incident_id"), F.struct(*rows.columns)).alias("keyless")
+        return _with_times(rows, city).select(*current.keys, *current.precedence, keyless)
+
+    intake = Intake(spark, f"{folder}/merged_files")
+    pending = intake.pending_batches(location, source, parse, current.batch_ids(), batches)
+    for batch_id, batch in pending:
+        keyless = batch.where("incident_id IS NULL").select("keyless.*")
+        quarantine.append(city.incidents.with_stored_names(keyless), batch_id)
+        keyed = require_present(batch, current.keys)
+        current.upsert(greatest_row(keyed, current.keys, current.precedence), batch_id)
     return current.read()
 
 
+def _quarantine(spark: SparkSession, folder: str, city: City) -> BatchTable:
+    columns = ", ".join(f"{field.stored} {field.type}" for field in city.incidents.fields)
+    return BatchTable(spark, f"{folder}/keyless_incidents", f"{columns}, file_id bigint")
+
+
 def revision_history(incidents: DataFrame, city: City) -> DataFrame:
     """Every version of each incident, with the period of load times in which it was current.
 
@@ -179,8 +164,11 @@ def correction_impact(incidents: DataFrame, city: City) -> DataFrame:
 
 
 def _with_state(incidents: DataFrame, city: City) -> DataFrame:
-    timed = with_durations(require_present(incidents, ["incident_id"]), city)
-    return with_timestamps(timed, "alarm", "arrival", "cleared")
+    return _with_times(require_present(incidents, ["incident_id"]), city)
+
+
+def _with_times(incidents: DataFrame, city: City) -> DataFrame:
+    return with_timestamps(with_durations(incidents, city), "alarm", "arrival", "cleared")
 
 
 def _nyc_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +180,8 @@ def incident_upsert_latest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge New York's loads, batch by batch, into a table of each incident's latest version."""
-    return upsert_loads(_nyc_records(spark, data_dir), NYC, output_folder(spark, output_dir))
+    location = table_location(spark, data_dir, NYC.incidents)
+    return upsert_loads(spark, location, NYC, output_folder(spark, output_dir))
 
 
 @job

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,15 @@ def require_path(spark: SparkSession, location: str) -> str:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing files and folders that a path or glob pattern names."""
+    return [status.getPath().toString() for status in _statuses(spark, pattern)]
+
+
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files of no bytes in a folder, which Spark's readers pass over."""
+    entries = _statuses(spark, f"{folder}/[^._]*")
+    return [entry.getPath().getName() for entry in entries if not entry.getLen() and entry.isFile()]
+
+
+def _statuses(spark: SparkSession, pattern: str) -> Iterable:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    statuses = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in statuses or ()]
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()

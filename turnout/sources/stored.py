@@ -8,24 +8,60 @@ as the batch, not as much as the table. Each table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections import Counter
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.functions.constants import is_among
 from turnout.operators.joins import Lookup
 from turnout.operators.summaries import greatest_row
 from turnout.sources.folders import matching_paths
 from turnout.sources.tables import literal_table
 
+SNAPSHOT_EVERY = 32
+
+# A partition holds 2 ** 5 zones: about a month, if zones are days.
+_ZONE_BITS = 5
+
+
+class Folder(NamedTuple):
+    """What one batch wrote to one partition. A table without partitions has only part 0."""
+
+    batch: int
+    part: int
+    path: str
+
+
+class Partition(NamedTuple):
+    """The folder of a partition's latest snapshot, if it has one, and those of later changes."""
+
+    snapshot: list[Folder]
+    changes: list[Folder]
+
+
+def key_range(key: str) -> str:
+    """A zone for whole-number keys: ranges of 65,536 keys, numbered in a cycle of 16,384."""
+    return f"pmod(shiftright({key}, 16), 16384)"
+
 
 class BatchTable:
-    """An append-only table. Batches are numbered by the caller, in rising order."""
+    """An append-only table. Batches are numbered by the caller, in rising order.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    `zone` is SQL for an integer with a bounded number of values, such as a day. With it, each
+    batch is partitioned by runs of zones and sorted by zone, so that a reader can skip the rest.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, zone: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.zone = zone
 
     def batch_ids(self) -> list[int]:
         """The complete batches, oldest first."""
@@ -34,30 +70,124 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it is already complete."""
-        if batch_id not in self.batch_ids():
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
-
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of some complete batches, with their `batch` number."""
+        if batch_id in self.batch_ids():
+            return
+        writer = rows.write
+        if self.zone:
+            zone = F.expr(self.zone).cast("int")
+            zoned = rows.withColumns({"zone": zone, "part": F.shiftright(zone, _ZONE_BITS)})
+            ordered = zoned.hint("rebalance", "part").sortWithinPartitions("part", "zone")
+            writer = ordered.write.partitionBy("part")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+
+    def folders(self, before: int | None = None) -> list[Folder]:
+        """The folders of the complete batches, or of those `before` one."""
+        ids = {number for number in self.batch_ids() if before is None or number < before}
+        if not self.zone:
+            return [Folder(number, 0, f"{self.path}/batch={number}") for number in ids]
+        paths = matching_paths(self.spark, f"{self.path}/batch=*/part=*") if ids else []
+        found = (Folder(*map(int, re.findall(r"=(-?\d+)", path)[-2:]), path) for path in paths)
+        return [folder for folder in found if folder.batch in ids]
+
+    def read_folders(
+        self, folders: Sequence[Folder], zones: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows of some folders, or those in some `zones`, with their `batch` number."""
         schema = f"{self.schema}, batch bigint"
-        if not batch_ids:
+        if not folders:
             return literal_table(self.spark, [], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={batch_id}" for batch_id in batch_ids))
+        reader = self.spark.read.schema(f"{schema}, zone int").option("basePath", self.path)
+        rows = reader.parquet(*(folder.path for folder in folders))
+        return (rows if zones is None else rows.where(is_among("zone", zones))).drop("zone", "part")
+
+    def read_batches(self, batch_ids: Collection[int]) -> DataFrame:
+        """The rows of some complete batches, with their `batch` number."""
+        return self.read_folders([folder for folder in self.folders() if folder.batch in batch_ids])
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self.read_batches(self.batch_ids()).drop("batch")
+        return self.read_folders(self.folders()).drop("batch")
+
+
+class CompactedTable:
+    """An append-only table in which each partition is a snapshot and the changes since.
+
+    Once `snapshot_every` batches have written to a partition, that partition alone is folded into
+    a new snapshot, which keeps reads short. Nothing is ever deleted here: what is older than a
+    partition's snapshot is left to a retention policy.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        zone: str | None = None,
+        snapshot_every: int | None = None,
+    ) -> None:
+        self.zone = zone
+        self.snapshot_every = snapshot_every or SNAPSHOT_EVERY
+        self.changes = BatchTable(spark, f"{path}/changes", schema, zone)
+        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema, zone)
+
+    def batch_ids(self) -> list[int]:
+        """The batches applied so far, oldest first."""
+        return sorted({*self.snapshots.batch_ids(), *self.changes.batch_ids()})
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, unless it is already complete."""
+        self.changes.append(rows, batch_id)
+        if len(self.changes.batch_ids()) >= self.snapshot_every:
+            self.take_snapshot(self.snapshot_every)
 
+    def take_snapshot(self, min_changes: int = 1) -> None:
+        """Fold each partition that has changed at least so often since its last snapshot."""
+        due = [part for part in self._partitions().values() if len(part.changes) >= min_changes]
+        if due:
+            self.snapshots.append(self._whole(due), self.batch_ids()[-1])
 
-class KeyedTable:
-    """A table with one current row per key, stored as a snapshot and the changes since.
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that were current `before` a batch.
+
+        `matching` holds distinct values of some key columns, including those that the zone is made
+        from. Only their partitions are opened, and other rows are dropped at the scan.
+        """
+        parts = self._partitions(before)
+        if matching is None or not parts:
+            return self._whole(parts.values())
+        wanted, zones = Lookup(matching), None
+        if self.zone:
+            zones = [zone for (zone,) in wanted.rows.selectExpr(self.zone).distinct().collect()]
+            parts = {n: parts[n] for n in parts.keys() & {zone >> _ZONE_BITS for zone in zones}}
+        rows = self._scan(parts.values(), zones)
+        return self._current(wanted.join_to(rows, matching.columns, "left_semi"))
+
+    def _partitions(self, before: int | None = None) -> dict[int, Partition]:
+        parts = {one.part: Partition([one], []) for one in sorted(self.snapshots.folders(before))}
+        for folder in self.changes.folders(before):
+            part = parts.setdefault(folder.part, Partition([], []))
+            if all(folder.batch > snapshot.batch for snapshot in part.snapshot):
+                part.changes.append(folder)
+        return parts
+
+    def _scan(self, parts: Collection[Partition], zones: Sequence[int] | None = None) -> DataFrame:
+        old = self.snapshots.read_folders([one for part in parts for one in part.snapshot], zones)
+        new = self.changes.read_folders([one for part in parts for one in part.changes], zones)
+        return old.unionByName(new)
+
+    def _whole(self, parts: Collection[Partition]) -> DataFrame:
+        return self._current(self._scan(parts))
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("batch")
+
+
+class KeyedTable(CompactedTable):
+    """A table with one current row per key. Its zone must follow from the key.
 
     Among the stored versions of a key, the one with the greatest `precedence` columns is current;
-    without `precedence`, or between equals, it is that of the latest batch. After every
-    `snapshot_every` batches the changes are folded into a new snapshot, which keeps reads short.
-    Nothing is ever deleted here: what is older than the snapshot is left to a retention policy.
+    without `precedence`, or between equals, it is that of the latest batch.
     """
 
     def __init__(
@@ -67,17 +197,12 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
-        snapshot_every: int = 32,
+        zone: str | None = None,
+        snapshot_every: int | None = None,
     ) -> None:
+        super().__init__(spark, path, f"{schema}, deleted boolean", zone, snapshot_every)
         self.keys = list(keys)
         self.precedence = list(precedence)
-        self.snapshot_every = snapshot_every
-        self.changes = BatchTable(spark, f"{path}/changes", f"{schema}, deleted boolean")
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", self.changes.schema)
-
-    def batch_ids(self) -> list[int]:
-        """The batches applied so far, oldest first."""
-        return sorted({*self.snapshots.batch_ids(), *self.changes.batch_ids()})
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Insert or update `rows` and remove the keys in `deleted`, all or nothing.
@@ -87,61 +212,34 @@ class KeyedTable:
         if deleted is not None:
             removals = deleted.select(*self.keys, F.lit(True).alias("deleted"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
-        self.changes.append(rows, batch_id)
-        if len(self._parts()[1]) >= self.snapshot_every:
-            self.take_snapshot()
-
-    def take_snapshot(self) -> None:
-        """Store the current rows as one plain Parquet folder, which later reads start from."""
-        if unfolded := self._parts()[1]:
-            self.snapshots.append(self.read(), unfolded[-1])
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that were current `before` a batch.
-
-        `matching` holds distinct values of some key columns; other rows are dropped at the scan.
-        """
-        snapshot_ids, change_ids = self._parts(before)
-        snapshot = self.snapshots.read_batches(snapshot_ids)
-        changes = self.changes.read_batches(change_ids)
-        if matching is not None and (snapshot_ids or change_ids):
-            wanted = Lookup(matching)
-            for column in (name for name, kind in matching.dtypes if kind == "date"):
-                days = wanted.on_its_days(column)
-                snapshot, changes = snapshot.where(days), changes.where(days)
-            snapshot, changes = (
-                wanted.join_to(part, matching.columns, "left_semi") for part in (snapshot, changes)
-            )
-        if len(snapshot_ids) + len(change_ids) <= 1:
-            current = snapshot.unionByName(changes)
-        elif snapshot_ids and matching is None:
-            current = self._apply(changes, snapshot)
-        else:
-            current = self._resolve(snapshot.unionByName(changes))
-        return current.where("deleted IS NULL").drop("deleted", "batch")
-
-    def _apply(self, changes: DataFrame, snapshot: DataFrame) -> DataFrame:
-        """Merge changes into a snapshot. If they are few, its other rows are not shuffled."""
-        key_hash = F.xxhash64(*self.keys).alias("key_hash")
-        changed = Lookup(changes.select(key_hash).distinct())
-        if not changed.fits_in_memory:
-            return self._resolve(snapshot.unionByName(changes))
-        contested, untouched = (
-            changed.join_to(snapshot.select("*", key_hash), ["key_hash"], how).drop("key_hash")
-            for how in ("left_semi", "left_anti")
-        )
-        return untouched.unionByName(self._resolve(contested.unionByName(changes)))
-
-    def _resolve(self, versions: DataFrame) -> DataFrame:
+        self.append(rows, batch_id)
+
+    def _whole(self, parts: Collection[Partition]) -> DataFrame:
+        """Shuffle neither a partition of one folder nor a snapshot to which few changes apply."""
+        single = [part for part in parts if len(part.snapshot + part.changes) == 1]
+        young = [part for part in parts if not part.snapshot and len(part.changes) > 1]
+        amended = [part for part in parts if part.snapshot and part.changes]
+        settled, contested = self._scan(single), self._scan(young)
+        if amended:
+            key_hash = F.xxhash64(*self.keys).alias("key_hash")
+            changes = self._scan([Partition([], part.changes) for part in amended])
+            changed, rows = Lookup(changes.select(key_hash).distinct()), self._scan(amended)
+            if changed.fits_in_memory:
+                hashed = rows.select("*", key_hash)
+                rows, untouched = (
+                    changed.join_to(hashed, ["key_hash"], how).drop("key_hash")
+                    for how in ("left_semi", "left_anti")
+                )
+                settled = settled.unionByName(untouched)
+            contested = contested.unionByName(rows)
+        return _existing(settled).unionByName(self._current(contested))
+
+    def _current(self, rows: DataFrame) -> DataFrame:
         """The winning version of each key."""
-        order = dict.fromkeys([*self.precedence, "batch", *versions.columns])
+        order = dict.fromkeys([*self.precedence, "batch", *rows.columns])
         compared = [column for column in order if column not in self.keys]
-        return greatest_row(versions, self.keys, compared).select(*versions.columns)
-
-    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the batches of changes that follow it."""
-        snapshots, changes = (
-            [batch_id for batch_id in part.batch_ids() if before is None or batch_id < before]
-            for part in (self.snapshots, self.changes)
-        )
-        return snapshots[-1:], [i for i in changes if not snapshots or i > snapshots[-1]]
+        return _existing(greatest_row(rows, self.keys, compared).select(*rows.columns))
+
+
+def _existing(rows: DataFrame) -> DataFrame:
+    return rows.where("deleted IS NULL").drop("deleted", "batch")

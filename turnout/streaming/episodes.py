@@ -2,7 +2,8 @@
 
 Spark's session windows need a watermark and cannot count distinct keys, and a late call here may
 join two old episodes. So the calls and the episodes are stored, and each batch rebuilds only the
-episodes that its calls come near.
+episodes that its calls come near. Both tables are laid out by day, and an episode is listed under
+every day it touches, so finding those takes no look at any other day.
 """
 
 from __future__ import annotations
@@ -17,15 +18,17 @@ from turnout.operators.cleaning import require_present
 from turnout.operators.joins import Lookup, lookup_join
 from turnout.operators.times import with_alarm
 from turnout.sources.layouts import NYC
-from turnout.sources.stored import BatchTable, KeyedTable
+from turnout.sources.stored import CompactedTable, KeyedTable
 from turnout.streaming.feeds import Pace, run_stream, stream_table
-from turnout.workspace import materialize, output_folder
+from turnout.workspace import cached, materialize, output_folder
 
 MAX_GAP_SECONDS = 1800
 
 _MAX_GAP = f"INTERVAL {MAX_GAP_SECONDS} SECONDS"
 _BLOCK_SECONDS = 1024 * MAX_GAP_SECONDS
 _EPISODE = ["fire_box", "first_alarm_ts"]
+_BOX_DAY = ["fire_box", "day"]
+_ZONE = "unix_date(day)"
 
 
 def box_calls(incidents: DataFrame) -> DataFrame:
@@ -92,51 +95,51 @@ def store_episodes(incidents: DataFrame, folder: str, pace: Pace = Pace()) -> Da
     """Keep `folder/episodes` current from a stream; returns those with two incidents or more."""
     spark = incidents.sparkSession
     arriving = box_calls(incidents)
-    calls = BatchTable(spark, f"{folder}/box_calls", arriving.schema.toDDL())
+    calls = CompactedTable(spark, f"{folder}/box_calls", arriving.schema.toDDL(), _ZONE)
     episodes = KeyedTable(
         spark,
         f"{folder}/episodes",
         "fire_box string, first_alarm_ts timestamp_ntz, last_alarm_ts timestamp_ntz,"
-        " incident_count bigint, any_critical boolean",
-        _EPISODE,
+        " incident_count bigint, any_critical boolean, day date",
+        [*_EPISODE, "day"],
+        zone=_ZONE,
     )
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        calls.append(batch, batch_id)
-        new = calls.read_batches([batch_id])
-        if batch_id == 0:
-            episodes.upsert(episodes_of(new), batch_id)
-            return
-        reopened = materialize(_episodes_near(episodes.read(before=batch_id), new))
-        earlier = calls.read_batches([number for number in calls.batch_ids() if number < batch_id])
-        old = _calls_of(earlier, reopened)
-        rebuilt = materialize(episodes_of(materialize(old).unionByName(new)))
-        episodes.upsert(rebuilt, batch_id, deleted=reopened.join(rebuilt, _EPISODE, "left_anti"))
+        with cached(batch) as new:
+            calls.append(new, batch_id)
+            if batch_id == 0:
+                episodes.upsert(_by_day(episodes_of(new)), batch_id)
+                return
+            near = episodes.read(before=batch_id, matching=_days_in_reach(new))
+            reopened = Lookup(_by_day(near.select(*_EPISODE, "last_alarm_ts").distinct()))
+            days = reopened.rows.select(*_BOX_DAY).distinct()
+            old = materialize(_calls_of(calls.read(before=batch_id, matching=days), reopened))
+            rebuilt = materialize(_by_day(episodes_of(old.unionByName(new))))
+            gone = reopened.rows.join(rebuilt, episodes.keys, "left_anti")
+            episodes.upsert(rebuilt, batch_id, deleted=gone)
 
     run_stream(arriving, store_batch, f"{folder}/episodes_checkpoint", pace)
-    return episodes.read().where("incident_count >= 2")
+    return episodes.read().where("incident_count >= 2 AND day = date(first_alarm_ts)").drop("day")
 
 
-def _by_day(rows: DataFrame, start: str, end: str) -> DataFrame:
+def _by_day(
+    rows: DataFrame, start: str = "first_alarm_ts", end: str = "last_alarm_ts"
+) -> DataFrame:
     """Each row once for every `day` from its `start` to its `end`."""
     return rows.selectExpr("*", f"explode(sequence(date({start}), date({end}))) AS day")
 
 
-def _episodes_near(episodes: DataFrame, calls: DataFrame) -> DataFrame:
-    """The episodes that share a box and a day with the time in reach of some call."""
+def _days_in_reach(calls: DataFrame) -> DataFrame:
+    """The boxes and days on which an episode could be close enough for some call to join it."""
     reach = _by_day(calls.drop("day"), f"alarm_ts - {_MAX_GAP}", f"alarm_ts + {_MAX_GAP}")
-    days = reach.select("fire_box", "day").distinct()
-    spans = _by_day(episodes, "first_alarm_ts", "last_alarm_ts")
-    near = lookup_join(spans, days, days.columns, "left_semi")
-    return near.select(*_EPISODE, "last_alarm_ts").distinct()
+    return reach.select(*_BOX_DAY).distinct()
 
 
-def _calls_of(calls: DataFrame, episodes: DataFrame) -> DataFrame:
+def _calls_of(calls: DataFrame, episode_days: Lookup) -> DataFrame:
     """The calls that make up some episodes. A box has at most 49 episodes on any day."""
-    spans = Lookup(_by_day(episodes, "first_alarm_ts", "last_alarm_ts"))
     inside = "alarm_ts >= first_alarm_ts AND alarm_ts <= last_alarm_ts"
-    nearby = calls.where(spans.on_its_days("day"))
-    return spans.join_to(nearby, ["fire_box", "day"], "left_semi", inside)
+    return episode_days.join_to(calls, _BOX_DAY, "left_semi", inside)
 
 
 @job

@@ -8,6 +8,7 @@ dot or an underscore, so those serve for uploads in progress.
 from __future__ import annotations
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from turnout.operators.joins import Lookup
 from turnout.operators.summaries import union_sources
 from turnout.plans.loads.csv_ingest import ACCEPTED, RECORD_COLUMNS, RECORD_SCHEMA, parse_lines
-from turnout.sources.folders import require_path
+from turnout.sources.folders import empty_files, require_path
 from turnout.sources.stored import BatchTable
+from turnout.sources.tables import literal_table
 from turnout.streaming.feeds import Pace, file_reader, run_stream
 from turnout.workspace import cached
 
@@ -46,7 +48,8 @@ class LandingIngest:
     def run(self, landing_dir: str, pace: Pace = Pace()) -> None:
         """Load the files of `landing_dir` that earlier runs have not loaded."""
         lines = _stream_lines(self.spark, landing_dir, pace)
-        run_stream(lines, self._store_batch, f"{self.folder}/landing_checkpoint", pace)
+        store_batch = partial(self._store_batch, landing_dir)
+        run_stream(lines, store_batch, f"{self.folder}/landing_checkpoint", pace)
 
     def ledger(self) -> DataFrame:
         """Per delivery: its accepted and rejected lines, and the span of its alarms."""
@@ -61,8 +64,11 @@ class LandingIngest:
             )
         )
 
-    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _store_batch(self, landing_dir: str, batch: DataFrame, batch_id: int) -> None:
         lines, deliveries = _number_lines(batch)
+        # A file of no bytes starts a batch too, but has no line to show for it.
+        blank = literal_table(self.spark, zip(empty_files(self.spark, landing_dir)), "name string")
+        deliveries = deliveries.union(blank)
         # Headers belong to single files, so the parser takes the path for the file's name.
         by_path = lines.selectExpr("delivery", "path AS file_name", "line_no", "line_text")
         named = parse_lines(by_path).selectExpr(

@@ -14,7 +14,7 @@ from turnout.operators.summaries import merge_tally, tally
 from turnout.operators.times import split_at_year, with_alarm, with_response, with_timestamps
 from turnout.plans.inputs import city_incidents
 from turnout.sources.layouts import NYC, SF, City
-from turnout.sources.stored import BatchTable
+from turnout.sources.stored import BatchTable, CompactedTable
 from turnout.streaming.feeds import Pace, run_stream, stream_table
 from turnout.workspace import cached, materialize, output_folder
 
@@ -23,6 +23,10 @@ FIRST_ALERT_YEAR = 2023
 # A ZIP with less history than this is judged by the citywide fence.
 MIN_HISTORY = 30
 
+# Records without a valid alarm are filed by their hash, under day numbers beyond the year 9999.
+_FIRST_UNDATED_DAY = 2**22
+_UNDATED_DAYS = 256
+
 
 def store_distinct_records(
     deliveries: DataFrame, city: City, folder: str, pace: Pace = Pace()
@@ -34,24 +38,23 @@ def store_distinct_records(
     the records that a batch might repeat; all columns are then compared.
     """
     records = deliveries.drop("loaded_at")
-    index = {
-        "record_day": F.coalesce(clock.date_of("alarm_at"), F.expr("DATE '1970-01-01'")),
-        "record_hash": F.xxhash64(*records.columns),
-    }
+    record_hash = F.xxhash64(*records.columns)
+    undated = F.pmod(record_hash, F.lit(_UNDATED_DAYS)) + _FIRST_UNDATED_DAY
+    day = F.coalesce(F.unix_date(clock.date_of("alarm_at")), undated)
+    index = {"record_day": day, "record_hash": record_hash}
     indexed = with_alarm(records, city).withColumns(index).select(*records.columns, *index)
-    table = BatchTable(records.sparkSession, f"{folder}/distinct_records", indexed.schema.toDDL())
+    path = f"{folder}/distinct_records"
+    table = CompactedTable(records.sparkSession, path, indexed.schema.toDDL(), zone="record_day")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         if not table.batch_ids():
             table.append(batch.distinct(), batch_id)
             return
         with cached(batch.distinct()) as arrived:
-            wanted = Lookup(arrived.select(*index))
-            same_days = table.read().where(wanted.on_its_days("record_day"))
-            seen = wanted.join_to(same_days, list(index), "left_semi")
+            seen = table.read(matching=arrived.select(*index))
             table.append(join_null_safe(arrived, seen, arrived.columns, "left_anti"), batch_id)
 
-    run_stream(indexed, store_batch, f"{table.path}_checkpoint", pace)
+    run_stream(indexed, store_batch, f"{path}_checkpoint", pace)
     return table.read().drop(*index)
 
 

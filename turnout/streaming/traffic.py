@@ -23,7 +23,7 @@ def store_daily_totals(traffic: DataFrame, folder: str, pace: Pace = Pace()) ->
     """Keep `folder/daily_traffic` current from a stream of readings, and return that table.
 
     A second table holds each reading once, with its largest volume so far. After a batch is merged
-    into it, only the days that the batch touched are totalled again.
+    into it, only the days that the batch touched are read and totalled again.
     """
     spark = traffic.sparkSession
     arriving = (
@@ -31,9 +31,13 @@ def store_daily_totals(traffic: DataFrame, folder: str, pace: Pace = Pace()) ->
         .withColumn("reading_date", clock.date_of("reading_at"))
         .select(*_READING, "volume")
     )
-    schema = arriving.schema.toDDL()
     readings = KeyedTable(
-        spark, f"{folder}/traffic_readings", schema, _READING, precedence=["volume"]
+        spark,
+        f"{folder}/traffic_readings",
+        arriving.schema.toDDL(),
+        _READING,
+        precedence=["volume"],
+        zone="unix_date(reading_date)",
     )
     totals = KeyedTable(
         spark,
