@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import json
+from contextlib import nullcontext
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +13,7 @@ import pytest
 
 from tests.samples import LAYOUTS, NOON, file_lines, nyc, reading, sf
 from tests.support import assert_same_rows, csv_records, rows_of, run_sql
+from turnout.catalog import all_jobs
 from turnout.cli import main
 from turnout.plans.borough import sql as borough_sql
 from turnout.plans.borough.cleaning import borough_cleaning_funnel, borough_incidents_clean
@@ -21,6 +24,7 @@ from turnout.plans.loads.revisions import incident_upsert_latest
 from turnout.plans.maps import sql as map_sql
 from turnout.plans.maps.density import incident_map_tiles
 from turnout.plans.maps.markers import zip_map_geojson
+from turnout.plans.settings import Settings
 from turnout.plans.zips import sql as zip_sql
 from turnout.plans.zips.reports import (
     nyc_zip_located,
@@ -28,13 +32,17 @@ from turnout.plans.zips.reports import (
     run_sf_zip_report,
     sf_zip_located,
 )
-from turnout.sources.csv_files import KEEP_EMPTY_TEXT, read_csv, write_csv
+from turnout.sources.csv_files import (
+    MULTI_LINE,
+    OPTION_PREFIX,
+    TornRecordError,
+    read_csv,
+    write_csv,
+)
 from turnout.sources.layouts import MissingColumnsError
 from turnout.sources.tables import literal_table, read_table
 from turnout.workspace import materialize
 
-LOSSLESS = {**KEEP_EMPTY_TEXT, "multiLine": "true"}
-
 
 def csv_file(folder: Path, table: str, rows: list[dict]) -> str:
     """A source as a CSV file with only the columns of `rows`, in reverse order."""
@@ -59,13 +67,13 @@ def awkward_csv(spark, awkward_dir, tmp_path_factory) -> dict[str, str]:
 
 def test_borough_analysis_from_csv(spark, awkward_dir, awkward_csv, tmp_path):
     sources = [awkward_csv[name] for name in ("nyc_incidents", "nyc_firehouses", "traffic_counts")]
-    stacked = run_borough_analysis(spark, *sources, str(tmp_path), LOSSLESS)
+    stacked = run_borough_analysis(spark, *sources, str(tmp_path), MULTI_LINE)
     assert_same_rows(stacked, run_sql(borough_sql.BOROUGH_ANALYSIS_RUN, awkward_dir))
 
 
 def test_nyc_zip_report_from_csv_is_ordered_and_shown(spark, awkward_dir, awkward_csv, capsys):
     sources = awkward_csv["nyc_incidents"], awkward_csv["nyc_firehouses"]
-    report = run_nyc_zip_report(spark, *sources, LOSSLESS)
+    report = run_nyc_zip_report(spark, *sources, MULTI_LINE)
     assert_same_rows(report, run_sql(zip_sql.NYC_ZIP_REPORT, awkward_dir))
     assert [(row.zipcode,) for row in report.collect()] == rows_of(report, "zipcode")
     assert "01234" in capsys.readouterr().out
@@ -74,7 +82,7 @@ def test_nyc_zip_report_from_csv_is_ordered_and_shown(spark, awkward_dir, awkwar
 def test_sf_zip_report_from_csv_with_either_kind_of_stations(spark, awkward_dir, awkward_csv):
     pairs = [(1, 94002), (2, "94004"), (3, 94000), (4, "94002")]
     for stations in (awkward_csv["sf_stations"], pairs):
-        report = run_sf_zip_report(spark, awkward_csv["sf_incidents"], stations, LOSSLESS)
+        report = run_sf_zip_report(spark, awkward_csv["sf_incidents"], stations, MULTI_LINE)
         assert_same_rows(report, run_sql(zip_sql.SF_ZIP_REPORT, awkward_dir))
 
 
@@ -134,9 +142,113 @@ def test_csv_round_trip_keeps_every_text(spark, tmp_path):
     rows = literal_table(spark, enumerate(texts), "number int, text string")
     path = write_csv(rows, str(tmp_path), "texts")
     types = {"text": "string", "number": "int"}
-    typed = read_csv(spark, path, types, options=LOSSLESS)
+    typed = read_csv(spark, path, types, options=MULTI_LINE)
     assert rows_of(typed, "number", "text") == rows_of(rows)
-    assert read_csv(spark, path, infer=True, options=LOSSLESS).dtypes == rows.dtypes
+    assert read_csv(spark, path, infer=True, options=MULTI_LINE).dtypes == rows.dtypes
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "borough_incidents_clean",
+        "borough_response_report",
+        "yearly_severity_report",
+        "yearly_traffic_report",
+        "borough_sensitivity_run",
+    ],
+)
+def test_csv_gives_the_parquet_answer_or_stops(spark, tables, tmp_path, configure, name):
+    def as_csv(free_text: str) -> str:
+        incidents = [nyc(), nyc(310, incident_type=""), nyc(320, incident_type=free_text)]
+        traffic = [reading(borough=""), reading(borough=None), reading(borough=free_text)]
+        folder = tables(nyc_incidents=incidents, traffic_counts=traffic)
+        for table in ("nyc_incidents", "nyc_firehouses", "traffic_counts"):
+            rows = LAYOUTS[table].with_headers(read_table(spark, folder, LAYOUTS[table]))
+            write_csv(rows, str(tmp_path), f"{table}.csv")
+        return folder
+
+    job, statement = all_jobs()[name], getattr(borough_sql, name.upper())
+    expected = run_sql(statement, as_csv('one, "quoted" line'))
+    assert_same_rows(job(spark, str(tmp_path)), expected)
+    expected = run_sql(statement, as_csv("two\nlines"))
+    with pytest.raises(TornRecordError, match="multiLine=true"):
+        job(spark, str(tmp_path))
+    configure(f"{OPTION_PREFIX}multiLine", "true")
+    assert_same_rows(job(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize(
+    ("line", "torn"),
+    [
+        ('1;5" nail', False),
+        ('"a;""b""";""', False),
+        ('1;a,"b', False),
+        ('1;"a"" b', True),
+        ('"a;b";"', True),
+        ('1;"' + 'long ""text"" ' * 20_000, True),
+    ],
+    ids=range(6),
+)
+def test_only_a_line_that_ends_inside_quotes_is_torn(spark, tmp_path, line, torn):
+    (tmp_path / "a.csv").write_text(f"x;y\n{line}\n")
+    with pytest.raises(TornRecordError) if torn else nullcontext():
+        read_csv(spark, str(tmp_path), options={"sep": ";"})
+
+
+def test_a_plain_csv_file_is_still_split(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 4096)
+    rows = read_csv(spark, csv_file(tmp_path, "nyc_incidents", [nyc(incident_type='a, "b"')] * 500))
+    assert rows.rdd.getNumPartitions() > 10 and rows.count() == 500
+
+
+def test_commands_stop_at_a_torn_record_unless_told_of_line_breaks(spark, tmp_path, capsys):
+    incidents = csv_file(tmp_path, "nyc_incidents", [nyc(incident_type="two\nlines")])
+    sf_incidents = csv_file(tmp_path, "sf_incidents", [sf(address="two\nlines")])
+    firehouses = csv_file(tmp_path, "nyc_firehouses", [{"borough": "Bronx", "zipcode": "00123"}])
+    traffic = csv_file(tmp_path, "traffic_counts", [reading()])
+    for command in (
+        ["boroughs", incidents, firehouses, traffic, str(tmp_path / "out")],
+        ["nyc-zips", incidents, firehouses],
+        ["sf-zips", sf_incidents],
+        ["run", "borough_incidents_clean", str(tmp_path)],
+    ):
+        assert main([*command, "--csv-option", "multiLine=true"]) == 0
+        assert main(command) == 1 and "multiLine=true" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("options", "mean"),
+    [
+        ([], 250),
+        (["--years", "2024", "2024"], 77),
+        (["--fence-factor", "20"], 1000),
+        (["--time-zone", "America/New_York"], 280),
+    ],
+)
+def test_borough_command_takes_other_settings(spark, tmp_path, options, mean):
+    over_the_clock_change = nyc(4000, alarm=datetime(2021, 3, 14, 1, 58))
+    rows = [*map(nyc, (100, 200, 300, 400)), nyc(77, alarm=NOON.replace(year=2024))]
+    incidents = csv_file(tmp_path, "nyc_incidents", [*rows, over_the_clock_change])
+    firehouses = csv_file(tmp_path, "nyc_firehouses", [{"borough": "Bronx"}])
+    traffic = csv_file(tmp_path, "traffic_counts", [reading()])
+    assert main(["boroughs", incidents, firehouses, traffic, str(tmp_path), *options]) == 0
+    assert float(csv_records(tmp_path / "borough_response")[0]["mean_response_s"]) == mean
+    assert len(csv_records(tmp_path / "yearly_traffic")) == ("--years" not in options)
+
+
+def test_zip_reports_take_other_settings(spark, tables):
+    change = datetime(2021, 3, 14, 1, 58)
+    folder = tables(
+        nyc_incidents=[nyc(4000, alarm=change)] * 1000,
+        sf_incidents=[*map(sf, (100, 200, 300, 400)), sf(4000, alarm=change)] * 300,
+    )
+    for job, settings, mean in (
+        (nyc_zip_located, Settings(time_zone="America/New_York"), 400),
+        (sf_zip_located, Settings(time_zone="America/Los_Angeles"), 280),
+        (sf_zip_located, Settings(fence_factor=20), 1000),
+    ):
+        assert rows_of(job(spark, folder, settings=settings), "mean_response_s") == [(mean,)]
+    assert main(["run", "response_cube", folder, "--fence-factor", "3"]) == 1
 
 
 def test_csv_parts_with_other_column_orders_are_refused(spark, tmp_path):

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import inspect
 import sys
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentError, ArgumentParser, Namespace
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.catalog import all_jobs
 from turnout.plans.borough.reports import run_borough_analysis
 from turnout.plans.maps.markers import run_map
+from turnout.plans.settings import PUBLISHED, Settings
 from turnout.plans.zips.reports import dispersion, run_nyc_zip_report, run_sf_zip_report
 from turnout.session import build_session
-from turnout.sources.csv_files import write_csv
+from turnout.sources.csv_files import OPTION_PREFIX, TornRecordError, write_csv
 from turnout.sources.layouts import NYC, SF, MissingColumnsError
 from turnout.sources.sf_stations import STATION_ZIPS
 from turnout.sources.tables import write_table
@@ -31,14 +33,27 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         spark = SparkSession.getActiveSession() or build_session(arguments.master)
-        for result in arguments.run(spark, arguments):
-            result.show(arguments.rows, truncate=False)
-    except (MissingColumnsError, FileNotFoundError) as error:
+        with _csv_options(spark, getattr(arguments, "csv_option", [])):
+            for result in arguments.run(spark, arguments):
+                result.show(arguments.rows, truncate=False)
+    except (MissingColumnsError, TornRecordError, FileNotFoundError, ArgumentError) as error:
         print(f"turnout: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+@contextmanager
+def _csv_options(spark: SparkSession, options: Sequence[tuple[str, str]]) -> Iterator[None]:
+    """Apply reader options to every CSV source that is opened in the block."""
+    for name, value in options:
+        spark.conf.set(OPTION_PREFIX + name, value)
+    try:
+        yield
+    finally:
+        for name, _ in options:
+            spark.conf.unset(OPTION_PREFIX + name)
+
+
 def _parser() -> ArgumentParser:
     csv = ArgumentParser(add_help=False)
     csv.add_argument(
@@ -49,6 +64,11 @@ def _parser() -> ArgumentParser:
         metavar="NAME=VALUE",
         help="option of Spark's CSV reader, such as multiLine=true",
     )
+    rules = ArgumentParser(add_help=False, parents=[csv])
+    years = [PUBLISHED.first_year, PUBLISHED.last_year]
+    rules.add_argument("--years", nargs=2, type=int, default=years, metavar=("FIRST", "LAST"))
+    rules.add_argument("--fence-factor", type=float, default=PUBLISHED.fence_factor, metavar="K")
+    rules.add_argument("--time-zone", metavar="ZONE", help="measure true elapsed time in this zone")
     pace = ArgumentParser(add_help=False)
     pace.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '1 minute'")
     pace.add_argument("--files-per-batch", type=int, metavar="N", help="size of a stream's batches")
@@ -67,16 +87,16 @@ def _parser() -> ArgumentParser:
             added.add_argument(path)
         return added
 
-    job = command("run", _run_job, parents=[pace])
+    job = command("run", _run_job, parents=[pace, rules])
     job.add_argument("job", choices=all_jobs(), metavar="job")
     job.add_argument("data_dir")
-    command("boroughs", _boroughs, "incidents", "firehouses", "traffic", "output", parents=[csv])
-    nyc = command("nyc-zips", _nyc_zips, "incidents", "firehouses", parents=[csv])
-    sf = command("sf-zips", _sf_zips, "incidents", parents=[csv])
+    command("boroughs", _boroughs, "incidents", "firehouses", "traffic", "output", parents=[rules])
+    nyc = command("nyc-zips", _nyc_zips, "incidents", "firehouses", parents=[rules])
+    sf = command("sf-zips", _sf_zips, "incidents", parents=[rules])
     stations = sf.add_mutually_exclusive_group()
     stations.add_argument("--stations", metavar="PATH", help="table to use for the built-in list")
     stations.add_argument("--station", action="append", type=_pair, metavar="NUMBER=ZIP")
-    command("map", _map, "nyc_summary", "sf_summary", "output")
+    command("map", _map, "nyc_summary", "sf_summary", "output", parents=[csv])
     command("ingest", _ingest, "landing_dir", "output", parents=[pace])
     for optional in (job, nyc, sf):
         optional.add_argument("--output", metavar="FOLDER", help="where to write the result")
@@ -92,11 +112,17 @@ def _pace(arguments: Namespace) -> Pace:
     return Pace(files_per_batch=arguments.files_per_batch, interval=arguments.every)
 
 
+def _settings(arguments: Namespace) -> Settings:
+    return Settings(*arguments.years, arguments.fence_factor, arguments.time_zone)
+
+
 def _run_job(spark: SparkSession, arguments: Namespace) -> list[DataFrame]:
     """Run a listed job on the tables of a data folder."""
     function = all_jobs()[arguments.job]
-    accepted = inspect.signature(function).parameters
-    options = {"output_dir": arguments.output, "pace": _pace(arguments)}
+    accepted, settings = inspect.signature(function).parameters, _settings(arguments)
+    if settings != PUBLISHED and "settings" not in accepted:
+        raise ArgumentError(None, f"{arguments.job} takes no years, fence factor or time zone")
+    options = {"output_dir": arguments.output, "pace": _pace(arguments), "settings": settings}
     options = {name: value for name, value in options.items() if name in accepted}
     result = function(spark, arguments.data_dir, **options)
     if arguments.output and "output_dir" not in accepted:
@@ -107,13 +133,13 @@ def _run_job(spark: SparkSession, arguments: Namespace) -> list[DataFrame]:
 def _boroughs(spark: SparkSession, arguments: Namespace) -> list[DataFrame]:
     """Publish the borough, severity and traffic reports as CSV."""
     sources = arguments.incidents, arguments.firehouses, arguments.traffic
-    return [run_borough_analysis(spark, *sources, arguments.output, dict(arguments.csv_option))]
+    return [run_borough_analysis(spark, *sources, arguments.output, settings=_settings(arguments))]
 
 
 def _nyc_zips(spark: SparkSession, arguments: Namespace) -> list[DataFrame]:
     """Show New York's ZIP report."""
     sources = arguments.incidents, arguments.firehouses
-    report = run_nyc_zip_report(spark, *sources, dict(arguments.csv_option))
+    report = run_nyc_zip_report(spark, *sources, settings=_settings(arguments))
     if arguments.output:
         write_csv(report, arguments.output, "nyc_zip_report")
     return []  # the job shows its own first rows
@@ -123,7 +149,7 @@ def _sf_zips(spark: SparkSession, arguments: Namespace) -> list[DataFrame]:
     """Show San Francisco's ZIP report and how much its ZIPs differ."""
     listed = [(int(number), code) for number, code in arguments.station or ()]
     stations = arguments.stations or listed or STATION_ZIPS.items()
-    report = run_sf_zip_report(spark, arguments.incidents, stations, dict(arguments.csv_option))
+    report = run_sf_zip_report(spark, arguments.incidents, stations, settings=_settings(arguments))
     if arguments.output:
         write_csv(report, arguments.output, "sf_zip_report")
     return [report.orderBy("zipcode"), dispersion(report)]

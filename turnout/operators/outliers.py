@@ -111,7 +111,7 @@ def trim_outliers_in_sequence(
 
 @contextmanager
 def twice_trimmed(
-    incidents: DataFrame, *columns: str, cities: Sequence[str] = ()
+    incidents: DataFrame, *columns: str, cities: Sequence[str] = (), factor: float = FENCE_FACTOR
 ) -> Iterator[DataFrame]:
     """`columns` and the durations of incidents with both positive, trimmed by each in turn.
 
@@ -119,7 +119,7 @@ def twice_trimmed(
     share one scan of the source. Materialize the result before leaving it.
     """
     with cached(require_positive(incidents, DURATIONS).select(*columns, *DURATIONS)) as rows:
-        yield trim_outliers_in_sequence(rows, DURATIONS, cities=cities)
+        yield trim_outliers_in_sequence(rows, DURATIONS, factor, cities)
 
 
 def group_fences(

@@ -49,6 +49,17 @@ def with_durations(incidents: DataFrame, city: City) -> DataFrame:
     )
 
 
+def in_time_zone(incidents: DataFrame, zone: str | None) -> DataFrame:
+    """Replace the durations by the seconds that really passed in a `zone`, if one is given."""
+    ends = {"response_s": ("alarm_at", "arrival_at"), "handling_s": ("arrival_at", "cleared_at")}
+    elapsed = {
+        duration: clock.to_instant(end, zone) - clock.to_instant(start, zone)
+        for duration, (start, end) in ends.items()
+        if zone and duration in incidents.columns
+    }
+    return incidents.withColumns(elapsed) if elapsed else incidents
+
+
 def split_at_year(incidents: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
     """The incidents with an alarm before `year`, and those with one in it or later.
 

@@ -18,8 +18,9 @@ from turnout.operators.cleaning import (
 from turnout.operators.distribution import Distribution
 from turnout.operators.outliers import Fences, fit_fences, trim_outliers
 from turnout.operators.summaries import overall, tally
-from turnout.operators.times import with_response
+from turnout.operators.times import in_time_zone, with_response
 from turnout.plans.inputs import city_incidents
+from turnout.plans.settings import PUBLISHED, Settings
 from turnout.sources.layouts import NYC, NYC_INCIDENTS
 from turnout.sources.tables import write_table
 from turnout.workspace import materialize, output_folder
@@ -40,29 +41,33 @@ def borough_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_incidents(spark, data_dir, NYC, with_response, NEEDED_COLUMNS)
 
 
-def eligible_incidents(incidents: DataFrame) -> DataFrame:
+def eligible_incidents(incidents: DataFrame, settings: Settings = PUBLISHED) -> DataFrame:
     """Complete incidents of the five boroughs and the reported years, before the outlier trim.
 
     Adds `borough` and `severity`. The cleared time must be present, but need not be valid.
     """
     complete = require_present(in_known_borough(incidents), [*REQUIRED_FIELDS, "response_s"])
-    return keep_years(complete).withColumn("severity", classify_alarm("alarm_level"))
+    reported = keep_years(complete, "year", settings.first_year, settings.last_year)
+    classified = reported.withColumn("severity", classify_alarm("alarm_level"))
+    return in_time_zone(classified, settings.time_zone)
 
 
-def clean_incidents(incidents: DataFrame) -> DataFrame:
+def clean_incidents(incidents: DataFrame, settings: Settings = PUBLISHED) -> DataFrame:
     """The eligible incidents whose response lies inside the citywide fences."""
-    eligible = eligible_incidents(incidents)
+    eligible = eligible_incidents(incidents, settings)
     columns = ["incident_id", "borough", "year", "severity", "response_s"]
-    return trim_outliers(eligible.select(*columns), "response_s")
+    return trim_outliers(eligible.select(*columns), "response_s", settings.fence_factor)
 
 
-def clean_tally(incidents: DataFrame, *keys: str | Column) -> DataFrame:
+def clean_tally(
+    incidents: DataFrame, *keys: str | Column, settings: Settings = PUBLISHED
+) -> DataFrame:
     """The rows of `clean_incidents`, tallied by `keys` and `response_s`.
 
     The fences are fitted on the tally, so the source is scanned and parsed only once.
     """
-    counts = materialize(tally(eligible_incidents(incidents), *keys, "response_s"))
-    return trim_outliers(counts, "response_s", weight=WEIGHT)
+    counts = materialize(tally(eligible_incidents(incidents, settings), *keys, "response_s"))
+    return trim_outliers(counts, "response_s", settings.fence_factor, WEIGHT)
 
 
 def cleaning_funnel(incidents: DataFrame, folder: str) -> DataFrame:
@@ -70,7 +75,7 @@ def cleaning_funnel(incidents: DataFrame, folder: str) -> DataFrame:
 
     The table `folder/rejected_incidents` holds them as delivered, with their `outcome`.
     """
-    checked = incidents.withColumn("flaw", _first_flaw())
+    checked = incidents.withColumn("flaw", first_flaw())
     response = F.expr("IF(flaw IS NULL, response_s, NULL) AS response_s")
     counts = materialize(tally(checked, "flaw", response))
     outcome = _outcome(fit_fences(Distribution.of(counts, "response_s", WEIGHT))).alias("outcome")
@@ -83,7 +88,7 @@ def cleaning_funnel(incidents: DataFrame, folder: str) -> DataFrame:
     return funnel.withColumn("row_share", F.col("row_count") / overall(counts, F.sum(WEIGHT)))
 
 
-def _first_flaw() -> Column:
+def first_flaw() -> Column:
     """Why `eligible_incidents` drops a row; null if it doesn't."""
     incomplete = F.expr(" OR ".join(f"{field} IS NULL" for field in REQUIRED_FIELDS))
     return (
@@ -104,9 +109,11 @@ def _outcome(fences: Fences | None) -> Column:
 
 
 @job
-def borough_incidents_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_incidents_clean(
+    spark: SparkSession, data_dir: str, settings: Settings = PUBLISHED
+) -> DataFrame:
     """The validated, classified and trimmed incidents behind the borough reports."""
-    return clean_incidents(borough_incidents(spark, data_dir))
+    return clean_incidents(borough_incidents(spark, data_dir), settings)
 
 
 @job

@@ -18,6 +18,7 @@ from turnout.operators.summaries import count_stations, mean_stddev, union_sourc
 from turnout.operators.times import with_response
 from turnout.plans.borough.cleaning import NEEDED_COLUMNS, borough_incidents, clean_tally
 from turnout.plans.inputs import read_incidents
+from turnout.plans.settings import PUBLISHED, Settings
 from turnout.sources.csv_files import publish_csv
 from turnout.sources.layouts import NYC, NYC_FIREHOUSES, TRAFFIC_COUNTS
 from turnout.sources.tables import read_source, read_table
@@ -43,15 +44,17 @@ def response_by_severity(counts: DataFrame, *keys: str) -> DataFrame:
     return widen(statistics, keys, "severity", SEVERITY_PREFIXES, measures)
 
 
-def yearly_traffic(traffic: DataFrame) -> DataFrame:
+def yearly_traffic(traffic: DataFrame, settings: Settings = PUBLISHED) -> DataFrame:
     """The raw sum of counted vehicles per borough, as written, and reported year."""
-    totals = keep_years(traffic).groupBy("borough", "year")
-    return totals.agg(F.sum("volume").alias("traffic_volume"))
+    reported = keep_years(traffic, "year", settings.first_year, settings.last_year)
+    return reported.groupBy("borough", "year").agg(F.sum("volume").alias("traffic_volume"))
 
 
-def beside_traffic(statistics: DataFrame, traffic: DataFrame) -> DataFrame:
+def beside_traffic(
+    statistics: DataFrame, traffic: DataFrame, settings: Settings = PUBLISHED
+) -> DataFrame:
     """Add `traffic_volume` to figures by year and borough; null where nothing was counted."""
-    return statistics.join(yearly_traffic(traffic), ["year", "borough"], "left")
+    return statistics.join(yearly_traffic(traffic, settings), ["year", "borough"], "left")
 
 
 def run_borough_analysis(
@@ -61,6 +64,7 @@ def run_borough_analysis(
     traffic_path: str,
     output_dir: str,
     csv_options: Mapping[str, str] | None = None,
+    settings: Settings = PUBLISHED,
 ) -> DataFrame:
     """Publish the borough, severity and traffic reports as CSV, from one scan of each source.
 
@@ -74,12 +78,12 @@ def run_borough_analysis(
     firehouses = read_source(spark, firehouses_path, NYC_FIREHOUSES, ["borough"], csv_options)
     traffic = read_source(spark, traffic_path, TRAFFIC_COUNTS, TRAFFIC_COLUMNS, csv_options)
 
-    counts = clean_tally(incidents, "borough", "year", "severity")
+    counts = clean_tally(incidents, "borough", "year", "severity", settings=settings)
     boroughs, years, volumes = side_by_side(
         spark,
         lambda: _publish_boroughs(counts, firehouses, output_dir),
         lambda: _publish_severities(counts, output_dir),
-        lambda: _publish_traffic(traffic, output_dir),
+        lambda: _publish_traffic(traffic, output_dir, settings),
     )
     reports = {"borough": boroughs, "severity": _one_row_per_severity(years), "traffic": volumes}
     stacked = union_sources(reports[name].withColumn("report", F.lit(name)) for name in reports)
@@ -96,8 +100,8 @@ def _publish_severities(counts: DataFrame, folder: str) -> DataFrame:
     return publish_csv(report, folder, "yearly_severity")
 
 
-def _publish_traffic(traffic: DataFrame, folder: str) -> DataFrame:
-    return publish_csv(yearly_traffic(traffic), folder, "yearly_traffic")
+def _publish_traffic(traffic: DataFrame, folder: str, settings: Settings) -> DataFrame:
+    return publish_csv(yearly_traffic(traffic, settings), folder, "yearly_traffic")
 
 
 def _one_row_per_severity(report: DataFrame) -> DataFrame:
@@ -109,51 +113,70 @@ def _one_row_per_severity(report: DataFrame) -> DataFrame:
     return report.selectExpr("year", f"stack({len(cells)}, {', '.join(cells)}) AS ({columns})")
 
 
+def _tally(spark: SparkSession, data_dir: str, settings: Settings, *keys: str) -> DataFrame:
+    return clean_tally(borough_incidents(spark, data_dir), *keys, settings=settings)
+
+
 @job
 def borough_response_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = PUBLISHED,
 ) -> DataFrame:
     """Publish how fast each borough is reached and how many firehouses it has."""
     firehouses = read_table(spark, data_dir, NYC_FIREHOUSES, ["borough"])
-    counts = clean_tally(borough_incidents(spark, data_dir), "borough")
+    counts = _tally(spark, data_dir, settings, "borough")
     return _publish_boroughs(counts, firehouses, output_folder(spark, output_dir))
 
 
 @job
 def yearly_severity_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = PUBLISHED,
 ) -> DataFrame:
     """Publish the citywide response trend, with a row per year and columns per severity."""
-    counts = clean_tally(borough_incidents(spark, data_dir), "year", "severity")
+    counts = _tally(spark, data_dir, settings, "year", "severity")
     return _publish_severities(counts, output_folder(spark, output_dir))
 
 
 @job
 def yearly_traffic_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = PUBLISHED,
 ) -> DataFrame:
     """Publish the counted traffic volume per borough and year."""
     traffic = read_table(spark, data_dir, TRAFFIC_COUNTS, TRAFFIC_COLUMNS)
-    return _publish_traffic(traffic, output_folder(spark, output_dir))
+    return _publish_traffic(traffic, output_folder(spark, output_dir), settings)
 
 
 @job
 def borough_severity_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = PUBLISHED,
 ) -> DataFrame:
     """Publish the response time per borough and severity, all years together."""
-    counts = clean_tally(borough_incidents(spark, data_dir), "borough", "severity")
+    counts = _tally(spark, data_dir, settings, "borough", "severity")
     report = mean_stddev(counts, ["borough", "severity"], "response_s", WEIGHT)
     return publish_csv(report, output_folder(spark, output_dir), "borough_severity")
 
 
 @job
 def borough_year_traffic_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = PUBLISHED,
 ) -> DataFrame:
     """Publish a folder per year with each borough's response by severity and its traffic."""
     traffic = read_table(spark, data_dir, TRAFFIC_COUNTS, TRAFFIC_COLUMNS)
-    counts = clean_tally(borough_incidents(spark, data_dir), "year", "borough", "severity")
-    report = beside_traffic(response_by_severity(counts, "year", "borough"), traffic)
+    counts = _tally(spark, data_dir, settings, "year", "borough", "severity")
+    report = beside_traffic(response_by_severity(counts, "year", "borough"), traffic, settings)
     folder = output_folder(spark, output_dir)
     return publish_csv(report, folder, "borough_year_traffic", partition_by=["year"])

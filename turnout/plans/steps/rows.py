@@ -19,7 +19,7 @@ from turnout.operators.times import (
 from turnout.plans.borough.cleaning import NEEDED_COLUMNS, REQUIRED_FIELDS
 from turnout.plans.inputs import all_incidents, city_incidents
 from turnout.plans.zips.reports import trimmed_incidents
-from turnout.sources.csv_files import KEEP_EMPTY_TEXT, write_csv
+from turnout.sources.csv_files import MULTI_LINE, write_csv
 from turnout.sources.layouts import NYC, SF, TRAFFIC_COUNTS
 from turnout.sources.tables import read_source, read_table
 from turnout.workspace import output_folder
@@ -32,8 +32,7 @@ def traffic_csv_export(
     """Export the traffic counts as CSV with their usual headers, and return what was written."""
     traffic = TRAFFIC_COUNTS.with_headers(read_table(spark, data_dir, TRAFFIC_COUNTS))
     path = write_csv(traffic, output_folder(spark, output_dir), f"{TRAFFIC_COUNTS.name}.csv")
-    options = {**KEEP_EMPTY_TEXT, "multiLine": "true"}
-    return read_source(spark, path, TRAFFIC_COUNTS, csv_options=options)
+    return read_source(spark, path, TRAFFIC_COUNTS, csv_options=MULTI_LINE)
 
 
 @job

@@ -1,7 +1,8 @@
 """The per-ZIP summaries of response time, handling time and stations.
 
 The cities publish by different rules. New York's figures are untrimmed; San Francisco's come from
-positive, twice-trimmed durations. Either rule can be applied to either city's incidents.
+positive, twice-trimmed durations. Either rule can be applied to either city's incidents. Both
+cover all years, whatever the settings say.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from turnout.functions.geo import POINT
 from turnout.operators.cleaning import MIN_INCIDENTS, min_support, require_positive, require_present
 from turnout.operators.outliers import fit_trims, twice_trimmed
 from turnout.operators.summaries import centroid, count_stations, duration_statistics
-from turnout.operators.times import DURATIONS, with_durations, with_timestamps
+from turnout.operators.times import DURATIONS, in_time_zone, with_durations, with_timestamps
 from turnout.plans.inputs import city_incidents, read_incidents
+from turnout.plans.settings import PUBLISHED, Settings
 from turnout.sources.csv_files import write_summary
 from turnout.sources.layouts import NYC, SF
 from turnout.sources.sf_stations import STATION_ZIPS
@@ -29,14 +31,18 @@ PREVIEW_ROWS = 20
 
 
 def untrimmed_summary(
-    incidents: DataFrame, stations: DataFrame, minimum: int = MIN_INCIDENTS, located: bool = False
+    incidents: DataFrame,
+    stations: DataFrame,
+    minimum: int = MIN_INCIDENTS,
+    located: bool = False,
+    settings: Settings = PUBLISHED,
 ) -> DataFrame:
     """Untrimmed statistics of the ZIPs with at least `minimum` incidents, beside their stations.
 
     Incidents without a key enter the means but not the count. A ZIP that has only statistics or
     only stations keeps its row. If `located`, each ZIP is placed at the centre of its stations.
     """
-    timed = require_present(incidents, ["zipcode", *DURATIONS])
+    timed = require_present(in_time_zone(incidents, settings.time_zone), ["zipcode", *DURATIONS])
     statistics = timed.groupBy("zipcode").agg(*duration_statistics(counted="incident_id"))
     if located:
         in_a_zip = {axis: F.expr(f"IF(zipcode IS NULL, NULL, {axis})") for axis in POINT}
@@ -47,24 +53,32 @@ def untrimmed_summary(
 
 
 def trimmed_statistics(
-    incidents: DataFrame, minimum: int = MIN_INCIDENTS, located: bool = False
+    incidents: DataFrame,
+    minimum: int = MIN_INCIDENTS,
+    located: bool = False,
+    settings: Settings = PUBLISHED,
 ) -> DataFrame:
     """Twice-trimmed statistics of the ZIPs with more than `minimum` incidents left.
 
     Incidents without a ZIP shape the fences. If `located`, each ZIP is placed at the centre of
     the incidents behind its statistics.
     """
-    with twice_trimmed(incidents, "zipcode", *(POINT if located else ())) as kept:
+    timed, place = in_time_zone(incidents, settings.time_zone), POINT if located else ()
+    with twice_trimmed(timed, "zipcode", *place, factor=settings.fence_factor) as kept:
         per_zip = require_present(kept, ["zipcode"]).groupBy("zipcode")
         statistics = per_zip.agg(*duration_statistics(), *(centroid() if located else ()))
         return materialize(min_support(statistics, minimum=minimum, strict=True))
 
 
 def trimmed_summary(
-    incidents: DataFrame, stations: DataFrame, minimum: int = MIN_INCIDENTS, located: bool = False
+    incidents: DataFrame,
+    stations: DataFrame,
+    minimum: int = MIN_INCIDENTS,
+    located: bool = False,
+    settings: Settings = PUBLISHED,
 ) -> DataFrame:
     """`trimmed_statistics` beside the stations, keeping ZIPs that have only one of the two."""
-    summary = trimmed_statistics(incidents, minimum, located).join(
+    summary = trimmed_statistics(incidents, minimum, located, settings).join(
         count_stations(stations, "zipcode"), "zipcode", "full"
     )
     return summary.select(*sorted(summary.columns, key=lambda column: column in POINT))
@@ -94,12 +108,13 @@ def run_nyc_zip_report(
     incidents_path: str,
     firehouses_path: str,
     csv_options: Mapping[str, str] | None = None,
+    settings: Settings = PUBLISHED,
 ) -> DataFrame:
     """New York's ZIP report from two CSV or Parquet sources, in ZIP order; shows its first rows."""
     needed = ["incident_id", *NEEDED_COLUMNS]
     incidents = read_incidents(spark, incidents_path, NYC, with_durations, needed, csv_options)
     firehouses = read_source(spark, firehouses_path, NYC.stations, ["zipcode"], csv_options)
-    summary = untrimmed_summary(incidents, firehouses)
+    summary = untrimmed_summary(incidents, firehouses, settings=settings)
     report = materialize(summary.orderBy(F.asc_nulls_first("zipcode")))
     report.show(PREVIEW_ROWS, truncate=False)
     return report
@@ -110,6 +125,7 @@ def run_sf_zip_report(
     incidents_path: str,
     stations: str | Iterable[tuple[int, int | str]] = STATION_ZIPS.items(),
     csv_options: Mapping[str, str] | None = None,
+    settings: Settings = PUBLISHED,
 ) -> DataFrame:
     """San Francisco's ZIP report from CSV or Parquet incidents.
 
@@ -122,7 +138,7 @@ def run_sf_zip_report(
         listed = read_source(spark, stations, SF.stations, ["zipcode"], csv_options)
     else:
         listed = station_list(spark, stations)
-    return trimmed_summary(incidents, listed)
+    return trimmed_summary(incidents, listed, settings=settings)
 
 
 def station_list(spark: SparkSession, pairs: Iterable[tuple[int, int | str]]) -> DataFrame:
@@ -131,32 +147,47 @@ def station_list(spark: SparkSession, pairs: Iterable[tuple[int, int | str]]) ->
     return literal_table(spark, rows, "fire_station bigint, zipcode string")
 
 
-def nyc_located_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def nyc_located_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = PUBLISHED
+) -> DataFrame:
     """New York's ZIP summary with positions, without saving it."""
-    incidents = city_incidents(spark, data_dir, NYC, with_durations, NEEDED_COLUMNS)
+    needed = ["incident_id", *NEEDED_COLUMNS]
+    incidents = city_incidents(spark, data_dir, NYC, with_durations, needed)
     firehouses = read_table(spark, data_dir, NYC.stations, ["zipcode", *POINT])
-    return untrimmed_summary(incidents, firehouses, located=True)
+    return untrimmed_summary(incidents, firehouses, located=True, settings=settings)
 
 
-def sf_located_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def sf_located_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = PUBLISHED
+) -> DataFrame:
     """San Francisco's ZIP summary with positions, without saving it."""
     incidents = city_incidents(spark, data_dir, SF, with_durations, [*NEEDED_COLUMNS, *POINT])
     stations = read_table(spark, data_dir, SF.stations, ["zipcode"])
-    return trimmed_summary(incidents, stations, located=True)
+    return trimmed_summary(incidents, stations, located=True, settings=settings)
 
 
 @job
-def nyc_zip_located(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def nyc_zip_located(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = PUBLISHED,
+) -> DataFrame:
     """Save New York's ZIP summary for the map, each ZIP at the centre of its firehouses."""
-    summary = materialize(nyc_located_summary(spark, data_dir))
+    summary = materialize(nyc_located_summary(spark, data_dir, settings))
     write_summary(summary, output_folder(spark, output_dir), NYC.summary)
     return summary
 
 
 @job
-def sf_zip_located(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sf_zip_located(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = PUBLISHED,
+) -> DataFrame:
     """Save San Francisco's ZIP summary for the map, each ZIP at the centre of its incidents."""
-    summary = materialize(sf_located_summary(spark, data_dir))
+    summary = materialize(sf_located_summary(spark, data_dir, settings))
     write_summary(summary, output_folder(spark, output_dir), SF.summary)
     return summary
 

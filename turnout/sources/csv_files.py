@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnout.sources.folders import require_path
 from turnout.sources.layouts import Layout, MissingColumnsError
@@ -17,9 +18,25 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Reader option that tells empty text (written "") from null (written as nothing). By default
-# Spark reads both as null; naming a null marker that never occurs leaves only the bare field null.
-KEEP_EMPTY_TEXT = {"nullValue": chr(0xFFFF)}
+# Session settings that start with this are reader options for every CSV source of every job.
+OPTION_PREFIX = "spark.turnout.csv."
+
+# Spark would read empty text (written "") as null (written as nothing). Naming a null marker that
+# never occurs leaves only the bare field null.
+_READER_DEFAULTS = {**_DIALECT, "enforceSchema": "false", "nullValue": chr(0xFFFF)}
+
+# Reader options for files whose quoted fields may hold line breaks. Spark cannot split such files.
+MULTI_LINE = {"multiLine": "true"}
+
+
+class TornRecordError(ValueError):
+    """A CSV line ends inside a quoted field, so reading by lines would lose or garble rows."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__(
+            f"A line of {path} ends inside a quoted field. Set the CSV option multiLine=true if"
+            " fields hold line breaks, or multiLine=false to read line by line regardless."
+        )
 
 
 def read_csv(
@@ -34,9 +51,19 @@ def read_csv(
     Columns are text, so ZIP codes keep their leading zeros, unless `infer` asks Spark for an
     extra pass to guess types. `types` selects columns by header and casts them; values that don't
     fit become null. Files whose headers disagree fail the job instead of mixing up columns.
-    Pass the option `multiLine` if fields hold line breaks; it stops Spark from splitting files.
+
+    Large files are split at line ends. Unless the option `multiLine` is given either way, a first
+    pass makes sure that this tears no record, and raises `TornRecordError` if it would.
     """
-    settings = {**_DIALECT, "enforceSchema": False, "inferSchema": infer, **(options or {})}
+    configured = {
+        name.removeprefix(OPTION_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(OPTION_PREFIX)
+    }
+    given = {**_READER_DEFAULTS, "inferSchema": infer, **configured, **(options or {})}
+    settings = {name.lower(): value for name, value in given.items()}
+    if "multiline" not in settings:
+        _refuse_torn_records(spark, path, settings)
     rows = spark.read.options(**settings).csv(path)
     if types is None:
         return rows
@@ -47,6 +74,21 @@ def read_csv(
     return rows.selectExpr(*casts)
 
 
+def _refuse_torn_records(spark: SparkSession, path: str, settings: Mapping[str, str]) -> None:
+    marks = settings.get("quote", '"'), settings["escape"] or '"'
+    if not marks[0]:
+        return
+    separator = settings.get("sep", settings.get("delimiter", ",")).replace(r"\t", "\t")
+    quote, escape, separator = (rf"\Q{text}\E" for text in (*marks, separator))
+    opened = f"{quote}(?:[^{quote}{escape}]++|{escape}[{quote}{escape}]|[^{quote}])*+"
+    whole_field = f"(?:{opened}{quote}|(?!{quote}))(?>.*?{separator})"
+    ends_open = F.col("value").rlike(rf"(?s)^(?:{whole_field})*+{opened}\z")
+    lines = spark.read.options(**settings).text(path)
+    torn = lines.where(F.col("value").contains(marks[0]) & ends_open)
+    if first := torn.agg(F.min("_metadata.file_path")).first()[0]:
+        raise TornRecordError(first)
+
+
 def write_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> str:
     """Replace `folder/name` with CSV parts, nulls as empty fields, and return its path."""
     path = f"{folder}/{name}"
@@ -75,5 +117,5 @@ def write_summary(summary: DataFrame, folder: str, layout: Layout) -> str:
 def read_summary(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Reload a saved ZIP summary by header name, with empty fields as null."""
     require_path(spark, path)
-    rows = read_csv(spark, path, options={**KEEP_EMPTY_TEXT, "multiLine": "true"})
+    rows = read_csv(spark, path, options=MULTI_LINE)
     return layout.conform(rows, needed=layout.columns, origin=path)
