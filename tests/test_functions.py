@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import statistics
 from datetime import datetime
+from math import exp, log1p
 
 import pytest
 from pyspark.sql import functions as F
 
 from turnout.functions import clock, csv_text, labels
 from turnout.functions.moments import Moments
-from turnout.functions.significance import f_tail
+from turnout.functions.significance import f_tail, t_95
 from turnout.sources.layouts import NYC
 from turnout.sources.tables import literal_table
 
@@ -112,3 +113,14 @@ def test_f_tail_matches_published_tables(between, within, percentile_95):
     assert f_tail(percentile_95, between, within) == pytest.approx(0.05, abs=2e-5)
     assert f_tail(0, between, within) == 1
     assert f_tail(1e12, between, within) < 1e-5
+
+
+@pytest.mark.parametrize("within", [3, 150, 10**6, 10**9, 10**14])
+@pytest.mark.parametrize("statistic", [0.2, 3, 80])
+def test_f_tail_is_exact_for_any_number_of_rows(statistic, within):
+    closed_form = exp(-within / 2 * log1p(2 * statistic / within))
+    assert f_tail(statistic, 2, within) == pytest.approx(closed_form, rel=1e-12, abs=0)
+
+
+def test_t_95_matches_published_tables():
+    assert [round(t_95(freedom), 3) for freedom in (1, 10, 10**9)] == [12.706, 2.228, 1.96]

@@ -67,7 +67,24 @@ def test_dependent_terms_give_no_estimates(spark, tables):
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "delivered_dir"])
 def test_adjusted_response_matches_dense_ridge_regression(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+    check_adjusted_response(spark, request.getfixturevalue(folder))
+
+
+def test_adjusted_response_with_thousands_of_effects(spark, tables, monkeypatch):
+    draws = np.random.default_rng(3).integers([200, 0, 0, 2013], [400, 2200, 40, 2024], (7000, 4))
+    folder = tables(
+        nyc_incidents=[
+            nyc(response, alarm=NOON.replace(year=year), zipcode=str(code), incident_type=str(kind))
+            for response, code, kind, year in draws.tolist()
+        ]
+    )
+    check_adjusted_response(spark, folder)
+    monkeypatch.setattr("turnout.operators.ridge.MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        zip_adjusted_response(spark, folder)
+
+
+def check_adjusted_response(spark, data_dir: str) -> None:
     rows = source_rows("FROM kept WHERE zipcode IS NOT NULL", data_dir)
     names = ("zipcode", "incident_type", "year")
     factors = [pd.get_dummies(rows[name], dtype=float) for name in names]
@@ -164,6 +181,26 @@ def test_forecast_beats_last_year(spark, delivered_dir):
     assert np.abs(forecast.forecast_count - actual).sum() < np.abs(repeated - actual).sum()
 
 
+def test_with_much_history_the_forecast_beats_the_mean_month(spark, delivered_dir):
+    data_dir = delivered_dir.replace("sf0.01", "sf0.1")
+    past = source_rows("SELECT borough FROM nyc WHERE year BETWEEN 2013 AND 2022", data_dir).borough
+    forecast = frame_of(monthly_incident_forecast(spark, data_dir))
+    actual, mean_month = forecast.incident_count, forecast.borough.map(past.value_counts() / 120)
+    assert past.count() >= 100_000
+    assert np.abs(forecast.forecast_count - actual).sum() <= 0.8 * np.abs(mean_month - actual).sum()
+
+
+def test_response_prediction_follows_a_much_slower_city(spark, tables):
+    calls = [
+        nyc(response, alarm=alarm, zipcode=zipcode)
+        for zipcode, response in (("00001", 2000), ("00002", 6000))
+        for alarm in [NOON] * 500 + [LATER]
+    ]
+    predicted = response_time_prediction(spark, tables(nyc_incidents=calls))
+    expected = [(pytest.approx(response, rel=0.05),) for response in (2000, 6000)]
+    assert rows_of(predicted, "predicted_response_s") == expected
+
+
 def test_forecast_extends_trend_and_season_from_the_past_alone(spark, tables):
     past = [nyc(alarm=datetime(2013 + n, 3, 1)) for n in range(10) for _ in range(n + 1)]
     folder = tables(nyc_incidents=[*past, nyc(alarm=datetime(2023, 7, 1))])
@@ -245,3 +282,9 @@ def test_causal_delay_recovers_a_planted_effect_despite_confounders(spark, table
 def test_causal_delay_survives_awkward_rows(spark, awkward_dir):
     estimates = frame_of(traffic_causal_delay(spark, awkward_dir)).set_index("borough")
     assert len(estimates) == 5 and not np.isinf(estimates.to_numpy(float)).any()
+
+
+def test_causal_delay_flags_thin_evidence_instead_of_withholding_it(spark, delivered_dir):
+    estimates = frame_of(traffic_causal_delay(spark, delivered_dir)).set_index("borough")
+    assert estimates.notna().all(axis=None)
+    assert list(estimates.index[estimates.thin_evidence]) == ["Staten Island"]

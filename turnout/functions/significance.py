@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from decimal import Context, Decimal, localcontext
 from itertools import count
-from math import exp, lgamma, log, log1p
+from math import lgamma, sqrt, tau
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,9 +12,6 @@ from pyspark.sql import functions as F
 # The half-width of a 95% interval, in standard errors.
 Z_95 = 1.96
 
-# Beyond this many residual degrees of freedom the tail no longer changes, but rounding would.
-_LARGE_SAMPLE = 10**8
-
 
 def wilson_interval(share: str, trials: str) -> tuple[Column, Column]:
     """The ends of a share's 95% interval. It stays sound for few trials and shares near 0 or 1."""
@@ -25,24 +23,43 @@ def wilson_interval(share: str, trials: str) -> tuple[Column, Column]:
 
 def f_tail(statistic: float, between: int, within: int) -> float:
     """The chance that F with `between` and `within` degrees of freedom exceeds `statistic`."""
-    within = min(within, _LARGE_SAMPLE)
-    return _beta_cdf(within / (within + between * statistic), within / 2, between / 2)
+    # With billions of rows, doubles would lose the answer in differences of huge, close numbers.
+    with localcontext(Context(prec=50)):
+        x = within / (within + between * Decimal(statistic))
+        return float(_beta_cdf(x, Decimal(within) / 2, Decimal(between) / 2))
+
+
+def t_95(freedom: int) -> float:
+    """The half-width of a 95% interval, in standard errors with so many degrees of freedom."""
+    low, high = 1.0, 200.0
+    while high - low > 1e-6:
+        middle = (low + high) / 2
+        low, high = (middle, high) if f_tail(middle, 1, freedom) > 0.05 else (low, middle)
+    return sqrt(high)
 
 
-def _beta_cdf(x: float, a: float, b: float) -> float:
+def _beta_cdf(x: Decimal, a: Decimal, b: Decimal) -> Decimal:
     """The regularized incomplete beta function, by its continued fraction (DLMF 8.17.22)."""
     if x <= 0:
-        return 0.0
+        return Decimal(0)
     if x > (a + 1) / (a + b + 2):
         return 1 - _beta_cdf(1 - x, b, a)
-    fraction, upper, lower = 1.0, 1.0, 0.0
+    fraction, upper, lower = 1, 1, 0
     for step in count(1):
         m = step // 2
         term = (-(a + m) * (a + b + m) if step % 2 else m * (b - m)) * x
         term /= (a + step - 1) * (a + step)
         upper, lower = 1 + term / upper, 1 / (1 + term * lower)
         fraction *= upper * lower
-        if step % 2 and abs(upper * lower - 1) < 1e-9:
+        if step % 2 and abs(upper * lower - 1) < 1e-15:
             break
-    log_beta = lgamma(a) + lgamma(b) - lgamma(a + b)
-    return exp(a * log(x) + b * log1p(-x) - log_beta) / (a * fraction)
+    log_beta = _log_gamma(a) + _log_gamma(b) - _log_gamma(a + b)
+    return (a * x.ln() + b * (1 - x).ln() - log_beta).exp() / (a * fraction)
+
+
+def _log_gamma(z: Decimal) -> Decimal:
+    """Right to about 13 decimal places however large the result, by Stirling's series."""
+    if z < 100:
+        return Decimal(lgamma(z))
+    series = 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5)
+    return z * z.ln() - z + (Decimal(tau) / z).ln() / 2 + series

@@ -68,6 +68,24 @@ class EffectsModel:
                 )
         return rows
 
+    def mean_residual(self, rows: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
+        """Per group: its number of `rows` and their mean `residual`, the target less the score.
+
+        Rows are counted per group and node first, so only those counts meet the effects.
+        """
+        nodes = [h.node(depth + 1) for h in self.hierarchies for depth in range(len(h.columns))]
+        counts = (
+            rows.withColumn("excess", F.col(target) - self.baseline)
+            .selectExpr(*keys, "excess", f"explode(array({', '.join(nodes)})) AS node")
+            .groupBy(*keys, "node")
+            .agg(F.count("*").alias("n"), F.sum("excess").alias("excess"))
+        )
+        unexplained = f"sum(excess - {len(nodes)} * n * coalesce(effect, 0)) / sum(n)"
+        groups = self.effects.join_to(counts, ["node"]).groupBy(*keys)
+        return groups.agg(
+            F.expr(f"sum(n) div {len(nodes)} AS rows"), F.expr(f"{unexplained} AS residual")
+        )
+
 
 def fit_effects(
     rows: DataFrame,

@@ -15,10 +15,15 @@ _DEPENDENT = 1e-12
 
 @dataclass(frozen=True)
 class Fit:
-    """The coefficients, and the inverse of X'WX, from which their errors follow."""
+    """The coefficients, the inverse of X'WX, from which their errors follow, and its rank.
+
+    A coefficient is `identified` unless the other terms could stand in for its own.
+    """
 
     coefficients: np.ndarray
     inverse: np.ndarray
+    rank: int
+    identified: np.ndarray
 
 
 def normal_equations(terms: Sequence[str], target: str, weight: str) -> Column:
@@ -32,16 +37,20 @@ def normal_equations(terms: Sequence[str], target: str, weight: str) -> Column:
 
 def solve(equations: Sequence[Sequence[float | None]]) -> Fit | None:
     """Solve collected `normal_equations`; None without rows or with linearly dependent terms."""
-    matrix = np.array(equations, dtype=float)
+    fit = solve_partly(equations)
+    return fit if fit.rank == len(equations) else None
+
+
+def solve_partly(equations: Sequence[Sequence[float | None]]) -> Fit:
+    """Solve collected `normal_equations` for as many coefficients as they identify."""
+    matrix = np.nan_to_num(np.array(equations, dtype=float))
     products, moments = matrix[:, :-1], matrix[:, -1]
     lengths = np.sqrt(np.diag(products))
-    if not (lengths > 0).all():
-        return None
-    scale = np.outer(lengths, lengths)
-    if np.linalg.eigvalsh(products / scale)[0] < _DEPENDENT:
-        return None
-    inverse = np.linalg.inv(products / scale) / scale
-    return Fit(np.linalg.solve(products / scale, moments / lengths) / lengths, inverse)
+    lengths = np.where(lengths > 0, lengths, 1)
+    values, vectors = np.linalg.eigh(products / np.outer(lengths, lengths))
+    values, vectors = values[values >= _DEPENDENT], vectors[:, values >= _DEPENDENT]
+    inverse = (vectors / values) @ vectors.T / np.outer(lengths, lengths)
+    return Fit(inverse @ moments, inverse, len(values), (vectors**2).sum(axis=1) > 1 - 1e-6)
 
 
 def linear_combination(terms: Sequence[str], factors: Sequence[float]) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from turnout.functions.geo import POINT, has_usable_point
 from turnout.functions.labels import is_critical, is_proper_zip
 from turnout.functions.moments import WEIGHT
 from turnout.operators.cleaning import require_present
+from turnout.operators.distribution import Distribution
 from turnout.operators.effects import Hierarchy, fit_effects, logit
 from turnout.operators.joins import lookup_join
 from turnout.operators.summaries import merge_tally, tally
@@ -33,8 +36,9 @@ CRITICAL_HIERARCHIES = (
     Hierarchy(("zipcode",), prior_rows=5000),
 )
 
-# Responses are clipped to this range for training, so mistyped times cannot pull the means.
-PLAUSIBLE_RESPONSE_S = (60, 1200)
+# This share of the training responses is clipped at either end, so that mistyped times cannot pull
+# the means.
+CLIPPED_SHARE = Fraction(1, 50)
 
 # Points are snapped to spots of about 3 m, which bounds the work by the area they cover.
 SPOTS_PER_DEGREE = 2**15
@@ -44,13 +48,17 @@ SPOTS_PER_DEGREE = 2**15
 VOTING_GRIDS = (25, 13, 9, 7, 5, 3, 1)
 
 
-def predict_response(incidents: DataFrame, first_scored: int = FIRST_SCORED_YEAR) -> DataFrame:
+def predict_response(
+    incidents: DataFrame, first_scored: int = FIRST_SCORED_YEAR, clipped: Fraction = CLIPPED_SHARE
+) -> DataFrame:
     """Predict the typical response from place, type, hour and a yearly trend.
 
-    Effects multiply, so they are fitted on the logarithm; its mean is close to the median.
+    Effects multiply, so they are fitted on the logarithm; its mean is close to the median. For
+    training, responses are held between their quantiles at `clipped` and at 1 - `clipped`.
     """
     earlier, later = split_at_year(_with_calendar(incidents.where("response_s > 0")), first_scored)
-    shortest, longest = PLAUSIBLE_RESPONSE_S
+    known = Distribution.of(earlier, "response_s")
+    shortest, longest = (known.quantile(p) if known.count else 1 for p in (clipped, 1 - clipped))
     model = fit_effects(
         earlier,
         f"ln(least(greatest(response_s, {shortest}), {longest}))",

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from math import sqrt
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from turnout.functions.labels import BOROUGHS, CRITICAL, INITIAL
 from turnout.functions.moments import WEIGHT, Moments
 from turnout.operators.cleaning import keep_values, keep_years, require_present
 from turnout.operators.least_squares import linear_combination, normal_equations, solve
+from turnout.operators.ridge import ridge_effects
 from turnout.operators.summaries import count_stations, overall
 from turnout.plans.borough.cleaning import borough_incidents, clean_tally
 from turnout.sources.layouts import NYC_FIREHOUSES, TRAFFIC_COUNTS
@@ -32,9 +31,6 @@ TERMS = {
 
 RIDGE_PENALTY = 10
 
-# The direct solver's cost is cubic in the number of effects; with more, the iterative one is used.
-_MAX_DIRECT_EFFECTS = 1200
-
 
 def regress_response(incidents: DataFrame, firehouses: DataFrame, traffic: DataFrame) -> DataFrame:
     """Ordinary least squares of response on the `TERMS`, with classical standard errors.
@@ -96,32 +92,14 @@ def adjust_for_call_mix(incidents: DataFrame, penalty: float = RIDGE_PENALTY) ->
     if mean is None:
         return zips.withColumn("adjusted_response_s", F.col("mean_response_s"))
 
-    observed = cells.selectExpr(_levels(*factors), f"total / n - {mean!r}D AS label", "n")
-    # One more row per effect, saying that it is 0, is the penalty. MLlib's own is scaled by the
-    # deviation of the label, and differently by each of its solvers.
-    priors = (
-        observed.selectExpr("explode(levels) AS level")
-        .distinct()
-        .selectExpr("array(level) AS levels", "0D AS label", f"{penalty} AS n")
-    )
-    training = materialize(observed.unionByName(priors))
-    one_hot = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**31 - 1)
-    encoder = one_hot.fit(training)
-    ridge = LinearRegression(weightCol="n", fitIntercept=False, tol=1e-15, maxIter=10_000)
-    ridge.setSolver("normal" if priors.count() <= _MAX_DIRECT_EFFECTS else "l-bfgs")
-    model = ridge.fit(encoder.transform(training))
-
-    effects = model.transform(encoder.transform(zips.selectExpr("*", _levels("zipcode"))))
-    average = overall(effects, F.expr("sum(incident_count * prediction) / sum(incident_count)"))
-    adjusted = F.col("prediction") - average + mean
+    centred = cells.withColumn("total", F.col("total") - F.col("n") * mean)
+    effects = ridge_effects(centred, factors, penalty).where("factor = 'zipcode'")
+    effects = zips.join(effects.withColumnRenamed("level", "zipcode"), "zipcode")
+    average = overall(effects, F.expr("sum(incident_count * effect) / sum(incident_count)"))
+    adjusted = F.col("effect") - average + mean
     return effects.select(*zips.columns, adjusted.alias("adjusted_response_s"))
 
 
-def _levels(*factors: str) -> str:
-    names = ", ".join(f"concat('{factor}=', {factor})" for factor in factors)
-    return f"array({names}) AS levels"
-
-
 @job
 def response_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How response time goes with station count, traffic, year and severity, in one model."""

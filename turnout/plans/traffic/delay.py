@@ -11,6 +11,7 @@ The answer is causal only as far as nothing else, such as weather, moves both fr
 from __future__ import annotations
 
 from math import log, sqrt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 from turnout.catalog import job
 from turnout.functions import clock
 from turnout.functions.labels import BOROUGHS
-from turnout.functions.significance import Z_95
+from turnout.functions.significance import t_95
 from turnout.operators.cleaning import keep_values, require_present
 from turnout.operators.effects import Hierarchy, fit_effects
 from turnout.operators.joins import lookup_join
-from turnout.operators.least_squares import linear_combination, normal_equations, solve
+from turnout.operators.least_squares import linear_combination, normal_equations, solve_partly
 from turnout.operators.outliers import trim_outliers
 from turnout.operators.summaries import count_stations
 from turnout.operators.times import sound_readings
@@ -34,9 +35,10 @@ from turnout.workspace import cached, materialize
 # Only far outliers are cut: the usual fences would also cut the calls that traffic held up.
 FAR_FENCE_FACTOR = 3
 
+# The alarm level is no control: it is the level reached, which a slow response can itself raise.
 CALL_HIERARCHIES = (
     Hierarchy(("borough", "station_count", "zipcode"), prior_rows=15),
-    Hierarchy(("incident_type", "severity"), prior_rows=15),
+    Hierarchy(("incident_type",), prior_rows=15),
     Hierarchy(("hour_type",), prior_rows=15),
 )
 
@@ -55,17 +57,18 @@ CALENDAR_TERMS = {
 QUIET_QUANTILE = 0.1
 
 # A counter's first day only sets its level. With fewer further counter days than this, a
-# borough's clustered error would be far too confident.
-MIN_COMPARISONS = 20
+# borough's estimate is flagged.
+FIRM_COMPARISONS = 20
 
 
 def causal_delay(incidents: DataFrame, traffic: DataFrame, firehouses: DataFrame) -> DataFrame:
-    """One row per borough; the estimates are null if its counted days are too few.
+    """One row per borough; the estimates are null only if the data cannot identify its slope.
 
     `day_count` and `incident_count` are the evidence. `seconds_per_doubling` is the effect of twice
     the traffic, with its `standard_error_s` clustered by day. `delay_s` is the mean time that
     traffic adds to a response compared with quiet days, and `delay_low_s` and `delay_high_s` are
-    its 95% interval.
+    its 95% interval, which widens for few days and is null if none is left to estimate the error.
+    `thin_evidence` marks a borough with fewer than `FIRM_COMPARISONS` repeat days of its counters.
     """
     panel = _within_counters(_counter_days(traffic), _excess_response(incidents, firehouses))
     per_borough = panel.groupBy("borough").agg(
@@ -82,44 +85,58 @@ def causal_delay(incidents: DataFrame, traffic: DataFrame, firehouses: DataFrame
         seen = evidence.get(borough)
         counts = (seen.days, seen.incidents) if seen else (0, 0)
         estimates = _estimates(seen, *slopes[borough]) if borough in slopes else [None] * 5
-        report.append((borough, *counts, *estimates))
+        thin = not seen or seen.comparisons < FIRM_COMPARISONS
+        report.append((borough, *counts, *estimates, thin))
     return literal_table(
         incidents.sparkSession,
         report,
         "borough string, day_count bigint, incident_count bigint, seconds_per_doubling double,"
-        " standard_error_s double, delay_s double, delay_low_s double, delay_high_s double",
+        " standard_error_s double, delay_s double, delay_low_s double, delay_high_s double,"
+        " thin_evidence boolean",
     )
 
 
-def _traffic_slopes(panel: DataFrame, evidence: dict[str, Row]) -> dict[str, tuple[float, float]]:
-    """Each borough's seconds per unit of log traffic, and their error, from one joint fit."""
-    boroughs = [
-        name
-        for name, seen in evidence.items()
-        if seen.comparisons >= MIN_COMPARISONS and seen.above_quiet > 0
-    ]
-    terms = [*(f"IF(borough = '{name}', traffic, 0)" for name in boroughs), *CALENDAR_TERMS]
-    freedom = sum(seen.comparisons for seen in evidence.values()) - len(terms)
-    fit = solve(panel.agg(normal_equations(terms, "excess_s", "weight")).first()[0])
-    if fit is None or freedom <= 0 or not boroughs:
-        return {}
+class _Slope(NamedTuple):
+    """Seconds per unit of log traffic, their error and the degrees of freedom behind it."""
 
-    miss = F.col("weight") * (F.col("excess_s") - linear_combination(terms, fit.coefficients))
-    pulls = (
-        F.sum(miss * linear_combination(terms, line)).alias(name)
-        for name, line in zip(boroughs, fit.inverse)
-    )
-    daily = panel.groupBy("day").agg(*pulls)
-    variances = daily.agg(*(F.sum(F.pow(name, 2)) for name in boroughs)).first()
-    inflation = sum(seen.counter_days for seen in evidence.values()) / freedom
-    errors = (sqrt(variance * inflation) for variance in variances)
-    return dict(zip(boroughs, zip(fit.coefficients, errors)))
+    seconds: float
+    error: float | None
+    freedom: int
 
 
-def _estimates(seen: Row, slope: float, error: float) -> list[float]:
+def _traffic_slopes(panel: DataFrame, evidence: dict[str, Row]) -> dict[str, _Slope]:
+    """The slopes of all boroughs for which one joint fit identifies them."""
+    terms = [*(f"IF(borough = '{name}', traffic, 0)" for name in BOROUGHS), *CALENDAR_TERMS]
+    fit = solve_partly(panel.agg(normal_equations(terms, "excess_s", "weight")).first()[0])
+    found = {name: term for term, name in enumerate(BOROUGHS) if fit.identified[term]}
+    freedom = sum(seen.comparisons for seen in evidence.values()) - fit.rank
+    if freedom <= 0 or not found:
+        return {name: _Slope(fit.coefficients[term], None, 0) for name, term in found.items()}
+
+    miss = F.col("excess_s") - linear_combination(terms, fit.coefficients)
+    pulls = (
+        F.sum(F.col("weight") * miss * linear_combination(terms, fit.inverse[term])).alias(name)
+        for name, term in found.items()
+    )
+    daily = panel.groupBy("day").agg(F.sum(F.col("weight") * miss * miss).alias("missed"), *pulls)
+    missed, *clustered = daily.agg(F.sum("missed"), *(F.sum(F.pow(n, 2)) for n in found)).first()
+    days = sum(seen.counter_days for seen in evidence.values())
+    slopes = {}
+    for (name, term), variance in zip(found.items(), clustered):
+        # With few days the clustered error is too small, so the classical one is its floor.
+        error = sqrt(max(variance * days, missed * fit.inverse[term, term]) / freedom)
+        own_freedom = max(1, min(freedom, evidence[name].comparisons - 1))
+        slopes[name] = _Slope(fit.coefficients[term], error, own_freedom)
+    return slopes
+
+
+def _estimates(seen: Row, slope: float, error: float | None, freedom: int) -> list[float | None]:
     # Differences from the mean of a counter's few days understate how much traffic varies.
-    above_quiet = seen.above_quiet * sqrt(seen.counter_days / seen.comparisons)
-    delays = ((slope + z * error) * above_quiet for z in (0, -Z_95, Z_95))
+    above_quiet = max(seen.above_quiet, 0) * sqrt(seen.counter_days / seen.comparisons)
+    if error is None:
+        return [slope * log(2), None, slope * above_quiet, None, None]
+    reach = t_95(freedom) * error
+    delays = ((slope + offset) * above_quiet for offset in (0, -reach, reach))
     return [slope * log(2), error * log(2), *delays]
 
 
@@ -139,15 +156,12 @@ def _excess_response(incidents: DataFrame, firehouses: DataFrame) -> DataFrame:
         count_stations(firehouses, "zipcode"),
         ["zipcode"],
     )
-    described = ["borough", "station_count", "zipcode", "incident_type", "severity", "response_s"]
+    described = ["borough", "station_count", "zipcode", "incident_type", "response_s"]
     with cached(calls.select(*described, *_day_and_hour("alarm_at"))) as rows:
         kept = trim_outliers(rows, "response_s", FAR_FENCE_FACTOR)
-        return materialize(
-            fit_effects(kept, "response_s", CALL_HIERARCHIES)
-            .score(kept)
-            .groupBy("borough", "day")
-            .agg(F.count("*").alias("incidents"), F.expr("avg(response_s - score) AS excess_s"))
-        )
+        model = fit_effects(kept, "response_s", CALL_HIERARCHIES)
+        days = model.mean_residual(kept, ["borough", "day"], "response_s")
+        return materialize(days.withColumnsRenamed({"rows": "incidents", "residual": "excess_s"}))
 
 
 def _counter_days(traffic: DataFrame) -> DataFrame:
@@ -156,14 +170,16 @@ def _counter_days(traffic: DataFrame) -> DataFrame:
     Readings of 0 are left out, since dead counters report them in runs.
     """
     counted = require_present(keep_values(traffic, "borough", BOROUGHS), ["segment_id"])
-    readings = sound_readings(counted.where("volume > 0")).select(
-        "borough", "segment_id", F.log("volume").alias("level"), *_day_and_hour("reading_at")
+    hours = materialize(
+        sound_readings(counted.where("volume > 0"))
+        .groupBy("borough", "segment_id", *_day_and_hour("reading_at"))
+        .agg(F.count("*").alias("readings"), F.sum(F.log("volume")).alias("levels"))
     )
-    usual = readings.groupBy("hour_type").agg(F.avg("level").alias("usual"))
+    usual = hours.groupBy("hour_type").agg(F.expr("sum(levels) / sum(readings) AS usual"))
     return materialize(
-        readings.join(F.broadcast(usual), "hour_type")  # 48 rows
+        hours.join(F.broadcast(usual), "hour_type")  # 48 rows
         .groupBy("borough", "segment_id", "day")
-        .agg(F.expr("avg(level - usual) AS traffic"))
+        .agg(F.expr("sum(levels - readings * usual) / sum(readings) AS traffic"))
     )
 
 
