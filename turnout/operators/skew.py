@@ -12,13 +12,17 @@ from turnout.workspace import materialize
 ROWS_PER_TASK_SETTING = "spark.turnout.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
-# Bounds the list of hot keys, so that it can be broadcast. A key that misses the list is handled
-# the ordinary way, and holds less than one part in MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 100_000
+# A key with less than one part in this many of the rows cannot unbalance any cluster.
+_SHARES = 100_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The heaviest keys with more rows than a task should take, and the `tasks` each needs."""
+    """The keys with more rows than a task should take, and the `tasks` each needs.
+
+    A task's fair load grows with the total, so there are under `_SHARES` such keys at any size and
+    the list can be broadcast.
+    """
     per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    sized = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {per_task})) AS tasks"))
-    return materialize(sized.where("tasks > 1").orderBy(F.desc("tasks")).limit(MAX_HOT_KEYS))
+    large = materialize(rows.groupBy(*keys).count().where(f"count > {per_task}"))
+    fair_load = max(per_task, (large.agg(F.sum("count")).first()[0] or 0) / _SHARES)
+    return large.selectExpr(*keys, f"int(ceil(count / {fair_load}D)) AS tasks").where("tasks > 1")

@@ -68,9 +68,14 @@ def centroid() -> list[Column]:
     return [F.avg(value).alias(axis) for axis, value in usable_point().items()]
 
 
-def count_stations(stations: DataFrame, key: str, *more: Column) -> DataFrame:
-    """`station_count` per area, repeats included. Stations without one give a null key and 0."""
-    return stations.groupBy(key).agg(F.count(key).alias("station_count"), *more)
+def count_stations(
+    stations: DataFrame, key: str, *more: Column, counted: str | None = None
+) -> DataFrame:
+    """`station_count` per area: its rows, repeats included, whose `counted` column is not null.
+
+    By default that is the key, so stations without an area give a null key and 0.
+    """
+    return stations.groupBy(key).agg(F.count(counted or key).alias("station_count"), *more)
 
 
 def widen(

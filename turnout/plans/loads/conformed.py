@@ -66,5 +66,6 @@ def incidents_conformed(
 ) -> DataFrame:
     """Rebuild the typed table of both cities' incidents; those without a year are stored too."""
     conformed = conform_incidents(all_incidents(spark, data_dir, with_durations))
-    # Deliveries are close to time order, so each task writes to few years without any shuffle.
-    return write_table(conformed, output_folder(spark, output_dir), TABLE, PARTITIONS)
+    # Late records put several years into every task, which would each get a tiny file from it.
+    gathered = conformed.hint("rebalance", *PARTITIONS)
+    return write_table(gathered, output_folder(spark, output_dir), TABLE, PARTITIONS)

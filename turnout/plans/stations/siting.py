@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 from math import ceil, hypot
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +21,7 @@ from turnout.functions.geo import (
     has_usable_point,
 )
 from turnout.functions.moments import WEIGHT
+from turnout.operators.joins import lookup_join
 from turnout.operators.nearest import Site, with_nearest_site
 from turnout.operators.quantiles import MEDIAN, group_quantiles
 from turnout.operators.summaries import tally
@@ -38,9 +38,6 @@ BAND_KM = 0.5
 DEMAND_RADIUS_KM = 10
 RELOCATION_STEPS = 10
 
-# The positions are the state of the relocation, and are held in memory between its steps.
-MAX_RELOCATED_STATIONS = 1_000_000
-
 REACH_KM = 1.0
 NEW_SITES = 5
 
@@ -53,19 +50,21 @@ def response_by_distance(
 ) -> DataFrame:
     """Positive responses by nearest station and band of great-circle distance from it.
 
-    `other_area_count` counts the incidents that another station was responsible for.
+    `other_area_count` counts the incidents that another station was responsible for. Each distinct
+    point is searched once.
     """
     keys = ["fire_station", "band"]
     calls = incidents.where(has_usable_point()).where("response_s > 0")
+    places = materialize(tally(calls, *POINT, "station_area", "response_s"))
+    nearest = with_nearest_site(places.select(*POINT).distinct(), _sites(stations), on_globe=True)
     counts = materialize(
-        with_nearest_site(calls, _sites(stations), on_globe=True)
-        .where("site IS NOT NULL")
+        lookup_join(places, nearest.where("site IS NOT NULL"), POINT, "inner")
         .selectExpr("*", "site AS fire_station", f"int(distance_km / {band_km}) AS band")
         .groupBy(*keys, "response_s")
         .agg(
-            F.count("*").alias(WEIGHT),
-            F.sum("distance_km").alias("total_km"),
-            F.expr("count_if(station_area != fire_station) AS elsewhere"),
+            F.sum(WEIGHT).alias(WEIGHT),
+            F.expr(f"sum({WEIGHT} * distance_km) AS total_km"),
+            F.expr(f"sum(IF(station_area != fire_station, {WEIGHT}, 0)) AS elsewhere"),
         )
     )
     bands = group_quantiles(
@@ -113,9 +112,7 @@ def relocate_stations(
     This is k-means started from today's positions. Each step is one aggregation over the distinct
     incident points, and returns one row per station.
     """
-    start = list(islice(_sites(stations), MAX_RELOCATED_STATIONS + 1))
-    if len(start) > MAX_RELOCATED_STATIONS:
-        raise ValueError(f"Cannot relocate more than {MAX_RELOCATED_STATIONS} stations at once")
+    start = list(_sites(stations))
     places = _places(incidents)
     in_range = with_nearest_site(places, start).where(f"distance_km <= {radius_km}")
     demand = materialize(in_range.select(*places.columns))
