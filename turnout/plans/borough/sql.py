@@ -129,3 +129,70 @@ SELECT a.borough AS borough_a, b.borough AS borough_b, a.mean - b.mean AS differ
     abs(t_statistic) > 2.807 AS significant
 FROM samples a JOIN samples b ON a.borough < b.borough
 """
+
+_COMPLETE = """borough IS NOT NULL AND incident_id IS NOT NULL AND incident_type IS NOT NULL
+    AND alarm_level IS NOT NULL AND cleared_text IS NOT NULL AND response_s IS NOT NULL"""
+
+BOROUGH_EDITION_BACKFILL = f"""{WITH_SOURCES},
+editions AS (SELECT DISTINCT date_trunc('month', loaded_at)::DATE AS edition_month FROM nyc),
+versions AS MATERIALIZED (
+    SELECT incident_id, loaded_at, borough, response_s,
+        {_COMPLETE} AND year BETWEEN 2013 AND 2023 AS counts,
+        row_number() OVER (
+            ORDER BY loaded_at, cleared_ts NULLS FIRST, arrival_ts NULLS FIRST,
+                alarm_ts NULLS FIRST, counts,
+                list_position([{quoted(label[4:] for label in sorted(BOROUGH_LABELS))}], borough)
+        ) AS version
+    FROM nyc WHERE incident_id IS NOT NULL),
+winners AS (
+    FROM (SELECT edition_month, max(version) AS version
+          FROM editions JOIN versions ON date_trunc('month', loaded_at) <= edition_month
+          GROUP BY edition_month, incident_id)
+    JOIN versions USING (version) WHERE counts)
+SELECT edition_month, borough, q1_s, q3_s, count(*) AS incident_count, {RESPONSE_STATISTICS}
+FROM winners JOIN {fences("winners", "response_s", "edition_month")} USING (edition_month)
+WHERE response_s BETWEEN lower_s AND upper_s GROUP BY ALL
+"""
+
+
+def _summer_time(moment: str) -> str:
+    """1 if a clock time is in New York's daylight-saving time as it has been since 2007, else 0."""
+    start, end = (
+        f"make_date(year({moment}), {month}, {last_day})" for month, last_day in ((3, 14), (11, 7))
+    )
+    return f"""({moment} >= {start} - dayofweek({start})::INT + INTERVAL 3 HOURS
+        AND {moment} < {end} - dayofweek({end})::INT + INTERVAL 2 HOURS)::INT"""
+
+
+_SETTING = "first_year, last_year, fence_factor, time_zone"
+
+BOROUGH_SENSITIVITY_RUN = f"""{WITH_SOURCES},
+measured AS (
+    SELECT {_SETTING}, borough, response_s - IF(time_zone = 'UTC', 0, 3600)
+        * ({_summer_time("arrival_ts")} - {_summer_time("alarm_ts")}) AS response_s
+    FROM nyc, (VALUES (2013, 2023), (2020, 2024)) y(first_year, last_year),
+        unnest([1e0, 1.5e0, 3e0]) f(fence_factor), unnest(['UTC', 'America/New_York']) z(time_zone)
+    WHERE {_COMPLETE} AND year BETWEEN first_year AND last_year)
+SELECT *, rank() OVER (PARTITION BY {_SETTING} ORDER BY mean_response_s)::INT AS speed_rank
+FROM (
+    SELECT {_SETTING}, borough, count(*) AS incident_count, {RESPONSE_STATISTICS}
+    FROM measured JOIN {fences("measured", "response_s", _SETTING)} USING ({_SETTING})
+    WHERE response_s BETWEEN q1_s - fence_factor * (q3_s - q1_s)
+                         AND q3_s + fence_factor * (q3_s - q1_s)
+    GROUP BY ALL)
+"""
+
+RESPONSE_CHANGE_DECOMPOSITION = f"""{WITH_SOURCES},
+years AS (SELECT year, count(*) AS n, avg(response_s) AS mean FROM kept GROUP BY ALL),
+pairs AS (
+    SELECT y1.year, borough, severity, y0.mean + y1.mean AS city_means,
+        count(*) FILTER (kept.year = y0.year) / y0.n AS w0,
+        count(*) FILTER (kept.year = y1.year) / y1.n AS w1,
+        coalesce(avg(response_s) FILTER (kept.year = y0.year), avg(response_s)) AS m0,
+        coalesce(avg(response_s) FILTER (kept.year = y1.year), avg(response_s)) AS m1
+    FROM years y0 JOIN years y1 ON y1.year = y0.year + 1 JOIN kept ON kept.year - y0.year IN (0, 1)
+    GROUP BY y1.year, borough, severity, y0.mean, y1.mean, y0.n, y1.n)
+SELECT year, borough, severity, (m1 - m0) * (w0 + w1) / 2 AS speed_effect_s,
+    (w1 - w0) * (m0 + m1 - city_means) / 2 AS mix_effect_s
+FROM pairs
+"""

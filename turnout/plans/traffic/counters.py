@@ -19,7 +19,7 @@ READING_MINUTES = 15
 # No road in the city is empty for this long.
 DEAD_MINUTES = 60
 
-_SERIES = ["request_id", "segment_id", "direction"]
+SERIES = ["request_id", "segment_id", "direction"]
 _STEP = READING_MINUTES * clock.MINUTE
 
 # A window sorts at most 2 ** 21 seconds of one series, about 24 days.
@@ -32,7 +32,7 @@ def counter_gaps(traffic: DataFrame) -> DataFrame:
         _daily_runs(traffic)
         .where(f"first_at - previous_at > {_STEP}")
         .select(
-            *_SERIES,
+            *SERIES,
             clock.to_timestamp("previous_at").alias("last_before"),
             clock.to_timestamp("first_at").alias("first_after"),
             F.expr(f"(first_at - previous_at - {_STEP}) div {clock.MINUTE} AS missing_minutes"),
@@ -47,10 +47,10 @@ def dead_spells(traffic: DataFrame, min_minutes: int = DEAD_MINUTES) -> DataFram
     return (
         _by_time(checkpoint=True)
         .running_total(runs, "opens_spell")
-        .groupBy(*_SERIES, "running")
+        .groupBy(*SERIES, "running")
         .agg(F.min("first_at").alias("start_at"), (F.max("last_at") + _STEP).alias("end_at"))
         .select(
-            *_SERIES,
+            *SERIES,
             clock.to_timestamp("start_at").alias("start_ts"),
             clock.to_timestamp("end_at").alias("end_ts"),
             F.expr(f"(end_at - start_at) div {clock.MINUTE} AS dead_minutes"),
@@ -66,11 +66,11 @@ def _daily_runs(traffic: DataFrame) -> DataFrame:
     runs have to be put in order.
     """
     runs = (
-        sound_readings(require_present(traffic, _SERIES))
-        .groupBy(*_SERIES, "year", "month", "day")
+        sound_readings(require_present(traffic, SERIES))
+        .groupBy(*SERIES, "year", "month", "day")
         .agg(F.sort_array(F.collect_set("reading_at")).alias("times"))
         .selectExpr(
-            *_SERIES,
+            *SERIES,
             f"""inline(arrays_zip(
                 filter(times, (at, i) -> coalesce(at - get(times, i - 1) > {_STEP}, true)),
                 filter(times, (at, i) -> coalesce(get(times, i + 1) - at > {_STEP}, true))
@@ -81,7 +81,7 @@ def _daily_runs(traffic: DataFrame) -> DataFrame:
 
 
 def _by_time(checkpoint: bool = False) -> Ordering:
-    return Ordering(_SERIES, "first_at", F.shiftright("first_at", _BLOCK_BITS), checkpoint)
+    return Ordering(SERIES, "first_at", F.shiftright("first_at", _BLOCK_BITS), checkpoint)
 
 
 def normalised_trend(traffic: DataFrame) -> DataFrame:

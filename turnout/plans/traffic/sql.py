@@ -1,6 +1,6 @@
 """The traffic results in DuckDB SQL."""
 
-from turnout.plans.sql import WITH_SOURCES
+from turnout.plans.sql import WITH_SOURCES, at_rank
 
 TRAFFIC_COUNTER_GAPS = f"""{WITH_SOURCES}
 SELECT request_id, segment_id, direction,
@@ -79,3 +79,32 @@ SELECT incident_id, borough, alarm_ts, response_s, if(fresh, reading_ts, NULL) A
     if(fresh, n, 0) AS reading_count, if(fresh, mean, NULL) AS mean_volume
 FROM latest
 """
+
+_SERIES = "request_id, segment_id, direction"
+
+TRAFFIC_SERIES_REPAIR = f"""{WITH_SOURCES},
+slots AS (
+    SELECT {_SERIES}, floor(epoch(reading_ts) / 900)::BIGINT AS slot, max(vol) AS measured_volume
+    FROM readings WHERE request_id IS NOT NULL AND segment_id IS NOT NULL AND direction IS NOT NULL
+    GROUP BY ALL),
+medians AS (
+    SELECT {_SERIES}, {at_rank("measured_volume", 1, 2)} AS usual
+    FROM slots WHERE measured_volume > 0 GROUP BY ALL),
+runs AS (
+    SELECT *, slot - row_number() OVER (PARTITION BY {_SERIES}, measured_volume ORDER BY slot) AS run
+    FROM slots),
+judged AS (
+    SELECT *, CASE
+        WHEN measured_volume = 0
+         AND count(*) OVER (PARTITION BY {_SERIES}, measured_volume, run) >= 4 THEN 'dead'
+        WHEN measured_volume > 10 * usual::HUGEINT THEN 'spike' ELSE 'good' END AS status
+    FROM runs LEFT JOIN medians USING ({_SERIES})),
+good AS (
+    SELECT {_SERIES}, slot AS start, measured_volume AS level, lead(slot) OVER along - slot AS steps,
+        lead(measured_volume) OVER along - measured_volume AS rise
+    FROM judged WHERE status = 'good' WINDOW along AS (PARTITION BY {_SERIES} ORDER BY slot))
+SELECT {_SERIES}, make_timestamp(slot * 900000000) AS slot_ts, coalesce(status, 'gap') AS status,
+    measured_volume, level + coalesce(rise::DOUBLE * (slot - start) / steps, 0) AS volume
+FROM (SELECT *, start + unnest(range(IF(steps <= 12, steps, 1))) AS slot FROM good)
+LEFT JOIN judged USING ({_SERIES}, slot)
+"""

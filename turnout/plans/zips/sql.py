@@ -157,3 +157,38 @@ SELECT incident_id, fire_box, zipcode AS recorded_zipcode,
          ELSE 'none' END AS source
 FROM checked LEFT JOIN usual USING (fire_box) WHERE proper IS NOT TRUE
 """
+
+ZIP_RESPONSE_TREND = f"""{WITH_SOURCES},
+months AS (
+    SELECT city, zipcode, 12 * year + month(alarm_ts) AS month, {at_rank("response_s", 1, 2)} AS s
+    FROM incidents WHERE zipcode IS NOT NULL AND response_s > 0 GROUP BY ALL),
+slopes AS (
+    SELECT city, zipcode, 12 * (b.s - a.s) / (b.month - a.month) AS slope
+    FROM months a JOIN months b USING (city, zipcode) WHERE a.month < b.month),
+spreads AS (
+    SELECT city, zipcode, sum(t)::BIGINT AS m,
+        1.96 * sqrt((m * (m - 1) * (2 * m + 5) - sum(t * (t - 1) * (2 * t + 5))) / 18) AS reach
+    FROM (SELECT city, zipcode, s, count(*) AS t FROM months GROUP BY ALL) GROUP BY city, zipcode)
+SELECT city, zipcode, m AS month_count, median(slope) AS slope_s_per_year,
+    sum(sign(slope))::BIGINT AS trend_score,
+    CASE WHEN trend_score - 1 > reach THEN 'slower' WHEN -trend_score - 1 > reach THEN 'faster'
+         ELSE 'unclear' END AS trend
+FROM slopes JOIN spreads USING (city, zipcode) GROUP BY city, zipcode, m, reach
+"""
+
+CROSS_CITY_MATCHED_GAP = f"""{WITH_SOURCES},
+calls AS (SELECT *, hour(alarm_ts) AS hour FROM incidents WHERE response_s > 0),
+medians AS (
+    SELECT city, incident_type, year, hour, count(*) AS n, {at_rank("response_s", 1, 2)} AS s
+    FROM calls GROUP BY ALL),
+shares AS (
+    SELECT incident_type, year, hour, avg(1 + sign(a.response_s - b.response_s)) / 2 AS share
+    FROM calls a JOIN calls b USING (incident_type, year, hour)
+    WHERE a.city = 'nyc' AND b.city = 'sf' GROUP BY ALL)
+SELECT incident_type, year, sum(a.n)::BIGINT AS nyc_count, sum(b.n)::BIGINT AS sf_count,
+    sum((a.n + b.n) * (a.s - b.s)) / sum(a.n + b.n) AS gap_s,
+    sum((a.n + b.n) * share) / sum(a.n + b.n) AS nyc_slower_share
+FROM shares JOIN medians a USING (incident_type, year, hour)
+JOIN medians b USING (incident_type, year, hour)
+WHERE a.city = 'nyc' AND b.city = 'sf' GROUP BY ALL
+"""
