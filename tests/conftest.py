@@ -56,6 +56,8 @@ def as_if_huge(configure: Callable[[str, object], None]) -> None:
 
 @pytest.fixture(scope="session")
 def delivered_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
