@@ -47,7 +47,8 @@ def test_equals_comparing_all_conversations(spark, turns_per_part):
 
 
 def test_a_huge_conversation_is_split_and_still_absorbs_its_snapshots(spark, as_if_huge):
-    rows = [(c, n, "user", f"turn {n}") for c, size in enumerate([3, 1000, 700]) for n in range(size)]
+    sizes = enumerate([3, 1000, 700])
+    rows = [(conv_id, n, "user", f"turn {n}") for conv_id, size in sizes for n in range(size)]
     formatted = format_chats(corpus.table(spark, rows, SCHEMA), turns_per_part=100)
     assert rows_of(formatted, "conv_id", "part", "n_turns") == [(1, n, 100) for n in range(10)]
 

@@ -29,14 +29,16 @@ def mixed() -> tuple[list[str], list[int]]:
     rng = random.Random(1)
     quality = [int(n % 5 > 0) for n in range(200)]
     texts = [corpus.prose(rng, 80) for _ in quality]
-    return [t if good else t.upper().replace(" ", "!! ") for t, good in zip(texts, quality)], quality
+    texts[::5] = [text.upper().replace(" ", "!! ") for text in texts[::5]]
+    return texts, quality
 
 
 def test_held_out_documents_are_kept_by_their_quality(spark, delivered_dir):
     docs, labels = (read(spark, delivered_dir, name) for name in ("documents", "labels"))
     selected = select_by_quality(docs, labels.where("doc_id % 3 > 0"))
     held_out = selected.join(labels.where("doc_id % 3 = 0"), "doc_id")
-    shares = dict(held_out.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    by_quality = held_out.selectExpr("quality", "int(kept)").groupBy("quality")
+    shares = dict(by_quality.avg("kept").collect())
     assert shares[1] >= 0.97 and shares[0] <= 0.1
 
 

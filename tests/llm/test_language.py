@@ -44,8 +44,8 @@ def test_a_long_periodic_text_is_parsed_in_linear_time():
 
 
 def test_held_out_accuracy_without_looking_at_held_out_labels(spark, delivered_dir, tmp_path):
-    predicted, docs = document_languages(spark, delivered_dir), read(spark, delivered_dir, "documents")
-    joined = predicted.join(docs, "doc_id")
+    predicted = document_languages(spark, delivered_dir)
+    joined = predicted.join(read(spark, delivered_dir, "documents"), "doc_id")
     assert joined.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.98
     masked = joined.selectExpr("doc_id", "text", "if(held_out, 'xx', lang) AS lang")
     masked.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")

@@ -43,7 +43,8 @@ def assert_on_target(rows) -> None:
     targets = reshared_targets(sizes)
     assert dict(taken) == pytest.approx(targets, rel=0.005, abs=1)
     for row in rows:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
 
 
@@ -78,7 +79,8 @@ def test_quotas_equal_giving_out_blocks_one_by_one(spark, votes):
 
 
 def test_shards_get_equal_tokens_and_no_token_is_taken_twice_in_an_epoch(sized):
-    rows = mix_sources(sized, F.col("tokens"), weights_in_turn((5, 2, 1)), Recipe(shards=5)).collect()
+    weight = weights_in_turn((5, 2, 1))
+    rows = mix_sources(sized, F.col("tokens"), weight, Recipe(shards=5)).collect()
     assert_on_target(rows)
     loads = defaultdict(int)
     for row in rows:
@@ -102,7 +104,7 @@ def test_only_the_seed_changes_the_selection(sized, configure):
 def test_whole_documents_by_named_weights(sized):
     weight = weights_by_name({"hot": 1, None: 100, "Z": -1})
     mixed = mixed_documents(sized, F.col("tokens"), weight, Recipe(budget=0.6))
-    before, after = (dict(rows.groupBy("source").sum("tokens").collect()) for rows in (sized, mixed))
+    before, after = (dict(t.groupBy("source").sum("tokens").collect()) for t in (sized, mixed))
     assert mixed.columns == sized.columns and after.keys() == {"hot", None}
     assert after[None] == pytest.approx(2 * before[None], rel=1 / Recipe.min_blocks)
     assert sum(after.values()) == pytest.approx(0.6 * sum(before.values()), abs=120)
@@ -110,7 +112,8 @@ def test_whole_documents_by_named_weights(sized):
 
 def test_odd_rows(spark):
     rows = [(n, text, "ab"[n % 2]) for n, text in enumerate(corpus.ODD_TEXTS)]
-    rows += [(None, "said again " * 9, None)] * 4 + [(50, None, "void"), (51, "w " * 200_000, "big")]
+    rows += [(None, "said again " * 9, None)] * 4
+    rows += [(50, None, "void"), (51, "w " * 200_000, "big")]
     docs = corpus.table(spark, rows, "doc_id long, text string, source string")
     docs, weight = corpus.with_clashes(docs, "size", "taken"), weights_in_turn((5, 2, 1))
     mixed = mix_sources(docs, word_count(), weight).collect()

@@ -74,15 +74,15 @@ def test_pairs_at_the_threshold_are_linked_and_those_just_under_are_not(spark):
 @pytest.mark.parametrize(("depth", "miss_rate"), [(4, 0.3), (4, 0.03), (12, 0.1)])
 def test_the_trees_reach_the_recall_they_are_counted_for(depth, miss_rate):
     texts = [numbered(100 * n, 100 * n + size) for n in range(2000) for size in (50, 40)]
-    sketches, trees = ShingleSets.of(pa.array(texts), 1).sketches(), trees_needed(0.8, depth, miss_rate)
-    rows, nodes = descend(sketches, 0.8, trees, depth)
+    sketches = ShingleSets.of(pa.array(texts), 1).sketches()
+    rows, nodes = descend(sketches, 0.8, trees_needed(0.8, depth, miss_rate), depth)
     met = np.unique(rows[rows % 2 == 0][np.isin(nodes[rows % 2 == 0], nodes[rows % 2 == 1])])
     assert miss_rate / 4 < 1 - len(met) / 2000 < miss_rate * 1.2
 
 
 def test_overlaps_are_exact():
     rng = random.Random(1)
-    texts = [numbered(start, start + rng.randrange(900)) for start in rng.choices(range(5000), k=200)]
+    texts = [numbered(n, n + rng.randrange(900)) for n in rng.choices(range(5000), k=200)]
     sets = [shingles_of(text, 3) for text in texts]
     overlaps = ShingleSets.of(pa.array(texts), 3).overlaps()
     assert overlaps.tolist() == [[len(a & b) for b in sets] for a in sets]
@@ -99,7 +99,8 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     rng = random.Random(3)
     a, b, c, long_text = (corpus.prose(rng, size) for size in (99, 99, 99, 150_000))
-    rows = [(5, a), (5, a), (None, a), (6, a + " more"), (5, b), (5, b + " more"), (None, c), (None, c)]
+    rows = [(5, a), (5, a), (None, a), (6, a + " more"), (5, b), (5, b + " more")]
+    rows += [(None, c), (None, c)]
     rows += [(8, long_text), (7, edited(rng, long_text, 900)), (9, None), (10, None), (11, "")]
     docs = corpus.with_clashes(corpus.table(spark, rows, "doc_id long, text string"), "kept")
     survivors = corpus.by_id(drop_near_duplicates(docs))

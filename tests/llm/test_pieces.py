@@ -49,7 +49,7 @@ def test_query_gives_the_librarys_ids(spark, delivered_dir, library):
 def test_pieces_run_together_give_the_librarys_ids(model, codec, library):
     rng, pieces = random.Random(0), list(model.ids_of_kind(NORMAL))
     texts = ["".join(rng.choices(pieces[: rng.choice([300, 32000])], k=5)) for _ in range(5000)]
-    texts += [mark * count + end for mark in " -=.a\n" for count in range(70) for end in ("", "the")]
+    texts += [mark * n + end for mark in " -=.a\n" for n in range(70) for end in ("", "the")]
     assert codec[0].encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
@@ -106,5 +106,5 @@ def test_odd_rows_round_trip_through_spark(spark, model):
 def test_ids_that_spell_nothing_valid(spark, model):
     word, half_a_character = model.pieces.index(" the"), model.pieces.index("<0xC3>")
     lists = [[1, word, 2], [0], [-1, None, 10**6], [half_a_character, word]]
-    rows = decode(corpus.table(spark, list(enumerate(lists)), "doc_id int, token_ids array<int>"), model)
-    assert [row.text for row in corpus.by_id(rows)] == ["the", "�", "���", "� the"]
+    ids = corpus.table(spark, list(enumerate(lists)), "doc_id int, token_ids array<int>")
+    assert [row.text for row in corpus.by_id(decode(ids, model))] == ["the", "�", "���", "� the"]

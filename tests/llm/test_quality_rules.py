@@ -18,6 +18,8 @@ from turnout.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from turnout.llm.queries import read, rule_verdicts
 from turnout.llm.text_statistics import statistics
 
+FRAGMENTS = ["a ", "a\n", "é#", "\r", "longer_than_eight_bytes b c " * 3]
+
 
 def plain_statistics(text: str | None) -> dict[str, int]:
     words, lines = corpus.words_of(text), list(filter(corpus.words_of, (text or "").split("\n")))
@@ -35,7 +37,7 @@ def plain_statistics(text: str | None) -> dict[str, int]:
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a\n", "é#", "\r", "longer than 8 " * 3])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_statistics_equal_plain_python(made):
     texts = made + corpus.ODD_TEXTS + made
     found = statistics(pa.array(texts, pa.string()))
@@ -81,7 +83,8 @@ def test_the_first_rule_that_holds_is_named_and_odd_rows_are_judged(spark):
     rng = random.Random(1)
     good, long_text = corpus.prose(rng, 20), corpus.prose(rng, 150_000)
     texts = [good, good, long_text, good.upper() + " 123", good + " 123", *corpus.ODD_TEXTS]
-    rules = [Rule((Threshold("capital_share", True, 0.5),)), Rule((Threshold("digit_share", True, 0),))]
+    thresholds = Threshold("capital_share", True, 0.5), Threshold("digit_share", True, 0)
+    rules = [Rule((threshold,)) for threshold in thresholds]
     docs = corpus.with_clashes(corpus.documents(spark, texts), "n_words", "kept")
     rows = corpus.by_id(apply_quality_rules(docs, rules))
     assert [row.kept for row in rows] == [True] * 3 + [False] * (len(texts) - 3)
@@ -91,6 +94,8 @@ def test_the_first_rule_that_holds_is_named_and_odd_rows_are_judged(spark):
 
 
 def test_empty_tables(spark):
-    docs, labels = corpus.documents(spark, corpus.ODD_TEXTS), corpus.labels(spark, "quality", [0, 1])
-    assert fit_quality_rules(docs, labels.limit(0)) == fit_quality_rules(docs.limit(0), labels) == []
+    docs = corpus.documents(spark, corpus.ODD_TEXTS)
+    labels = corpus.labels(spark, "quality", [0, 1])
+    assert fit_quality_rules(docs, labels.limit(0)) == []
+    assert fit_quality_rules(docs.limit(0), labels) == []
     assert apply_quality_rules(docs.limit(0), []).collect() == []

@@ -75,8 +75,8 @@ def test_odd_rows(spark):
 
 
 def test_query_leaves_out_vectors_that_are_not_finite(spark, tmp_path):
-    rows = [(0, [0.5, -0.01]), (1, [1.0, 1.0]), (2, [float("nan"), 1.0]), (20, [float("-inf"), 0.0])]
-    rows += [(3, None), (4, [None, 1.0]), (5, [3e38, 0.0])]
+    rows = [(0, [0.5, -0.01]), (1, [1.0, 1.0]), (2, [float("nan"), 1.0])]
+    rows += [(20, [float("-inf"), 0.0]), (3, None), (4, [None, 1.0]), (5, [3e38, 0.0])]
     embeddings = corpus.table(spark, rows, "vec_id long, embedding array<float>")
     embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
     assert rows_of(nearest_vectors(spark, str(tmp_path))) == [(0, 1, 1, 32 * 64 - 64)]

@@ -45,7 +45,8 @@ def test_one_more_shard_moves_few_rows(spark, slack, most_moved):
 
 def test_query_on_odd_rows(spark, tmp_path):
     docs = [*enumerate(corpus.ODD_TEXTS), (None, "é" * 500_000), *[(7, "hot")] * 90, (None, None)]
-    corpus.table(spark, docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    table = corpus.table(spark, docs, "doc_id long, text string")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
     sharded = document_shards(spark, str(tmp_path))
     assert not corpus.runs_python(sharded)
     rows = sharded.collect()

@@ -46,7 +46,7 @@ def test_ngrams_equal_those_cut_by_hand():
     texts = [None, "", "a", "ab", "Abc, ABC! abcdefghij\nné 漢字 🚒🚒", "ab", "x1y2"]
     owners, buckets = ngrams_present(pa.array(texts))
     for row, text in enumerate(texts):
-        words = [f" {word} " for word in re.findall("[a-z0-9\x80-\U0010ffff]+", (text or "").lower())]
+        words = map(" {} ".format, re.findall("[a-z0-9\x80-\U0010ffff]+", (text or "").lower()))
         grams = {w[i : i + n] for w in words for n in NGRAM_LENGTHS for i in range(len(w) - n + 1)}
         assert (owners == row).sum() == len(grams)
     assert buckets[owners == 3] == buckets[owners == 5]
@@ -68,11 +68,11 @@ def test_odd_rows_and_one_insult_at_the_end_of_a_very_long_text(spark, model):
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
-@pytest.mark.parametrize(("toxic", "predicted"), [([], 0), ([0, 0], 0), ([1, 1], 1), ([0, 1, 0], 0)])
-def test_too_few_labels_give_every_text_one_score(spark, toxic, predicted):
+@pytest.mark.parametrize(("toxic", "verdict"), [([], 0), ([0, 0], 0), ([1, 1], 1), ([0, 1, 0], 0)])
+def test_too_few_labels_give_every_text_one_score(spark, toxic, verdict):
     docs = corpus.documents(spark, ["kalo", "mitu", "rensa"])
     scored = score_toxicity(docs, fit_toxicity(docs, corpus.labels(spark, "toxic", toxic)))
-    assert rows_of(scored.select("score", "predicted").distinct(), "predicted") == [(predicted,)]
+    assert rows_of(scored.select("score", "predicted").distinct(), "predicted") == [(verdict,)]
 
 
 def test_the_regression_reaches_the_minimum_of_its_loss():

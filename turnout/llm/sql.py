@@ -33,13 +33,14 @@ WITH split AS (
 ), repeated AS (
     SELECT doc_id, unnest(range(place, place + 8)) AS place
     FROM (FROM runs WHERE len(run) = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1)
+), coverage AS (
+    SELECT doc_id, count(DISTINCT place) AS covered FROM repeated GROUP BY ALL
 )
 SELECT doc_id, len(words) AS n_words,
     coalesce(list_sum([length(word) FOR word IN words]), 0)::BIGINT AS word_chars, n_symbols,
     len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
     n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
-FROM split
-LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS covered FROM repeated GROUP BY ALL) USING (doc_id)
+FROM split LEFT JOIN coverage USING (doc_id)
 """
 
 DUPLICATE_CLASSES = f"""
