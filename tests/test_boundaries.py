@@ -100,8 +100,8 @@ def test_a_gap_is_more_than_a_quarter_hour(run):
 def test_the_ten_slowest_break_ties_by_alarm_and_then_key(run):
     calls = [nyc(500, incident_id=key) for key in range(1, 13)]
     calls += [nyc(501, incident_id=12), nyc(500, alarm=later(seconds=-1), incident_id=11)]
-    found = rows_of(run("slowest_incidents_per_zip", nyc_incidents=calls), "slow_rank", "incident_id")
-    assert found == list(enumerate([12, 11, 1, 2, 3, 4, 5, 6, 7, 8], 1))
+    found = run("slowest_incidents_per_zip", nyc_incidents=calls).select("slow_rank", "incident_id")
+    assert rows_of(found) == list(enumerate([12, 11, 1, 2, 3, 4, 5, 6, 7, 8], 1))
 
 
 def test_welch_test_of_two_boroughs(run):

@@ -91,7 +91,8 @@ medians AS (
     SELECT {_SERIES}, {at_rank("measured_volume", 1, 2)} AS usual
     FROM slots WHERE measured_volume > 0 GROUP BY ALL),
 runs AS (
-    SELECT *, slot - row_number() OVER (PARTITION BY {_SERIES}, measured_volume ORDER BY slot) AS run
+    SELECT *,
+        slot - row_number() OVER (PARTITION BY {_SERIES}, measured_volume ORDER BY slot) AS run
     FROM slots),
 judged AS (
     SELECT *, CASE
@@ -100,7 +101,8 @@ judged AS (
         WHEN measured_volume > 10 * usual::HUGEINT THEN 'spike' ELSE 'good' END AS status
     FROM runs LEFT JOIN medians USING ({_SERIES})),
 good AS (
-    SELECT {_SERIES}, slot AS start, measured_volume AS level, lead(slot) OVER along - slot AS steps,
+    SELECT {_SERIES}, slot AS start, measured_volume AS level,
+        lead(slot) OVER along - slot AS steps,
         lead(measured_volume) OVER along - measured_volume AS rise
     FROM judged WHERE status = 'good' WINDOW along AS (PARTITION BY {_SERIES} ORDER BY slot))
 SELECT {_SERIES}, make_timestamp(slot * 900000000) AS slot_ts, coalesce(status, 'gap') AS status,
