@@ -66,7 +66,7 @@ def test_output_links_list_every_piece_that_ends_at_a_position():
     automaton, state = Automaton({piece: id_ for id_, piece in enumerate(pieces)}), 0
     for end, character in enumerate(text, 1):
         state = automaton.step(state, character)
-        found, match = [], automaton.longest_match(state)
+        found, match = [], state if automaton.pieces[state] >= 0 else automaton.outputs[state]
         while match:
             found.append(pieces[automaton.pieces[match]])
             match = automaton.outputs[match]
@@ -90,7 +90,7 @@ def test_a_unigram_model_gets_the_best_of_all_segmentations():
 
 
 def test_ties_go_to_the_longer_last_piece_and_strange_characters_are_unknown():
-    assert Segmenter(unigram({"a": -1.0, "aa": -2.0})).encode("aaa?") == [1, 2, 0]
+    assert next(Segmenter(unigram({"a": -1.0, "aa": -2.0})).encode(["aaa?"])) == [1, 2, 0]
 
 
 def test_odd_rows_round_trip_through_spark(spark, model):

@@ -20,9 +20,8 @@ from turnout.llm.viterbi import Segmenter
 
 _SLICE_BYTES = 2**22
 
-# A task remembers the ids of this many words at most, each of them short.
-_CACHED_WORDS = 400_000
-_CACHED_LENGTH = 32
+# A task forgets the words it has segmented once they are this long in all.
+_CACHED_CHARACTERS = 5_000_000
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -62,6 +61,7 @@ class Encoder:
         # If no piece runs from a word into a space, the best path is that of each word in turn.
         self.by_word = not any(" " in piece.lstrip(" ") for piece in model.ids_of_kind(NORMAL))
         self.cache: dict[str, bytes] = {}
+        self.cached_characters = 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         filled = texts.cast(pa.string()).fill_null("")
@@ -74,20 +74,20 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         words = _binary_array(cuts, data).view(pa.string()).dictionary_encode()
-        known = self.cache.get
-        found = [known(word) or self._segment(word) for word in words.dictionary.to_pylist()]
-        ends, ids = _bounds_and_bytes(pa.array(found, pa.binary()).take(words.indices))
+        found = pa.array(self._packed_ids(words.dictionary.to_pylist()), pa.binary())
+        ends, ids = _bounds_and_bytes(found.take(words.indices))
         offsets = ends[np.searchsorted(cuts, bounds)] // 4
         return pa.ListArray.from_arrays(offsets, ids.view(np.int32), mask=texts.is_null())
 
-    def _segment(self, word: str) -> bytes:
-        """A word's ids as packed 32-bit integers."""
-        ids = array("i", self.segmenter.encode(word)).tobytes()
-        if len(self.cache) >= _CACHED_WORDS:
-            self.cache.clear()
-        if len(word) <= _CACHED_LENGTH:
-            self.cache[word] = ids
-        return ids
+    def _packed_ids(self, words: list[str]) -> list[bytes]:
+        """Each word's ids as 32-bit integers."""
+        if self.cached_characters > _CACHED_CHARACTERS:
+            self.cache, self.cached_characters = {}, 0
+        new = sorted(word for word in words if word not in self.cache)
+        for word, ids in zip(new, self.segmenter.encode(new)):
+            self.cache[word] = array("i", ids).tobytes()
+        self.cached_characters += sum(map(len, new))
+        return [self.cache[word] for word in words]
 
 
 class Decoder:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import deque
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from turnout.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
 
@@ -41,7 +41,8 @@ class Automaton:
             parent = queue.popleft()
             for character, state in self.moves[parent].items():
                 self.failures[state] = suffix = self.step(self.failures[parent], character)
-                self.outputs[state] = self.longest_match(suffix)
+                is_piece = self.pieces[suffix] != _NO_PIECE
+                self.outputs[state] = suffix if is_piece else self.outputs[suffix]
                 queue.append(state)
 
     def step(self, state: int, character: str) -> int:
@@ -49,10 +50,6 @@ class Automaton:
             state = self.failures[state]
         return self.moves[state].get(character, 0)
 
-    def longest_match(self, state: int) -> int:
-        """The state of the longest piece that ends in this one; 0 if none does."""
-        return state if self.pieces[state] != _NO_PIECE else self.outputs[state]
-
 
 class MergeOrder:
     """How a byte-pair model makes each piece, which decides what pieces can be neighbours."""
@@ -108,29 +105,42 @@ class Segmenter:
         self.unknown_ids = list(model.ids_of_kind(UNKNOWN).values())
         self.byte_ids = [id_ for _, id_ in sorted(model.ids_of_kind(BYTE).items())]
 
-    def encode(self, text: str) -> list[int]:
-        """The ids on the best path. Of paths that tie, the one with the longer last piece wins."""
-        automaton, order, scores, lengths = self.automaton, self.order, self.scores, self.lengths
-        pieces, outputs = automaton.pieces, automaton.outputs
-        best, last, state = [0.0], [_NO_PIECE], 0
+    def encode(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        """The ids on each text's best path. Of paths that tie, the longer last piece wins.
+
+        The search resumes where a text parts from the one before, so sorted texts are the fastest.
+        """
+        states, best, last, previous = [0], [0.0], [_NO_PIECE], ""
+        for text in texts:
+            shared = 0
+            for character, earlier in zip(text, previous):
+                if character != earlier:
+                    break
+                shared += 1
+            del states[shared + 1 :], best[shared + 1 :], last[shared + 1 :]
+            self._extend(text[shared:], states, best, last)
+            yield self._trace_back(text, last)
+            previous = text
+
+    def _extend(self, text: str, states: list[int], best: list[float], last: list[int]) -> None:
+        """Append each character's automaton state, best score and the piece that achieves it."""
+        order, scores, lengths = self.order, self.scores, self.lengths
+        step, pieces, outputs = self.automaton.step, self.automaton.pieces, self.automaton.outputs
         for character in text:
-            state = automaton.step(state, character)
+            states.append(match := step(states[-1], character))
             top, winner, length = -math.inf, _NO_PIECE, 0
-            match = automaton.longest_match(state)
             while match:
-                piece = pieces[match]
-                length = lengths[piece]
-                score = best[-length] + scores[piece]
-                if score > top:
-                    before = last[-length]
-                    if order is None or before == _NO_PIECE or order.allows(before, piece):
-                        top, winner = score, piece
+                if (piece := pieces[match]) != _NO_PIECE:
+                    length = lengths[piece]
+                    if (score := best[-length] + scores[piece]) > top:
+                        before = last[-length]
+                        if order is None or before == _NO_PIECE or order.allows(before, piece):
+                            top, winner = score, piece
                 match = outputs[match]
             if length != 1 and best[-1] + self.unknown_score > top:
                 top, winner = best[-1] + self.unknown_score, _NO_PIECE
             best.append(top)
             last.append(winner)
-        return self._trace_back(text, last)
 
     def _trace_back(self, text: str, last: list[int]) -> list[int]:
         ids, end = [], len(text)
