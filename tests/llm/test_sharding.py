@@ -10,8 +10,10 @@ import pytest
 
 from tests.llm import corpus
 from tests.support import rows_of
+from turnout.llm.offsets import end_to_end
 from turnout.llm.queries import document_shards
 from turnout.llm.sharding import Ring, assign_shards, write_shards
+from turnout.operators.skew import ROWS_PER_TASK_SETTING
 
 
 def assert_balanced_and_gapless(rows, shards: int) -> None:
@@ -43,6 +45,15 @@ def test_one_more_shard_moves_few_rows(spark, slack, most_moved):
     assert 0.03 < after.subtract(before).count() / 20_000 < most_moved
 
 
+def test_a_hot_key_is_split_over_tasks_without_changing_the_result(spark, configure):
+    keys = spark.range(3000, numPartitions=10).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id")
+    unsplit = rows_of(assign_shards(keys, Ring(24)))
+    configure(ROWS_PER_TASK_SETTING, 200)
+    assert rows_of(assign_shards(keys, Ring(24))) == unsplit
+    _, cells = end_to_end(keys.selectExpr("0 AS line", "xxhash64(doc_id) AS draw", "1 AS size"))
+    assert max(row.cell_size for row in cells.collect()) < 200
+
+
 def test_query_on_odd_rows(spark, tmp_path):
     docs = [*enumerate(corpus.ODD_TEXTS), (None, "é" * 500_000), *[(7, "hot")] * 90, (None, None)]
     table = corpus.table(spark, docs, "doc_id long, text string")

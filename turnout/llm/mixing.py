@@ -148,7 +148,7 @@ def mixed_documents(
 
 def _with_spans(docs: DataFrame, size: Column, weight: Column, recipe: Recipe) -> DataFrame:
     rows = packed(docs, line=F.col("source"), size=F.greatest(size.cast("long"), F.lit(0)))
-    rows = rows.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "row.doc_id", "size"))
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "row.doc_id"))
     rows, cells = end_to_end(rows)
     cells = cells.withColumnRenamed("line", "source")
     sources = cells.groupBy("source").agg(F.sum("cell_size").alias("source_size"))

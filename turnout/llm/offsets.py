@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.functions.constants import constant
+from turnout.operators.skew import hot_keys
 from turnout.workspace import materialize
 
 _CELLS_PER_PARTITION = 4
@@ -17,10 +21,9 @@ def end_to_end(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns the rows with their `cell` and `offset_in_cell`, and a table of the cells with `line`,
     `cell_start` and `cell_size`. Joining the two on `cell` does not shuffle the rows again, and
     the sum of both offsets does not depend on the number of cells. A null line is a line too.
+    Rows with equal hashes follow each other.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = (_CELLS_PER_PARTITION * partitions - 1).bit_length()
-    rows = rows.withColumn("stretch", F.shiftright("draw", 64 - bits))
+    rows = _with_stretch(rows)
     cell = F.struct("line", "stretch")
 
     along_line = Window.partitionBy("line").orderBy("stretch")
@@ -30,7 +33,31 @@ def end_to_end(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumn("cell_start", F.sum("cell_size").over(along_line) - F.col("cell_size"))
         .select(cell.alias("cell"), "line", "cell_start", "cell_size")
     )
-    in_cell = Window.partitionBy("cell").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    in_cell = Window.partitionBy("cell").orderBy("draw", "size")
     placed = rows.withColumn("cell", cell).drop("line", "stretch")
-    offset = F.sum("size").over(in_cell) - F.col("size")
+    offset = F.sum("size").over(in_cell.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     return placed.withColumn("offset_in_cell", offset), materialize(cells)
+
+
+def count_up_to(ascending: Sequence[int], value: Column) -> Column:
+    """How many of some 64-bit numbers are at most `value`, by binary search."""
+    numbers = constant(ascending, "array<bigint>")
+    steps = [2**bit for bit in range(len(ascending).bit_length(), -1, -1)]
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(numbers, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _with_stretch(rows: DataFrame) -> DataFrame:
+    """Add a `stretch` that rises with the hash and is shared by few enough rows for one task."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leading_bits = F.shiftright("draw", 64 - (_CELLS_PER_PARTITION * partitions - 1).bit_length())
+    hot = [row.draw for row in hot_keys(rows, ["draw"]).collect()]
+    if not hot:
+        return rows.withColumn("stretch", leading_bits)
+    # A hot hash gets a stretch for each partition it comes from; storing the rows fixes those.
+    piece = count_up_to(sorted(draw + edge for draw in hot for edge in (0, 1)), F.col("draw"))
+    origin = F.when(piece % 2 == 1, F.spark_partition_id())
+    return materialize(rows.withColumn("stretch", F.struct(leading_bits, piece, origin)))

@@ -18,11 +18,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from turnout.functions.constants import constant
 from turnout.llm.columns import packed, unpacked
-from turnout.llm.offsets import end_to_end
+from turnout.llm.offsets import count_up_to, end_to_end
 
 
 class Run(NamedTuple):
@@ -85,20 +84,20 @@ class Ring:
 def assign_shards(rows: DataFrame, ring: Ring, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Add `shard` and `slot`, which counts a shard's rows from 0 without gaps.
 
-    The hash of the `keys` is a row's place on the ring, so they should tell rows apart. Null keys
-    are hashed like any other. Rows with equal keys take consecutive places, in no set order, and
-    overflow like any others, so the bound on the loads always holds. An empty table gives an empty
-    result. The keys are read three times and the rows are shuffled once.
+    The hash of the `keys`, null or not, is a row's place on the ring. Rows with equal keys follow
+    each other in no set order. They overflow like any others, so the bound on the loads always
+    holds, and a hot key is split over tasks. An empty table gives an empty result. The keys alone
+    are read three times first, and the rows are shuffled once.
     """
     placed = packed(rows, line=F.lit(0), draw=F.xxhash64(*keys), size=F.lit(1))
-    arc = _count_up_to([position for position, _ in ring.points()], F.col("draw"))
+    arc = count_up_to([position for position, _ in ring.points()], F.col("draw"))
     runs = ring.runs(dict(placed.groupBy(arc.alias("arc")).count().collect()))
 
     placed, cells = end_to_end(placed)
     rank = F.col("cell_start") + F.col("offset_in_cell")
     assigned = (
         placed.join(cells, "cell")
-        .withColumn("run", _count_up_to([run.first_rank for run in runs], rank) - 1)
+        .withColumn("run", count_up_to([run.first_rank for run in runs], rank) - 1)
         .withColumn("shard", F.get(_longs([run.shard for run in runs]), "run").cast("int"))
         .withColumn("lead", F.get(_longs([run.first_rank - run.first_slot for run in runs]), "run"))
         .withColumn("slot", rank - F.col("lead"))
@@ -114,15 +113,4 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
 
 
 def _longs(values: Sequence[int]) -> Column:
-    return constant(values, ArrayType(LongType()))
-
-
-def _count_up_to(ascending: Sequence[int], value: Column) -> Column:
-    """How many of the numbers are at most `value`, by binary search."""
-    numbers = _longs(ascending)
-    steps = [2**bit for bit in range(len(ascending).bit_length(), -1, -1)]
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(numbers, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    return constant(values, "array<bigint>")
