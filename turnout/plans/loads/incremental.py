@@ -8,6 +8,8 @@ between the two writes loses nothing, because the next run first catches the sum
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,9 +71,9 @@ class IncrementalZipSummary:
             return timed.select("incident_id", *_VERSION)
 
         self._advance_sums()
-        source = read_source(self.spark, location, self.city.incidents, VERSIONED_COLUMNS)
+        scan = partial(read_source, self.spark, location, self.city.incidents, VERSIONED_COLUMNS)
         done = self.counted.batch_ids()
-        for batch_id, batch in self.intake.pending_batches(location, source, parse, done, batches):
+        for batch_id, batch in self.intake.pending_batches(location, scan, parse, done, batches):
             self.counted.upsert(self._newer_versions(batch), batch_id)
             self._advance_sums()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +65,8 @@ def upsert_loads(
     Files may come in any order, split a load or repeat one. Rows without a key go to
     `keyless_incidents`. After a stop, run it again.
     """
-    source = read_source(spark, location, city.incidents, [*VERSIONED_COLUMNS, "alarm_level"])
+    needed = [*VERSIONED_COLUMNS, "alarm_level"]
+    scan = partial(read_source, spark, location, city.incidents, needed)
     current, quarantine = current_incidents(spark, folder), _quarantine(spark, folder, city)
 
     def parse(rows: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def upsert_loads(
         return _with_times(rows, city).select(*current.keys, *current.precedence, keyless)
 
     intake = Intake(spark, f"{folder}/merged_files")
-    pending = intake.pending_batches(location, source, parse, current.batch_ids(), batches)
+    pending = intake.pending_batches(location, scan, parse, current.batch_ids(), batches)
     for batch_id, batch in pending:
         keyless = batch.where("incident_id IS NULL").select("keyless.*")
         quarantine.append(city.incidents.with_stored_names(keyless), batch_id)

@@ -34,20 +34,21 @@ class Intake:
     def pending_batches(
         self,
         location: str,
-        source: DataFrame,
+        scan: Callable[[], DataFrame],
         parse: Callable[[DataFrame], DataFrame],
         applied: Sequence[int],
         count: int = BATCHES,
     ) -> Iterator[tuple[int, DataFrame]]:
         """The numbered batches that follow those `applied`; the new files make `count` more.
 
-        `source` is a plain scan of `location`. Each file is scanned once. `parse` gets its rows
-        with their `file_id` and must keep `loaded_at`, by which a run's batches are ordered.
+        `scan` opens `location`. It is called after the listing, so it misses no listed file, and
+        each file is read once. `parse` gets the rows with their `file_id` and must keep
+        `loaded_at`, by which a run's batches are ordered.
         """
 
         def rows_of(files: DataFrame) -> DataFrame:
             listed = is_among(_FILE_ID, [row.file_id for row in files.select("file_id").collect()])
-            return parse(spread(source.where(listed).withColumn("file_id", F.expr(_FILE_ID))))
+            return parse(spread(scan().where(listed).withColumn("file_id", F.expr(_FILE_ID))))
 
         done = max(applied, default=-1)
         previous, last = [-1, -1, *self.ledger.batch_ids()][-2:]
@@ -57,7 +58,7 @@ class Intake:
                 span = files.select("first_second", "last_second").first()
                 yield from _in_load_order(rows, span, previous, last)[done - previous :]
 
-        listing = source.sparkSession.read.load(location, "binaryFile", recursiveFileLookup=True)
+        listing = self.ledger.spark.read.load(location, "binaryFile", recursiveFileLookup=True)
         listing = listing.selectExpr(f"{_FILE_ID} AS file_id", "path")
         files = materialize(listing.join(self.ledger.read(), "file_id", "left_anti"))
         if not files.isEmpty():
