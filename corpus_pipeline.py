@@ -1,8 +1,9 @@
 """From raw documents to the token ids of a training mix.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder that holds the tables
-`documents` and `labels`. All stages but the last return rows of `docs`, their columns unchanged.
-An empty table passes through every stage as an empty one.
+`documents` and `labels`. All stages but the last return rows of `docs`, their columns unchanged,
+whatever those are named. Texts of any length are taken whole, rows with a null id are judged like
+any other, and an empty table passes through every stage as an empty one.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ from turnout.workspace import output_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that importance resampling draws. Null and blank texts go."""
+    """The documents that importance resampling draws.
+
+    Null and blank texts go, and repeated rows stay or go together.
+    """
     labels = read(spark, sf_dir, "labels")
     return keep_where(docs, lambda texts: select_by_quality(texts, labels), "kept")
 
@@ -30,7 +34,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents not found toxic by a classifier fitted on the labelled ones among them.
 
-    All stay if the labels are not of both kinds. A null text is judged like an empty one.
+    All stay if the labels are not of both kinds. A null text is judged like an empty one, and a
+    score of exactly 0.5 counts as toxic.
     """
     model = fit_toxicity(docs, read(spark, sf_dir, "labels"))
     return keep_where(docs, lambda texts: score_toxicity(texts, model), "predicted = 0")
@@ -53,7 +58,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row with its SentencePiece ids, checked by decoding, in place of its text."""
+    """Every row with its SentencePiece ids, checked by decoding, in place of its text.
+
+    A null text has null ids and an empty one has none. Columns named like those added are replaced.
+    """
     return encode(docs, piece_model()).drop("text")
 
 
