@@ -1,7 +1,8 @@
 """Preparing text for training language models: filtering, deduplication, mixing and encoding.
 
-Documents have an integer `doc_id` and a `text`. An operator that *adds* columns keeps every input
-row, repeats and null ids included, and every input column but those whose names it writes.
+Documents have an integer `doc_id` and a `text`, which is always read whole. An operator that *adds*
+columns keeps every input row, repeats and null ids included. It replaces input columns that have
+the names it adds, and leaves all others as they are.
 """
 
 import sys

@@ -57,7 +57,8 @@ def select_by_quality(
 
     A text without words, or null, has no weight and is never kept. Rows with the same id and text
     share their noise and their fate, so they may take the sample beyond `k`; equal texts under
-    other ids draw separately. An empty table gives an empty result.
+    other ids draw separately. A long text is weighed whole, in logarithms, so nothing overflows.
+    Input columns with the added names are replaced. An empty table gives an empty result.
     """
     sample = sampled_labels(docs, labels, "quality", max_labelled)
     texts = docs.select("doc_id", "text").join(sample, "doc_id", "left")

@@ -81,7 +81,8 @@ def identify_languages(docs: DataFrame, automata: Mapping[str, SuffixAutomaton])
     The score is the share of bits that the winner saves over the runner-up: 0 for a tie, which
     goes to the first name, and 1 if there is no other language. A text that is null or has no
     letter is `und`, with score 0 and null bits, and so is every text if there are no automata.
-    Equal texts get equal results, and an empty table gives an empty one.
+    A long text is parsed whole, and equal texts get equal results. Input columns with the added
+    names are replaced. An empty table gives an empty result.
     """
     automata = dict(sorted(automata.items()))
     names = np.array([*automata, UNDETERMINED], object)

@@ -131,7 +131,8 @@ def mix_sources(
     is cut only where a shard's quota ends.
 
     A null source is a source. A null or negative size is 0, and nothing is taken of it. Repeated
-    rows are separate documents. An empty table gives an empty result.
+    rows are separate documents, and a very long one may reach over several shards. Input columns
+    with the added names are replaced. An empty table gives an empty result.
     """
     added = ["size", "source_size", "target", "taken", "spans"]
     return unpacked(_with_spans(docs, size, weight, recipe), added)

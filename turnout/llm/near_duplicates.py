@@ -67,7 +67,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     `component_id` is the smallest id that links lead to, and `kept` says that it is the row's own.
     A text that is null or has no words is linked with nothing. Rows that share an id are separate
-    documents, and a null id ranks last. An empty table gives an empty result.
+    documents, and a null id ranks last. Long texts are compared whole, and a pair that ties with
+    the threshold is linked. Further columns are ignored. An empty table gives an empty result.
     """
     return _classify(docs, similarity).selectExpr(
         "doc_id", "n_shingles", "first.doc_id AS component_id", "doc_id <=> first.doc_id AS kept"

@@ -28,7 +28,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add `token_ids`, `n_tokens` and `round_trip`: whether the ids decode to the very text.
 
     They always do if the model falls back on bytes. All three are null for a null text, and an
-    empty text has no tokens. Equal texts get equal ids, and an empty table gives an empty result.
+    empty text has no tokens. Texts and words of any length are encoded whole, and equal texts get
+    equal ids. Input columns with the added names are replaced. An empty table stays empty.
     """
     encoder, decoder = Encoder(model), Decoder(model)
 

@@ -55,7 +55,8 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the text statistics, `base_failed`, `rejected_by` (the first rule that holds) and `kept`.
 
     A null or empty text has no words and so fails the base rules. Equal texts get equal verdicts.
-    An empty table gives an empty result.
+    A long text is counted whole, and a value that ties with a threshold is not above it. Input
+    columns with the added names are replaced. An empty table gives an empty result.
     """
     features = _features()
     cases = [(rule, F.expr(rule)) for rule in BASE_RULES]

@@ -86,8 +86,10 @@ def assign_shards(rows: DataFrame, ring: Ring, keys: Sequence[str] = ("doc_id",)
 
     The hash of the `keys`, null or not, is a row's place on the ring. Rows with equal keys follow
     each other in no set order. They overflow like any others, so the bound on the loads always
-    holds, and a hot key is split over tasks. An empty table gives an empty result. The keys alone
-    are read three times first, and the rows are shuffled once.
+    holds, and a hot key is split over tasks. Every row counts as one, whatever its text. Input
+    columns with the added names are replaced. An empty table gives an empty result.
+
+    The keys alone are read three times first, and the rows are shuffled once.
     """
     placed = packed(rows, line=F.lit(0), draw=F.xxhash64(*keys), size=F.lit(1))
     arc = count_up_to([position for position, _ in ring.points()], F.col("draw"))

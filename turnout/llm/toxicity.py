@@ -86,7 +86,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the chance that a text is toxic, and `predicted`: 1 from 0.5 upwards, else 0.
 
     A null or empty text has no n-grams and gets the score of the intercept. Equal texts get equal
-    scores, and an empty table gives an empty result.
+    scores, and a long text is read to its end. Input columns with the added names are replaced.
+    An empty table gives an empty result.
     """
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
