@@ -19,7 +19,10 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # On tiny tables the optimising compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with daylight saving, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/Chicago",
