@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.llm.kd_tree import INNER_PRODUCT, KdTree, Metric, Ranking
+from turnout.operators.times import evaluate_once
 from turnout.sources.tables import literal_table
 from turnout.workspace import materialize
 
@@ -126,7 +127,7 @@ def top_k(
 def _usable(vectors: DataFrame) -> DataFrame:
     fits = f"x -> x IS NOT NULL AND double(x) * x * size(vector) < {2.0**61}"
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<long>) AS vector")
-    return rows.where(f"vec_id IS NOT NULL AND forall(vector, {fits})")
+    return evaluate_once(rows, "vector").where(f"vec_id IS NOT NULL AND forall(vector, {fits})")
 
 
 def _waves(shards: int) -> list[range]:
