@@ -7,6 +7,7 @@ a literal U+2581 in a text is encoded as its bytes, where the library would turn
 from __future__ import annotations
 
 from array import array
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -54,13 +55,20 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
 
 
 class Encoder:
-    """Encodes arrays of texts, segmenting each distinct word once."""
+    """Encodes arrays of texts, segmenting each distinct word once.
+
+    A word ends between any two bytes that no piece holds side by side. Every path passes through
+    such a place, so the best path of a text is that of each of its words in turn.
+    """
 
     def __init__(self, model: PieceModel) -> None:
         self.segmenter = Segmenter(model)
         self.prefix = " " if model.leading_space else ""
-        # If no piece runs from a word into a space, the best path is that of each word in turn.
-        self.by_word = not any(" " in piece.lstrip(" ") for piece in model.ids_of_kind(NORMAL))
+        self.may_cut = np.ones((256, 256), bool)
+        self.may_cut[:, 0x80:0xC0] = False  # inside a character
+        for piece in model.ids_of_kind(NORMAL):
+            for pair in pairwise(piece.encode()):
+                self.may_cut[pair] = False
         self.cache: dict[str, bytes] = {}
         self.cached_characters = 0
 
@@ -69,8 +77,7 @@ class Encoder:
         prefixes = pc.if_else(pc.equal(filled, ""), "", self.prefix)
         bounds, data = _bounds_and_bytes(pc.binary_join_element_wise(prefixes, filled, ""))
         is_cut = np.zeros(len(data) + 1, bool)
-        if self.by_word:
-            is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+        is_cut[1:-1] = self.may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
