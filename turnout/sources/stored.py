@@ -9,7 +9,6 @@ as the batch, not as much as the table. Each table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
