@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from hashlib import sha224
 
 import pytest
 
@@ -53,6 +54,20 @@ def test_a_huge_conversation_is_split_and_still_absorbs_its_snapshots(spark, as_
     assert rows_of(formatted, "conv_id", "part", "n_turns") == [(1, n, 100) for n in range(10)]
 
 
+@pytest.mark.parametrize(
+    "numbers",
+    [[None] * 600, [7] * 600, [*range(599), 2**62]],
+    ids=["all null", "all equal", "one far out"],
+)
+def test_parts_stay_small_whatever_the_turn_numbers(spark, configure, as_if_huge, numbers):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(1, number, "user", f"turn {n}") for n, number in enumerate(numbers)]
+    parts = sorted(format_chats(corpus.table(spark, rows * 2, SCHEMA), turns_per_part=50).collect())
+    assert [(row.part, row.n_turns) for row in parts] == [(n, 50) for n in range(12)]
+    rows.sort(key=lambda row: (row[1] or 0, sha224(row[3].encode()).digest()))
+    assert "".join(row.text for row in parts) == chatml(row[2:] for row in rows)
+
+
 def test_odd_rows(spark):
     long_text = "word " * 200_000
     rows = [

@@ -4,8 +4,9 @@ Many loggers store a conversation again, under a new id, each time it gains a tu
 of those would repeat the opening turns many times. A rolling hash of the turns identifies every
 prefix of every conversation, and an anti-join keeps the conversations that are no such prefix.
 
-All of it is DataFrame code. The collapse shuffles only digests; texts are shuffled once, to be
-rendered. A common opening or a much-copied conversation is aggregated before it is joined.
+All of it is DataFrame code. The collapse shuffles only digests; texts are shuffled to be rendered.
+A common opening or a much-copied conversation is aggregated before it is joined, and a huge
+conversation is spread over tasks whatever its turn numbers are.
 
 Input rows have `conv_id`, `turn`, `role` and `text`. Only the order of the turn numbers matters.
 Null turns come last, and ties are ordered by role and then by digest. Repeated rows count once. A
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.operators.joins import Lookup
+from turnout.operators.joins import lookup_join
 from turnout.operators.ordering import Ordering
 from turnout.workspace import materialize
 
@@ -45,17 +46,19 @@ def format_chats(
     role's words and its end marker. Texts are never cut or escaped.
 
     A conversation is one row, with part 0. Only one of more than `turns_per_part` turns is split,
-    by ranges of turn numbers, into rows whose texts concatenate in the order of `part`. Further
+    after every so many turns, into rows whose texts concatenate in the order of `part`. Further
     input columns are ignored, and an empty table gives an empty result.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
     turns = _placed(turns)
-    digests = materialize(turns.select("conv_id", "place").distinct())
-    long_ones = Lookup(_long_conversations(digests, turns_per_part))
-    prefixes = materialize(_rolling_hashes(_with_part(digests, long_ones)))
+    prefixes = _rolling_hashes(materialize(turns.select("conv_id", "place").distinct()))
+    part = F.expr(f"int((position - 1) div {turns_per_part})")
+    prefixes = materialize(prefixes.withColumn("part", part).drop("position"))
 
     kept = prefixes.select("conv_id", "part").distinct().join(_maximal(prefixes), "conv_id")
     gathered = (
-        _with_part(turns, long_ones)
+        _with_part(turns, prefixes)
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_set(F.struct("place", "text"))).alias("turns"))
     )
@@ -82,35 +85,30 @@ def _placed(turns: DataFrame) -> DataFrame:
     )
 
 
-def _long_conversations(digests: DataFrame, turns_per_part: int) -> DataFrame:
-    return (
-        digests.groupBy("conv_id")
-        .agg(
-            F.expr(f"ceil(count(*) / {turns_per_part}) AS parts"),
-            F.expr("double(min(place.turn)) AS first_turn"),
-            F.expr("double(max(place.turn)) + 1 AS end_turn"),
-        )
-        .where("parts > 1")
-    )
-
-
-def _with_part(turns: DataFrame, long_ones: Lookup) -> DataFrame:
-    part = "int(coalesce(width_bucket(place.turn, first_turn, end_turn, parts) - 1, parts, 0))"
-    return long_ones.join_to(turns, ["conv_id"]).selectExpr(*turns.columns, f"{part} AS part")
+def _with_part(turns: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Add each turn's `part`. Only the turns beyond a first part are looked up: usually none."""
+    key = F.to_json("place")
+    later = prefixes.where("part > 0").select("conv_id", key.alias("key"), "part")
+    found = lookup_join(turns.withColumn("key", key), later, ["conv_id", "key"])
+    return found.selectExpr(*turns.columns, "nvl(part, 0) AS part")
 
 
 def _rolling_hashes(digests: DataFrame) -> DataFrame:
-    """For each turn, a hash of the `prefix` that ends with it, and whether it `is_last`.
+    """Add each turn's `position`, a hash of the `prefix` that it ends, and whether it `is_last`.
 
     The hash is a running sum of one 96-bit term per turn, made of its position, role and text. A
-    sum can be taken part by part, so even a very long conversation is never sorted in one task.
+    sum can be taken range by range, so even a very long conversation is never sorted in one task.
+    The ranges are cut on the whole `place`, which parts turns with equal or null numbers too.
     """
-    ordering = Ordering(["conv_id"], "place", F.col("part"))
+    ranges = digests.repartitionByRange("conv_id", "place")
+    ranges = materialize(ranges.withColumn("range", F.spark_partition_id()))
+    ordering = Ordering(["conv_id"], "place", F.col("range"))
     content = "position, place.role, place.digest"
     term = f"cast(xxhash64({content}) AS decimal(19)) * {2**32}BD + hash({content})"
-    terms = ordering.rank(digests, "position").withColumn("term", F.expr(term))
-    summed = ordering.running_total(materialize(terms), "term")
-    return summed.selectExpr("conv_id", "part", "running AS prefix", "running = total AS is_last")
+    terms = ordering.rank(ranges, "position").withColumn("term", F.expr(term))
+    return ordering.running_total(materialize(terms), "term").selectExpr(
+        *digests.columns, "position", "running AS prefix", "running = total AS is_last"
+    )
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
