@@ -75,6 +75,25 @@ def test_too_few_labels_give_every_text_one_score(spark, toxic, verdict):
     assert rows_of(scored.select("score", "predicted").distinct(), "predicted") == [(verdict,)]
 
 
+def test_a_higher_miss_cost_catches_a_seldom_seen_insult(spark):
+    rng, toxic = random.Random(2), [1] * 4 + [0] * 304
+    texts = [corpus.prose(rng, 3) + " grubxa" * (n < 12) for n in range(len(toxic))]
+    docs, labels = corpus.documents(spark, texts), corpus.labels(spark, "toxic", toxic)
+    unseen = corpus.documents(spark, ["grubxa", "Kalo."])
+    for miss_cost, expected in [(1, [0, 0]), (4, [1, 0])]:
+        scored = score_toxicity(unseen, fit_toxicity(docs, labels, miss_cost=miss_cost))
+        assert [row.predicted for row in corpus.by_id(scored)] == expected
+
+
+def test_weighting_the_positive_rows_equals_repeating_them():
+    rng = np.random.default_rng(1)
+    present, scales, labels = rng.random((200, 9)) < 0.3, rng.normal(size=9), rng.random(200) < 0.2
+    rows = np.repeat(np.arange(200), np.where(labels, 3, 1))
+    weighted = fit_logistic(*np.nonzero(present), scales, labels, penalty=2, positive_weight=3)
+    repeated = fit_logistic(*np.nonzero(present[rows]), scales, labels[rows], penalty=2)
+    assert np.append(*weighted) == pytest.approx(np.append(*repeated))
+
+
 def test_the_regression_reaches_the_minimum_of_its_loss():
     rng = np.random.default_rng(0)
     present, scales = rng.random((500, 30)) < 0.2, rng.normal(size=30)

@@ -15,12 +15,19 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    rows: np.ndarray, columns: np.ndarray, scales: np.ndarray, labels: np.ndarray, penalty: float
+    rows: np.ndarray,
+    columns: np.ndarray,
+    scales: np.ndarray,
+    labels: np.ndarray,
+    penalty: float,
+    positive_weight: float = 1.0,
 ) -> tuple[np.ndarray, float]:
     """The weights and intercept for features that are `scales[column]` at the listed cells, else 0.
 
-    The labels must be of both kinds. The same input gives the same result to the last bit.
+    The labels must be of both kinds, and a true one counts `positive_weight` times. The same input
+    gives the same result to the last bit.
     """
+    counts = np.where(labels, positive_weight, 1.0)
     penalties = np.append(np.full(len(scales), penalty), 0)
 
     def margins(weights: np.ndarray) -> np.ndarray:
@@ -31,13 +38,13 @@ def fit_logistic(
 
     def loss(weights: np.ndarray) -> float:
         signed = np.where(labels, -1, 1) * margins(weights)
-        return np.logaddexp(0, signed).sum() + penalties @ weights**2 / 2
+        return counts @ np.logaddexp(0, signed) + penalties @ weights**2 / 2
 
     weights = np.zeros(len(scales) + 1)
     for _ in range(_MAX_STEPS):
         chances = sigmoid(margins(weights))
-        gradient = totals(chances - labels) + penalties * weights
-        variances = chances * (1 - chances)
+        gradient = totals(counts * (chances - labels)) + penalties * weights
+        variances = counts * chances * (1 - chances)
         step = _solve(lambda v: totals(variances * margins(v)) + penalties * v, gradient)
         current = loss(weights)
         if gradient @ step <= _TOLERANCE * current:

@@ -53,13 +53,21 @@ def fit_toxicity(
     max_labelled: int = 30_000,
     max_features: int = 4096,
     penalty: float = 2.0,
+    miss_cost: float = 4.0,
 ) -> ToxicityModel:
     """Fit to the `toxic` labels of a seeded sample of at most `max_labelled` whole documents.
 
     Spark counts the n-grams and keeps the `max_features` that tell most about the label. Only
     their presence in the sample is collected. Unless the sample has both labels, the model gives
     every text the same score, which is under 0.5 if no example is toxic.
+
+    Missing a toxic example costs as much as flagging up to `miss_cost` clean ones. At 1 the scores
+    estimate probabilities, but as toxic texts are few, a seldom seen insult then stays under 0.5.
+    The cost stops at the root of the clean examples per toxic one, so a toxic minority never
+    outweighs the rest, which would flag texts without any evidence.
     """
+    if miss_cost <= 0:
+        raise ValueError("miss_cost must be positive")
     tasks = math.ceil(max_labelled / _TEXTS_PER_TASK)
     sample = materialize(labelled_texts(docs, labels, "toxic", max_labelled).repartition(tasks))
     toxic, clean = sample.selectExpr("count_if(label)", "count_if(NOT label)").first()
@@ -78,12 +86,13 @@ def fit_toxicity(
     examples = examples.select("features", "label", F.xxhash64("text", "label").alias("draw"))
     present, is_toxic, _ = examples.toArrow().sort_by("draw").combine_chunks().columns
     cells = pc.list_parent_indices(present).to_numpy(), pc.list_flatten(present).to_numpy()
-    weights, intercept = fit_logistic(*cells, ratios, is_toxic.to_numpy(), penalty)
+    cost = min(miss_cost, math.sqrt(max(clean / toxic, 1)))
+    weights, intercept = fit_logistic(*cells, ratios, is_toxic.to_numpy(), penalty, cost)
     return ToxicityModel(buckets, ratios, weights, intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score`, the chance that a text is toxic, and `predicted`: 1 from 0.5 upwards, else 0.
+    """Add `score`, from 0 (clean) to 1 (toxic), and `predicted`: 1 from 0.5 upwards, else 0.
 
     A null or empty text has no n-grams and gets the score of the intercept. Equal texts get equal
     scores, and a long text is read to its end. Input columns with the added names are replaced.
