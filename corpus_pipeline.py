@@ -8,6 +8,9 @@ any other, and an empty table passes through every stage as an empty one.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.llm.columns import keep_where
@@ -18,7 +21,8 @@ from turnout.llm.pieces import encode
 from turnout.llm.queries import SOURCE_WEIGHTS, piece_model, read
 from turnout.llm.toxicity import fit_toxicity, score_toxicity
 from turnout.llm.words import word_count
-from turnout.sources.tables import write_table
+from turnout.session import build_session
+from turnout.sources.folders import matching_paths, require_path
 from turnout.workspace import output_folder
 
 
@@ -74,13 +78,49 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume_from: str | None = None
+) -> DataFrame:
     """Apply the stages to `documents`, writing each result as Parquet for the next to read.
 
-    The tables go to `output_dir`, or else to a new folder under `spark.checkpoint.dir`.
+    The tables go to `output_dir`, or else to a new folder under `spark.checkpoint.dir`. None is
+    ever replaced: a folder that already holds one is refused before any work is done.
+
+    `resume_from` names the folder of an interrupted run over the same data. Work then goes on
+    after the last stage that was finished there.
     """
     folder = output_folder(spark, output_dir)
-    docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder, name)
+    if any(matching_paths(spark, f"{folder}/{name}") for name, _ in STAGES):
+        raise FileExistsError(f"{folder} holds the tables of another run; name a new folder")
+    done = _stages_done(spark, resume_from) if resume_from else 0
+    if done:
+        docs = spark.read.parquet(f"{resume_from}/{STAGES[done - 1][0]}")
+    else:
+        docs = read(spark, sf_dir, "documents")
+    for name, stage in STAGES[done:]:
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def _stages_done(spark: SparkSession, folder: str) -> int:
+    """The number, from 1, of the last stage whose table in `folder` is complete; else 0."""
+    require_path(spark, folder)
+    complete = (matching_paths(spark, f"{folder}/{name}/_SUCCESS") for name, _ in STAGES)
+    return max((number for number, found in enumerate(complete, 1) if found), default=0)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="new folder for the table of each stage")
+    parser.add_argument("--resume-from", metavar="FOLDER", help="output of an interrupted run")
+    arguments = parser.parse_args(argv)
+    piece_model()  # a missing tokeniser should stop the run now, not at its last stage
+    run(build_session(), arguments.data_dir, arguments.output_dir, arguments.resume_from)
+
+
+if __name__ == "__main__":
+    main()

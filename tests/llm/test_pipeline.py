@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm import corpus
+from tests.support import rows_of
 from turnout.llm.pieces import decode
 from turnout.llm.queries import piece_model, read
 
@@ -47,6 +48,28 @@ def test_each_stage_takes_effect(spark, data_dir, tmp_path):
     assert corpus.clashes_survive(decoded)
 
 
+def test_a_resumed_run_goes_on_after_the_last_finished_stage(spark, data_dir, tmp_path):
+    stopped, resumed = tmp_path / "stopped", tmp_path / "resumed"
+    # Junk would not get past the first stage, which shows that this stage is not run again.
+    junk = read(spark, data_dir, "documents").where(f"doc_id BETWEEN {JUNK[0]} AND {JUNK[-1]}")
+    junk.write.parquet(f"{stopped}/near_dedup")
+    (stopped / "mixing").mkdir()
+    corpus_pipeline.main([data_dir, str(resumed), "--resume-from", str(stopped)])
+    assert {table.name for table in resumed.iterdir()} == {"mixing", "sentencepiece"}
+    tokens = corpus_pipeline.run(spark, data_dir, resume_from=str(resumed))
+    mixed = corpus_pipeline.mix(spark, junk, data_dir)
+    assert rows_of(tokens, "doc_id") == rows_of(mixed, "doc_id") != []
+
+
+def test_a_used_output_folder_and_a_missing_earlier_run_are_refused(spark, data_dir, tmp_path):
+    (tmp_path / "mixing").write_text("someone's work")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["someone's work"]
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.run(spark, data_dir, resume_from=f"{tmp_path}/mistyped")
+
+
 def test_an_empty_table_passes_through_every_stage(spark, data_dir):
     nothing = read(spark, data_dir, "documents").limit(0)
     assert all(stage(spark, nothing, data_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)
