@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import struct
 from itertools import product
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import corpus
-from turnout.llm.piece_model import NORMAL, UNKNOWN, PieceModel
+from turnout.llm.piece_model import NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from turnout.llm.pieces import Decoder, Encoder, decode, encode
 from turnout.llm.queries import PIECE_MODEL, document_tokens, piece_model, read
 from turnout.llm.viterbi import Automaton, Segmenter
@@ -39,6 +40,22 @@ def unigram(scores: dict[str, float]) -> PieceModel:
     return PieceModel(("<unk>", *scores), (0.0, *scores.values()), kinds, leading_space=False)
 
 
+def unigram_file(model: PieceModel, rng: random.Random) -> bytes:
+    """A unigram model file with the pieces of `model`. Its scores are made up for the test."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def entry(piece: str, kind: int) -> bytes:
+        text = field(1, piece.replace(" ", SPACE_MARK).encode())
+        # Multiples of 1/64 add up exactly in the library's single precision, and often tie.
+        return field(1, text + struct.pack("<BfBB", 0x15, -rng.randint(64, 640) / 64, 0x18, kind))
+
+    unigram_with_byte_fallback, spaces_kept = b"\x18\x01\x98\x02\x01", b"\x20\x00"
+    entries = b"".join(map(entry, model.pieces, model.kinds))
+    return entries + field(2, unigram_with_byte_fallback) + field(3, spaces_kept)
+
+
 def test_query_gives_the_librarys_ids(spark, delivered_dir, library):
     rows = corpus.by_id(document_tokens(spark, delivered_dir))
     texts = [row.text for row in corpus.by_id(read(spark, delivered_dir, "documents"))]
@@ -89,6 +106,16 @@ def test_a_unigram_model_gets_the_best_of_all_segmentations():
         assert sum(small.scores[id_] for id_ in ids) == pytest.approx(best)
 
 
+def test_a_unigram_model_file_gives_the_librarys_ids(model, tmp_path):
+    rng, pieces, path = random.Random(0), list(model.ids_of_kind(NORMAL)), tmp_path / "u.model"
+    path.write_bytes(unigram_file(model, rng))
+    texts = ["".join(rng.choices(pieces, k=12)) for _ in range(2000)]
+    texts += [corpus.prose(rng, 50, lang) for lang in corpus.SYLLABLES]
+    texts += [text.replace(SPACE_MARK, "") for text in corpus.ODD_TEXTS if text is not None]
+    found = Encoder(PieceModel.load(path)).encode(pa.array(texts)).to_pylist()
+    assert found == sentencepiece.SentencePieceProcessor(str(path)).encode(texts)
+
+
 def test_ties_go_to_the_longer_last_piece_and_strange_characters_are_unknown():
     assert next(Segmenter(unigram({"a": -1.0, "aa": -2.0})).encode(["aaa?"])) == [1, 2, 0]
 
