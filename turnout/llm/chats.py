@@ -52,13 +52,12 @@ def format_chats(
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be at least 1")
     turns = _placed(turns)
-    prefixes = _rolling_hashes(materialize(turns.select("conv_id", "place").distinct()))
-    part = F.expr(f"int((position - 1) div {turns_per_part})")
-    prefixes = materialize(prefixes.withColumn("part", part).drop("position"))
+    digests = _numbered(turns.select("conv_id", "place").distinct(), turns_per_part)
+    prefixes = materialize(_rolling_hashes(digests))
 
     kept = prefixes.select("conv_id", "part").distinct().join(_maximal(prefixes), "conv_id")
     gathered = (
-        _with_part(turns, prefixes)
+        _with_part(turns, digests)
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_set(F.struct("place", "text"))).alias("turns"))
     )
@@ -85,30 +84,38 @@ def _placed(turns: DataFrame) -> DataFrame:
     )
 
 
-def _with_part(turns: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _numbered(digests: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's `position` in its conversation, from 1, and its `part`; stored.
+
+    Turns are ranked in ranges of the whole `place`, which part even those with equal or null
+    numbers. The ranges come from a sample, so they are fixed by storing them.
+    """
+    ranges = digests.repartitionByRange("conv_id", "place")
+    ranges = materialize(ranges.withColumn("range", F.spark_partition_id()))
+    ranked = Ordering(["conv_id"], "place", F.col("range")).rank(ranges, "position")
+    part = F.expr(f"int((position - 1) div {turns_per_part})")
+    return materialize(ranked.withColumn("part", part).drop("range"))
+
+
+def _with_part(turns: DataFrame, digests: DataFrame) -> DataFrame:
     """Add each turn's `part`. Only the turns beyond a first part are looked up: usually none."""
     key = F.to_json("place")
-    later = prefixes.where("part > 0").select("conv_id", key.alias("key"), "part")
+    later = digests.where("part > 0").select("conv_id", key.alias("key"), "part")
     found = lookup_join(turns.withColumn("key", key), later, ["conv_id", "key"])
     return found.selectExpr(*turns.columns, "nvl(part, 0) AS part")
 
 
 def _rolling_hashes(digests: DataFrame) -> DataFrame:
-    """Add each turn's `position`, a hash of the `prefix` that it ends, and whether it `is_last`.
+    """For each turn, a hash of the `prefix` that ends with it, and whether it `is_last`.
 
     The hash is a running sum of one 96-bit term per turn, made of its position, role and text. A
-    sum can be taken range by range, so even a very long conversation is never sorted in one task.
-    The ranges are cut on the whole `place`, which parts turns with equal or null numbers too.
+    sum can be taken part by part, so even a very long conversation is never sorted in one task.
     """
-    ranges = digests.repartitionByRange("conv_id", "place")
-    ranges = materialize(ranges.withColumn("range", F.spark_partition_id()))
-    ordering = Ordering(["conv_id"], "place", F.col("range"))
     content = "position, place.role, place.digest"
     term = f"cast(xxhash64({content}) AS decimal(19)) * {2**32}BD + hash({content})"
-    terms = ordering.rank(ranges, "position").withColumn("term", F.expr(term))
-    return ordering.running_total(materialize(terms), "term").selectExpr(
-        *digests.columns, "position", "running AS prefix", "running = total AS is_last"
-    )
+    terms = digests.selectExpr("conv_id", "part", "position", f"{term} AS term")
+    summed = Ordering(["conv_id"], "position", F.col("part")).running_total(terms, "term")
+    return summed.selectExpr("conv_id", "part", "running AS prefix", "running = total AS is_last")
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
