@@ -10,6 +10,7 @@ from turnout.functions.geo import POINT, usable_point
 from turnout.functions.labels import borough_name, classify_alarm
 from turnout.operators.times import DURATIONS, with_durations, with_timestamps
 from turnout.plans.inputs import all_incidents
+from turnout.sources.folders import claim_output
 from turnout.sources.tables import write_table
 from turnout.workspace import output_folder
 
@@ -57,7 +58,7 @@ def conform_incidents(incidents: DataFrame) -> DataFrame:
 def replace_partitions(conformed: DataFrame, folder: str) -> None:
     """Replace only the cities and years that occur in `conformed`, leaving the rest as it is."""
     writer = conformed.write.option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS)
-    writer.parquet(f"{folder}/{TABLE}", mode="overwrite")
+    writer.parquet(claim_output(conformed.sparkSession, folder, TABLE), mode="overwrite")
 
 
 @job

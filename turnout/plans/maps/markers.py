@@ -12,6 +12,7 @@ from turnout.functions.geo import POINT
 from turnout.operators.summaries import overall, profile_columns, union_sources
 from turnout.plans.zips.reports import nyc_located_summary, sf_located_summary
 from turnout.sources.csv_files import publish_csv, read_summary, write_csv, write_summary
+from turnout.sources.folders import claim_output
 from turnout.sources.layouts import NYC, NYC_SUMMARY, SF, City
 from turnout.workspace import materialize, output_folder, side_by_side
 
@@ -152,6 +153,6 @@ def zip_map_geojson(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the map's markers as newline-delimited GeoJSON, for a GIS or web map to draw."""
     markers = map_markers(materialize(stack_summaries(located_summaries(spark, data_dir))))
     features = materialize(as_geojson(markers))
-    path = f"{output_folder(spark, output_dir)}/map_features"
+    path = claim_output(spark, output_folder(spark, output_dir), "map_features")
     features.select("feature").write.mode("overwrite").text(path)
     return features

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.sources.folders import require_path
+from turnout.sources.folders import claim_output, require_path
 from turnout.sources.layouts import Layout, MissingColumnsError
 from turnout.workspace import materialize
 
@@ -90,8 +90,11 @@ def _refuse_torn_records(spark: SparkSession, path: str, settings: Mapping[str,
 
 
 def write_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> str:
-    """Replace `folder/name` with CSV parts, nulls as empty fields, and return its path."""
-    path = f"{folder}/{name}"
+    """Write CSV parts to `folder/name`, nulls as empty fields, and return that path.
+
+    An earlier output of that name is replaced. Anyone else's files there raise `FileExistsError`.
+    """
+    path = claim_output(rows.sparkSession, folder, name)
     writer = rows.write.options(**_DIALECT, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).csv(path, mode="overwrite")
     return path

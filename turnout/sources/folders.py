@@ -6,6 +6,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+# The subfolder in which an output folder lists the outputs made in it. Spark's readers skip it.
+_CLAIMS = "_outputs"
+
 
 def require_path(spark: SparkSession, location: str) -> str:
     """The full URI of a location's first match; raises `FileNotFoundError` if it has none."""
@@ -26,6 +29,24 @@ def empty_files(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries if not entry.getLen() and entry.isFile()]
 
 
+def claim_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The path `folder/name`, once it is certain that a write there replaces nobody else's files.
+
+    A name is recorded before its first write, so a rerun may replace that output even if the write
+    was interrupted. Anything else found under the name raises `FileExistsError` and stays as it is.
+    """
+    if name in ("", ".", "..", _CLAIMS) or "/" in name:
+        raise ValueError(f"An output needs the plain name of a subfolder, not {name!r}")
+    location, as_path = f"{folder}/{name}", spark._jvm.org.apache.hadoop.fs.Path
+    output, claim = as_path(location), as_path(f"{folder}/{_CLAIMS}/{name}")
+    files = output.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(claim):
+        if files.exists(output):
+            raise FileExistsError(f"{location} was not written by a job; name another folder")
+        files.create(claim).close()
+    return location
+
+
 def _statuses(spark: SparkSession, pattern: str) -> Iterable:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()

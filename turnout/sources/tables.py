@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from turnout.functions.constants import constant
 from turnout.sources.csv_files import read_csv
-from turnout.sources.folders import matching_paths, require_path
+from turnout.sources.folders import claim_output, matching_paths, require_path
 from turnout.sources.layouts import Layout
 
 
@@ -65,8 +65,11 @@ def spread(scan: DataFrame) -> DataFrame:
 def write_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace the Parquet table `folder/name` with `rows`, and return the stored rows."""
-    path = f"{folder}/{name}"
+    """Write `rows` as the Parquet table `folder/name`, and return the stored rows.
+
+    An earlier output of that name is replaced. Anyone else's files there raise `FileExistsError`.
+    """
+    path = claim_output(rows.sparkSession, folder, name)
     writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.parquet(path, mode="overwrite")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
