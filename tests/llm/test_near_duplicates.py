@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from tests.llm import corpus
 from tests.support import assert_same_rows, rows_of
@@ -110,3 +111,17 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_classes(corpus.documents(spark, [])).collect() == []
+
+
+def test_a_much_repeated_row_is_compared_once(spark, monkeypatch):
+    fetched = []
+
+    def counting(grouped, *arguments, apply=GroupedData.applyInArrow):
+        fetched.extend(task["count"] for task in grouped.count().collect())
+        return apply(grouped, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    rows = [(1, numbered(0, 50))] * 3000 + [(2, numbered(0, 51))]
+    found = near_duplicate_classes(corpus.table(spark, rows, "doc_id long, text string"))
+    assert rows_of(found.groupBy("doc_id", "component_id").count()) == [(1, 1, 3000), (2, 1, 1)]
+    assert fetched == [2]

@@ -92,14 +92,29 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return marked.where("stays IS NULL").unionByName(repeated).select("row.*")
 
 
+@dataclass(frozen=True)
+class _Texts:
+    """The input's `text` by row key, and whether any of its rows is repeated."""
+
+    rows: DataFrame
+    has_repeats: bool
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """Each `wanted` row once, with its `text` in place of the row key."""
+        found = lookup_join(self.rows, wanted, _ROW_KEY, "inner").drop(*_ROW_KEY)
+        return found.distinct() if self.has_repeats else found
+
+
 def _row_key() -> dict[str, Column]:
     return {"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")}
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row's id, key and set size, and the `first` row of its class."""
-    texts = docs.select("doc_id", "text").withColumns({**_row_key(), "text": valid_text()})
-    rows = materialize(_sketched(texts, similarity.shingle_words))
+    keyed = docs.select("doc_id", "text").withColumns({**_row_key(), "text": valid_text()})
+    rows = materialize(_sketched(keyed, similarity.shingle_words))
+    repeats = rows.groupBy(*_ROW_KEY).count().where("count > 1").count()
+    texts = _Texts(keyed.drop("doc_id"), has_repeats=repeats > 0)
     itself = F.expr("struct(doc_id IS NULL AS nameless, doc_id, id_hash, text_hash, bytes)")
     sets = materialize(
         rows.where("n_shingles > 0")
@@ -175,7 +190,7 @@ def _with_block_count(members: DataFrame, similarity: Similarity, name: str) ->
     return members.join(counts, ["depth", "centre"])
 
 
-def _links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(texts: _Texts, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirmed links `a` to `b` that connect whatever is connected within a crowd."""
     member = ["depth", "centre", "set_id", *_ROW_KEY]
 
@@ -203,7 +218,7 @@ def _links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Data
     return links.unionByName(_compare(texts, tasks.distinct(), similarity))
 
 
-def _compare(texts: DataFrame, tasks: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare(texts: _Texts, tasks: DataFrame, similarity: Similarity) -> DataFrame:
     """Fetch the texts of each task and link each to one of its component: the centre if it can."""
     shingle_words, percent = similarity.shingle_words, similarity.percent
 
@@ -214,8 +229,7 @@ def _compare(texts: DataFrame, tasks: DataFrame, similarity: Similarity) -> Data
         found = {"depth": task["depth"], "centre": task["centre"], "a": ids, "b": roots}
         return pa.table(found).filter(ids != roots)
 
-    fetched = lookup_join(texts.drop("doc_id"), tasks, _ROW_KEY, "inner").drop(*_ROW_KEY)
-    grouped = fetched.groupBy("depth", "centre", "block", "stray_block")
+    grouped = texts.fetch(tasks).groupBy("depth", "centre", "block", "stray_block")
     return grouped.applyInArrow(compare, "depth int, centre long, a long, b long")
 
 
