@@ -16,6 +16,7 @@ from turnout.llm import sql
 from turnout.llm.chosen_path import descend, trees_needed
 from turnout.llm.components import connected_components
 from turnout.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from turnout.llm.prefix_filter import rare_shingle_nodes
 from turnout.llm.queries import duplicate_classes
 from turnout.llm.shingles import ShingleSets
 
@@ -47,6 +48,19 @@ def numbered(start: int, stop: int) -> str:
     return " ".join(f"w{n}" for n in range(start, stop))
 
 
+@pytest.fixture
+def task_sizes(monkeypatch) -> list[int]:
+    """The number of texts in each comparison task that the test causes."""
+    sizes = []
+
+    def counting(grouped, *arguments, apply=GroupedData.applyInArrow):
+        sizes.extend(task["count"] for task in grouped.count().collect())
+        return apply(grouped, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    return sizes
+
+
 def test_query_matches_its_sql(spark, delivered_dir):
     expected = corpus.run_sql(sql.DUPLICATE_CLASSES, delivered_dir, "documents")
     assert_same_rows(duplicate_classes(spark, delivered_dir), expected)
@@ -113,15 +127,31 @@ def test_empty_table(spark):
     assert near_duplicate_classes(corpus.documents(spark, [])).collect() == []
 
 
-def test_a_much_repeated_row_is_compared_once(spark, monkeypatch):
-    fetched = []
-
-    def counting(grouped, *arguments, apply=GroupedData.applyInArrow):
-        fetched.extend(task["count"] for task in grouped.count().collect())
-        return apply(grouped, *arguments)
-
-    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+def test_a_much_repeated_row_is_compared_once(spark, task_sizes):
     rows = [(1, numbered(0, 50))] * 3000 + [(2, numbered(0, 51))]
     found = near_duplicate_classes(corpus.table(spark, rows, "doc_id long, text string"))
     assert rows_of(found.groupBy("doc_id", "component_id").count()) == [(1, 1, 3000), (2, 1, 1)]
-    assert fetched == [2]
+    assert task_sizes == [2]
+
+
+def test_boilerplate_does_not_lead_to_comparing_all_pairs(spark, task_sizes):
+    rng, similarity = random.Random(4), Similarity(block_bytes=30_000)
+    boilerplate = corpus.prose(rng, 170)
+    texts = [f"{boilerplate} {corpus.prose(rng, rng.randint(24, 30))}" for _ in range(600)]
+    texts += [edited(rng, text, 1) for text in texts[:100]]
+    found = near_duplicate_classes(corpus.documents(spark, texts), similarity)
+    assert rows_of(found) == brute_force(texts, similarity)
+    assert sum(size**2 for size in task_sizes) < len(texts) ** 2 / 2
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_similar_sets_share_a_rare_shingle(spark, percent):
+    rng, words = random.Random(percent), numbered(0, 12).split()
+    texts = [" ".join(rng.sample(words, rng.randint(0, 12))) for _ in range(300)]
+    docs = corpus.documents(spark, texts).withColumnRenamed("doc_id", "set_id")
+    nodes = [set() for _ in texts]
+    for set_id, node in rare_shingle_nodes(docs, 1, percent).collect():
+        nodes[set_id].add(node)
+    pairs = combinations(enumerate(shingles_of(text, 1) for text in texts), 2)
+    links = [(m, n) for (m, a), (n, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
+    assert links and all(nodes[m] & nodes[n] for m, n in links)

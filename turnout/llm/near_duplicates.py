@@ -11,7 +11,8 @@
 
 A crowd that stays too large for one task is cut into blocks, each of which also gets the central
 member. That joins a hot group of near copies in linear time. Only the members that it leaves out
-are then compared with every block, so no link is lost.
+are then compared with every block, so no link is lost. Where those *strays* are many, as among
+pages with the same boilerplate, the crowd first branches once more, exactly (see `prefix_filter`).
 """
 
 from __future__ import annotations
@@ -28,12 +29,15 @@ from pyspark.sql import functions as F
 from turnout.llm.chosen_path import descend, trees_needed
 from turnout.llm.columns import packed, valid_text, with_computed
 from turnout.llm.components import connected_components
+from turnout.llm.prefix_filter import rare_shingle_nodes
 from turnout.llm.shingles import SKETCH_SIZE, ShingleSets
 from turnout.operators.joins import lookup_join
 from turnout.workspace import materialize
 
 # The depths of the trees at which the nodes are gathered and measured.
 DEPTHS = (4, 8, 12)
+# The depth given to the crowds that branch by rare shingles below the trees.
+_EXACT_DEPTH = DEPTHS[-1] + 1
 
 # A crowd of up to this many blocks is not worth branching further.
 _FEW_BLOCKS = 4
@@ -42,6 +46,8 @@ _TEXT_OVERHEAD = 2048
 
 _ROW_KEY = ["id_hash", "text_hash"]
 _SET_KEY = ["print_a", "print_b"]
+_CROWD_KEY = ["depth", "centre"]
+_MEMBER = [*_CROWD_KEY, "set_id", *_ROW_KEY]
 
 
 @dataclass(frozen=True)
@@ -148,9 +154,7 @@ def _crowds(sets: DataFrame, similarity: Similarity) -> DataFrame:
     sets = sets.select("set_id", "sketch", "first.id_hash", "first.text_hash", "first.bytes")
     finished = []
     for depth in DEPTHS:
-        members = _merge_nodes(_nodes(sets, similarity, depth)).join(sets.drop("sketch"), "set_id")
-        members = materialize(members.withColumn("depth", F.lit(depth)))
-        members = materialize(_with_block_count(members, similarity, "blocks"))
+        members = _members(_nodes(sets, similarity, depth), sets.drop("sketch"), similarity, depth)
         large = (F.col("blocks") > _FEW_BLOCKS) & F.lit(depth < DEPTHS[-1])
         finished.append(members.where(~large))
         if members.where(large).isEmpty():
@@ -175,6 +179,12 @@ def _nodes(sets: DataFrame, similarity: Similarity, depth: int) -> DataFrame:
     return sets.select("set_id", "sketch").mapInArrow(branch, "set_id long, node long")
 
 
+def _members(nodes: DataFrame, sets: DataFrame, similarity: Similarity, depth: int) -> DataFrame:
+    """The `sets` in each crowd that their `nodes` form."""
+    members = _merge_nodes(nodes).join(sets, "set_id").withColumn("depth", F.lit(depth))
+    return materialize(_with_block_count(materialize(members), similarity, "blocks"))
+
+
 def _merge_nodes(nodes: DataFrame) -> DataFrame:
     """The members of shared nodes, under each node's `centre`: the one that meets most others."""
     sizes = materialize(nodes.groupBy("node").count().where("count > 1"))
@@ -186,36 +196,55 @@ def _merge_nodes(nodes: DataFrame) -> DataFrame:
 
 def _with_block_count(members: DataFrame, similarity: Similarity, name: str) -> DataFrame:
     blocks = F.ceil(F.sum("bytes") / similarity.block_bytes).alias(name)
-    counts = materialize(members.groupBy("depth", "centre").agg(blocks))
-    return members.join(counts, ["depth", "centre"])
+    counts = materialize(members.groupBy(*_CROWD_KEY).agg(blocks))
+    return members.join(counts, _CROWD_KEY)
 
 
 def _links(texts: _Texts, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirmed links `a` to `b` that connect whatever is connected within a crowd."""
-    member = ["depth", "centre", "set_id", *_ROW_KEY]
-
-    def own(count: str) -> str:
-        return f"pmod(xxhash64(set_id), {count})"
-
-    def every(count: str) -> str:
-        return f"sequence(0L, {count} - 1)"
-
-    blocks = f"if(set_id = centre, {every('blocks')}, array({own('blocks')}))"
-    tasks = members.selectExpr(*member, f"explode({blocks}) AS block", "0L AS stray_block")
+    blocks = f"if(set_id = centre, {_every('blocks')}, array({_own('blocks')}))"
+    tasks = members.selectExpr(*_MEMBER, f"explode({blocks}) AS block", "0L AS stray_block")
     links = materialize(_compare(texts, tasks, similarity))
 
     split = members.where("blocks > 1 AND set_id != centre")
     if split.isEmpty():
         return links
-    joined = links.where("b = centre").selectExpr("depth", "centre", "a AS set_id")
+    joined = links.where("b = centre").selectExpr(*_CROWD_KEY, "a AS set_id")
     strays = split.join(joined, joined.columns, "left_anti")
     strays = materialize(_with_block_count(strays, similarity, "stray_blocks"))
-    unsettled = materialize(strays.select("depth", "centre", "stray_blocks").distinct())
-    visited = split.join(unsettled, ["depth", "centre"])
-    tasks = strays.selectExpr(
-        *member, f"explode({every('blocks')}) AS block", f"{own('stray_blocks')} AS stray_block"
-    ).union(visited.selectExpr(*member, own("blocks"), f"explode({every('stray_blocks')})"))
-    return links.unionByName(_compare(texts, tasks.distinct(), similarity))
+    many = (F.col("stray_blocks") > _FEW_BLOCKS) & (F.col("depth") < _EXACT_DEPTH)
+    links = links.unionByName(_compare(texts, _visits(strays.where(~many), split), similarity))
+    if strays.where(many).isEmpty():
+        return links
+    loose = split.join(materialize(strays.where(many).select(*_CROWD_KEY).distinct()), _CROWD_KEY)
+    return links.unionByName(_links(texts, _exact_crowds(texts, loose, similarity), similarity))
+
+
+def _visits(strays: DataFrame, members: DataFrame) -> DataFrame:
+    """Tasks in which each block of `strays` meets each block of its crowd's `members`."""
+    unsettled = materialize(strays.select(*_CROWD_KEY, "stray_blocks").distinct())
+    visitors = strays.selectExpr(
+        *_MEMBER, f"explode({_every('blocks')}) AS block", f"{_own('stray_blocks')} AS stray_block"
+    )
+    visited = members.join(unsettled, _CROWD_KEY).selectExpr(
+        *_MEMBER, _own("blocks"), f"explode({_every('stray_blocks')})"
+    )
+    return visitors.union(visited).distinct()
+
+
+def _exact_crowds(texts: _Texts, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """New crowds, by rare shingles, that keep any two linked `members` together."""
+    sets = materialize(members.select("set_id", *_ROW_KEY, "bytes").distinct())
+    nodes = rare_shingle_nodes(texts.fetch(sets), similarity.shingle_words, similarity.percent)
+    return _members(materialize(nodes), sets, similarity, _EXACT_DEPTH)
+
+
+def _own(blocks: str) -> str:
+    return f"pmod(xxhash64(set_id), {blocks})"
+
+
+def _every(blocks: str) -> str:
+    return f"sequence(0L, {blocks} - 1)"
 
 
 def _compare(texts: _Texts, tasks: DataFrame, similarity: Similarity) -> DataFrame:
@@ -229,7 +258,7 @@ def _compare(texts: _Texts, tasks: DataFrame, similarity: Similarity) -> DataFra
         found = {"depth": task["depth"], "centre": task["centre"], "a": ids, "b": roots}
         return pa.table(found).filter(ids != roots)
 
-    grouped = texts.fetch(tasks).groupBy("depth", "centre", "block", "stray_block")
+    grouped = texts.fetch(tasks).groupBy(*_CROWD_KEY, "block", "stray_block")
     return grouped.applyInArrow(compare, "depth int, centre long, a long, b long")
 
 
