@@ -11,6 +11,7 @@ import pytest
 
 from tests.llm import corpus
 from tests.support import rows_of
+from turnout.llm import toxicity
 from turnout.llm.logistic import fit_logistic, sigmoid
 from turnout.llm.queries import read, toxicity_scores
 from turnout.llm.toxicity import NGRAM_LENGTHS, fit_toxicity, ngrams_present, score_toxicity
@@ -85,6 +86,66 @@ def test_a_higher_miss_cost_catches_a_seldom_seen_insult(spark):
         assert [row.predicted for row in corpus.by_id(scored)] == expected
 
 
+def fitted(spark, toxic: list[str], clean: list[str]):
+    labels = corpus.labels(spark, "toxic", [1] * len(toxic) + [0] * len(clean))
+    return fit_toxicity(corpus.documents(spark, toxic + clean), labels, max_labelled=5000)
+
+
+def verdicts(spark, model, texts: list[str]) -> list[int]:
+    scored = score_toxicity(corpus.documents(spark, texts), model)
+    return [row.predicted for row in corpus.by_id(scored)]
+
+
+def random_words(rng: random.Random, count: int) -> list[str]:
+    return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(count)]
+
+
+def test_every_one_of_many_insults_gets_its_weights(spark):
+    rng = random.Random(3)
+    insults = random_words(rng, 300)
+    toxic = [" ".join(rng.sample(insults, 30)) for _ in range(200)]
+    clean = [corpus.prose(rng, 30) for _ in range(600)]
+    model = fitted(spark, toxic, clean)
+    expected = np.setdiff1d(*(ngrams_present(pa.array(texts))[1] for texts in (insults, clean)))
+    assert len(expected) > 7000 and np.isin(expected, model.buckets[model.weights != 0]).all()
+
+
+def test_a_large_group_of_near_copies_hides_no_language(spark):
+    rng = random.Random(4)
+    insults = {"aa": ("grubxa", 40), "bb": ("zwölkq", 8), "cc": ("жбырх", 4)}
+
+    def insulting(lang: str) -> str:
+        return f"{corpus.prose(rng, 20, lang)} {insults[lang][0]}"
+
+    original = " ".join(random_words(rng, 300))
+    toxic = [insulting(lang) for lang, (_, count) in insults.items() for _ in range(count)]
+    clean = [corpus.prose(rng, 20, lang) for lang in insults for _ in range(200)]
+    model = fitted(spark, toxic + [f"{original} {n}" for n in range(300)], clean)
+    for lang in insults:
+        unseen = [insulting(lang) for _ in range(20)]
+        unseen += [corpus.prose(rng, 20, lang) for _ in range(20)]
+        assert verdicts(spark, model, unseen) == [1] * 20 + [0] * 20, lang
+    assert verdicts(spark, model, [f"{original} again"]) == [1]
+
+
+def test_near_copies_with_both_labels_teach_what_sets_them_apart(spark):
+    template = corpus.prose(random.Random(5), 200)
+    toxic, clean = ([f"{template} {n} {word}" for n in range(50)] for word in ("grubxa", ""))
+    model = fitted(spark, toxic, clean)
+    assert verdicts(spark, model, ["Kalo grubxa.", f"{template} grubxa", template]) == [1, 1, 0]
+
+
+def test_examples_too_many_to_collect_give_the_same_model(spark, monkeypatch):
+    rng = random.Random(6)
+    toxic = [f"{corpus.prose(rng, 5)} grubx{rng.choice('ae')}" for _ in range(20)]
+    clean = [corpus.prose(rng, 5) for _ in range(60)] + corpus.ODD_TEXTS
+    collected = fitted(spark, toxic, clean)
+    monkeypatch.setattr(toxicity, "_COLLECTED_CELLS", 0)
+    monkeypatch.delattr(toxicity, "fit_logistic")
+    for summed, expected in zip(fitted(spark, toxic, clean), collected, strict=True):
+        assert summed == pytest.approx(expected)
+
+
 def test_weighting_the_positive_rows_equals_repeating_them():
     rng = np.random.default_rng(1)
     present, scales, labels = rng.random((200, 9)) < 0.3, rng.normal(size=9), rng.random(200) < 0.2

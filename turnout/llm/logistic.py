@@ -2,13 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 import numpy as np
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 
 _MAX_STEPS = 200
 _TOLERANCE = 1e-6
 
+# Small enough for the arrays derived from a block to stay in the processor's cache.
+_BLOCK_CELLS = 2**16
+
+
+class _Cells(NamedTuple):
+    """Rows of a matrix of zeros and ones, in blocks of row numbers, row sizes and columns."""
+
+    blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    height: int
+    width: int
+
+    @classmethod
+    def of(cls, rows: Iterable[tuple[int, np.ndarray]], height: int, width: int) -> _Cells:
+        """Gather pairs of a row's number and the columns in which it has a one."""
+        filled = {number: columns for number, columns in rows if len(columns)}
+        numbers, sizes = np.array(list(filled)), np.array([len(each) for each in filled.values()])
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BLOCK_CELLS)) + 1
+        runs = zip(np.split(numbers, cuts), np.split(sizes, cuts)) if filled else []
+        blocks = [(run, size, np.concatenate([filled.pop(n) for n in run])) for run, size in runs]
+        return cls(blocks, height, width)
+
+    def row_sums(self, per_column: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self.height)
+        for rows, sizes, columns in self.blocks:
+            sums[rows] = np.add.reduceat(per_column.take(columns), np.cumsum(sizes) - sizes)
+        return sums
+
+    def column_sums(self, per_row: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self.width)
+        for rows, sizes, columns in self.blocks:
+            np.add.at(sums, columns, np.repeat(per_row[rows], sizes))
+        return sums
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
@@ -21,35 +57,92 @@ def fit_logistic(
     labels: np.ndarray,
     penalty: float,
     positive_weight: float = 1.0,
+    shares: np.ndarray | float = 1.0,
 ) -> tuple[np.ndarray, float]:
     """The weights and intercept for features that are `scales[column]` at the listed cells, else 0.
 
-    The labels must be of both kinds, and a true one counts `positive_weight` times. The same input
-    gives the same result to the last bit.
+    The labels must be of both kinds. A row counts by its share, times `positive_weight` if its
+    label is true. The same input gives the same result to the last bit.
     """
-    counts = np.where(labels, positive_weight, 1.0)
+    ends = np.cumsum(np.bincount(rows))
+    by_row = np.split(columns[np.argsort(rows, kind="stable")], ends)
+    cells = _Cells.of(enumerate(by_row), len(labels), len(scales))
+    counts = np.where(labels, positive_weight, 1.0) * shares
+    return _minimise(lambda term: term(cells), scales, labels, counts, penalty)
+
+
+def fit_logistic_on_spark(
+    examples: DataFrame,
+    scales: np.ndarray,
+    labels: np.ndarray,
+    penalty: float,
+    positive_weight: float = 1.0,
+    shares: np.ndarray | float = 1.0,
+) -> tuple[np.ndarray, float]:
+    """`fit_logistic` for cells that stay on the executors, which return only their sums.
+
+    `examples` has each `row` number once, with its `columns` as the bytes of 32-bit integers.
+    """
+
+    def gather(rows: Iterable[tuple[int, bytes]]) -> list[_Cells]:
+        decoded = ((row, np.frombuffer(columns, np.int32)) for row, columns in rows)
+        return [_Cells.of(decoded, len(labels), len(scales))]
+
+    counts = np.where(labels, positive_weight, 1.0) * shares
+    parts = examples.select("row", "columns").rdd.mapPartitions(gather)
+    parts.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def add_up(term: Callable[[_Cells], np.ndarray]) -> np.ndarray:
+        return sum(parts.map(term).collect())
+
+    try:
+        return _minimise(add_up, scales, labels, counts, penalty)
+    finally:
+        parts.unpersist()
+
+
+def _minimise(
+    add_up: Callable[[Callable[[_Cells], np.ndarray]], np.ndarray],
+    scales: np.ndarray,
+    labels: np.ndarray,
+    counts: np.ndarray,
+    penalty: float,
+) -> tuple[np.ndarray, float]:
+    """Take Newton steps. `add_up` sums a term over parts of the cells that share no row."""
     penalties = np.append(np.full(len(scales), penalty), 0)
 
     def margins(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, (weights[:-1] * scales)[columns], len(labels)) + weights[-1]
+        scaled = weights[:-1] * scales
+        return add_up(lambda cells: cells.row_sums(scaled)) + weights[-1]
 
     def totals(per_row: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(columns, per_row[rows], len(scales)) * scales, per_row.sum())
+        return np.append(add_up(lambda cells: cells.column_sums(per_row)) * scales, per_row.sum())
+
+    def curvature(direction: np.ndarray) -> np.ndarray:
+        scaled, shift = direction[:-1] * scales, direction[-1]
+
+        def term(cells: _Cells) -> np.ndarray:
+            moved = variances * cells.row_sums(scaled)
+            return np.append(cells.column_sums(moved + variances * shift), moved.sum())
+
+        sums = add_up(term)
+        unpenalised = np.append(sums[:-1] * scales, sums[-1] + variances.sum() * shift)
+        return unpenalised + penalties * direction
 
-    def loss(weights: np.ndarray) -> float:
-        signed = np.where(labels, -1, 1) * margins(weights)
+    def loss(weights: np.ndarray, reached: np.ndarray) -> float:
+        signed = np.where(labels, -1, 1) * reached
         return counts @ np.logaddexp(0, signed) + penalties @ weights**2 / 2
 
-    weights = np.zeros(len(scales) + 1)
+    weights, reached = np.zeros(len(scales) + 1), np.zeros(len(labels))
     for _ in range(_MAX_STEPS):
-        chances = sigmoid(margins(weights))
+        chances = sigmoid(reached)
         gradient = totals(counts * (chances - labels)) + penalties * weights
         variances = counts * chances * (1 - chances)
-        step = _solve(lambda v: totals(variances * margins(v)) + penalties * v, gradient)
-        current = loss(weights)
+        step = _solve(curvature, gradient)
+        current = loss(weights, reached)
         if gradient @ step <= _TOLERANCE * current:
             return weights[:-1], float(weights[-1])
-        while loss(weights - step) > current:
+        while loss(weights - step, reached := margins(weights - step)) > current:
             step /= 2
         weights -= step
     raise ArithmeticError(f"The logistic regression did not converge in {_MAX_STEPS} steps")

@@ -13,16 +13,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm.columns import slices, valid_text, with_computed
-from turnout.llm.logistic import fit_logistic, sigmoid
+from turnout.llm.copy_shares import CopyShares, copy_shares
+from turnout.llm.logistic import fit_logistic, fit_logistic_on_spark, sigmoid
 from turnout.llm.sampling import labelled_texts
 from turnout.llm.words import Texts, sorted_distinct
 from turnout.workspace import materialize
@@ -33,6 +35,9 @@ BUCKET_BITS = 22
 # The G statistic that an n-gram unrelated to the label exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
 
+# With more pairs of a text and a feature than this, the same fit is summed on the executors.
+_COLLECTED_CELLS = 2**24
+
 _TEXTS_PER_TASK = 2500
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SEPARATORS_AS_SPACES = bytes(b if b >= 0x80 or chr(b).isalnum() else 32 for b in range(256))
@@ -51,15 +56,14 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = 30_000,
-    max_features: int = 4096,
     penalty: float = 2.0,
     miss_cost: float = 4.0,
 ) -> ToxicityModel:
     """Fit to the `toxic` labels of a seeded sample of at most `max_labelled` whole documents.
 
-    Spark counts the n-grams and keeps the `max_features` that tell most about the label. Only
-    their presence in the sample is collected. Unless the sample has both labels, the model gives
-    every text the same score, which is under 0.5 if no example is toxic.
+    Spark counts the n-grams, and every one that reaches `MIN_EVIDENCE` gets a weight. Near copies
+    share their say in the fit (see `copy_shares`). Unless the sample has both labels, the model
+    gives every text the same score, which is under 0.5 if no example is toxic.
 
     Missing a toxic example costs as much as flagging up to `miss_cost` clean ones. At 1 the scores
     estimate probabilities, but as toxic texts are few, a seldom seen insult then stays under 0.5.
@@ -75,20 +79,20 @@ def fit_toxicity(
         nothing = np.empty(0, np.int64)
         return ToxicityModel(nothing, nothing, nothing, math.log((2 * toxic + 1) / (2 * clean + 2)))
 
-    buckets, ratios = _log_count_ratios(sample, toxic, clean, max_features)
-
-    def features(texts: pa.Array) -> dict[str, pa.Array]:
-        owners, columns = _features_present(texts, buckets)
-        bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-        return {"features": pa.ListArray.from_arrays(bounds, columns.astype(np.int32))}
+    sample = sample.withColumn("draw", F.xxhash64("text", "label"))
+    draws, is_toxic, shares = weighed = copy_shares(sample)
+    buckets, ratios, cell_count = _log_count_ratios(sample, weighed)
+    cost = min(miss_cost, math.sqrt(max(shares[~is_toxic].sum() / shares[is_toxic].sum(), 1)))
+    problem = ratios, is_toxic, penalty, cost, shares
 
-    examples = with_computed(sample, F.col("text"), features, "features array<int>")
-    examples = examples.select("features", "label", F.xxhash64("text", "label").alias("draw"))
-    present, is_toxic, _ = examples.toArrow().sort_by("draw").combine_chunks().columns
-    cells = pc.list_parent_indices(present).to_numpy(), pc.list_flatten(present).to_numpy()
-    cost = min(miss_cost, math.sqrt(max(clean / toxic, 1)))
-    weights, intercept = fit_logistic(*cells, ratios, is_toxic.to_numpy(), penalty, cost)
-    return ToxicityModel(buckets, ratios, weights, intercept)
+    examples = sample.mapInArrow(partial(_examples, draws, buckets), "row long, columns binary")
+    if cell_count > _COLLECTED_CELLS:
+        ordered = examples.repartition(tasks, "row").sortWithinPartitions("row")
+        return ToxicityModel(buckets, ratios, *fit_logistic_on_spark(ordered, *problem))
+    present = examples.toArrow().sort_by("row")["columns"]
+    rows = np.repeat(np.arange(len(draws)), pc.binary_length(present).to_numpy() // 4)
+    columns = np.frombuffer(b"".join(present.to_pylist()), np.int32)
+    return ToxicityModel(buckets, ratios, *fit_logistic(rows, columns, *problem))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -143,35 +147,72 @@ def _features_present(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray,
     return owners, np.searchsorted(buckets, found)
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a task's clean and toxic texts hold each bucket."""
+def _examples(
+    draws: np.ndarray, buckets: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each text's place among the `draws`, and the places of the `buckets` that it holds."""
+    for batch in batches:
+        rows = np.searchsorted(draws, batch["draw"].to_numpy())
+        for part in slices(batch["text"]):
+            owners, columns = _features_present(batch["text"][part], buckets)
+            cuts = np.searchsorted(owners, np.arange(1, part.stop - part.start))
+            present = [each.tobytes() for each in np.split(columns.astype(np.int32), cuts)]
+            yield pa.record_batch([rows[part], present], ["row", "columns"])
+
+
+def _count_holders(
+    weighed: CopyShares, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the texts that hold each bucket, and of their excess over their shares."""
+    names = ["bucket", "clean", "toxic", "clean_excess", "toxic_excess"]
     holders = np.zeros((2, 2**BUCKET_BITS), np.int32)
     for batch in batches:
-        rows = batch["label"].cast(pa.int64()).to_numpy() << BUCKET_BITS
+        labels = batch["label"].cast(pa.int64()).to_numpy()
+        surplus = 1 - weighed.shares[np.searchsorted(weighed.draws, batch["draw"].to_numpy())]
         for part in slices(batch["text"]):
             owners, buckets = ngrams_present(batch["text"][part])
-            np.add.at(holders.ravel(), rows[part][owners] + buckets, np.int32(1))
+            np.add.at(holders.ravel(), (labels[part] << BUCKET_BITS)[owners] + buckets, np.int32(1))
+            copied = (surplus[part] > 0)[owners]
+            owners = owners[copied]
+            seen, places = np.unique(buckets[copied].astype(np.int32), return_inverse=True)
+            excess = np.zeros((2, len(seen)))
+            np.add.at(excess, (labels[part][owners], places), surplus[part][owners])
+            yield pa.record_batch([seen, *np.zeros_like(excess, np.int32), *excess], names)
     seen = np.flatnonzero(holders.any(axis=0)).astype(np.int32)
-    yield pa.record_batch([seen, *holders[:, seen]], ["bucket", "clean", "toxic"])
+    yield pa.record_batch([seen, *holders[:, seen], *np.zeros((2, len(seen)))], names)
 
 
-def _log_count_ratios(
-    sample: DataFrame, toxic: int, clean: int, max_features: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets with the strongest evidence, and their smoothed naive Bayes ratios."""
-    holders = sample.mapInArrow(_count_holders, "bucket int, clean int, toxic int")
-    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+def _evidence(in_toxic: Column, in_clean: Column, toxic: float, clean: float) -> Column:
+    """The G statistic of a bucket that so many of the `toxic` and `clean` texts hold."""
+    rate = (in_toxic + in_clean) / (toxic + clean)
+    cells = [(in_toxic, toxic * rate), (toxic - in_toxic, toxic * (1 - rate))]
+    cells += [(in_clean, clean * rate), (clean - in_clean, clean * (1 - rate))]
+    return 2 * sum(F.when(n > 0, n * F.log(n / expected)).otherwise(0) for n, expected in cells)
+
+
+def _log_count_ratios(sample: DataFrame, weighed: CopyShares) -> tuple[np.ndarray, np.ndarray, int]:
+    """All buckets with enough evidence, their smoothed naive Bayes ratios, and their total holders.
+
+    Texts count by their shares, so that a group of near copies drowns out no rare insult. For the
+    group's own n-grams, evidence by whole texts will also do: they recognise its further copies.
+    """
+    schema = "bucket int, clean int, toxic int, clean_excess double, toxic_excess double"
+    holders = sample.mapInArrow(partial(_count_holders, weighed), schema)
+    kinds = {"toxic": weighed.labels, "clean": ~weighed.labels}
+    sums = [F.sum(kind).alias(f"{kind}_texts") for kind in kinds]
+    sums += [F.expr(f"sum({kind} - {kind}_excess) AS {kind}") for kind in kinds]
     holders = materialize(holders.groupBy("bucket").agg(*sums))
-    all_toxic, all_clean = holders.agg(*sums).fillna(0).first()
+    all_toxic, all_clean = holders.agg(*map(F.sum, kinds)).fillna(0).first()
 
-    rate = (F.col("toxic") + F.col("clean")) / (toxic + clean)
-    cells = [(F.col("toxic"), toxic * rate), (toxic - F.col("toxic"), toxic * (1 - rate))]
-    cells += [(F.col("clean"), clean * rate), (clean - F.col("clean"), clean * (1 - rate))]
-    evidence = 2 * sum(F.when(n > 0, n * F.log(n / expected)).otherwise(0) for n, expected in cells)
-    telling = holders.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "bucket")
-    chosen = telling.limit(max_features).toArrow().sort_by("bucket")
-    buckets, in_toxic, in_clean = (column.to_numpy() for column in chosen.columns)
+    texts = (int(among.sum()) for among in kinds.values())
+    shares = (float(weighed.shares[among].sum()) for among in kinds.values())
+    by_text = _evidence(F.col("toxic_texts"), F.col("clean_texts"), *texts)
+    by_share = _evidence(F.col("toxic"), F.col("clean"), *shares)
+    in_copies = F.expr("toxic + clean < toxic_texts + clean_texts")
+    telling = holders.where(F.greatest(by_share, F.when(in_copies, by_text)) >= MIN_EVIDENCE)
+    chosen = telling.selectExpr("bucket", *kinds, "toxic_texts + clean_texts").toArrow()
+    buckets, in_toxic, in_clean, held = (c.to_numpy() for c in chosen.sort_by("bucket").columns)
 
     # Two more occurrences, shared like all others, leave a rare n-gram's ratio near zero.
     share = (all_toxic + 1) / (all_toxic + all_clean + 2)
-    return buckets, np.log((in_toxic / share + 2) / (in_clean / (1 - share) + 2))
+    return buckets, np.log((in_toxic / share + 2) / (in_clean / (1 - share) + 2)), int(held.sum())
