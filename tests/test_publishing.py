@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.samples import LAYOUTS, NOON, file_lines, nyc, reading, sf
 from tests.support import assert_same_rows, csv_records, rows_of, run_sql
@@ -201,6 +202,24 @@ def test_a_plain_csv_file_is_still_split(spark, tmp_path, configure):
     assert rows.rdd.getNumPartitions() > 10 and rows.count() == 500
 
 
+def test_what_one_task_wrote_is_read_back_by_several(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 4096)
+    rows = spark.range(250_000, numPartitions=1).withColumn("text", F.lit('two\n"lines"'))
+    path = write_csv(rows, str(tmp_path), "texts")
+    typed = read_csv(spark, path, dict(rows.dtypes), options=MULTI_LINE)
+    per_task = typed.groupBy(F.spark_partition_id()).count()
+    assert rows_of(per_task, "count") == [(50_000,), (100_000,), (100_000,)]
+    assert_same_rows(typed, rows.toArrow())
+    assert [int(record["id"]) for record in csv_records(Path(path))] == list(range(250_000))
+
+
+@pytest.mark.parametrize(("setting", "parts"), [(-1, 2), (40_000, 3), (200_000, 1)])
+def test_the_session_may_choose_the_size_of_csv_parts(spark, tmp_path, configure, setting, parts):
+    configure("spark.sql.files.maxRecordsPerFile", setting)
+    path = write_csv(spark.range(120_000, numPartitions=1), str(tmp_path), "numbers")
+    assert len(list(Path(path).glob("*.csv"))) == parts
+
+
 def test_commands_stop_at_a_torn_record_unless_told_of_line_breaks(spark, tmp_path, capsys):
     incidents = csv_file(tmp_path, "nyc_incidents", [nyc(incident_type="two\nlines")])
     sf_incidents = csv_file(tmp_path, "sf_incidents", [sf(address="two\nlines")])

@@ -28,6 +28,9 @@ _READER_DEFAULTS = {**_DIALECT, "enforceSchema": "false", "nullValue": chr(0xFFF
 # Reader options for files whose quoted fields may hold line breaks. Spark cannot split such files.
 MULTI_LINE = {"multiLine": "true"}
 
+# One task reads such a file whole, so a larger table is written as more parts, not longer ones.
+ROWS_PER_PART = 100_000
+
 
 class TornRecordError(ValueError):
     """A CSV line ends inside a quoted field, so reading by lines would lose or garble rows."""
@@ -92,10 +95,15 @@ def _refuse_torn_records(spark: SparkSession, path: str, settings: Mapping[str,
 def write_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> str:
     """Write CSV parts to `folder/name`, nulls as empty fields, and return that path.
 
+    Each part has a header and at most `ROWS_PER_PART` rows, or `spark.sql.files.maxRecordsPerFile`
+    if that is positive, so the output can be read in parallel even where fields hold line breaks.
+
     An earlier output of that name is replaced. Anyone else's files there raise `FileExistsError`.
     """
     path = claim_output(rows.sparkSession, folder, name)
+    configured = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
     writer = rows.write.options(**_DIALECT, partitionOverwriteMode="static")
+    writer = writer.option("maxRecordsPerFile", configured if configured > 0 else ROWS_PER_PART)
     writer.partitionBy(*partition_by).csv(path, mode="overwrite")
     return path
 
